@@ -13,6 +13,8 @@ from marquee.functions.times import utc_day, utc_text
 # Traffic buckets, and how many of every eight consecutive clicks each one takes.
 BUCKET_WEIGHTS = {101: 4, 102: 2, 105: 2}
 
+WINDOW_COUNT_SCHEMA = "movie_id bigint, window_start timestamp, window_end timestamp, click_count bigint"
+
 
 @dataclass(frozen=True)
 class SlidingWindow:
@@ -47,14 +49,19 @@ def daily_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def window_counts(clicks: DataFrame, window: SlidingWindow = HOT_WINDOW) -> DataFrame:
-    """``(movie_id, window, click_count)``; a click counts in every window that holds it."""
-    return timed_clicks(clicks).groupBy("movie_id", window.over("event_time")).agg(F.count("*").alias("click_count"))
+    """``WINDOW_COUNT_SCHEMA``; a click counts in every window that holds it."""
+    windowed = timed_clicks(clicks).select("movie_id", window.over("event_time"))
+    bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
+    count = F.count("*").alias("click_count")
+    if clicks.isStreaming:
+        # A watermark needs the struct itself as the key. Plain timestamps are quicker to hash.
+        return windowed.groupBy("movie_id", "window").agg(count).select("movie_id", *bounds, "click_count")
+    return windowed.groupBy("movie_id", *bounds).agg(count)
 
 
 def with_window_text(rows: DataFrame) -> DataFrame:
-    """Swap the ``window`` struct for ``window_start`` and ``window_end`` as UTC text."""
-    bounds = {"window_start": utc_text("window.start"), "window_end": utc_text("window.end")}
-    return rows.withColumns(bounds).drop("window")
+    """Turn ``window_start`` and ``window_end`` into UTC text."""
+    return rows.withColumns({bound: utc_text(bound) for bound in ("window_start", "window_end")})
 
 
 def assign_buckets(clicks: DataFrame, weights: Mapping[int, int] = BUCKET_WEIGHTS) -> DataFrame:

@@ -28,7 +28,7 @@ _QUANTILE_ACCURACY = 10_000
 
 def top_movies_per_window(clicks: DataFrame, k: int = 10, window: SlidingWindow = HOT_WINDOW) -> DataFrame:
     """The ``k`` most clicked movies of every sliding window."""
-    ranked = top_k_per_group(window_counts(clicks, window), ["window"], [F.desc("click_count"), "movie_id"], k)
+    ranked = top_k_per_group(window_counts(clicks, window), ["window_start"], [F.desc("click_count"), "movie_id"], k)
     return with_window_text(ranked).select("window_start", "rank_no", "window_end", "movie_id", "click_count")
 
 

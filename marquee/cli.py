@@ -1,0 +1,309 @@
+"""Click popularity and movie recommendations on Spark."""
+
+from __future__ import annotations
+
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marquee.analytics import dashboard
+from marquee.analytics.catalog import FEATURED_CATEGORY
+from marquee.analytics.clicks import HOT_WINDOW, SlidingWindow
+from marquee.jobs import explore, loads, merges, nightly, recommend
+from marquee.models.evaluation import TuningStore, grid_search, split_by_time
+from marquee.models.factors import RECOMMENDATIONS_PER_USER, ModelStore, Settings
+from marquee.models.training import train
+from marquee.plans.listing import all_queries
+from marquee.session import build_session
+from marquee.sinks.database import TotalsDatabase
+from marquee.sinks.popularity import TotalsTable
+from marquee.sinks.reco_store import RecoStore
+from marquee.sources import csv_lines, inputs
+from marquee.sources.tables import read_parquet, stream_parquet
+from marquee.streaming import hot_movies, ratings, serving, totals, windows
+from marquee.streaming.base import EVERY_FIVE_SECONDS, UNTIL_CAUGHT_UP, StreamJob
+
+AddCommand = Callable[[str, Callable[[SparkSession, Namespace], None]], ArgumentParser]
+
+# The streaming jobs that need only an input and a folder, and the table whose columns the input has.
+_PLAIN_STREAMS = {
+    "running-totals": (totals.RunningTotalsJob, "click_stream"),
+    "distinct-totals": (totals.DistinctClickTotalsJob, "click_stream"),
+    "increments": (totals.IncrementLedgerJob, "click_stream"),
+    "leaderboards": (totals.LeaderboardHistoryJob, "click_stream"),
+    "heavy-hitters": (totals.HeavyHittersJob, "click_stream"),
+    "windows": (windows.CorrectedWindowsJob, "click_stream"),
+    "closed-windows": (windows.ClosedWindowsJob, "click_stream"),
+    "late-clicks": (windows.LateClicksJob, "click_stream"),
+    "rushes": (windows.ClickRunsJob, "click_stream"),
+    "rating-averages": (ratings.RatingAveragesJob, "ratings"),
+}
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or a new one."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("marquee").setLevel(logging.INFO)
+    options.run(spark or build_session(f"marquee {options.command}"), options)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="marquee", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add_command(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        return command
+
+    for add_group in (_delivery_commands, _click_commands, _recommender_commands, _query_commands):
+        add_group(add_command)
+    return parser
+
+
+def _delivery_commands(add_command: AddCommand) -> None:
+    command = add_command("explore", _explore)
+    command.add_argument("files", help="catalogue CSV files")
+    command.add_argument("--category", default=FEATURED_CATEGORY)
+
+    command = add_command("load", _load)
+    command.add_argument("kind", choices=["movies", "ratings", "clicks"])
+    command.add_argument("files", help="headered CSV files")
+    command.add_argument("folder", help="receives typed/ and quarantine/")
+
+    command = add_command("merge", _merge)
+    command.add_argument("kind", choices=["movies", "ratings", "clicks"])
+    command.add_argument("files", help="headered CSV files")
+    command.add_argument("table", help="the catalogue, rating history or totals table")
+
+    command = add_command("nightly", _nightly)
+    command.add_argument("folder", help="holds all of the site's tables")
+    command.add_argument("--run-no", type=int, required=True, help="rises from night to night, such as 20251020")
+    for kind in ("movies", "ratings", "clicks"):
+        command.add_argument(f"--{kind}", required=True, help="headered CSV files")
+
+
+def _click_commands(add_command: AddCommand) -> None:
+    command = _with_stream_options(add_command("hot-movies", _hot_movies))
+    command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    command.add_argument("--opening-totals", help="Parquet totals from which a new table starts")
+    command.add_argument("--window", type=int, default=HOT_WINDOW.length_seconds, metavar="SECONDS")
+    command.add_argument("--slide", type=int, default=HOT_WINDOW.slide_seconds, metavar="SECONDS")
+
+    command = add_command("dashboard", _dashboard)
+    command.add_argument("view", choices=["leaderboard", "chart", "hot-list"])
+    command.add_argument("folder", help="the folder of a hot-movies job")
+    _with_output_options(command)
+
+    command = _with_stream_options(add_command("sync-database", _sync_database))
+    command.add_argument("--url", required=True, help="a JDBC address")
+    command.add_argument("--properties", type=Path, help="a JSON file of connection settings, such as credentials")
+    command.add_argument("--opening-totals", help="Parquet totals from which a new table starts")
+
+    command = add_command("stream", _stream)
+    command.add_argument("job", choices=list(_PLAIN_STREAMS))
+    _with_output_options(_with_stream_options(command))
+
+
+def _recommender_commands(add_command: AddCommand) -> None:
+    command = _with_training_options(add_command("recommend", _recommend))
+    command.add_argument("store")
+    command.add_argument("--movies", default=recommend.DEFAULT_MOVIES_PATH)
+    command.add_argument("--top", type=int, default=RECOMMENDATIONS_PER_USER, help="movies per user")
+    command.add_argument("--users", type=int, default=recommend.TRIAL_USERS, help="serve this many first users")
+    command.add_argument("--all-users", dest="users", action="store_const", const=None)
+
+    command = _with_training_options(add_command("train", _train))
+    command.add_argument("model")
+
+    command = add_command("tune", _tune)
+    command.add_argument("results")
+    command.add_argument("--ratings", default=recommend.DEFAULT_RATINGS_PATH)
+    command.add_argument("--hold-out-from", type=int, required=True, metavar="EPOCH_SECOND")
+
+    command = _with_stream_options(add_command("refresh-model", _refresh_model))
+    command.add_argument("--movies", default=recommend.DEFAULT_MOVIES_PATH)
+    command.add_argument("--history", help="the ratings from before the stream")
+
+    command = add_command("refresh-titles", _refresh_titles)
+    command.add_argument("store")
+    command.add_argument("--movies", default=recommend.DEFAULT_MOVIES_PATH)
+
+    command = _with_output_options(add_command("lookup", _lookup))
+    command.add_argument("store")
+    command.add_argument("user_id")
+
+    command = _with_stream_options(add_command("serve", _serve))
+    command.add_argument("--store", required=True)
+    command.add_argument("--clicks", required=True, help="Parquet clicks, for users who have nothing stored")
+
+
+def _query_commands(add_command: AddCommand) -> None:
+    command = _with_output_options(add_command("query", _query))
+    command.add_argument("name", choices=list(all_queries()), metavar="NAME", help="one of: %(choices)s")
+    command.add_argument("data_dir")
+
+
+def _with_stream_options(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("input", help="the folder in which files arrive")
+    command.add_argument("folder", help="the job's own folder, for its progress and its tables")
+    command.add_argument("--every", default=EVERY_FIVE_SECONDS["processingTime"], help="time between batches")
+    command.add_argument("--catch-up", action="store_true", help="process what has arrived, then stop")
+    return command
+
+
+def _with_training_options(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--ratings", default=recommend.DEFAULT_RATINGS_PATH, help="CSV files, or a .parquet path")
+    command.add_argument("--tuning", help="use the settings that 'tune' saved here")
+    return command
+
+
+def _with_output_options(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--output", help="write all rows to this new Parquet folder instead of printing some")
+    command.add_argument("--rows", type=int, default=100, help="how many rows to print")
+    return command
+
+
+def _explore(spark: SparkSession, options: Namespace) -> None:
+    """Show a catalogue's schema, a preview, its categories and the movies of one of them."""
+    found = explore.explore_files(spark, options.files, options.category)
+    print(found.schema)
+    for rows in (found.preview, found.counts, found.members):
+        rows.show(truncate=False)
+
+
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Load CSV files into a typed table and quarantine the lines that do not parse."""
+    load = {"movies": loads.load_movie_lines, "ratings": loads.load_rating_lines, "clicks": loads.load_click_log}
+    lines = csv_lines.read_numbered_lines(spark, options.files)
+    load[options.kind](csv_lines.split_click_lines(lines) if options.kind == "clicks" else lines, options.folder)
+
+
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge CSV files into the catalogue, the rating history or the click totals."""
+    if options.kind == "movies":
+        lines = csv_lines.read_numbered_lines(spark, options.files)
+        merges.CatalogTable(spark, options.table).merge_lines(lines, delivery_order=csv_lines.FILE_ORDER)
+    elif options.kind == "ratings":
+        merges.RatingsTable(spark, options.table).merge_lines(csv_lines.read_lines(spark, options.files))
+    else:
+        click_log = csv_lines.split_click_lines(csv_lines.read_lines(spark, options.files))
+        merges.backfill_totals(TotalsTable(spark, options.table), click_log, delivery="file_name")
+
+
+def _nightly(spark: SparkSession, options: Namespace) -> None:
+    """Load and merge a night's files, retrain, and release totals and recommendations together."""
+    deliveries = nightly.Deliveries.from_files(spark, options.movies, options.ratings, options.clicks)
+    nightly.Site(spark, options.folder).refresh(deliveries, options.run_no)
+
+
+def _hot_movies(spark: SparkSession, options: Namespace) -> None:
+    """Keep the hot list and the all-time totals from arriving click files."""
+    window = SlidingWindow(options.window, options.slide)
+    if options.format == "csv":
+        job = hot_movies.ClickLogJob(spark, options.folder, window)
+        clicks = hot_movies.stream_click_files(spark, options.input)
+    else:
+        job = hot_movies.HotMoviesJob(spark, options.folder, window)
+        clicks = stream_parquet(spark, options.input, "click_stream")
+    if options.opening_totals:
+        job.totals.start_from(read_parquet(spark, options.opening_totals, "stored_totals"))
+    _run_stream(job, clicks, options)
+
+
+def _dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Read one of the dashboard's views from a hot-movies job's tables."""
+    job = hot_movies.HotMoviesJob(spark, options.folder)
+    view, table = {
+        "leaderboard": (dashboard.leaderboard, job.totals),
+        "chart": (dashboard.chart, job.totals),
+        "hot-list": (dashboard.busiest_windows, job.hot_list),
+    }[options.view]
+    _emit(dashboard.camel_cased(view(table.read()).orderBy("rank_no")), options)
+
+
+def _sync_database(spark: SparkSession, options: Namespace) -> None:
+    """Keep the all-time totals in a relational database."""
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    job = totals.DatabaseTotalsJob(spark, options.folder, TotalsDatabase(spark, options.url, properties))
+    if options.opening_totals:
+        job.database.start_from(read_parquet(spark, options.opening_totals, "stored_totals"))
+    _run_stream(job, stream_parquet(spark, options.input, "click_stream"), options)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Run one of the other streaming jobs on arriving Parquet files, and show its result when it ends."""
+    job_type, table = _PLAIN_STREAMS[options.job]
+    job = job_type(spark, options.folder)
+    _run_stream(job, stream_parquet(spark, options.input, table), options)
+    _emit(job.result(), options)
+
+
+def _recommend(spark: SparkSession, options: Namespace) -> None:
+    """Train on all ratings and upsert titled recommendations into the store."""
+    settings = _settings(spark, options)
+    recommend.recommend(spark, options.store, options.ratings, options.movies, options.users, options.top, settings)
+
+
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """Train a model and save it."""
+    model = train(inputs.read_ratings(spark, options.ratings), _settings(spark, options))
+    ModelStore(spark, options.model).save(model)
+
+
+def _tune(spark: SparkSession, options: Namespace) -> None:
+    """Choose rank and regularisation by the error on later ratings, and save the choice."""
+    results = TuningStore(spark, options.results)
+    results.save(grid_search(split_by_time(inputs.read_ratings(spark, options.ratings), options.hold_out_from)))
+    results.table.read().orderBy("test_rmse").show()
+
+
+def _refresh_model(spark: SparkSession, options: Namespace) -> None:
+    """Retrain as rating CSV files arrive, and publish a model only when it validates better."""
+    history = inputs.read_ratings(spark, options.history) if options.history else None
+    job = ratings.ModelRefreshJob(spark, options.folder, inputs.read_movies_if_possible(spark, options.movies), history)
+    _run_stream(job, csv_lines.stream_lines(spark, options.input), options)
+
+
+def _refresh_titles(spark: SparkSession, options: Namespace) -> None:
+    """Bring the store's titles up to date with the catalogue."""
+    recommend.refresh_titles(RecoStore(spark, options.store), inputs.read_movies(spark, options.movies))
+
+
+def _lookup(spark: SparkSession, options: Namespace) -> None:
+    """Show one user's stored recommendations."""
+    _emit(dashboard.camel_cased(RecoStore(spark, options.store).lookup(options.user_id).orderBy("row_key")), options)
+
+
+def _serve(spark: SparkSession, options: Namespace) -> None:
+    """Answer arriving Parquet files of requests from the store, or with the previous hour's hottest movies."""
+    recos, clicks = RecoStore(spark, options.store).read(), read_parquet(spark, options.clicks, "click_stream")
+    job = serving.RecoServingJob(spark, options.folder, recos, clicks)
+    _run_stream(job, stream_parquet(spark, options.input, "reco_requests"), options)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a named query over a folder of Parquet tables."""
+    _emit(all_queries()[options.name].run(spark, options.data_dir), options)
+
+
+def _settings(spark: SparkSession, options: Namespace) -> Settings:
+    return TuningStore(spark, options.tuning).best_settings() if options.tuning else Settings()
+
+
+def _run_stream(job: StreamJob, stream: DataFrame, options: Namespace) -> None:
+    job.start(stream, UNTIL_CAUGHT_UP if options.catch_up else {"processingTime": options.every}).awaitTermination()
+
+
+def _emit(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+        return
+    for (line,) in rows.limit(options.rows).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect():
+        print(line)

@@ -11,8 +11,7 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
-# How click logs write a minute, such as 2025/9/15 8:05.
-_CLICK_MINUTE_FORMAT = "yyyy/M/d H:mm"
+# How click logs write a minute: yyyy/M/d H:mm, such as 2025/9/15 8:05.
 _CLICK_MINUTE = r"\A(?!0000)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}\z"
 
 # One RFC 4180 field. Possessive quantifiers keep matching linear and off the stack for long titles.
@@ -37,8 +36,8 @@ def canonical_id(text: Column) -> Column:
 
 def click_minute(text: Column) -> Column:
     """The UTC instant of a minute as click logs write it, provided that the calendar has it."""
-    in_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(_CLICK_MINUTE_FORMAT + "X"))
-    return F.when(text.rlike(_CLICK_MINUTE), in_utc)
+    iso_text = F.concat(F.replace(text, F.lit("/"), F.lit("-")), F.lit(":00Z"))
+    return F.when(text.rlike(_CLICK_MINUTE), iso_text.try_cast("timestamp"))
 
 
 def line_content(raw_line: Column) -> Column:

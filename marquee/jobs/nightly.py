@@ -17,7 +17,7 @@ from marquee.session import run_together
 from marquee.sinks.popularity import TotalsTable
 from marquee.sinks.reco_store import RecoStore
 from marquee.sinks.versioned import BatchMark, VersionedTable
-from marquee.sources.csv_lines import read_numbered_lines, split_click_lines
+from marquee.sources.csv_lines import FILE_ORDER, read_numbered_lines, split_click_lines
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +37,8 @@ class Deliveries:
     @classmethod
     def from_files(cls, spark: SparkSession, movies: str, ratings: str, clicks: str) -> Deliveries:
         """Read three sets of headered CSV files, whose names must be unique and sort in order of delivery."""
-        movie_lines, rating_lines, click_lines = (read_numbered_lines(spark, path) for path in (movies, ratings, clicks))
-        return cls(movie_lines, rating_lines, split_click_lines(click_lines), ("file_name", "line_id"), "file_name")
+        lines = [read_numbered_lines(spark, path) for path in (movies, ratings, clicks)]
+        return cls(lines[0], lines[1], split_click_lines(lines[2]), FILE_ORDER, "file_name")
 
 
 class Site:

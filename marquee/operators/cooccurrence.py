@@ -77,7 +77,7 @@ def frequent_pairs(baskets: Baskets) -> DataFrame:
         parts.toDF("basket_id", "first_segment", "first")
         .join(parts.toDF("basket_id", "second_segment", "second"), "basket_id")
         .where(F.col("first_segment") <= F.col("second_segment"))
-        .withColumn("salts", F.lit(salts).cast("array<int>")[F.col("first_segment")])
+        .withColumn("salts", F.lit(salts).cast("array<int>")[F.col("second_segment")])
         .withColumn("salt", one_of(F.col("salts"), "basket_id"))
         .select(*tile, "first", "second")
     )

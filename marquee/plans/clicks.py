@@ -44,8 +44,7 @@ FROM click_stream"""
 
 def sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the whole history's clicks per movie and sliding window in one batch."""
-    counts = with_window_text(window_counts(read_table(spark, data_dir, "click_stream")))
-    return counts.select("movie_id", "window_start", "window_end", "click_count")
+    return with_window_text(window_counts(read_table(spark, data_dir, "click_stream")))
 
 
 SLIDING_COUNTS_SQL = f"""

@@ -163,7 +163,7 @@ def stream_window_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each window's counts once, when a ten-second watermark closes it, and drop the clicks that come later."""
     job = windows.ClosedWindowsJob(spark, scratch_folder(spark, "closed-windows"))
     job.replay(read_table(spark, data_dir, "click_stream"), flush=True)
-    return job.result().select("movie_id", "window_start", "window_end", "click_count")
+    return job.result()
 
 
 STREAM_WINDOW_WATERMARK_SQL = f"""

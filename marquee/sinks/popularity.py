@@ -7,12 +7,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.analytics.clicks import HOT_WINDOW, SlidingWindow, window_counts, with_window_text
+from marquee.analytics.clicks import HOT_WINDOW, WINDOW_COUNT_SCHEMA, SlidingWindow, window_counts
 from marquee.sinks.versioned import BatchMark, VersionedTable, combined_per_key
 from marquee.sources.tables import SCHEMAS
 
-WINDOW_COUNT_SCHEMA = "movie_id bigint, window_start string, window_end string, click_count bigint"
-
 
 class TotalsTable(VersionedTable):
     """All-time clicks per movie. ``update_time`` is the latest click counted, so a replay writes the same."""
@@ -36,5 +34,4 @@ class HotListTable(VersionedTable):
 
     def replace_from(self, clicks: DataFrame, mark: BatchMark | None = None) -> int | None:
         """Replace the list by that of ``clicks``; a batch without clicks leaves it empty."""
-        counts = with_window_text(window_counts(clicks, self._window))
-        return self.replace(counts.withColumn("create_time", F.current_timestamp()), mark)
+        return self.replace(window_counts(clicks, self._window).withColumn("create_time", F.current_timestamp()), mark)

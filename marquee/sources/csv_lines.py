@@ -22,6 +22,9 @@ RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 
 OK = "ok"
 
+# The order of delivery of numbered lines that were read from files.
+FILE_ORDER = ("file_name", "line_id")
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, raw_line)`` for every line of the files at ``path``."""
@@ -103,9 +106,7 @@ def split_click_lines(lines: DataFrame) -> DataFrame:
 
 def parse_click_log(log: DataFrame) -> DataFrame:
     """Add ``movie_id`` and ``event_time``; each is null exactly when its own text is invalid."""
-    return log.withColumns(
-        {"movie_id": whole_number(F.trim("movie_str")), "event_time": click_minute(F.trim("time_str"))}
-    )
+    return _with_parsed(log, movie_id=whole_number(F.trim("movie_str")), event_time=click_minute(F.trim("time_str")))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -118,15 +119,18 @@ def _with_file_name(text: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame, header: str) -> DataFrame:
-    """Skip blank and header lines and add ``fields``, which is null on a malformed line.
+    """Skip blank and header lines and add ``fields``, which is null on a malformed line."""
+    content = F.col("content")
+    kept = _with_parsed(lines, content=line_content(F.col("raw_line"))).where(~content.isin("", header))
+    return _with_parsed(kept, fields=csv_fields(content, header.count(",") + 1)).drop("content")
 
-    The fields come out of a generator: filters cannot be pushed through one, which keeps Catalyst
-    from copying the whole parse into every later condition on a field.
+
+def _with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a one-row generator, so that each is computed once.
+
+    Catalyst pushes a filter through a plain projection by copying the expressions into it.
     """
-    content = F.col("content")
-    record = F.when(~content.isin("", header), F.array(csv_fields(content, header.count(",") + 1)))
-    with_content = lines.withColumn("content", line_content(F.col("raw_line")))
-    return with_content.withColumn("fields", F.explode(record)).drop("content")
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
 def _status(is_ok: Column, otherwise: str) -> Column:

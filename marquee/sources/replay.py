@@ -13,6 +13,10 @@ from marquee.workspace import scratch_folder
 
 _FOLDER_PREFIX = "delivery="
 
+# Files are kept small enough for a single delivery to occupy the cluster.
+_FILES_PER_CORE = 8
+_LEAST_ROWS_PER_FILE = 20_000
+
 
 class Replay:
     """A file stream that yields one micro-batch per value of an integer column, in ascending order.
@@ -26,7 +30,9 @@ class Replay:
         root = Location.of(spark, scratch_folder(spark, "replay"))
         self._table, self._waiting, self._inbox = table, root / "waiting", root / "inbox"
         self._inbox.make_folder()
-        table.withColumn("delivery", F.col(delivery_column)).write.partitionBy("delivery").parquet(str(self._waiting))
+        rows_per_file = table.count() // (_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+        writer = table.withColumn("delivery", F.col(delivery_column)).write.partitionBy("delivery")
+        writer.option("maxRecordsPerFile", max(rows_per_file, _LEAST_ROWS_PER_FILE)).parquet(str(self._waiting))
         folders = [name for name in self._waiting.names() if name.startswith(_FOLDER_PREFIX)]
         self._pending = deque(sorted(int(name.removeprefix(_FOLDER_PREFIX)) for name in folders))
         self.delivery_count = len(self._pending)

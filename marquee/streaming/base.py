@@ -24,21 +24,11 @@ EVERY_FIVE_SECONDS: Trigger = MappingProxyType({"processingTime": "5 seconds"})
 WITHOUT_PAUSE: Trigger = MappingProxyType({"processingTime": "0 seconds"})
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob(ABC):
     """A streaming query together with the folder that holds its checkpoint and its tables."""
 
     output_mode: ClassVar[str] = "append"
-    large_state: ClassVar[bool] = False
-    """Whether state grows with the traffic, and so belongs in RocksDB and not on the executors' heaps."""
     settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -59,7 +49,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, trigger: Trigger = EVERY_FIVE_SECONDS) -> StreamingQuery:
         """Start the job, or resume it from the progress saved in its folder."""
-        settings = {**self.settings, **(_STATE_ON_DISK if self.large_state else {})}
+        settings = dict(self.settings)
         if is_single_machine(self.spark):
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         writer = self.plan(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
@@ -125,12 +115,8 @@ class AggregatingJob(BatchWritingJob):
 
     def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
         if self.output.add(batch, mark) is None:
-            advance_state(batch)
+            # The output was written before a restart, but Spark saves state only as the rows are read.
+            batch.write.format("noop").mode("append").save()
 
     def result(self) -> DataFrame:
         return self.output.read()
-
-
-def advance_state(batch: DataFrame) -> None:
-    """Compute a stateful batch whose output is already written: Spark saves state only as rows are read."""
-    batch.write.format("noop").mode("append").save()

@@ -13,7 +13,8 @@ from marquee.operators.ranking import top_k
 from marquee.sinks.database import TotalsDatabase
 from marquee.sinks.popularity import TotalsTable
 from marquee.sinks.versioned import BatchMark, VersionedTable, combined_per_key
-from marquee.streaming.base import AggregatingJob, BatchWritingJob, advance_state
+from marquee.streaming.base import AggregatingJob, BatchWritingJob
+from marquee.workspace import cached
 
 
 class RunningTotalsJob(AggregatingJob):
@@ -77,27 +78,31 @@ class HeavyHittersJob(AggregatingJob):
 class DistinctClickTotalsJob(BatchWritingJob):
     """Totals in which a click counts once, however often and however late its id is sent again.
 
-    State holds when each click was first and last received; it is new if both are this batch. Unlike
-    ``dropDuplicates`` this combines on the map side, so a storm of one click does not land on one task.
+    No click may ever be forgotten, which is too much for Spark's state, so the ids go to a table that
+    is sorted by id. Ids rise with time, and a batch reads only the part that overlaps its own.
     """
 
-    output_mode = "update"
-    large_state = True
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        self.seen = VersionedTable(
+            spark,
+            f"{folder}/seen",
+            "click_id bigint, movie_id bigint",
+            layout=lambda rows: rows.sortWithinPartitions("click_id"),
+        )
         merge = combined_per_key("movie_id", total_click=F.sum)
         self.totals = VersionedTable(spark, f"{folder}/totals", "movie_id bigint, total_click bigint", merge)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        received = stream.where(F.col("movie_id").isNotNull()).withColumn("batch_time", F.current_timestamp())
-        is_new = F.min("batch_time") == F.max("batch_time")
-        return received.groupBy("click_id", "movie_id").agg(is_new.alias("is_new"))
+        return stream.where(F.col("movie_id").isNotNull()).select("click_id", "movie_id")
 
     def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
-        counts = batch.where("is_new").groupBy("movie_id").agg(F.count("*").alias("total_click"))
-        if self.totals.add(counts, mark) is None:
-            advance_state(batch)
+        lowest, highest = batch.agg(F.min("click_id"), F.max("click_id")).first()
+        nearby = self.seen.read().where(F.col("click_id").between(lowest, highest))
+        with cached(batch.distinct().join(nearby, batch.columns, "left_anti")) as new:
+            # What is new is judged against the seen ids, so those must be written last.
+            self.totals.add(new.groupBy("movie_id").agg(F.count("*").alias("total_click")), mark)
+            self.seen.add(new, mark)
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -7,9 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.analytics.clicks import HOT_WINDOW, SlidingWindow, timed_clicks, window_counts, with_window_text
+from marquee.analytics.clicks import (
+    HOT_WINDOW,
+    WINDOW_COUNT_SCHEMA,
+    SlidingWindow,
+    timed_clicks,
+    window_counts,
+    with_window_text,
+)
 from marquee.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, period_number
-from marquee.sinks.popularity import WINDOW_COUNT_SCHEMA
 from marquee.sinks.versioned import BatchMark, VersionedTable, combined_per_key
 from marquee.streaming.base import AppendingJob, BatchWritingJob
 
@@ -26,16 +32,15 @@ class CorrectedWindowsJob(BatchWritingJob):
 
     def __init__(self, spark: SparkSession, folder: str, window: SlidingWindow = HOT_WINDOW) -> None:
         super().__init__(spark, folder)
-        schema = "movie_id bigint, window struct<start: timestamp, end: timestamp>, click_count bigint"
-        merge = combined_per_key("movie_id", "window", click_count=F.sum)
-        self.output = VersionedTable(spark, f"{folder}/output", schema, merge)
+        merge = combined_per_key("movie_id", "window_start", "window_end", click_count=F.sum)
+        self.output = VersionedTable(spark, f"{folder}/output", WINDOW_COUNT_SCHEMA, merge)
         self._window = window
 
     def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
         self.output.add(window_counts(batch, self._window), mark)
 
     def result(self) -> DataFrame:
-        return with_window_text(self.output.read()).select("movie_id", "window_start", "window_end", "click_count")
+        return with_window_text(self.output.read())
 
 
 class ClosedWindowsJob(AppendingJob):
@@ -62,7 +67,10 @@ class ClosedWindowsJob(AppendingJob):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         watermarked = timed_clicks(stream).withWatermark("event_time", f"{self._delay_seconds} seconds")
-        return with_window_text(window_counts(watermarked, self._window))
+        return window_counts(watermarked, self._window)
+
+    def result(self) -> DataFrame:
+        return with_window_text(super().result())
 
 
 class LateClicksJob(BatchWritingJob):

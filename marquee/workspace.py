@@ -54,6 +54,15 @@ def scratch_scope() -> Iterator[None]:
             folder.delete()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors inside the block. Its lineage stays, so a lost part is recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table and read it from there.
 
