@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,10 +31,6 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
-    @property
-    def name(self) -> str:
-        return self._path.getName()
-
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -46,29 +44,24 @@ class Location:
         self._file_system.mkdirs(self._path)
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._path)
-        try:
+        with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create the file; one that is already there is an error."""
-        stream = self._file_system.create(self._path, False)
+    def create_file(self, name: str, text: str) -> None:
+        """Add a file to this folder. It appears with all of its text or not at all; a taken name is an error."""
+        draft = self / f".draft-{uuid.uuid4().hex}"
         try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+            with closing(self._file_system.create(draft._path)) as stream:
+                stream.write(bytearray(text.encode()))
+            draft.move_to(self / name)
+        except Exception:
+            draft.delete()
+            raise
 
     def move_to(self, target: Location) -> None:
-        """Rename in one step, refusing a target that is taken."""
+        """Rename, refusing a target that is taken."""
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self} to {target}")
-        # Hadoop moves a folder *into* a target that appeared after the check above.
-        nested = target / self.name
-        if nested.exists():
-            self._file_system.rename(nested._path, self._path)
-            raise FileExistsError(f"{target} was created by another writer")
 
     def delete(self) -> None:
         self._file_system.delete(self._path, True)

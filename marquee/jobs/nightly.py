@@ -14,9 +14,10 @@ from marquee.jobs.merges import CatalogTable, RatingsTable, backfill_totals
 from marquee.models.factors import ModelStore, Settings
 from marquee.models.training import train
 from marquee.session import run_together
+from marquee.sinks.journal import BatchMark
 from marquee.sinks.popularity import TotalsTable
 from marquee.sinks.reco_store import RecoStore
-from marquee.sinks.versioned import BatchMark, VersionedTable
+from marquee.sinks.versioned import VersionedTable
 from marquee.sources.csv_lines import FILE_ORDER, read_numbered_lines, split_click_lines
 
 log = logging.getLogger(__name__)
@@ -92,7 +93,8 @@ class Site:
         if not self.recos.has(mark):
             recommend.publish(self.recos, self.models.load(), self.catalog.read(), mark=mark)
         versions = {name: table.version().number for name, table in self._tables.items()}
-        self.releases.add_row({"run_no": run_no, "released_at": F.current_timestamp()}, mark, versions=versions)
+        release = self._spark.range(run_no, run_no + 1, numPartitions=1).toDF("run_no")
+        self.releases.add(release.withColumn("released_at", F.current_timestamp()), mark, versions=versions)
         log.info("run %d released: %s", run_no, versions)
 
     def _take_in(self, new: Deliveries, mark: BatchMark) -> None:

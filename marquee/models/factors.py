@@ -12,7 +12,8 @@ from marquee.analytics.ratings import MOVIE, PAIR, USER
 from marquee.functions.numeric import dot
 from marquee.operators.sizing import lookup_side
 from marquee.operators.vector_search import Vectors, best_matches
-from marquee.sinks.versioned import BatchMark, VersionedTable
+from marquee.sinks.journal import BatchMark
+from marquee.sinks.versioned import VersionedTable
 
 FACTOR_SCHEMA = "kind string, entity_id bigint, rating_count bigint, factors array<float>"
 

@@ -60,7 +60,7 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the hot-list job's progress log: rows read, unusable and written, per batch."""
     job = hot_movies.HotMoviesJob(spark, scratch_folder(spark, "hot-movies"))
     job.replay(read_table(spark, data_dir, "click_stream"))
-    return job.progress.read().drop("batch_id")
+    return job.progress().drop("batch_id")
 
 
 STREAM_BATCH_METRICS_SQL = f"""

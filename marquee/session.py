@@ -13,16 +13,19 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-    # Streaming state goes to disk, where even the open windows of a long backlog fit.
+# Parquet timestamps as plain integers, which are smaller than the legacy form and can be filtered by statistics.
+COMPACT_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Streaming state on disk, where even the open windows of a long backlog fit.
+DISK_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **COMPACT_TIMESTAMPS, **DISK_STATE_STORE}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session for the jobs. Master, memory and shuffle width are left to ``spark-submit``."""

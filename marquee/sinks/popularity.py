@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.analytics.clicks import HOT_WINDOW, WINDOW_COUNT_SCHEMA, SlidingWindow, window_counts
-from marquee.sinks.versioned import BatchMark, VersionedTable, combined_per_key
+from marquee.sinks.journal import BatchMark
+from marquee.sinks.versioned import VersionedTable, combined_per_key
 from marquee.sources.tables import SCHEMAS
 
 
@@ -24,6 +25,31 @@ class TotalsTable(VersionedTable):
         renamed = counts.withColumnsRenamed({"click_count": "total_click", "last_click": "update_time"})
         return self.add(renamed, mark, **notes)
 
+    def add_batch(self, clicks: DataFrame, mark: BatchMark) -> dict[str, Any]:
+        """Add a micro-batch of ``(movie_id, event_time, batch_no)``, and return figures about it.
+
+        The figures are measured on the way and saved with the totals, so a repeated batch reports the
+        same without being read again.
+        """
+        per_movie = clicks.groupBy("movie_id").agg(
+            F.count("*").alias("click_count"),
+            F.count("event_time").alias("timed_count"),
+            F.max("event_time").alias("last_click"),
+            F.max("batch_no").alias("batch_no"),
+        )
+        figures = Observation()
+        measured = per_movie.observe(
+            figures,
+            F.expr("max(batch_no) AS batch_no"),
+            F.expr("coalesce(sum(click_count), 0) AS input_rows"),
+            F.expr("coalesce(sum(if(movie_id IS NULL, click_count, 0)), 0) AS no_movie_rows"),
+            F.expr("coalesce(sum(click_count - timed_count), 0) AS no_time_rows"),
+            F.expr("count(movie_id) AS totals_rows"),
+            F.expr("max(unix_micros(last_click)) AS latest_micros"),
+        )
+        self.add_counts(measured.where("movie_id IS NOT NULL"), mark, last_batch=figures)
+        return self.version().notes["last_batch"]
+
 
 class HotListTable(VersionedTable):
     """Clicks per movie and sliding window, of the newest batch only."""
@@ -32,6 +58,8 @@ class HotListTable(VersionedTable):
         super().__init__(spark, path, f"{WINDOW_COUNT_SCHEMA}, create_time timestamp")
         self._window = window
 
-    def replace_from(self, clicks: DataFrame, mark: BatchMark | None = None) -> int | None:
-        """Replace the list by that of ``clicks``; a batch without clicks leaves it empty."""
-        return self.replace(window_counts(clicks, self._window).withColumn("create_time", F.current_timestamp()), mark)
+    def replace_from(self, clicks: DataFrame, mark: BatchMark | None = None) -> int:
+        """Replace the list by that of ``clicks`` and return its length; a batch without clicks leaves it empty."""
+        counts = window_counts(clicks, self._window).withColumn("create_time", F.current_timestamp())
+        written = self.replace(counts, mark)
+        return self.version().rows_written if written is None else written

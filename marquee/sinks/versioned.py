@@ -1,9 +1,9 @@
 """Parquet tables that change atomically and take each batch once.
 
-A change is written into a hidden folder and becomes visible by one rename, to ``table_version=<n>``.
-The folder's ``_version.json`` names the folders that now make up the table and the last batch taken
-from each writer. Rows and progress therefore commit together, and a reader sees either the table
-before a change or the table after it. Like streaming checkpoints, this needs an atomic rename.
+Spark writes every change into a new folder. The change becomes visible when a small version file
+appears that names the folders now in use and the last batch taken from each writer. Rows and progress
+therefore commit together, no data is moved, and a reader sees the table before a change or after it.
+A table has one writer at a time: one that finds its version number taken fails and changes nothing.
 """
 
 from __future__ import annotations
@@ -13,32 +13,27 @@ import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.files import Location
+from marquee.sinks.journal import BatchMark
 
-VERSION_COLUMN = "table_version"
-_VERSION_FILE = "_version.json"
+# Folders are named ``change=<version>-<attempt>``, so this partition column sorts rows by their age.
+CHANGE_COLUMN = "change"
 
 # This many folders of one generation are rewritten as one of the next. A table with n changes is so
 # made of O(log n) folders, and each row is rewritten O(log n) times.
 FOLDERS_PER_COMPACTION = 16
 
 # How long a folder stays readable after the table has stopped using it.
-READER_GRACE_SECONDS = 3_600
+READER_GRACE_SECONDS = 900
 
 Merge = Callable[[DataFrame], DataFrame]
-
-
-class BatchMark(NamedTuple):
-    """Identifies a batch; the numbers of one writer only rise."""
-
-    writer: str
-    batch_id: int
+Layout = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -46,17 +41,23 @@ class Version:
     """One state of a table. Number 0 is the empty table before the first change."""
 
     number: int = 0
-    folders: Sequence[tuple[int, int]] = ()
-    """The number and generation of each folder in use, oldest first."""
+    folders: Mapping[str, int] = field(default_factory=dict)
+    """The folders in use, oldest first, and how often the rows of each have been compacted."""
     marks: Mapping[str, int] = field(default_factory=dict)
+    """The last batch taken from each writer."""
     notes: Mapping[str, Any] = field(default_factory=dict)
+    rows_written: int = 0
+
+    def has(self, mark: BatchMark | None) -> bool:
+        """Whether the marked batch is part of this version."""
+        return mark is not None and mark.writer in self.marks and mark.batch_id <= self.marks[mark.writer]
 
 
 def newest_per_key(*keys: str) -> Merge:
     """Upsert: a change's rows replace all earlier rows of the same key."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(VERSION_COLUMN)))
+        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(CHANGE_COLUMN)))
         return rows.withColumn("age", age).where(F.col("age") == 1)
 
     return merge
@@ -73,6 +74,9 @@ class VersionedTable:
     Without ``merge``, added rows are appended. With it, they are upserted: ``merge`` resolves the
     rows of several changes at reading time, and each single change must already be resolved.
     ``layout`` arranges the rows of a folder before they are written.
+
+    Keyword ``notes`` are saved with a change and carried on to later versions. A note may be an
+    ``Observation`` on the rows being written, in which case its measured values are saved.
     """
 
     def __init__(
@@ -81,26 +85,27 @@ class VersionedTable:
         path: str,
         schema: str,
         merge: Merge | None = None,
-        layout: Callable[[DataFrame], DataFrame] | None = None,
+        layout: Layout | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
         self.path = path
         self._spark = spark
         self._root = Location.of(spark, path)
+        self._versions = self._root / "_versions"
         self._schema = schema
-        self._fields = StructType.fromDDL(schema).fields
+        self._types = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
         self._merge = merge
         self._layout = layout
         self._partition_by = list(partition_by)
-        self._own_folders_used_at: dict[int, float] = {}
+        self._own_folders: dict[str, int] = {}
+        self._unused_since: dict[str, float] = {}
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the newest."""
         if number is None:
-            prefix = f"{VERSION_COLUMN}="
-            numbers = [int(name.removeprefix(prefix)) for name in self._root.names() if name.startswith(prefix)]
-            number = max(numbers, default=0)
-        return Version(**json.loads((self._folder(number) / _VERSION_FILE).read_text())) if number else Version()
+            published = (name for name in self._versions.names() if name.endswith(".json"))
+            number = max((int(name.removesuffix(".json")) for name in published), default=0)
+        return Version(**json.loads((self._versions / _version_file(number)).read_text())) if number else Version()
 
     def exists(self) -> bool:
         """Whether anything, even an empty change, has been published."""
@@ -108,15 +113,15 @@ class VersionedTable:
 
     def has(self, mark: BatchMark) -> bool:
         """Whether the marked batch is already part of the table."""
-        return _is_taken(self.version(), mark)
+        return self.version().has(mark)
 
     def read(self, number: int | None = None) -> DataFrame:
         """The table at the given version, by default the newest. Later changes do not affect the frame."""
-        return self._read_folders(self.version(number).folders)
+        return self._read_folders(list(self.version(number).folders))
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The newest rows of the given keys. The others are discarded before they are merged."""
-        return self._read_folders(self.version().folders, keys)
+        return self._read_folders(list(self.version().folders), keys)
 
     def start_from(self, rows: DataFrame) -> None:
         """Give the table its first contents, unless it has some."""
@@ -126,83 +131,73 @@ class VersionedTable:
     def replace(self, rows: DataFrame, mark: BatchMark | None = None, **notes: Any) -> int | None:
         """Make ``rows`` the whole table. Returns their number, or None if the batch was taken before."""
         head = self.version()
-        if _is_taken(head, mark):
+        if head.has(mark):
             return None
-        return self._publish(rows, _successor(head, [], 0, mark, notes))
+        return self._publish(rows, head, list(head.folders), 0, mark, notes).rows_written
 
     def add(self, rows: DataFrame, mark: BatchMark | None = None, **notes: Any) -> int | None:
         """Append or upsert ``rows``. Returns their number, or None if the batch was taken before."""
         head = self.version()
-        if _is_taken(head, mark):
+        if head.has(mark):
             return None
-        head = self._compacted(head)
-        return self._publish(rows, _successor(head, head.folders, 0, mark, notes))
-
-    def add_row(self, values: Mapping[str, Any], mark: BatchMark | None = None, **notes: Any) -> None:
-        """Add a single record, given as a constant for each column."""
-        row = self._spark.range(0, 1, 1, 1).select(*(F.lit(value).alias(name) for name, value in values.items()))
-        self.add(row, mark, **notes)
+        return self._publish(rows, self._compacted(head), [], 0, mark, notes).rows_written
 
-    def _folder(self, number: int) -> Location:
-        return self._root / f"{VERSION_COLUMN}={number}"
+    def remove_own_unused_folders(self, grace_seconds: float = READER_GRACE_SECONDS) -> None:
+        """Keep a long-running writer from filling the disk. What this object did not write is never touched."""
+        for folder, since in list(self._unused_since.items()):
+            if time.monotonic() - since >= grace_seconds:
+                (self._versions / _version_file(self._own_folders[folder])).delete()
+                (self._root / folder).delete()
+                del self._own_folders[folder], self._unused_since[folder]
 
-    def _read_folders(self, folders: Sequence[tuple[int, int]], keys: DataFrame | None = None) -> DataFrame:
+    def _read_folders(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         if not folders:
             return self._spark.read.schema(self._schema).parquet()
-        reader = self._spark.read.schema(f"{self._schema}, {VERSION_COLUMN} bigint").option("basePath", str(self._root))
-        rows = reader.parquet(*(str(self._folder(number)) for number, _ in folders))
+        root = str(self._root)
+        reader = self._spark.read.schema(f"{self._schema}, {CHANGE_COLUMN} string").option("basePath", root)
+        rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
         if self._merge and len(folders) > 1:
             rows = self._merge(rows)
-        return rows.select(*(column.name for column in self._fields))
+        return rows.select(*self._types)
 
     def _compacted(self, head: Version) -> Version:
         while True:
-            kept, tail = head.folders[:-FOLDERS_PER_COMPACTION], head.folders[-FOLDERS_PER_COMPACTION:]
-            generations = {generation for _, generation in tail}
-            if len(tail) < FOLDERS_PER_COMPACTION or len(generations) > 1:
+            newest = list(head.folders)[-FOLDERS_PER_COMPACTION:]
+            generations = {head.folders[folder] for folder in newest}
+            if len(newest) < FOLDERS_PER_COMPACTION or len(generations) > 1:
                 return head
-            head = _successor(head, kept, generations.pop() + 1, None, {})
-            self._publish(self._read_folders(tail), head)
+            head = self._publish(self._read_folders(newest), head, newest, generations.pop() + 1, None, {})
 
-    def _publish(self, rows: DataFrame, version: Version) -> int:
-        rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._fields))
+    def _publish(
+        self,
+        rows: DataFrame,
+        head: Version,
+        superseded: Sequence[str],
+        generation: int,
+        mark: BatchMark | None,
+        notes: Mapping[str, Any],
+    ) -> Version:
+        number = head.number + 1
+        folder = f"{CHANGE_COLUMN}={number:012d}-{uuid.uuid4().hex[:11]}"
+        rows_written = self._write(rows, self._root / folder)
+        kept = {name: age for name, age in head.folders.items() if name not in superseded}
+        marks = {**head.marks, mark.writer: mark.batch_id} if mark else head.marks
+        notes = {name: note.get if isinstance(note, Observation) else note for name, note in notes.items()}
+        version = Version(number, {**kept, folder: generation}, marks, {**head.notes, **notes}, rows_written)
+        self._versions.create_file(_version_file(number), json.dumps(asdict(version)))
+        self._own_folders[folder] = number
+        self._unused_since.update({name: time.monotonic() for name in superseded if name in self._own_folders})
+        return version
+
+    def _write(self, rows: DataFrame, folder: Location) -> int:
+        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items()))
         written = Observation()
-        rows = (self._layout(rows) if self._layout else rows).observe(written, F.count("*").alias("rows"))
-        staging = self._root / f"_staging-{uuid.uuid4().hex}"
-        try:
-            rows.write.parquet(str(staging), partitionBy=self._partition_by)
-            (staging / _VERSION_FILE).write_text(json.dumps(asdict(version)))
-            staging.move_to(self._folder(version.number))
-        except Exception:
-            staging.delete()
-            raise
-        self._remove_own_unused_folders(version)
+        rows = (self._layout(rows) if self._layout else rows).observe(written, F.expr("count(*) AS rows"))
+        rows.write.parquet(str(folder), partitionBy=self._partition_by)
         return written.get["rows"]
 
-    def _remove_own_unused_folders(self, head: Version) -> None:
-        """Keep a long-running writer from filling the disk. Folders of other runs are never touched."""
-        now = time.monotonic()
-        in_use = {number for number, _ in head.folders}
-        self._own_folders_used_at[head.number] = float("inf")
-        for number, used_at in list(self._own_folders_used_at.items()):
-            if number in in_use:
-                continue
-            if now - used_at > READER_GRACE_SECONDS:
-                self._folder(number).delete()
-                del self._own_folders_used_at[number]
-            else:
-                self._own_folders_used_at[number] = min(used_at, now)
-
-
-def _is_taken(head: Version, mark: BatchMark | None) -> bool:
-    return mark is not None and mark.writer in head.marks and mark.batch_id <= head.marks[mark.writer]
-
-
-def _successor(
-    head: Version, kept: Sequence[tuple[int, int]], generation: int, mark: BatchMark | None, notes: Mapping[str, Any]
-) -> Version:
-    number = head.number + 1
-    marks = {**head.marks, mark.writer: mark.batch_id} if mark else head.marks
-    return Version(number, [*kept, (number, generation)], marks, {**head.notes, **notes})
+
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"

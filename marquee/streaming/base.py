@@ -9,16 +9,19 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from types import MappingProxyType
-from typing import Any, ClassVar
+from typing import Any, ClassVar, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marquee.session import default_settings, is_single_machine
-from marquee.sinks.versioned import BatchMark, VersionedTable, newest_per_key
+from marquee.session import COMPACT_TIMESTAMPS, DISK_STATE_STORE, default_settings, is_single_machine
+from marquee.sinks.journal import BatchMark
+from marquee.sinks.versioned import Layout, Merge, VersionedTable, newest_per_key
 from marquee.sources.replay import Replay
 
 Trigger = Mapping[str, Any]
+Table = TypeVar("Table", bound=VersionedTable)
 
 EVERY_FIVE_SECONDS: Trigger = MappingProxyType({"processingTime": "5 seconds"})
 WITHOUT_PAUSE: Trigger = MappingProxyType({"processingTime": "0 seconds"})
@@ -49,11 +52,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, trigger: Trigger = EVERY_FIVE_SECONDS) -> StreamingQuery:
         """Start the job, or resume it from the progress saved in its folder."""
-        settings = dict(self.settings)
-        if is_single_machine(self.spark):
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         writer = self.plan(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with default_settings(self.spark, settings):
+        with default_settings(self.spark, {**COMPACT_TIMESTAMPS, **self._state_settings(), **self.settings}):
             return self.attach_sink(writer).option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -65,6 +65,12 @@ class StreamJob(ABC):
         replay = Replay(table, delivery_column)
         replay.feed(self.start(replay.stream, WITHOUT_PAUSE), flush=flush)
 
+    def _state_settings(self) -> Mapping[str, str]:
+        """Spark fixes the place and the partitions of a stream's state at its first start."""
+        if is_single_machine(self.spark):
+            return {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        return DISK_STATE_STORE
+
 
 class AppendingJob(StreamJob):
     """Appends final rows through Spark's own Parquet sink, whose log admits each batch once."""
@@ -93,10 +99,19 @@ class BatchWritingJob(StreamJob):
     def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self._write_marked)
 
+    def table(self, name: str, schema: str, merge: Merge | None = None, layout: Layout | None = None) -> VersionedTable:
+        """One of the job's tables, inside its folder."""
+        return self.maintained(VersionedTable(self.spark, f"{self.folder}/{name}", schema, merge, layout))
+
+    def maintained(self, table: Table) -> Table:
+        """Have the running job clear away those of its own writes to ``table`` that have been superseded."""
+        self.after_batch.append(lambda _: table.remove_own_unused_folders())
+        return table
+
     def _write_marked(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id lives in its checkpoint: it survives restarts, and changes when batch ids start over.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        mark = BatchMark(query_id or self.folder, batch_id)
+        mark = BatchMark(query_id or type(self).__name__, batch_id)
         self.write_batch(batch, mark)
         for listener in self.after_batch:
             listener(mark)
@@ -111,7 +126,7 @@ class AggregatingJob(BatchWritingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.output = VersionedTable(spark, f"{folder}/output", self.schema, newest_per_key(*self.keys))
+        self.output = self.table("output", self.schema, newest_per_key(*self.keys))
 
     def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
         if self.output.add(batch, mark) is None:
@@ -120,3 +135,8 @@ class AggregatingJob(BatchWritingJob):
 
     def result(self) -> DataFrame:
         return self.output.read()
+
+
+def delivery_number(stream: DataFrame) -> Column:
+    """The stream's ``batch_no``, or null where its source does not number its deliveries."""
+    return (F.col("batch_no") if "batch_no" in stream.columns else F.lit(None).cast("int")).alias("batch_no")

@@ -7,7 +7,7 @@ import logging
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from marquee.sinks.versioned import BatchMark
+from marquee.sinks.journal import BatchMark
 from marquee.sources.replay import Replay
 from marquee.streaming.base import WITHOUT_PAUSE, BatchWritingJob
 

@@ -11,9 +11,10 @@ from marquee.analytics.dashboard import LIST_LENGTH, most_clicked_first
 from marquee.functions.times import utc_day, utc_hour
 from marquee.operators.ranking import top_k
 from marquee.sinks.database import TotalsDatabase
+from marquee.sinks.journal import BatchMark
 from marquee.sinks.popularity import TotalsTable
-from marquee.sinks.versioned import BatchMark, VersionedTable, combined_per_key
-from marquee.streaming.base import AggregatingJob, BatchWritingJob
+from marquee.sinks.versioned import combined_per_key
+from marquee.streaming.base import AggregatingJob, BatchWritingJob, delivery_number
 from marquee.workspace import cached
 
 
@@ -37,8 +38,7 @@ class CategoryHoursJob(BatchWritingJob):
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame) -> None:
         super().__init__(spark, folder)
         schema = "hour_start timestamp, category string, click_count bigint"
-        merge = combined_per_key("hour_start", "category", click_count=F.sum)
-        self.output = VersionedTable(spark, f"{folder}/output", schema, merge)
+        self.output = self.table("output", schema, combined_per_key("hour_start", "category", click_count=F.sum))
         self._movies = movies
 
     def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
@@ -71,7 +71,8 @@ class HeavyHittersJob(AggregatingJob):
         return by_day.agg(leaders.alias("leaders"), F.count("*").alias("day_clicks"))
 
     def result(self) -> DataFrame:
-        rows = super().result().select("click_day", F.inline("leaders").alias("movie_id", "click_estimate"), "day_clicks")
+        leaders = F.inline("leaders").alias("movie_id", "click_estimate")
+        rows = super().result().select("click_day", leaders, "day_clicks")
         return rows.where(F.col("click_estimate") >= F.col("day_clicks") * self.REPORTED_SHARE)
 
 
@@ -84,14 +85,12 @@ class DistinctClickTotalsJob(BatchWritingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.seen = VersionedTable(
-            spark,
-            f"{folder}/seen",
-            "click_id bigint, movie_id bigint",
-            layout=lambda rows: rows.sortWithinPartitions("click_id"),
+        self.seen = self.table(
+            "seen", "click_id bigint, movie_id bigint", layout=lambda rows: rows.sortWithinPartitions("click_id")
+        )
+        self.totals = self.table(
+            "totals", "movie_id bigint, total_click bigint", combined_per_key("movie_id", total_click=F.sum)
         )
-        merge = combined_per_key("movie_id", total_click=F.sum)
-        self.totals = VersionedTable(spark, f"{folder}/totals", "movie_id bigint, total_click bigint", merge)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("movie_id").isNotNull()).select("click_id", "movie_id")
@@ -113,11 +112,13 @@ class IncrementLedgerJob(BatchWritingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = "batch_id bigint, batch_no int, movie_id bigint, added bigint"
-        self.ledger = VersionedTable(spark, f"{folder}/ledger", schema)
+        self.ledger = self.table("ledger", "batch_id bigint, batch_no int, movie_id bigint, added bigint")
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.col("movie_id").isNotNull()).select(delivery_number(stream), "movie_id")
 
     def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
-        counts = batch.where(F.col("movie_id").isNotNull()).groupBy("batch_no", "movie_id").count()
+        counts = batch.groupBy("batch_no", "movie_id").count()
         self.ledger.add(counts.withColumns({"batch_id": F.lit(mark.batch_id), "added": F.col("count")}), mark)
 
     def result(self) -> DataFrame:
@@ -127,27 +128,29 @@ class IncrementLedgerJob(BatchWritingJob):
 
 
 class LeaderboardHistoryJob(BatchWritingJob):
-    """Appends the ``k`` most clicked movies after every batch, each with its place after the batch before."""
+    """Appends the ``k`` most clicked movies to a history after every batch."""
 
     def __init__(self, spark: SparkSession, folder: str, k: int = LIST_LENGTH) -> None:
         super().__init__(spark, folder)
-        schema = "batch_id bigint, batch_no int, rank_no int, movie_id bigint, total_click bigint, previous_rank int"
-        self.totals = TotalsTable(spark, f"{folder}/totals")
-        self.history = VersionedTable(spark, f"{folder}/history", schema)
+        schema = "batch_id bigint, batch_no int, rank_no int, movie_id bigint, total_click bigint"
+        self.totals = self.maintained(TotalsTable(spark, f"{folder}/totals"))
+        self.history = self.table("history", schema)
         self._k = k
 
+    def plan(self, stream: DataFrame) -> DataFrame:
+        return stream.select("movie_id", "event_time", delivery_number(stream))
+
     def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
-        self.totals.add_counts(movie_clicks(batch), mark)
-        before = self.history.read().where(F.col("batch_id") == mark.batch_id - 1)
-        leaders = (
-            top_k(self.totals.read(), most_clicked_first(), self._k)
-            .join(before.select("movie_id", F.col("rank_no").alias("previous_rank")), "movie_id", "left")
-            .withColumns({"batch_id": F.lit(mark.batch_id), "batch_no": batch.agg(F.max("batch_no")).scalar()})
-        )
-        self.history.add(leaders, mark)
+        batch_no = self.totals.add_batch(batch, mark)["batch_no"]
+        leaders = top_k(self.totals.read(), most_clicked_first(), self._k)
+        self.history.add(leaders.withColumns({"batch_id": F.lit(mark.batch_id), "batch_no": F.lit(batch_no)}), mark)
 
     def result(self) -> DataFrame:
-        return self.history.read().drop("batch_id")
+        """Every list, each movie with its place on the list before; a new entry has none."""
+        lists = self.history.read()
+        earlier = lists.select(F.col("batch_id") + 1, "movie_id", "rank_no")
+        compared = lists.join(earlier.toDF("batch_id", "movie_id", "previous_rank"), ["batch_id", "movie_id"], "left")
+        return compared.select("batch_no", "rank_no", "movie_id", "total_click", "previous_rank")
 
 
 class DatabaseTotalsJob(BatchWritingJob):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.analytics.clicks import (
@@ -16,8 +16,9 @@ from marquee.analytics.clicks import (
     with_window_text,
 )
 from marquee.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, period_number
-from marquee.sinks.versioned import BatchMark, VersionedTable, combined_per_key
-from marquee.streaming.base import AppendingJob, BatchWritingJob
+from marquee.sinks.journal import BatchMark
+from marquee.sinks.versioned import combined_per_key
+from marquee.streaming.base import AppendingJob, BatchWritingJob, delivery_number
 
 # How far a click may lie behind the newest one before it is late.
 ALLOWED_DELAY_SECONDS = 10
@@ -33,7 +34,7 @@ class CorrectedWindowsJob(BatchWritingJob):
     def __init__(self, spark: SparkSession, folder: str, window: SlidingWindow = HOT_WINDOW) -> None:
         super().__init__(spark, folder)
         merge = combined_per_key("movie_id", "window_start", "window_end", click_count=F.sum)
-        self.output = VersionedTable(spark, f"{folder}/output", WINDOW_COUNT_SCHEMA, merge)
+        self.output = self.table("output", WINDOW_COUNT_SCHEMA, merge)
         self._window = window
 
     def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
@@ -51,7 +52,6 @@ class ClosedWindowsJob(AppendingJob):
     """
 
     schema = WINDOW_COUNT_SCHEMA
-    large_state = True
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     def __init__(
@@ -82,16 +82,19 @@ class LateClicksJob(BatchWritingJob):
     def __init__(self, spark: SparkSession, folder: str, delay_seconds: int = ALLOWED_DELAY_SECONDS) -> None:
         super().__init__(spark, folder)
         schema = "click_id bigint, movie_id bigint, event_time timestamp, batch_no int, behind_micros bigint"
-        self.output = VersionedTable(spark, f"{folder}/output", schema)
+        self.output = self.table("output", schema)
         self._delay_micros = delay_seconds * MICROS_PER_SECOND
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return timed_clicks(stream)
+        return timed_clicks(stream).select("click_id", "movie_id", "event_time", delivery_number(stream))
 
     def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
-        front, micros = F.lit(self.output.version().notes.get("front_micros")), F.unix_micros("event_time")
-        late = batch.withColumn("behind_micros", front - micros).where(F.col("behind_micros") > self._delay_micros)
-        self.output.add(late, mark, front_micros=batch.agg(F.greatest(F.max(micros), front)).first()[0])
+        front = F.lit(self.output.version().notes.get("front", {}).get("micros")).cast("bigint")
+        micros, new_front = F.unix_micros("event_time"), Observation()
+        clicks = batch.observe(new_front, F.greatest(F.max(micros), front).alias("micros"))
+        # Until there is a front, each click is its own.
+        clicks = clicks.withColumn("behind_micros", F.coalesce(front, micros) - micros)
+        self.output.add(clicks.where(F.col("behind_micros") > self._delay_micros), mark, front=new_front)
 
     def result(self) -> DataFrame:
         return self.output.read()
@@ -108,7 +111,7 @@ class ClickRunsJob(BatchWritingJob):
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 10, min_clicks: int = 5) -> None:
         super().__init__(spark, folder)
         schema = "movie_id bigint, slot bigint, first_click timestamp, last_click timestamp, click_count bigint"
-        self.slots = VersionedTable(spark, f"{folder}/slots", schema, lambda rows: _spans(rows, ["movie_id", "slot"]))
+        self.slots = self.table("slots", schema, lambda rows: _spans(rows, ["movie_id", "slot"]))
         self._gap_seconds = gap_seconds
         self._gap = F.make_dt_interval(secs=F.lit(gap_seconds))
         self._min_clicks = min_clicks
