@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import lookup, measured_bytes
+
 # What stands in for a missing title or category, and the category that is listed by default.
 UNKNOWN = "unknown"
 FEATURED_CATEGORY = "Sci-Fi"
@@ -30,8 +32,9 @@ def one_row_per_movie(movies: DataFrame) -> DataFrame:
 
 def with_movie_details(rows: DataFrame, movies: DataFrame, *details: str) -> DataFrame:
     """Add ``title``, ``category`` or both by ``movie_id``. No row is lost or multiplied; gaps read ``unknown``."""
-    lookup = one_row_per_movie(movies).select("movie_id", *details)
-    return rows.join(lookup, "movie_id", "left").fillna(UNKNOWN, list(details))
+    columns = ["movie_id", *details]
+    known, size_bytes = one_row_per_movie(movies).select(columns), measured_bytes(movies.select(columns))
+    return lookup(rows, known, "movie_id", size_bytes, "left").fillna(UNKNOWN, list(details))
 
 
 def merged_catalog(movies: DataFrame, delivered: DataFrame, delivery_order: Sequence[str] = ("line_id",)) -> DataFrame:

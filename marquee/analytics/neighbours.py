@@ -8,12 +8,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.analytics.ratings import PAIR, liked_pairs, rated_pairs
+from marquee.analytics.ratings import liked_pairs, rated_pairs
 from marquee.functions.numeric import tie_rounded
 from marquee.operators.cooccurrence import frequent_baskets, frequent_pairs, frequent_triples
+from marquee.operators.joins import NARROW_ROW_BYTES, fits_broadcast, lookup
 from marquee.operators.ranking import top_k_per_group
 from marquee.operators.set_similarity import similar_sets
-from marquee.workspace import materialize
+from marquee.operators.sizing import task_count
+from marquee.workspace import materialize, materialize_counted
+
+VOTES_PER_TASK = 2_000_000
+_LEAST_VOTES_PER_TASK = 100_000
 
 
 def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 3) -> DataFrame:
@@ -23,14 +28,19 @@ def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 3) -> Data
 
 def recommend_from_neighbours(ratings: DataFrame, k: int = 3, neighbours: int = 10, min_common: int = 3) -> DataFrame:
     """Each user's ``k`` unseen movies with the greatest summed similarity to movies that they rated."""
-    pairs = materialize(rated_pairs(ratings), "rated-pairs")
-    nearest = _nearest_movies(pairs, neighbours, min_common).select("movie_id", "similar_id", "similarity")
-    votes = pairs.join(materialize(nearest, "neighbours"), "movie_id").select("user_id", "similar_id", "similarity")
-    # A rated movie enters as a vote without a similarity, which spares a join to leave it out.
+    pairs, pair_count = materialize_counted(rated_pairs(ratings), "rated-pairs")
+    nearest, links = materialize_counted(_nearest_movies(pairs, neighbours, min_common), "neighbours")
+    # A rated movie also votes for itself, without a similarity, which spares a join to leave it out.
+    voters = nearest.where(F.col("rank_no") == 1).select("movie_id")
+    ballots = nearest.select("movie_id", "similar_id", "similarity").union(voters.select("*", "movie_id", F.lit(None)))
+    ballot_bytes = 2 * links * NARROW_ROW_BYTES
+    if fits_broadcast(ratings.sparkSession, ballot_bytes):
+        # No user has more votes than there are ballots, so one task can tally them without a shuffle.
+        tasks = task_count(ratings.sparkSession, pair_count * neighbours, _LEAST_VOTES_PER_TASK, VOTES_PER_TASK)
+        pairs = lookup(pairs, voters, "movie_id", ballot_bytes, "left_semi").repartition(tasks, "user_id")
     candidates = (
-        pairs.withColumn("similarity", F.lit(None).cast("double"))
-        .union(votes)
-        .groupBy(PAIR)
+        lookup(pairs, ballots, "movie_id", ballot_bytes)
+        .groupBy("user_id", F.col("similar_id").alias("movie_id"))
         .agg(
             F.sum("similarity").alias("score"),
             F.count("*").alias("source_count"),
@@ -80,7 +90,7 @@ def also_liked(
 def _nearest_movies(pairs: DataFrame, k: int, min_common: int) -> DataFrame:
     baskets = frequent_baskets(pairs.toDF("basket_id", "item_id"), min_common)
     both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("movie", "similar")
-    shared = frequent_pairs(baskets).select(both_ways, F.col("together").alias("common_raters"))
+    shared = frequent_pairs(baskets, nearest=k).select(both_ways, F.col("together").alias("common_raters"))
     similarity = F.col("common_raters") / F.sqrt(F.col("movie_count").cast("double") * F.col("similar_count"))
     scored = baskets.described(shared, "movie", "similar").withColumn("similarity", similarity)
     ranked = top_k_per_group(scored, ["movie_id"], [tie_rounded("similarity").desc(), "similar_id"], k)

@@ -14,11 +14,10 @@ from marquee.analytics.catalog import one_row_per_movie
 
 def quality_report(movies: DataFrame, ratings: DataFrame, clicks: DataFrame) -> DataFrame:
     """One row per table with its counts of incomplete, repeated and unmatched rows."""
-    listed = movies.select("movie_id", F.lit(True).alias("is_listed")).distinct()
     reports = [
-        _table_report("movies", movies, ["movie_id"], listed),
-        _table_report("ratings", ratings, ["user_id", "movie_id"], listed),
-        _table_report("click_stream", clicks, ["click_id"], listed),
+        _table_report("movies", movies, ["movie_id"], movies),
+        _table_report("ratings", ratings, ["user_id", "movie_id"], movies),
+        _table_report("click_stream", clicks, ["click_id"], movies),
     ]
     return reduce(DataFrame.unionByName, reports)
 
@@ -39,32 +38,31 @@ def untitled_movies(clicks: DataFrame, ratings: DataFrame, movies: DataFrame) ->
     )
 
 
-def _table_report(name: str, table: DataFrame, key: Sequence[str], listed: DataFrame) -> DataFrame:
-    """One scan, folded from distinct rows to distinct keys to a single row."""
+def _table_report(name: str, table: DataFrame, key: Sequence[str], movies: DataFrame) -> DataFrame:
+    """The table is folded from distinct rows to distinct keys to one row, and meets the catalogue per movie."""
     gaps = [F.col(column).isNull() for column in table.columns]
     gaps += [F.isnan(column) for column, kind in table.dtypes if kind == "double"]
-    is_unknown = F.col("movie_id").isNotNull() & F.col("is_listed").isNull()
     has_key = reduce(operator.and_, (F.col(column).isNotNull() for column in key))
+    per_movie = table.where(F.col("movie_id").isNotNull()).groupBy("movie_id").count()
+    unknown_rows = per_movie.join(movies, "movie_id", "left_anti").agg(_total("count")).scalar()
     copies = F.col("copies")
-    per_key = (
+    return (
         table.groupBy(table.columns)
         .agg(F.count("*").alias("copies"))
-        .join(listed, "movie_id", "left")
         .groupBy(*key)
         .agg(
-            _total(copies).alias("copies"),
-            _total(F.when(reduce(operator.or_, gaps), copies)).alias("incomplete"),
-            _total(copies - 1).alias("repeated"),
-            _total(F.when(is_unknown, copies)).alias("unknown"),
+            F.sum(copies).alias("copies"),
+            F.sum(F.when(reduce(operator.or_, gaps), copies)).alias("incomplete"),
+            F.count("*").alias("variants"),
         )
-    )
-    return per_key.agg(
-        F.lit(name).alias("table_name"),
-        _total(copies).alias("row_count"),
-        _total("incomplete").alias("incomplete_rows"),
-        _total("repeated").alias("repeated_rows"),
-        _total(F.when(has_key, copies - 1)).alias("repeated_keys"),
-        _total("unknown").alias("unknown_movie_rows"),
+        .agg(
+            F.lit(name).alias("table_name"),
+            _total(copies).alias("row_count"),
+            _total("incomplete").alias("incomplete_rows"),
+            _total(copies - F.col("variants")).alias("repeated_rows"),
+            _total(F.when(has_key, copies - 1)).alias("repeated_keys"),
+        )
+        .withColumn("unknown_movie_rows", unknown_rows)
     )
 
 

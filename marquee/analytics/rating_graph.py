@@ -6,30 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.analytics.clicks import movie_clicks
-from marquee.analytics.ratings import MOVIE, PAIR, USER, liked_pairs, usable_ratings, users_and_movies
+from marquee.analytics.ratings import MOVIE, PAIR, USER, liked_ratings, usable_ratings, users_and_movies
+from marquee.operators.bipartite import bipartite_graph, is_cut_due
 from marquee.operators.components import connected_components
-from marquee.operators.sizing import lookup_side
-from marquee.workspace import materialize, materialize_measured
-
-# An iterated plan is written out this often, which bounds both its depth and the work that a lost executor costs.
-ITERATIONS_PER_CUT = 3
+from marquee.operators.joins import NARROW_ROW_BYTES, lookup
+from marquee.workspace import materialize, materialize_counted, materialize_measured
 
 
 def components(ratings: DataFrame) -> DataFrame:
     """Every user and movie with its component, named by the smallest user id, and the component's size."""
     links = usable_ratings(ratings).select(PAIR)
     # Each user is merged into one of their movies at once, which leaves a far smaller graph of movies.
-    homes = materialize(links.groupBy("user_id").agg(F.min("movie_id").alias("node")), "home-movies")
-    labels = connected_components(links.join(homes, "user_id").select("node", "movie_id"))
-    movies = links.select("movie_id").distinct().withColumn("node", F.col("movie_id"))
-    labelled = users_and_movies(homes, movies).join(labels, "node", "left")
-    members = materialize(labelled.select("kind", "entity_id", F.coalesce("label", "node").alias("label")), "members")
+    homes, users = materialize_counted(links.groupBy("user_id").agg(F.min("movie_id").alias("node")), "home-movies")
+    movie_links = lookup(links, homes, "user_id", users * NARROW_ROW_BYTES).select("node", "movie_id")
+    labels, movies = materialize_counted(connected_components(movie_links), "labels")
+    labelled_users = lookup(homes, labels, "node", movies * NARROW_ROW_BYTES).drop("node")
+    members = users_and_movies(labelled_users, labels.withColumnRenamed("node", "movie_id"))
     summary = members.groupBy("label").agg(
         F.min(F.when(F.col("kind") == USER, F.col("entity_id"))).alias("component_id"),
         F.count_if(F.col("kind") == USER).alias("user_count"),
         F.count_if(F.col("kind") == MOVIE).alias("movie_count"),
     )
-    return members.join(summary, "label").drop("label")
+    return lookup(members, summary, "label", movies * NARROW_ROW_BYTES).drop("label")
 
 
 def walk_rank(ratings: DataFrame, clicks: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -37,27 +35,29 @@ def walk_rank(ratings: DataFrame, clicks: DataFrame, iterations: int = 10, dampi
 
     One click is added to every movie, so that an unclicked one can still be reached by a restart.
     """
-    likes = materialize(liked_pairs(ratings), "likes")
-    movies, totals = materialize_measured(
+    with bipartite_graph(liked_ratings(ratings).select(PAIR), "user_id", "movie_id") as graph:
+        movies = _restart_shares(graph.edges, clicks)
+        # The restarts are summed together with the flows, which spares each pass a join.
+        restarts = movies.withColumn("flow", (1 - damping) * F.col("start_share"))
+        gathered = [F.sum("flow").alias("score"), *(F.max(name).alias(name) for name in ("fans", "start_share"))]
+        per_fan, per_like = (F.col("score") / F.col("fans")).alias("flow"), (damping * F.avg("flow")).alias("flow")
+        scores = movies.withColumn("score", F.col("start_share"))
+        for iteration in range(1, iterations + 1):
+            at_users = graph.with_small_values(scores.select("movie_id", per_fan)).groupBy("user_id").agg(per_like)
+            flows = graph.with_large_values(at_users).unionByName(restarts, allowMissingColumns=True)
+            scores = flows.groupBy("movie_id").agg(*gathered)
+            if is_cut_due(iteration, iterations):
+                scores = materialize(scores, "walk-scores")
+    return scores.select("movie_id", "start_share", "score")
+
+
+def _restart_shares(likes: DataFrame, clicks: DataFrame) -> DataFrame:
+    movies, total = materialize_measured(
         likes.groupBy("movie_id")
         .agg(F.count("*").alias("fans"))
         .join(movie_clicks(clicks), "movie_id", "left")
-        .select("movie_id", "fans", (F.zeroifnull("click_count") + 1).alias("weight")),
+        .select("movie_id", "fans", (F.zeroifnull("click_count") + 1).alias("clicks")),
         "liked-movies",
-        count=F.count("*"),
-        weight=F.sum("weight"),
+        clicks=F.sum("clicks"),
     )
-    movies = movies.withColumn("start_share", F.col("weight") / totals["weight"])
-    user_count = likes.select("user_id").distinct().count()
-    scores = movies.withColumn("score", F.col("start_share"))
-    for iteration in range(1, iterations + 1):
-        from_movies = scores.select("movie_id", (F.col("score") / F.col("fans")).alias("flow"))
-        at_users = likes.join(lookup_side(from_movies, totals["count"], bytes_per_row=24), "movie_id")
-        from_users = at_users.groupBy("user_id").agg(F.avg("flow").alias("flow"))
-        at_movies = likes.join(lookup_side(from_users, user_count, bytes_per_row=24), "user_id")
-        received = at_movies.groupBy("movie_id").agg(F.sum("flow").alias("flow"))
-        score = damping * F.col("flow") + (1 - damping) * F.col("start_share")
-        scores = received.join(movies, "movie_id").withColumn("score", score)
-        if iteration % ITERATIONS_PER_CUT == 0:
-            scores = materialize(scores, "walk-scores")
-    return scores.select("movie_id", "start_share", "score")
+    return movies.select("movie_id", "fans", (F.col("clicks") / total["clicks"]).alias("start_share"))

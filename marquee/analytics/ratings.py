@@ -48,9 +48,14 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
     return usable_ratings(ratings).select(PAIR).distinct()
 
 
+def liked_ratings(ratings: DataFrame) -> DataFrame:
+    """The usable rows that say that the user likes the movie."""
+    return usable_ratings(ratings).where(F.col("rating") >= LIKE_THRESHOLD)
+
+
 def liked_pairs(ratings: DataFrame) -> DataFrame:
     """Each ``(user_id, movie_id)`` in which the user has ever liked the movie, once."""
-    return rated_pairs(ratings.where(F.col("rating") >= LIKE_THRESHOLD))
+    return liked_ratings(ratings).select(PAIR).distinct()
 
 
 def users_and_movies(users: DataFrame, movies: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from marquee.analytics.catalog import UNKNOWN, one_row_per_movie
 from marquee.analytics.clicks import movie_clicks
 from marquee.analytics.ratings import LIKE_THRESHOLD, PAIR, dated_ratings, usable_ratings
 from marquee.functions.parsing import canonical_id
+from marquee.operators.joins import lookup, measured_bytes
 
 
 def hit_rates(recos: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -46,9 +47,9 @@ def category_coverage(recos: DataFrame, movies: DataFrame) -> DataFrame:
             F.max("reco_count").alias("top_movie_count"),
         )
     )
+    recommended = recos.select("user_id", canonical_id(F.col("movie_id")).alias("movie_id"))
     users = (
-        recos.withColumn("movie_id", canonical_id(F.col("movie_id")))
-        .join(listed, "movie_id")
+        lookup(recommended, listed, "movie_id", measured_bytes(movies.select(listed.columns)))
         .groupBy("category")
         .agg(F.count_distinct("user_id").alias("user_count"))
     )

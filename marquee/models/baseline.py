@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.analytics.rating_graph import ITERATIONS_PER_CUT
 from marquee.analytics.ratings import PAIR, usable_ratings, users_and_movies
-from marquee.operators.sizing import lookup_side
+from marquee.operators.bipartite import bipartite_graph, is_cut_due
 from marquee.workspace import materialize
 
 
@@ -18,22 +17,16 @@ def fit_baselines(ratings: DataFrame, iterations: int = 10, damping: int = 10) -
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    usable = usable_ratings(ratings)
-    mean, users_known, movies_known = usable.agg(F.avg("rating"), *map(F.count_distinct, PAIR)).first()
-    centred = usable.select(*PAIR, (F.col("rating") - mean).alias("rating"))
-
-    def offsets(rows: DataFrame, key: str) -> DataFrame:
-        offset = F.sum(F.col("rating") - F.col("offset")) / (F.count("*") + damping)
-        return rows.groupBy(key).agg(F.count("*").alias("rating_count"), offset.alias("offset"))
-
-    def given(fitted: DataFrame, key: str, size: int) -> DataFrame:
-        return centred.join(lookup_side(fitted.select(key, "offset"), size, bytes_per_row=24), key)
-
-    with_user_offsets = centred.withColumn("offset", F.lit(0.0))
-    for iteration in range(1, iterations + 1):
-        movies = offsets(with_user_offsets, "movie_id")
-        if (iterations - iteration) % ITERATIONS_PER_CUT == 0:
-            movies = materialize(movies, "movie-offsets")
-        users = offsets(given(movies, "movie_id", movies_known), "user_id")
-        with_user_offsets = given(users, "user_id", users_known)
+    with bipartite_graph(usable_ratings(ratings).select(*PAIR, "rating"), "user_id", "movie_id") as graph:
+        mean = graph.edges.agg(F.sum("rating") / F.sum("weight")).first()[0]
+        residual = F.col("rating") - F.col("weight") * (F.col("offset") + mean)
+        fit = F.sum("weight").alias("rating_count"), (F.sum(residual) / (F.sum("weight") + damping)).alias("offset")
+        with_user_offsets = graph.edges.withColumn("offset", F.lit(0.0))
+        for iteration in range(1, iterations + 1):
+            movies = with_user_offsets.groupBy("movie_id").agg(*fit)
+            if is_cut_due(iteration, iterations):
+                movies = materialize(movies, "movie-offsets")
+            users = graph.with_small_values(movies.drop("rating_count")).groupBy("user_id").agg(*fit)
+            with_user_offsets = graph.with_large_values(users.drop("rating_count"))
+        users = materialize(users, "user-offsets")
     return users_and_movies(users, movies).withColumn("baseline", F.col("offset") + mean).drop("offset")

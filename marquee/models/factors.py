@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.analytics.ratings import MOVIE, PAIR, USER
 from marquee.functions.numeric import dot
-from marquee.operators.sizing import lookup_side
+from marquee.operators.joins import NARROW_ROW_BYTES, lookup
 from marquee.operators.vector_search import Vectors, best_matches
 from marquee.sinks.journal import BatchMark
 from marquee.sinks.versioned import VersionedTable
@@ -86,8 +86,8 @@ class FactorModel:
 
 def with_vectors(rows: DataFrame, key: str, vectors: Vectors, rank: int, how: str = "inner") -> DataFrame:
     """Add the ``vector`` that belongs to each row's ``key``."""
-    lookup = vectors.rows.select(F.col("id").alias(key), "vector")
-    return rows.join(lookup_side(lookup, vectors.size, bytes_per_row=40 + 4 * rank), key, how)
+    size_bytes = vectors.size * (NARROW_ROW_BYTES + 4 * rank)
+    return lookup(rows, vectors.rows.select(F.col("id").alias(key), "vector"), key, size_bytes, how)
 
 
 class ModelStore:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 
 from marquee.analytics.ratings import MOVIE, PAIR, USER, identified_ratings, usable_ratings, users_and_movies
 from marquee.models.factors import FactorModel, Settings, with_vectors
+from marquee.operators.joins import NARROW_ROW_BYTES, lookup
 from marquee.operators.least_squares import outer_product_sums, solve_per_key
-from marquee.operators.ranking import number_rows
-from marquee.operators.sizing import lookup_side, task_count
+from marquee.operators.ranking import position_in_partition
+from marquee.operators.sizing import task_count
 from marquee.operators.vector_search import Vectors
-from marquee.workspace import materialize
+from marquee.workspace import materialize, materialize_measured
 
 RATINGS_PER_BLOCK = 16_000_000
 # Every user block exchanges messages with every movie block, which limits their useful number.
@@ -58,36 +60,58 @@ def solve_side(ratings: DataFrame, key: str, other_side: Vectors, settings: Sett
     return solve_per_key(observations, settings.rank, settings.regularisation, shared_gram)
 
 
+class _Sizes(NamedTuple):
+    users: int
+    movies: int
+    ratings: int
+    busiest: int
+    """The most ratings that any one user or movie has."""
+    wide_ids: int
+    partitions: int
+    longest_partition: int
+
+    @property
+    def fit_in_blocks(self) -> bool:
+        has_codes = not self.wide_ids or self.partitions * self.longest_partition <= _LARGEST_INT
+        return has_codes and self.busiest <= RATINGS_PER_BLOCK and self.ratings <= RATINGS_PER_BLOCK * MOST_BLOCKS
+
+
 class TrainingSet:
-    """Ratings that have been counted and given 32-bit codes once, for any number of fits."""
+    """Ratings whose users and movies have been counted once, for any number of fits."""
 
     def __init__(self, ratings: DataFrame) -> None:
         self._ratings = usable_ratings(ratings).select(*PAIR, "rating")
-        counts = (self._ratings.groupBy(key).agg(F.count("*").alias("rating_count")) for key in PAIR)
-        # An id that fits is its own code and the others take negative ones, so only those need looking up.
-        fits = F.col("entity_id").between(0, _LARGEST_INT)
-        numbered = number_rows(users_and_movies(*counts), [fits, "kind", "entity_id"])
-        code = F.when(fits, F.col("entity_id")).otherwise(-F.col("rank_no")).cast("int")
-        self._entities = numbered.select("kind", "entity_id", "rating_count", code.alias("code"))
-        self._sizes = self._entities.agg(
-            F.count_if(F.col("kind") == USER).alias("users"),
-            F.count_if(F.col("kind") == MOVIE).alias("movies"),
-            F.count_if(~fits).alias("wide_ids"),
-            F.sum(F.when(F.col("kind") == USER, F.col("rating_count"))).alias("ratings"),
-            F.max("rating_count").alias("busiest"),
-        ).first()
+        both_ends = F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "movie_id").alias("is_user", "entity_id")
+        counts = self._ratings.select(both_ends).groupBy("is_user", "entity_id").agg(F.count("*").alias("rating_count"))
+        is_user, is_wide = F.col("is_user"), ~F.col("entity_id").between(0, _LARGEST_INT)
+        places = {"partition": F.spark_partition_id(), "position": position_in_partition()}
+        entities, sizes = materialize_measured(
+            counts.sortWithinPartitions("entity_id", "is_user").withColumns(places),
+            "entities",
+            users=F.count_if(is_user),
+            movies=F.count_if(~is_user),
+            ratings=F.sum(F.when(is_user, F.col("rating_count"))),
+            busiest=F.max("rating_count"),
+            wide_ids=F.count_if(is_wide),
+            partitions=F.max("partition") + 1,
+            longest_partition=F.max("position") + 1,
+        )
+        self._sizes = _Sizes(**sizes)
+        # An id that fits stands for itself, so only the others need looking up. Their places in the table
+        # are unique, and give them negative codes.
+        code = F.when(is_wide, -1 - F.col("position") * (self._sizes.partitions or 1) - F.col("partition"))
+        self._entities = entities.withColumns({"kind": F.when(is_user, USER).otherwise(MOVIE), "code": code})
 
     def fit(self, settings: Settings = Settings()) -> FactorModel:
         """Without ratings, the model knows no one and recommends nothing."""
-        sizes = self._sizes
-        if not sizes.users:
+        if not self._sizes.users:
             factors = self._entities.withColumn("factors", F.lit(None).cast("array<float>"))
-        elif sizes.busiest <= RATINGS_PER_BLOCK and sizes.ratings <= RATINGS_PER_BLOCK * MOST_BLOCKS:
+        elif self._sizes.fit_in_blocks:
             factors = self._fit_in_blocks(settings)
         else:
             factors = self._fit_by_sums(settings)
         factors = materialize(factors.select("kind", "entity_id", "rating_count", "factors"), "factors")
-        return FactorModel(factors, settings, sizes.users, sizes.movies)
+        return FactorModel(factors, settings, self._sizes.users, self._sizes.movies)
 
     def _fit_in_blocks(self, settings: Settings) -> DataFrame:
         blocks = settings.blocks or self._block_count()
@@ -105,14 +129,16 @@ class TrainingSet:
         vectors = users_and_movies(
             fitted.userFactors.toDF("user_id", "factors"), fitted.itemFactors.toDF("movie_id", "factors")
         )
-        return vectors.withColumnRenamed("entity_id", "code").join(self._entities, ["kind", "code"])
+        entities = self._entities.withColumn("code", F.coalesce("code", "entity_id"))
+        return vectors.withColumnRenamed("entity_id", "code").join(entities, ["kind", "code"])
 
     def _coded_ratings(self) -> DataFrame:
         coded = self._ratings
         for kind, key in zip((USER, MOVIE), PAIR, strict=True):
-            wide = self._entities.where((F.col("kind") == kind) & (F.col("code") < 0))
-            codes = lookup_side(wide.select(F.col("entity_id").alias(key), "code"), self._sizes.wide_ids, 24)
-            coded = coded.join(codes, key, "left").withColumn(key, F.coalesce("code", key).cast("int")).drop("code")
+            wide = self._entities.where((F.col("kind") == kind) & F.col("code").isNotNull())
+            codes = wide.select(F.col("entity_id").alias(key), "code")
+            coded = lookup(coded, codes, key, self._sizes.wide_ids * NARROW_ROW_BYTES, "left")
+            coded = coded.withColumn(key, F.coalesce("code", key).cast("int")).drop("code")
         return coded
 
     def _block_count(self) -> int:

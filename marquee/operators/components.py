@@ -10,34 +10,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.workspace import materialize, materialize_measured
+from marquee.operators.joins import NARROW_ROW_BYTES, lookup
+from marquee.workspace import materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, label)`` from undirected ``(source, target)`` edges; the label is some node of the component.
-
-    A node that is linked only to itself gets no row.
-    """
-    edges, remaining = _simple_graph(edges)
-    labels = edges.toDF("node", "label").limit(0)
-    passes = []
-    while remaining:
-        leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
-        passes.append(leaders)
-        contracted = edges.join(leaders.toDF("source", "a"), "source").join(leaders.toDF("target", "b"), "target")
-        edges, remaining = _simple_graph(contracted.select("a", "b"))
-    for leaders in reversed(passes):
-        joined = leaders.join(labels.toDF("leader", "label"), "leader", "left")
-        labels = joined.select("node", F.coalesce("label", "leader").alias("label"))
-    return labels
-
-
-def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
+    """``(node, label)`` from undirected ``(source, target)`` edges; the label is some node of the component."""
+    edges, _ = materialize_counted(_distinct_edges(edges), "edges")
+    passes: list[tuple[DataFrame, int]] = []
+    while True:
+        leaders, nodes = materialize_counted(_leaders(edges, seed=len(passes)), "leaders")
+        size = nodes * NARROW_ROW_BYTES
+        passes.append((leaders, size))
+        for end in ("source", "target"):
+            edges = lookup(edges, leaders.toDF(end, f"new_{end}"), end, size).drop(end)
+        edges, remaining = materialize_counted(_distinct_edges(edges).where("source != target"), "edges")
+        if not remaining:
+            break
+    labels, size = passes.pop()
+    for leaders, leaders_size in reversed(passes):
+        joined = lookup(leaders, labels.toDF("leader", "label"), "leader", size, "left")
+        labels, size = joined.select("node", F.coalesce("label", "leader")), leaders_size
+    return labels.toDF("node", "label")
+
+
+def _distinct_edges(edges: DataFrame) -> DataFrame:
     ends = edges.columns
-    ordered = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    simple = ordered.where(F.col("source") != F.col("target")).distinct()
-    simple, measured = materialize_measured(simple, "edges", count=F.count("*"))
-    return simple, measured["count"]
+    return edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -7,6 +7,7 @@ arrays, its pairs are only ever increments in a task's count matrix, and no bask
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -15,18 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.numeric import TIE_DECIMALS
+from marquee.operators.joins import NARROW_ROW_BYTES, lookup
 from marquee.operators.ranking import number_rows
-from marquee.operators.sizing import lookup_side, piece_count, task_count
-from marquee.operators.tiling import apply_per_tile, each_of, one_of
-from marquee.workspace import materialize_measured
+from marquee.operators.sizing import piece_count, task_count
+from marquee.operators.tiling import apply_per_tile, dealt_by_tile, each_of, one_of
+from marquee.workspace import materialize_counted
 
-ITEMS_PER_SEGMENT = 2_048
-ENTRIES_PER_TILE = 4_000_000
+ITEMS_PER_SEGMENT = 1_024
+ENTRIES_PER_TILE = 2_000_000
 TRIPLES_PER_TILE = 1_000_000
 
-_LEAST_ENTRIES_PER_TILE = 1_000_000
+_LEAST_ENTRIES_PER_BITMAP = 40_000
 # How many increments or bitmap words a task works on at a time.
-_STEP = 1 << 20
+_STEP = 1 << 17
+# Cosines this close may count as tied, so neither can be discarded for the other.
+_COSINE_SLACK = 2 * 10.0**-TIE_DECIMALS
 
 
 class Baskets(NamedTuple):
@@ -35,7 +40,7 @@ class Baskets(NamedTuple):
     items: DataFrame
     """``(item, item_id, basket_count)``"""
     entries: DataFrame
-    """``(basket_id, item)``"""
+    """``(basket_id, item, basket_count)``"""
     item_count: int
     segment_entries: list[int]
     """The number of entries in each run of ``ITEMS_PER_SEGMENT`` items."""
@@ -44,8 +49,8 @@ class Baskets(NamedTuple):
     def described(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``<column>_id`` and ``<column>_count`` for each of the columns that hold an item number."""
         for column in columns:
-            lookup = self.items.toDF(column, f"{column}_id", f"{column}_count")
-            rows = rows.join(lookup_side(lookup, self.item_count, bytes_per_row=32), column, "left")
+            names = self.items.toDF(column, f"{column}_id", f"{column}_count")
+            rows = lookup(rows, names, column, self.item_count * NARROW_ROW_BYTES, "left")
         return rows
 
 
@@ -57,45 +62,35 @@ def frequent_baskets(memberships: DataFrame, min_count: int) -> Baskets:
     by_segment = items.groupBy(F.floor(F.col("item") / ITEMS_PER_SEGMENT))
     segments = sorted(by_segment.agg(F.count("*"), F.sum("basket_count")).collect())
     item_count = sum(count for _, count, _ in segments)
-    entries = memberships.join(lookup_side(items, item_count, bytes_per_row=32), "item_id").select("basket_id", "item")
+    entries = lookup(memberships, items, "item_id", item_count * NARROW_ROW_BYTES).drop("item_id")
     return Baskets(items, entries, item_count, [total for _, _, total in segments], min_count)
 
 
-def frequent_pairs(baskets: Baskets) -> DataFrame:
+def frequent_pairs(baskets: Baskets, nearest: int | None = None) -> DataFrame:
     """``(first, second, together)`` for the items ``first < second`` that share at least ``min_count`` baskets.
 
     Each basket is split by item segment. A task counts one pair of segments; the busy pairs, which
     hold the popular items, are salted by basket and their partial counts are added afterwards.
+
+    With ``nearest``, a task that has final counts leaves out the pairs in which each item has that many
+    partners of greater cosine. Every item's ``nearest`` partners, ties included, are always returned.
     """
-    spark, width, min_count = baskets.entries.sparkSession, ITEMS_PER_SEGMENT, baskets.min_count
-    salts = [task_count(spark, size, _LEAST_ENTRIES_PER_TILE, ENTRIES_PER_TILE) for size in baskets.segment_entries]
-    parts = baskets.entries.groupBy("basket_id", F.floor(F.col("item") / width).cast("int")).agg(
-        F.collect_list((F.col("item") % width).cast("smallint"))
-    )
-    tile = ["first_segment", "second_segment", "salts", "salt"]
-    meetings = (
-        parts.toDF("basket_id", "first_segment", "first")
-        .join(parts.toDF("basket_id", "second_segment", "second"), "basket_id")
-        .where(F.col("first_segment") <= F.col("second_segment"))
-        .withColumn("salts", F.lit(salts).cast("array<int>")[F.col("second_segment")])
-        .withColumn("salt", one_of(F.col("salts"), "basket_id"))
-        .select(*tile, "first", "second")
-    )
+    width, min_count = ITEMS_PER_SEGMENT, baskets.min_count
 
     def count_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_segment, second_segment, salt_count, _ = (part.as_py() for part in key)
-        counts = np.zeros((width, width), np.int64)
-        for batch in batches:
-            _count_pairs(counts, batch["first"], batch["second"])
-        first, second = np.nonzero(counts >= (min_count if salt_count == 1 else 1))
+        _, first_segment, second_segment, salts = (part.as_py() for part in key)
+        counts, first_totals, second_totals = _count_pairs(batches, width, first_segment == second_segment)
+        wanted = counts >= (min_count if salts == 1 else 1)
+        if nearest and salts == 1 and np.count_nonzero(wanted) > nearest * width:
+            wanted &= _among_nearest(counts * wanted / np.sqrt(np.outer(first_totals, second_totals)), nearest)
+        first, second = np.nonzero(wanted)
         together = counts[first, second]
         first, second = first + first_segment * width, second + second_segment * width
         yield pa.record_batch({"first": first, "second": second, "together": together}).filter(first < second)
 
-    tasks = max(spark.sparkContext.defaultParallelism, 4 * sum(salts))
     return (
-        meetings.repartition(tasks, *tile)
-        .groupBy(tile)
+        _tiled_meetings(baskets)
+        .groupBy("tile", "first_segment", "second_segment", "salts")
         .applyInArrow(count_tile, "first bigint, second bigint, together bigint")
         .groupBy("first", "second")
         .agg(F.sum("together").alias("together"))
@@ -112,9 +107,9 @@ def frequent_triples(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     triple = ["first", "second", "third"]
     links = pairs.select("first", "second")
     closed = links.join(links.toDF("second", "third"), "second").join(links.toDF("first", "third"), ["first", "third"])
-    candidates, measured = materialize_measured(closed.select(triple), "triples", count=F.count("*"))
-    shards = piece_count(measured["count"], TRIPLES_PER_TILE)
-    blocks = task_count(pairs.sparkSession, sum(baskets.segment_entries), ENTRIES_PER_TILE // 100 + 1, ENTRIES_PER_TILE)
+    candidates, candidate_count = materialize_counted(closed.select(triple), "triples")
+    shards = piece_count(candidate_count, TRIPLES_PER_TILE)
+    blocks = task_count(pairs.sparkSession, sum(baskets.segment_entries), _LEAST_ENTRIES_PER_BITMAP, ENTRIES_PER_TILE)
     tile = F.col("shard") * blocks + F.col("block")
     entries = baskets.entries.withColumns({"block": one_of(blocks, "basket_id"), "shard": each_of(shards)})
     candidates = candidates.withColumns({"block": each_of(blocks), "shard": one_of(shards, F.struct(*triple))})
@@ -128,17 +123,63 @@ def frequent_triples(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     return counts.groupBy(triple).agg(F.sum("together").alias("together")).where(F.col("together") >= baskets.min_count)
 
 
-def _count_pairs(counts: np.ndarray, firsts: pa.ListArray, seconds: pa.ListArray) -> None:
-    """For each row, add one to every cell that combines a value of ``firsts`` with a value of ``seconds``."""
-    row_starts = firsts.flatten().to_numpy().astype(np.intp) * len(counts)
-    owner = pc.list_parent_indices(firsts).to_numpy()
-    offsets, columns = seconds.offsets.to_numpy().astype(np.intp), seconds.values.to_numpy()
-    starts, lengths = offsets[owner], np.diff(offsets)[owner]
-    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _STEP)) + 1
-    for step in np.split(np.arange(len(owner)), cuts):
-        length = lengths[step]
-        positions = np.repeat(starts[step] - np.cumsum(length) + length, length) + np.arange(length.sum())
-        np.add.at(counts.reshape(-1), np.repeat(row_starts[step], length) + columns[positions], 1)
+def _tiled_meetings(baskets: Baskets) -> DataFrame:
+    """For each basket and each pair of segments in which it has items: those items, as ``first`` and ``second``.
+
+    An item travels as one number that holds both its place in the segment and its total of baskets.
+    """
+    width = ITEMS_PER_SEGMENT
+    parts = baskets.entries.groupBy("basket_id", F.floor(F.col("item") / width).cast("int")).agg(
+        F.collect_list(F.col("basket_count") * width + F.col("item") % width)
+    )
+    salts = [piece_count(entries, ENTRIES_PER_TILE) for entries in baskets.segment_entries]
+    first_tiles = list(accumulate((count * (segment + 1) for segment, count in enumerate(salts)), initial=0))
+    salt_count, first_tile = (F.lit(each).cast("array<int>")[F.col("second_segment")] for each in (salts, first_tiles))
+    tile = first_tile + F.col("first_segment") * salt_count + one_of(salt_count, "basket_id")
+    meetings = (
+        parts.toDF("basket_id", "first_segment", "first")
+        .join(parts.toDF("basket_id", "second_segment", "second").hint("merge"), "basket_id")
+        .where(F.col("first_segment") <= F.col("second_segment"))
+        .withColumns({"tile": tile, "salts": salt_count})
+    )
+    return dealt_by_tile(meetings.drop("basket_id"), first_tiles[-1])
+
+
+def _count_pairs(
+    meetings: Iterator[pa.RecordBatch], width: int, same_segment: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tile's matrix of counts, and the basket totals of the items on its two sides."""
+    counts, first_totals, second_totals = np.zeros((width, width), np.int64), np.ones(width), np.ones(width)
+    for batch in meetings:
+        rows, columns = _unpack(batch["first"], first_totals), _unpack(batch["second"], second_totals)
+        basket, sizes = pc.list_parent_indices(batch["first"]).to_numpy(), batch["second"].value_lengths().to_numpy()
+        ends = np.cumsum(sizes)[basket]
+        # Within one segment an item meets only those after it in the basket, and the matrix is mirrored below.
+        starts = np.arange(1, len(rows) + 1) if same_segment else ends - sizes[basket]
+        _increment(counts, rows, columns, starts, ends - starts)
+    return (counts + counts.T if same_segment else counts), first_totals, second_totals
+
+
+def _unpack(items: pa.ListArray, totals: np.ndarray) -> np.ndarray:
+    """The items' places in their segment. Their totals are noted in ``totals``."""
+    item_totals, places = np.divmod(items.flatten().to_numpy(), len(totals))
+    totals[places] = item_totals
+    return places
+
+
+def _increment(counts: np.ndarray, rows: np.ndarray, columns: np.ndarray, starts: np.ndarray, runs: np.ndarray) -> None:
+    """In each row ``rows[i]``, add one to the cells ``columns[starts[i] : starts[i] + runs[i]]``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(runs) // _STEP)) + 1
+    for step in np.split(np.arange(len(rows)), cuts):
+        run = runs[step]
+        positions = np.repeat(starts[step] - np.cumsum(run) + run, run) + np.arange(run.sum())
+        np.add.at(counts.reshape(-1), np.repeat(rows[step] * len(counts), run) + columns[positions], 1)
+
+
+def _among_nearest(cosines: np.ndarray, k: int) -> np.ndarray:
+    """Which cells are among the ``k`` greatest of their row or of their column."""
+    row_bars, column_bars = (np.partition(matrix, -k, axis=1)[:, -k] for matrix in (cosines, cosines.T))
+    return cosines >= np.minimum.outer(row_bars, column_bars) - _COSINE_SLACK
 
 
 def _count_triples(entries: pa.Table, candidates: pa.Table) -> pa.Table:

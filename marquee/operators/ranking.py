@@ -31,10 +31,15 @@ def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int)
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
 
 
+def position_in_partition() -> Column:
+    """A row's place in its partition, from 0. It must be written out before anything relies on it."""
+    return F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+
+
 def number_rows(rows: DataFrame, order: Order, name: str = "rank_no") -> DataFrame:
     """Number all rows from 1: ranges are sorted in parallel, then shifted by the sizes of earlier ranges."""
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK) + 1
-    placed = materialize(rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: position}), "ranges")
+    places = {"_range": F.spark_partition_id(), name: position_in_partition() + 1}
+    placed = materialize(rows.orderBy(*order).withColumns(places), "ranges")
     return placed.withColumn(name, F.col(name) + _sum_of_earlier_ranges(placed, F.lit(1))).drop("_range")
 
 

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import NARROW_ROW_BYTES, lookup
 from marquee.operators.tiling import each_of, one_of
-from marquee.workspace import materialize, materialize_measured
+from marquee.workspace import materialize, materialize_counted
 
 SETS_PER_TILE_SIDE = 512
 ITEMS_PER_SALT = 100_000
@@ -26,7 +27,7 @@ def similar_sets(memberships: DataFrame, min_size: int, min_overlap: float, miss
     ``miss_rate``, and closer ones far more rarely.
     """
     members, originals, count = _fold_equal_sets(memberships, min_size)
-    contents = memberships.join(originals, "set_id")
+    contents = lookup(memberships, originals, "set_id", count * NARROW_ROW_BYTES)
     candidates = _candidates(_buckets(contents, *band_shape(count, min_overlap, miss_rate)), min_overlap)
     with_itself = originals.where(F.col("copies") > 1).select(
         "set_id", "set_id", "copies", "copies", "size", F.lit(1.0)
@@ -53,9 +54,9 @@ def _fold_equal_sets(memberships: DataFrame, min_size: int) -> tuple[DataFrame,
     sets = materialize(sets.where(F.col("size") >= min_size), "sets")
     content = ["size", "digest_0", "digest_1"]
     originals = sets.groupBy(content).agg(F.min("member_id").alias("set_id"), F.count("*").alias("copies"))
-    originals, measured = materialize_measured(originals, "distinct-sets", count=F.count("*"))
+    originals, count = materialize_counted(originals, "distinct-sets")
     members = sets.join(originals, content).select("set_id", "member_id")
-    return members, originals.select("set_id", "size", "copies"), measured["count"]
+    return members, originals.select("set_id", "size", "copies"), count
 
 
 def _buckets(contents: DataFrame, bands: int, hashes: int) -> DataFrame:
@@ -74,8 +75,9 @@ def _buckets(contents: DataFrame, bands: int, hashes: int) -> DataFrame:
 
 def _candidates(buckets: DataFrame, min_overlap: float) -> DataFrame:
     """The sets that share a bucket and whose sizes allow ``min_overlap``."""
-    crowds = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = buckets.join(crowds, "bucket").select("bucket", "count", "count", "set_id", "size", "copies")
+    crowds, crowd_count = materialize_counted(buckets.groupBy("bucket").count().where(F.col("count") > 1), "crowds")
+    shared = lookup(buckets, crowds, "bucket", crowd_count * NARROW_ROW_BYTES)
+    shared = shared.select("bucket", "count", "count", "set_id", "size", "copies")
     left, right = (
         shared.toDF("bucket", "left_rows", "right_rows", f"{side}_id", f"{side}_size", f"{side}_copies")
         for side in ("left", "right")

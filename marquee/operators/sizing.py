@@ -1,21 +1,10 @@
-"""Decisions that depend on measured sizes."""
+"""How to divide work of a measured size."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-BROADCAST_LIMIT_BYTES = 32 << 20
-
-
-def lookup_side(frame: DataFrame, row_count: int, bytes_per_row: int) -> DataFrame:
-    """Mark the small side of a join: broadcast if its counted size is within the limit, else shuffled.
-
-    In the shuffled join, adaptive execution splits the partitions of hot keys.
-    """
-    return F.broadcast(frame) if row_count * bytes_per_row <= BROADCAST_LIMIT_BYTES else frame.hint("merge")
+from pyspark.sql import SparkSession
 
 
 def piece_count(amount: int, per_piece: int) -> int:

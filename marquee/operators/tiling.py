@@ -25,14 +25,21 @@ def each_of(count: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), (F.lit(count) - 1).cast("int")))
 
 
+def dealt_by_tile(rows: DataFrame, tiles: int) -> DataFrame:
+    """Deal the values of the ``tile`` column to tasks in turn.
+
+    Left to itself, Spark would merge tiles by their bytes, which say little about their work.
+    """
+    tasks = min(tiles, _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionById(max(tasks, 1), "tile")
+
+
 def apply_per_tile(
     left: DataFrame, right: DataFrame, tiles: int, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Call ``function`` on both sides' rows of each value of the ``tile`` column, from 0 to ``tiles - 1``.
 
-    Tiles are dealt to tasks in turn. Left to itself, Spark would merge them by their bytes, which say
-    little about their work.
+    Both sides of a tile are held in memory.
     """
-    tasks = min(tiles, _TASKS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism)
-    left_tiles, right_tiles = (side.repartitionById(tasks, "tile").groupBy("tile") for side in (left, right))
+    left_tiles, right_tiles = (dealt_by_tile(side, tiles).groupBy("tile") for side in (left, right))
     return left_tiles.cogroup(right_tiles).applyInArrow(function, schema)

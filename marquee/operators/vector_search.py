@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import NARROW_ROW_BYTES, lookup
 from marquee.operators.ranking import number_rows, top_k_per_group
 from marquee.operators.sizing import piece_count, task_count
 from marquee.operators.tiling import apply_per_tile, each_of, one_of
@@ -89,8 +90,9 @@ def _search(
     if excluded is None:
         probes = probes.withColumn("excluded", F.lit(None).cast("array<bigint>"))
     else:
+        item_shards = items.select(F.col("id").alias("item_id"), "shard")
         per_shard = (
-            excluded.join(items.select(F.col("id").alias("item_id"), "shard"), "item_id")
+            lookup(excluded, item_shards, "item_id", shards * ITEMS_PER_SHARD * NARROW_ROW_BYTES)
             .groupBy(F.col("query_id").alias("id"), "shard")
             .agg(F.collect_set("item_id").alias("excluded"))
         )

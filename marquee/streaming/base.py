@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marquee.files import Location
 from marquee.session import COMPACT_TIMESTAMPS, DISK_STATE_STORE, default_settings, is_single_machine
 from marquee.sinks.journal import BatchMark
 from marquee.sinks.versioned import Layout, Merge, VersionedTable, newest_per_key
@@ -27,6 +28,13 @@ EVERY_FIVE_SECONDS: Trigger = MappingProxyType({"processingTime": "5 seconds"})
 WITHOUT_PAUSE: Trigger = MappingProxyType({"processingTime": "0 seconds"})
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
+# On a local disk a plain rename is atomic; the default manager starts several processes for each checkpoint file.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class StreamJob(ABC):
     """A streaming query together with the folder that holds its checkpoint and its tables."""
@@ -67,9 +75,11 @@ class StreamJob(ABC):
 
     def _state_settings(self) -> Mapping[str, str]:
         """Spark fixes the place and the partitions of a stream's state at its first start."""
-        if is_single_machine(self.spark):
-            return {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        return DISK_STATE_STORE
+        if not is_single_machine(self.spark):
+            return DISK_STATE_STORE
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        is_on_local_disk = str(Location.of(self.spark, self.folder)).startswith("file:")
+        return {**partitions, **_PLAIN_RENAMES} if is_on_local_disk else partitions
 
 
 class AppendingJob(StreamJob):

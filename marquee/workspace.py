@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.files import Location
 from marquee.session import is_single_machine
@@ -80,3 +81,9 @@ def materialize_measured(frame: DataFrame, label: str, **measures: Column) -> tu
     observation = Observation()
     observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return materialize(observed, label), observation.get
+
+
+def materialize_counted(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also returning the number of rows."""
+    table, measured = materialize_measured(frame, label, rows=F.count("*"))
+    return table, measured["rows"]
