@@ -9,6 +9,7 @@ from marquee.analytics.catalog import UNKNOWN, one_row_per_movie
 from marquee.analytics.clicks import movie_clicks
 from marquee.analytics.ratings import LIKE_THRESHOLD, PAIR, dated_ratings, usable_ratings
 from marquee.functions.parsing import canonical_id
+from marquee.functions.times import utc_day
 from marquee.operators.joins import lookup, measured_bytes
 
 
@@ -64,6 +65,29 @@ def category_coverage(recos: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def request_outcomes(requests: DataFrame, recos: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Requests and distinct callers per UTC day and ``outcome``.
+
+    A request is ``answered`` from the store, or its user is ``not_scored`` although a run could serve
+    them, or they have ``no_ratings`` to learn from, or the id is ``malformed``.
+    """
+    calls = requests.groupBy(utc_day("requested_at").alias("request_day"), "user_id").count()
+    stored = recos.select("user_id").distinct().withColumn("is_stored", F.lit(True))
+    raters = usable_ratings(ratings).select(F.col("user_id").cast("string")).distinct()
+    outcome = (
+        F.when(F.col("is_stored"), "answered")
+        .when(F.col("has_rated"), "not_scored")
+        .when(canonical_id(F.col("user_id")).isNotNull(), "no_ratings")
+        .otherwise("malformed")
+    )
+    return (
+        calls.join(stored, "user_id", "left")
+        .join(raters.withColumn("has_rated", F.lit(True)), "user_id", "left")
+        .groupBy("request_day", outcome.alias("outcome"))
+        .agg(F.sum("count").alias("request_count"), F.count("user_id").alias("user_count"))
+    )
+
+
 def movie_scorecard(movies: DataFrame, clicks: DataFrame, ratings: DataFrame, recos: DataFrame) -> DataFrame:
     """Clicks, ratings and recommendations of every listed movie, each reduced to one row before the joins."""
     by_movie = usable_ratings(ratings).groupBy("movie_id")

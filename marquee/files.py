@@ -34,6 +34,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def has_matches(self) -> bool:
+        """Whether any path matches this one as a glob pattern."""
+        return bool(self._file_system.globStatus(self._path))
+
     def names(self) -> list[str]:
         """The folder's entries in name order; a missing folder has none."""
         if not self.exists():

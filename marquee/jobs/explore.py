@@ -6,6 +6,7 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.analytics.catalog import FEATURED_CATEGORY, category_counts, category_members
 from marquee.sources.csv_lines import read_lines
@@ -25,6 +26,13 @@ class Exploration(NamedTuple):
     counts: DataFrame
     members: DataFrame
 
+    def show(self, rows: int = 100) -> None:
+        """Print the schema, the preview, and the first ``rows`` of the counts and of the members."""
+        print(self.schema)
+        self.preview.show(truncate=False)
+        self.counts.orderBy(F.desc("movie_count"), "category").show(rows, truncate=False)
+        self.members.orderBy("movie_id").show(rows, truncate=False)
+
 
 def explore_files(spark: SparkSession, path: str, category: str = FEATURED_CATEGORY) -> Exploration:
     """Explore the headered catalogue CSV files at ``path``."""

@@ -66,7 +66,7 @@ class Site:
         """Take over existing tables; those that the site has already are left as they are."""
         imports = [
             lambda: self.catalog.start_from(movies),
-            lambda: self.ratings.start_from(ratings.withColumn("origin", F.lit("stored"))),
+            lambda: self.ratings.start_from(ratings),
             lambda: self.totals.start_from(totals),
             lambda: self.recos.start_from(recos),
         ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marquee.analytics.audiences import SUMMARY_SCHEMA, monthly_summaries
 from marquee.analytics.popularity import daily_category_charts
@@ -25,8 +25,12 @@ def publish_daily_charts(clicks: DataFrame, movies: DataFrame, path: str) -> Dat
     return charts.read()
 
 
-def publish_audience_summaries(ratings: DataFrame, movies: DataFrame, path: str) -> DataFrame:
-    """Replace the audience sketches of the months in ``ratings``, and return those of all months."""
-    summaries = VersionedTable(ratings.sparkSession, path, SUMMARY_SCHEMA, newest_per_key("period_name"))
-    summaries.add(monthly_summaries(ratings, movies))
-    return summaries.read()
+class AudienceTable(VersionedTable):
+    """A sketch of the raters of each category in each month."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, SUMMARY_SCHEMA, newest_per_key("period_name"))
+
+    def summarise(self, ratings: DataFrame, movies: DataFrame) -> None:
+        """Replace the sketches of the months in ``ratings``, and leave the other months alone."""
+        self.add(monthly_summaries(ratings, movies))

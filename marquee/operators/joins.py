@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.marquee.maxBroadcastBytes"
@@ -17,10 +17,15 @@ def fits_broadcast(spark: SparkSession, size_bytes: float) -> bool:
     return size_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table of numbers and texts, from one pass over it."""
+def total_bytes(table: DataFrame) -> Column:
+    """An aggregate for the uncompressed size of a table of numbers and texts."""
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
-    return table.agg(F.sum(sum(texts, F.lit(NARROW_ROW_BYTES).cast("bigint")))).first()[0] or 0
+    return F.coalesce(F.sum(sum(texts, F.lit(NARROW_ROW_BYTES).cast("bigint"))), F.lit(0))
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """Measure :func:`total_bytes` in a pass of its own."""
+    return table.agg(total_bytes(table)).first()[0]
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, size_bytes: float, how: str = "inner") -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.analytics import popularity
+from marquee.analytics import lateness, popularity
 from marquee.analytics.clicks import assign_buckets, window_counts, with_window_text
 from marquee.jobs.loads import load_click_log
 from marquee.jobs.reports import publish_daily_charts
 from marquee.models.forecast import backtest_latest_day
-from marquee.plans.sql_fragments import CATALOG, PARSED_LOG, TIMED, windows_of
+from marquee.plans.sql_fragments import CATALOG, FRONTS, PARSED_LOG, TIMED, windows_of
 from marquee.sources.csv_lines import parse_click_log
 from marquee.sources.tables import read_table, read_tables
 from marquee.workspace import scratch_folder
@@ -165,6 +165,19 @@ def approx_window_count_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return popularity.window_load_quantiles(read_table(spark, data_dir, "click_stream"))
 
 
+def click_lateness_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of each delivery's clicks would be late under each of several allowed delays."""
+    return lateness.late_clicks_by_delay(read_table(spark, data_dir, "click_stream"))
+
+
+CLICK_LATENESS_BY_DELAY_SQL = f"""
+WITH {FRONTS}
+SELECT batch_no, delay_seconds, count(*) FILTER (front - epoch_us(event_time) > delay_seconds * 1e6) AS late_clicks,
+       count(*) AS click_count, late_clicks / click_count AS late_share
+FROM (SELECT *, unnest([10, 60, 600, 3600, 21600, 86400, 172800]) AS delay_seconds FROM fronts)
+JOIN timed USING (batch_no) GROUP BY batch_no, delay_seconds"""
+
+
 def click_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each movie's clicks on the latest day from the days before, beside what happened."""
     return backtest_latest_day(read_table(spark, data_dir, "click_stream"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.analytics import audiences, ratings
 from marquee.jobs.loads import load_rating_lines
 from marquee.jobs.merges import RatingsTable
-from marquee.jobs.reports import publish_audience_summaries
+from marquee.jobs.reports import AudienceTable
 from marquee.models.baseline import fit_baselines
 from marquee.models.segments import taste_segments
 from marquee.plans.sql_fragments import CATALOG, LATEST, PARSED_RATINGS, USABLE
@@ -97,8 +97,9 @@ def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each category's distinct raters per month and overall, from stored monthly sketches."""
-    rated, movies = read_tables(spark, data_dir, "ratings", "movies")
-    summaries = publish_audience_summaries(rated, movies, scratch_folder(spark, "audiences"))
+    table = AudienceTable(spark, scratch_folder(spark, "audiences"))
+    table.summarise(*read_tables(spark, data_dir, "ratings", "movies"))
+    summaries = table.read()
     return audiences.monthly_audiences(summaries).union(audiences.combined_audiences(summaries, "all"))
 
 

@@ -70,6 +70,10 @@ TIMED = """timed AS (
     SELECT click_id, movie_id, batch_no, make_timestamp(epoch_us(event_time)) AS event_time
     FROM click_stream WHERE movie_id IS NOT NULL AND event_time IS NOT NULL)"""
 
+FRONTS = f"""{TIMED}, fronts AS (
+    SELECT batch_no, (SELECT epoch_us(max(event_time)) FROM timed t WHERE t.batch_no < b.batch_no) AS front
+    FROM (SELECT DISTINCT batch_no FROM click_stream) b)"""
+
 USABLE = """usable AS (
     SELECT * FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND isfinite(rating))"""
 

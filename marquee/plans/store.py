@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_all_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert three movies for every user into the existing store, and show which of its rows are fresh."""
     store = _existing_store(spark, data_dir)
-    written = recommend.recommend(spark, store.path, table_path(data_dir, "ratings"), table_path(data_dir, "movies"))
-    fresh = written.select("row_key", F.lit(True).alias("refreshed"))
-    return store.read().join(fresh, "row_key", "left").fillna(False).drop("written_at")
+    inputs, now = (table_path(data_dir, "ratings"), table_path(data_dir, "movies")), datetime.now(UTC)
+    recommend.recommend(spark, store.path, *inputs, run_time=now)
+    return store.read().select("row_key", *CELLS, (F.col("written_at") == now).alias("refreshed"))
 
 
 def nightly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +64,33 @@ SELECT row_key, user_id, r.movie_id, coalesce(title, 'unknown') AS movie_title,
 FROM stored_recos r LEFT JOIN catalog c ON r.movie_id = c.movie_id::VARCHAR"""
 
 
+def reco_store_prune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear the store of the rows that a user's newer run has superseded, and show what is left."""
+    store = _existing_store(spark, data_dir)
+    store.prune()
+    return store.read()
+
+
+RECO_STORE_PRUNE_SQL = """
+SELECT row_key, user_id, movie_id, movie_title, predict_rating, make_timestamp(epoch_us(r.written_at)) AS written_at
+FROM stored_recos r QUALIFY r.written_at = max(r.written_at) OVER (PARTITION BY user_id)"""
+
+
+def reco_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's requests by whether the store could answer them and, if not, why."""
+    return reco_audit.request_outcomes(*read_tables(spark, data_dir, "reco_requests", "stored_recos", "ratings"))
+
+
+RECO_REQUEST_OUTCOMES_SQL = f"""
+WITH {USABLE}
+SELECT make_timestamp(epoch_us(requested_at))::DATE AS request_day,
+       CASE WHEN user_id IN (SELECT user_id FROM stored_recos) THEN 'answered'
+            WHEN user_id IN (SELECT user_id::VARCHAR FROM usable) THEN 'not_scored'
+            WHEN try_cast(user_id AS BIGINT)::VARCHAR = user_id THEN 'no_ratings' ELSE 'malformed' END AS outcome,
+       count(*) AS request_count, count(DISTINCT user_id) AS user_count
+FROM reco_requests GROUP BY 1, 2"""
+
+
 def stored_reco_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per past run, how many recommendations were already known, rated later, and liked."""
     return reco_audit.hit_rates(*read_tables(spark, data_dir, "stored_recos", "ratings"))

@@ -7,24 +7,19 @@ it is streamed from where it lies.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marquee.operators.ranking import number_rows
 from marquee.plans.clicks import SLIDING_COUNTS_SQL
-from marquee.plans.sql_fragments import CATALOG, LATEST, PARSED_LOG, TIMED, totals_with, windows_of
-from marquee.sinks.database import TotalsDatabase, embedded_url
+from marquee.plans.sql_fragments import CATALOG, FRONTS, LATEST, PARSED_LOG, TIMED, totals_with, windows_of
+from marquee.sinks.database import DashboardDatabase
+from marquee.sinks.jdbc import Database
 from marquee.sources.tables import read_table, read_tables, stream_table
 from marquee.streaming import hot_movies, ratings, serving, totals, windows
 from marquee.streaming.base import StreamJob
 from marquee.streaming.recovery import replay_through_failure
 from marquee.workspace import scratch_folder
 
-# In how many waves the rating files reach the model refresh, which retrains once per wave.
-RATING_WAVES = 3
-
-_FRONTS = f"""{TIMED}, fronts AS (
-    SELECT batch_no, (SELECT epoch_us(max(event_time)) FROM timed t WHERE t.batch_no < b.batch_no) AS front
-    FROM (SELECT DISTINCT batch_no FROM click_stream) b)"""
+# How often the model refresh retrains while it works through the archived rating files.
+RETRAININGS = 3
 
 _HOT_LIST_AND_TOTALS_SQL = """
 SELECT 'rank' AS target, movie_id, window_start, window_end, count(*) AS click_count
@@ -36,7 +31,7 @@ def hot_movies_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest batch's hot list and the all-time totals up to date from the live clicks."""
     job = hot_movies.HotMoviesJob(spark, scratch_folder(spark, "hot-movies"))
     job.totals.start_from(read_table(spark, data_dir, "stored_totals"))
-    return _replayed(job, data_dir, "click_stream")
+    return _replayed(job, _clicks(spark, data_dir))
 
 
 HOT_MOVIES_STREAM_JOB_SQL = f"""
@@ -48,7 +43,7 @@ def click_log_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hot list and the all-time totals up to date from text click logs."""
     job = hot_movies.ClickLogJob(spark, scratch_folder(spark, "click-log"))
     job.totals.start_from(read_table(spark, data_dir, "stored_totals"))
-    return _replayed(job, data_dir, "click_log")
+    return _replayed(job, read_table(spark, data_dir, "click_log").drop("line_id"))
 
 
 CLICK_LOG_STREAM_JOB_SQL = f"""
@@ -59,7 +54,7 @@ WITH {PARSED_LOG}, {windows_of("parsed_log")}, {totals_with("parsed_log")}
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the hot-list job's progress log: rows read, unusable and written, per batch."""
     job = hot_movies.HotMoviesJob(spark, scratch_folder(spark, "hot-movies"))
-    job.replay(read_table(spark, data_dir, "click_stream"))
+    job.replay(_clicks(spark, data_dir))
     return job.progress().drop("batch_id")
 
 
@@ -74,10 +69,10 @@ FROM click_stream c GROUP BY batch_no"""
 
 def totals_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the totals in a relational database, here an embedded one, and read them back from it."""
-    database = TotalsDatabase(spark, embedded_url(spark))
-    job = totals.DatabaseTotalsJob(spark, scratch_folder(spark, "database-sync"), database)
+    database = DashboardDatabase(Database.embedded(spark))
+    job = hot_movies.DatabaseSyncJob(spark, scratch_folder(spark, "database-sync"), database)
     database.start_from(read_table(spark, data_dir, "stored_totals"))
-    return _replayed(job, data_dir, "click_stream")
+    return _replayed(job, _clicks(spark, data_dir))
 
 
 TOTALS_DATABASE_SYNC_SQL = f"WITH {totals_with('click_stream')} SELECT movie_id, total_click FROM totals"
@@ -132,7 +127,7 @@ FROM timed LEFT JOIN catalog USING (movie_id) GROUP BY 1, 2"""
 def stream_leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the ten most clicked movies after every batch, with their places one batch earlier."""
     job = totals.LeaderboardHistoryJob(spark, scratch_folder(spark, "leaderboards"))
-    return _replayed(job, data_dir, "click_stream")
+    return _replayed(job, _clicks(spark, data_dir))
 
 
 STREAM_LEADERBOARD_HISTORY_SQL = """
@@ -162,12 +157,12 @@ STREAM_WINDOW_COUNTS_SQL = SLIDING_COUNTS_SQL
 def stream_window_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each window's counts once, when a ten-second watermark closes it, and drop the clicks that come later."""
     job = windows.ClosedWindowsJob(spark, scratch_folder(spark, "closed-windows"))
-    job.replay(read_table(spark, data_dir, "click_stream"), flush=True)
+    job.replay(_clicks(spark, data_dir), flush=True)
     return job.result()
 
 
 STREAM_WINDOW_WATERMARK_SQL = f"""
-WITH {_FRONTS}, {windows_of("timed")},
+WITH {FRONTS}, {windows_of("timed")},
 closed AS (SELECT batch_no, lag(front) OVER (ORDER BY batch_no) - 10000000 AS closed_through FROM fronts)
 SELECT movie_id, window_start, window_end, count(*) AS click_count
 FROM windows JOIN closed USING (batch_no)
@@ -178,11 +173,12 @@ GROUP BY ALL"""
 
 def stream_late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert the clicks that arrive more than ten seconds behind the stream, with their lateness."""
-    return _replayed(windows.LateClicksJob(spark, scratch_folder(spark, "late-clicks")), data_dir, "click_stream")
+    job = windows.LateClicksJob(spark, scratch_folder(spark, "late-clicks"))
+    return _replayed(job, read_table(spark, data_dir, "click_stream"))
 
 
 STREAM_LATE_CLICKS_SQL = f"""
-WITH {_FRONTS}
+WITH {FRONTS}
 SELECT click_id, movie_id, event_time, batch_no, front - epoch_us(event_time) AS behind_micros
 FROM timed JOIN fronts USING (batch_no) WHERE behind_micros > 10000000"""
 
@@ -247,15 +243,16 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     movies, history = read_tables(spark, data_dir, "movies", "ratings")
     job = ratings.ModelRefreshJob(spark, scratch_folder(spark, "model-refresh"), movies, history)
     job.recos.start_from(read_table(spark, data_dir, "stored_recos"))
-    lines = read_table(spark, data_dir, "rating_lines")
-    files = number_rows(lines.select("file_name").distinct(), ["file_name"])
-    wave = F.floor((F.col("rank_no") - 1) * RATING_WAVES / max(files.count(), 1))
-    job.replay(lines.join(files.select("file_name", wave.alias("wave")), "file_name"), "wave")
+    job.replay_files(read_table(spark, data_dir, "rating_lines"), RETRAININGS)
     return job.result()
 
 
-def _replayed(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    job.replay(read_table(job.spark, data_dir, table))
+def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "click_stream").select("movie_id", "event_time", "batch_no")
+
+
+def _replayed(job: StreamJob, table: DataFrame) -> DataFrame:
+    job.replay(table)
     return job.result()
 
 

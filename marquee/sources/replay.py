@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.files import Location
-from marquee.session import COMPACT_TIMESTAMPS, default_settings
+from marquee.session import COMPACT_TIMESTAMPS, not_yet_chosen, session_settings
 from marquee.workspace import scratch_folder
 
 _FOLDER_PREFIX = "delivery="
@@ -33,7 +33,7 @@ class Replay:
         self._inbox.make_folder()
         rows_per_file = table.count() // (_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
         writer = table.withColumn("delivery", F.col(delivery_column)).write.partitionBy("delivery")
-        with default_settings(spark, COMPACT_TIMESTAMPS):
+        with session_settings(spark, not_yet_chosen(spark, COMPACT_TIMESTAMPS)):
             writer.option("maxRecordsPerFile", max(rows_per_file, _LEAST_ROWS_PER_FILE)).parquet(str(self._waiting))
         folders = [name for name in self._waiting.names() if name.startswith(_FOLDER_PREFIX)]
         self._pending = deque(sorted(int(name.removeprefix(_FOLDER_PREFIX)) for name in folders))

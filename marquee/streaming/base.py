@@ -6,6 +6,7 @@ restart from the same folder offers that batch again.
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from types import MappingProxyType
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marquee.files import Location
-from marquee.session import COMPACT_TIMESTAMPS, DISK_STATE_STORE, default_settings, is_single_machine
+from marquee.session import COMPACT_TIMESTAMPS, DISK_STATE_STORE, is_single_machine, not_yet_chosen, session_settings
 from marquee.sinks.journal import BatchMark
 from marquee.sinks.versioned import Layout, Merge, VersionedTable, newest_per_key
 from marquee.sources.replay import Replay
@@ -35,12 +36,16 @@ _PLAIN_RENAMES = {
     )
 }
 
+# A query copies the session's settings as it starts, so jobs that share a session start one at a time.
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query together with the folder that holds its checkpoint and its tables."""
 
     output_mode: ClassVar[str] = "append"
     settings: ClassVar[Mapping[str, str]] = {}
+    """Session settings on which the job's results depend."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -61,8 +66,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, trigger: Trigger = EVERY_FIVE_SECONDS) -> StreamingQuery:
         """Start the job, or resume it from the progress saved in its folder."""
         writer = self.plan(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with default_settings(self.spark, {**COMPACT_TIMESTAMPS, **self._state_settings(), **self.settings}):
-            return self.attach_sink(writer).option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        writer = self.attach_sink(writer).option("checkpointLocation", f"{self.folder}/checkpoint")
+        with _starting:
+            defaults = not_yet_chosen(self.spark, {**COMPACT_TIMESTAMPS, **self._state_settings()})
+            with session_settings(self.spark, {**defaults, **self.settings}):
+                return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived so far, then stop."""

@@ -1,7 +1,7 @@
 """Streams that are answered from static tables.
 
-The static side is written out when the job starts, so it is computed once and Spark knows its size:
-it is broadcast while it is small, and beyond that adaptive execution splits the join's hot keys.
+The static side is written out and measured when the job starts, so it is computed once and is
+broadcast only while it is small.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from marquee.analytics.clicks import timed_clicks
 from marquee.functions.times import SECONDS_PER_HOUR, period_number
 from marquee.models.factors import RECOMMENDATIONS_PER_USER
+from marquee.operators.joins import NARROW_ROW_BYTES, lookup, total_bytes
 from marquee.operators.ranking import number_rows, top_k_per_group
+from marquee.sinks.reco_store import newest_run_per_user
 from marquee.streaming.base import AppendingJob
-from marquee.workspace import materialize
+from marquee.workspace import materialize_counted, materialize_measured
 
 
 class RecoServingJob(AppendingJob):
@@ -28,18 +30,17 @@ class RecoServingJob(AppendingJob):
         self._clicks = clicks
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        newest = materialize(_newest_recommendations(self._recos), "newest-recommendations")
-        hottest = materialize(_hottest_per_hour(self._clicks), "hourly-hottest")
+        newest = newest_run_per_user(self._recos).select("user_id", "movie_id").distinct()
+        newest, size = materialize_measured(newest, "newest-recommendations", bytes=total_bytes(newest))
+        hottest, hours = materialize_counted(_hottest_per_hour(self._clicks), "hourly-hottest")
+        requests = stream.withColumn("hour", period_number("requested_at", SECONDS_PER_HOUR) - 1)
+        requests = lookup(requests, newest, "user_id", size["bytes"], "left")
+        requests = lookup(requests, hottest, "hour", hours * (1 + RECOMMENDATIONS_PER_USER) * NARROW_ROW_BYTES, "left")
         is_stored = F.col("movie_id").isNotNull()
-        return (
-            stream.join(newest, "user_id", "left")
-            .withColumn("hour", period_number("requested_at", SECONDS_PER_HOUR) - 1)
-            .join(hottest, "hour", "left")
-            .select(
-                "request_id",
-                F.explode(F.when(is_stored, F.array("movie_id")).otherwise(F.col("hot_movies"))).alias("movie_id"),
-                F.when(is_stored, "stored").otherwise("hot").alias("origin"),
-            )
+        return requests.select(
+            "request_id",
+            F.explode(F.when(is_stored, F.array("movie_id")).otherwise(F.col("hot_movies"))).alias("movie_id"),
+            F.when(is_stored, "stored").otherwise("hot").alias("origin"),
         )
 
 
@@ -54,13 +55,9 @@ class PositionLookupJob(AppendingJob):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         lines = number_rows(self._lines, ["line_id"], "position")
-        position = F.pmod("click_id", F.lit(max(lines.count(), 1))) + 1
-        return stream.select("click_id", position.alias("position")).join(lines, "position").drop("position")
-
-
-def _newest_recommendations(recos: DataFrame) -> DataFrame:
-    last_runs = recos.groupBy("user_id").agg(F.max("written_at").alias("written_at"))
-    return recos.join(last_runs, ["user_id", "written_at"], "left_semi").select("user_id", "movie_id").distinct()
+        line_count, size_bytes = lines.agg(F.count("*"), total_bytes(lines)).first()
+        placed = stream.select("click_id", (F.pmod("click_id", F.lit(max(line_count, 1))) + 1).alias("position"))
+        return lookup(placed, lines, "position", size_bytes).drop("position")
 
 
 def _hottest_per_hour(clicks: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from marquee.analytics.clicks import movie_clicks, timed_clicks
 from marquee.analytics.dashboard import LIST_LENGTH, most_clicked_first
 from marquee.functions.times import utc_day, utc_hour
 from marquee.operators.ranking import top_k
-from marquee.sinks.database import TotalsDatabase
 from marquee.sinks.journal import BatchMark
 from marquee.sinks.popularity import TotalsTable
 from marquee.sinks.versioned import combined_per_key
@@ -151,18 +150,3 @@ class LeaderboardHistoryJob(BatchWritingJob):
         earlier = lists.select(F.col("batch_id") + 1, "movie_id", "rank_no")
         compared = lists.join(earlier.toDF("batch_id", "movie_id", "previous_rank"), ["batch_id", "movie_id"], "left")
         return compared.select("batch_no", "rank_no", "movie_id", "total_click", "previous_rank")
-
-
-class DatabaseTotalsJob(BatchWritingJob):
-    """Adds each batch's counts to the totals in a relational database."""
-
-    def __init__(self, spark: SparkSession, folder: str, database: TotalsDatabase) -> None:
-        super().__init__(spark, folder)
-        self.database = database
-        database.create_missing_tables()
-
-    def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
-        self.database.add(movie_clicks(batch), mark)
-
-    def result(self) -> DataFrame:
-        return self.database.read().select("movie_id", "total_click")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -17,10 +18,12 @@ def spark(tmp_path_factory):
     """The time zone is far from UTC, by a fraction of an hour, so that any dependence on it shows."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -31,42 +34,36 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def folders(spark, tmp_path_factory) -> dict[str, str]:
+    """Two sizes of ordinary tables, tables that are all edge cases, and tables without rows."""
+    root = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "small": str(root / "sf0.001"),
+        "medium": str(root / "sf0.01"),
+        "awkward": tables.write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
+        "empty": tables.write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS}),
+    }
 
 
-@pytest.fixture(scope="session")
-def small_dir(data_root) -> str:
-    return str(data_root / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def medium_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def awkward_dir(spark, tmp_path_factory) -> str:
-    return tables.write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
-
-
-@pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return tables.write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+@pytest.fixture(scope="module")
+def _started_cases():
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def session_setting(spark):
-    """Change session settings for the length of one test."""
-    before = {}
+def side_by_side(request, _started_cases):
+    """Returns what ``work(**parameters)`` gives for the present case of a parametrised test.
+
+    The first case starts the work of all selected ones, because a single small Spark job leaves most cores idle.
+    """
+    pool, futures = _started_cases
 
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
+    def outcome(work):
+        if request.node not in futures:
+            cases = [item for item in request.session.items if getattr(item, "function", None) is request.function]
+            futures.update({case: pool.submit(work, **case.callspec.params) for case in cases})
+        return futures[request.node].result()
 
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    return outcome

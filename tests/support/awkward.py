@@ -94,7 +94,9 @@ def tables() -> dict[str, list[tuple]]:
         "click_log": [(3 * line - 20, pick(MOVIE_TEXTS), pick(TIME_TEXTS), pick([2, 10])) for line in range(400)],
         "movie_lines": [(2 * line, pick(["a.csv", "b.csv"]), text) for line, text in enumerate(MOVIE_LINES)],
         "rating_lines": [(line, f"{line // 100}.csv", text) for line, text in enumerate(RATING_LINES + delivered)],
-        "stored_totals": [(movie, pick([0, 5, 2**40]), pick([None, at(0.9), at(days=9)])) for movie in [99, *MOVIES[::2]]],
+        "stored_totals": [
+            (movie, pick([0, 5, 2**40]), pick([None, at(0.9), at(days=9)])) for movie in [99, *MOVIES[::2]]
+        ],
         "stored_recos": [
             (f"{user}_{movie}", user, movie, pick(["unknown", *TITLES[1:]]), "4.50", pick(RUNS))
             for user, movie in sorted(pairs)

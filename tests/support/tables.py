@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -54,10 +55,30 @@ def sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_frame(data_dir: str, statement: str) -> pd.DataFrame:
+    """The same as a pandas frame. Integer columns must not hold nulls, or pandas would round them."""
+    return sql(data_dir, statement).to_pandas()
+
+
+def write_files(folder: Path, **files: str) -> str:
+    """CSV files as they are delivered: with a byte-order mark and carriage returns."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in files.items():
+        (folder / f"{name}.csv").write_text(text, encoding="utf-8-sig", newline="\r\n")
+    return str(folder)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Compute ``result`` and return the plan that adaptive execution ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows, sorted with nulls first. Times are in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = (column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in table)
+    instant = pa.timestamp("us", "UTC")
+    columns = (column.cast(instant) if pa.types.is_timestamp(column.type) else column for column in table)
     records = zip(*(column.to_pylist() for column in columns), strict=True)
     return sorted(records, key=lambda row: [(value is not None, _sortable(value)) for value in row])
 

@@ -12,16 +12,17 @@ STATED = [name for name, query in QUERIES.items() if query.sql]
 ROWS_WITHOUT_DATA = {"input_quality_report": 3, "als_tuning": 6}
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_states(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    result, expected = QUERIES[name].run(spark, data_dir), sql(data_dir, QUERIES[name].sql)
-    assert result.columns == expected.column_names
+@pytest.mark.parametrize("folder", ["small", "awkward"])
+def test_query_returns_what_its_sql_states(spark, folders, side_by_side, name, folder):
+    result = side_by_side(lambda name, folder: QUERIES[name].run(spark, folders[folder]).toArrow())
+    expected = sql(folders[folder], QUERIES[name].sql)
+    assert result.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name].run(spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_query_copes_with_empty_tables(spark, folders, side_by_side, name):
+    result = side_by_side(lambda name: QUERIES[name].run(spark, folders["empty"]).collect())
+    assert len(result) == ROWS_WITHOUT_DATA.get(name, 0)
