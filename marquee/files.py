@@ -8,25 +8,24 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-_PATH_CLASS = "org.apache.hadoop.fs.Path"
-
 
 class Location:
     """A file or folder. Only names and small notes pass through here; executors move the rows."""
 
-    def __init__(self, path: Any, file_system: Any) -> None:
+    def __init__(self, spark: SparkSession, path: Any, file_system: Any) -> None:
+        self._spark = spark
         self._path = path
         self._file_system = file_system
 
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> Location:
         """Resolve ``path`` the way Spark's readers and writers do."""
-        hadoop_path = getattr(spark._jvm, _PATH_CLASS)(path)
+        hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
         file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        return cls(file_system.makeQualified(hadoop_path), file_system)
+        return cls(spark, file_system.makeQualified(hadoop_path), file_system)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._path.suffix(f"/{name}"), self._file_system)
+        return Location(self._spark, self._path.suffix(f"/{name}"), self._file_system)
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -40,9 +39,14 @@ class Location:
 
     def names(self) -> list[str]:
         """The folder's entries in name order; a missing folder has none."""
-        if not self.exists():
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        if not entries:
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        # The paths cross from the JVM as one text, {path,path}; asking for each would cost several calls per entry.
+        paths = _java_class(self._spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = _java_class(self._spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = f"{paths[0].getParent().toString()}/"
+        return sorted(listing[1:-1].removeprefix(folder).split(f",{folder}"))
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
@@ -72,3 +76,7 @@ class Location:
 
     def delete_on_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)
+
+
+def _java_class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, name)

@@ -3,28 +3,42 @@
 In each pass every node joins the neighbour that comes first in a fresh pseudo-random order. That
 shrinks any graph, long chains included, by a constant factor, so the passes number O(log nodes) and
 each is smaller than the last. A hub costs nothing extra: choosing a neighbour is a combinable minimum.
+
+Before a pass, each task replaces the edges that it happens to hold by stars that connect the same
+nodes (Lattanzi, Moseley, Suri and Vassilvitskii, SPAA 2011). A dense graph so ends in a pass or two.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import NARROW_ROW_BYTES, lookup
-from marquee.workspace import materialize_counted
+from marquee.workspace import materialize, materialize_counted
+
+# A task turns this many Arrow batches of edges into stars at a time, which bounds its memory.
+BATCHES_PER_STEP = 200
+
+_ENDS = ("source", "target")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)`` from undirected ``(source, target)`` edges; the label is some node of the component."""
-    edges, _ = materialize_counted(_distinct_edges(edges), "edges")
+    edges = materialize(_stars(_distinct_edges(edges), seed=0), "edges")
     passes: list[tuple[DataFrame, int]] = []
     while True:
         leaders, nodes = materialize_counted(_leaders(edges, seed=len(passes)), "leaders")
         size = nodes * NARROW_ROW_BYTES
         passes.append((leaders, size))
-        for end in ("source", "target"):
+        for end in _ENDS:
             edges = lookup(edges, leaders.toDF(end, f"new_{end}"), end, size).drop(end)
-        edges, remaining = materialize_counted(_distinct_edges(edges).where("source != target"), "edges")
+        between_leaders = _distinct_edges(edges).where("source != target")
+        edges, remaining = materialize_counted(_stars(between_leaders, seed=len(passes)), "edges")
         if not remaining:
             break
     labels, size = passes.pop()
@@ -34,13 +48,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.toDF("node", "label")
 
 
+def _place(node: str, seed: int) -> Column:
+    """A node's place in the order of one pass."""
+    return F.xxhash64(F.lit(seed), node)
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     return edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    source_first = F.xxhash64(F.lit(seed), "source") < F.xxhash64(F.lit(seed), "target")
-    earlier_end = F.when(source_first, F.col("source")).otherwise(F.col("target"))
-    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), earlier_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("leader"))
+def _leaders(stars: DataFrame, seed: int) -> DataFrame:
+    """A node may lie in the stars of several tasks; it joins the first of their centres."""
+    return stars.groupBy(F.col("source").alias("node")).agg(F.min_by("target", _place("target", seed)).alias("leader"))
+
+
+def _stars(edges: DataFrame, seed: int) -> DataFrame:
+    """An edge from every node to the first node that one task's edges connect it with, which may be itself."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while step := list(islice(batches, BATCHES_PER_STEP)):
+            ends, places = np.split(np.concatenate([column.to_numpy() for column in pa.Table.from_batches(step)]), 2)
+            nodes, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True)
+            in_order = np.argsort(places[first_seen])
+            centres = _least_connected(np.argsort(in_order)[numbers].reshape(2, -1), len(nodes))
+            yield pa.record_batch({"source": nodes[in_order], "target": nodes[in_order][centres]})
+
+    placed = edges.select(*_ENDS, *(_place(end, seed).alias(f"{end}_place") for end in _ENDS))
+    return placed.mapInArrow(to_stars, "source bigint, target bigint")
+
+
+def _least_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """For each node numbered from 0, the least node that the edges (the columns of ``ends``) connect it with."""
+    roots = np.arange(node_count)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return roots
