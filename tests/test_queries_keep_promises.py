@@ -3,7 +3,7 @@
 import pytest
 
 from marquee.plans.listing import all_queries
-from tests.support import estimate_checks, factor_checks
+from tests.support.results import assert_right
 
 QUERIES = {name: query.run for name, query in all_queries().items() if not query.sql}
 
@@ -16,5 +16,4 @@ CASES = [(name, "medium") for name in QUERIES] + [(name, "awkward") for name in
 @pytest.mark.parametrize(("name", "folder"), CASES)
 def test_query_keeps_its_promises(spark, folders, side_by_side, name, folder):
     result = side_by_side(lambda name, folder: QUERIES[name](spark, folders[folder]).toArrow())
-    check = getattr(factor_checks, name, None) or getattr(estimate_checks, name)
-    check(result.to_pandas(), folders[folder])
+    assert_right(name, result, folders[folder])
