@@ -1,4 +1,4 @@
-"""Commands that take in delivered CSV files."""
+"""Commands that take in delivered CSV files and look after the tables that they go into."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from marquee.cli.options import AddCommand
 from marquee.jobs import explore, loads, merges, nightly
 from marquee.sinks.popularity import TotalsTable
 from marquee.sinks.reco_store import RecoStore
+from marquee.sinks.versioned import expired_paths
 from marquee.sources import csv_lines
 from marquee.sources.tables import read_parquet, read_tables
 
@@ -34,7 +35,7 @@ def add_commands(add_command: AddCommand) -> None:
     command = add_command("load", _load)
     command.add_argument("kind", choices=_KINDS)
     command.add_argument("files", help="headered CSV files")
-    command.add_argument("folder", help="receives typed/ and quarantine/")
+    command.add_argument("folder", help="receives the typed table as status=ok, and the quarantine beside it")
 
     command = add_command("import", _import)
     command.add_argument("kind", choices=list(_IMPORTS))
@@ -53,6 +54,10 @@ def add_commands(add_command: AddCommand) -> None:
     for kind in _KINDS:
         command.add_argument(f"--{kind}", required=True, help="headered CSV files")
 
+    command = add_command("expired", _expired)
+    command.add_argument("table")
+    command.add_argument("--keep", type=int, required=True, metavar="VERSIONS", help="how many must stay readable")
+
 
 def _explore(spark: SparkSession, options: Namespace) -> None:
     """Show a catalogue's schema, a preview, its categories and the movies of one of them."""
@@ -89,3 +94,9 @@ def _nightly(spark: SparkSession, options: Namespace) -> None:
     if options.opening_tables:
         site.start_from(*read_tables(spark, options.opening_tables, *_IMPORTS))
     site.refresh(nightly.Deliveries.from_files(spark, options.movies, options.ratings, options.clicks), options.run_no)
+
+
+def _expired(spark: SparkSession, options: Namespace) -> None:
+    """List the paths of a table that its newest versions do not need. Nothing is removed."""
+    for path in expired_paths(spark, options.table, options.keep):
+        print(path)

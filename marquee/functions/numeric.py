@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -28,6 +29,11 @@ def dot(left: str, right: str, length: int) -> Column:
     return reduce(operator.add, terms)
 
 
+def number_array(values: Iterable[float], kind: str) -> Column:
+    """A constant array of at least one number. ``F.lit`` would make several calls to the JVM for each of them."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
 def root_mean_square(error: Column) -> Column:
     """An aggregate; null over no rows."""
     return F.sqrt(F.avg(error * error))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marquee.functions.times import from_utc_text
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Eighteen digits always fit a signed 64-bit integer.
@@ -36,8 +38,7 @@ def canonical_id(text: Column) -> Column:
 
 def click_minute(text: Column) -> Column:
     """The UTC instant of a minute as click logs write it, provided that the calendar has it."""
-    iso_text = F.concat(F.replace(text, F.lit("/"), F.lit("-")), F.lit(":00Z"))
-    return F.when(text.rlike(_CLICK_MINUTE), iso_text.try_cast("timestamp"))
+    return F.when(text.rlike(_CLICK_MINUTE), from_utc_text(F.replace(text, F.lit("/"), F.lit("-"))))
 
 
 def line_content(raw_line: Column) -> Column:

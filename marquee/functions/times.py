@@ -34,5 +34,13 @@ def utc_day(time: Column | str) -> Column:
 
 def utc_text(time: Column | str) -> Column:
     """The UTC time as ``yyyy-MM-dd HH:mm:ss``, fractions cut off."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", period_number(time, 1), epoch).cast("string")
+    return (_clock_at_epoch() + period_number(time, 1).cast("interval second")).cast("string")
+
+
+def from_utc_text(text: Column) -> Column:
+    """The instant, to the second, of a UTC time written like ``2025-9-15 8:05``; null if the calendar lacks it."""
+    return F.timestamp_seconds((text.try_cast("timestamp_ntz") - _clock_at_epoch()).cast("bigint"))
+
+
+def _clock_at_epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -1,6 +1,7 @@
 """Load delivered lines into typed tables, keeping what does not parse in a quarantine.
 
-Under its folder each load writes ``typed`` and ``quarantine``, both plain Parquet. A line is known by
+A load parses its lines once and writes plain Parquet, partitioned by status: ``status=ok`` is the typed
+table, and the other partitions are the quarantine, where lines keep their raw text. A line is known by
 its ``line_id`` and, where it has one, its ``file_name``; loading it again adds nothing.
 """
 
@@ -14,22 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.times import utc_day
-from marquee.session import run_together
-from marquee.sinks.archive import append_missing
+from marquee.sinks import archive
 from marquee.sources.csv_lines import OK, accepted, parse_click_log, parse_movie_lines, parse_rating_lines
 
 log = logging.getLogger(__name__)
 
 
 class Loaded(NamedTuple):
-    """Both tables as they stand after a load."""
+    """What a load's folder holds."""
 
-    typed: DataFrame
-    quarantine: DataFrame
+    lines: DataFrame
+    """Every line, with its ``status``."""
+    raw_text: Sequence[str]
+    """The columns that are filled in quarantine only."""
 
-    def all_lines(self) -> DataFrame:
-        """Every line, wherever it went, with its ``status``."""
-        return self.typed.withColumn("status", F.lit(OK)).unionByName(self.quarantine, allowMissingColumns=True)
+    @property
+    def typed(self) -> DataFrame:
+        return accepted(self.lines).drop("status", *self.raw_text)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.lines.where(F.col("status") != OK)
 
 
 def load_movie_lines(lines: DataFrame, folder: str) -> Loaded:
@@ -45,15 +51,18 @@ def load_rating_lines(lines: DataFrame, folder: str) -> Loaded:
 def load_click_log(click_log: DataFrame, folder: str) -> Loaded:
     """Load a click log into one folder per UTC day. Late lines join their day beside its earlier rows."""
     status = F.when(F.isnull("movie_id"), "bad_id").when(F.isnull("event_time"), "bad_time").otherwise(OK)
-    parsed = parse_click_log(click_log).withColumns({"status": status, "click_day": utc_day("event_time")})
+    click_day = F.when(status == OK, utc_day("event_time"))
+    parsed = parse_click_log(click_log).withColumns({"status": status, "click_day": click_day})
     return _load(parsed, folder, raw_text=["movie_str", "time_str"], partition_by=["click_day"])
 
 
 def _load(parsed: DataFrame, folder: str, raw_text: Sequence[str], partition_by: Sequence[str] = ()) -> Loaded:
-    spark = parsed.sparkSession
-    keys = [name for name in ("file_name", "line_id") if name in parsed.columns]
-    good, bad = accepted(parsed).drop("status", *raw_text), parsed.where(F.col("status") != OK)
-    typed, quarantine = f"{folder}/typed", f"{folder}/quarantine"
-    writes = [lambda: append_missing(good, typed, keys, partition_by), lambda: append_missing(bad, quarantine, keys)]
-    log.info("%s: %d lines loaded, %d quarantined", folder, *run_together(spark, writes))
-    return Loaded(spark.read.schema(good.schema).parquet(typed), spark.read.schema(bad.schema).parquet(quarantine))
+    keys, is_ok = [name for name in ("file_name", "line_id") if name in parsed.columns], F.col("status") == OK
+    lines = parsed.withColumns({name: F.when(~is_ok, F.col(name)) for name in raw_text})
+    new = archive.missing_from(folder, lines, keys, partition_by)
+    if partition_by:
+        # Unlike repartition, rebalance splits a partition that is too large for one task.
+        new = new.hint("rebalance", "status", *partition_by)
+    counts = archive.append(new, folder, ["status", *partition_by], good=F.count_if(is_ok), bad=F.count_if(~is_ok))
+    log.info("%s: %d lines loaded, %d quarantined", folder, counts["good"], counts["bad"])
+    return Loaded(parsed.sparkSession.read.schema(lines.schema).parquet(folder), raw_text)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.numeric import TIE_DECIMALS
+from marquee.functions.numeric import TIE_DECIMALS, number_array
 from marquee.operators.joins import NARROW_ROW_BYTES, lookup
 from marquee.operators.ranking import number_rows
 from marquee.operators.sizing import piece_count, task_count
@@ -134,7 +134,7 @@ def _tiled_meetings(baskets: Baskets) -> DataFrame:
     )
     salts = [piece_count(entries, ENTRIES_PER_TILE) for entries in baskets.segment_entries]
     first_tiles = list(accumulate((count * (segment + 1) for segment, count in enumerate(salts)), initial=0))
-    salt_count, first_tile = (F.lit(each).cast("array<int>")[F.col("second_segment")] for each in (salts, first_tiles))
+    salt_count, first_tile = (number_array(each, "int")[F.col("second_segment")] for each in (salts, first_tiles))
     tile = first_tile + F.col("first_segment") * salt_count + one_of(salt_count, "basket_id")
     meetings = (
         parts.toDF("basket_id", "first_segment", "first")

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.numeric import number_array
 from marquee.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -54,4 +55,4 @@ def _sum_of_earlier_ranges(placed: DataFrame, value: Column) -> Column:
     """Only one number per range is collected."""
     sums = dict(placed.groupBy("_range").agg(F.sum(value)).collect())
     offsets = accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0)
-    return F.lit(list(offsets)).cast("array<bigint>")[F.col("_range")]
+    return number_array(offsets, "bigint")[F.col("_range")]

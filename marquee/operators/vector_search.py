@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.numeric import number_array
 from marquee.operators.joins import NARROW_ROW_BYTES, lookup
 from marquee.operators.ranking import number_rows, top_k_per_group
 from marquee.operators.sizing import piece_count, task_count
@@ -74,7 +75,7 @@ def _promising_probes(queries: DataFrame, kth_matches: DataFrame, items: DataFra
     """Pair each query with the shards that might improve on its k-th match. One number per shard is collected."""
     reaches = [reach for _, reach in sorted(items.groupBy("shard").agg(F.max("length")).collect())]
     bar = F.coalesce("score", F.lit(float("-inf")))
-    promising = F.filter(F.lit(reaches).cast("array<double>"), lambda reach: reach * F.col("length") >= bar)
+    promising = F.filter(number_array(reaches, "double"), lambda reach: reach * F.col("length") >= bar)
     return (
         queries.join(kth_matches.select(F.col("query_id").alias("id"), "score"), "id", "left")
         .withColumn("length", vector_length("vector") * _BOUND_SLACK)

@@ -43,7 +43,7 @@ CATEGORY_MEMBERS_SQL = "SELECT movie_id, title, category FROM movies WHERE categ
 def catalog_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered catalogue lines, and show each with its status as read back from where it went."""
     loaded = load_movie_lines(read_table(spark, data_dir, "movie_lines"), scratch_folder(spark, "movie-load"))
-    return loaded.all_lines().select("line_id", "status", *MOVIE_COLUMNS)
+    return loaded.lines.select("line_id", "status", *MOVIE_COLUMNS)
 
 
 CATALOG_CSV_LOAD_SQL = f"WITH {PARSED_MOVIES} SELECT line_id, status, movie_id, title, category FROM parsed_movies"

@@ -25,7 +25,7 @@ _CATEGORISED = f"""{TIMED}, {CATALOG}, categorised AS (
 def click_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the text click log by day, and show each line as read back from the archive or the quarantine."""
     loaded = load_click_log(read_table(spark, data_dir, "click_log"), scratch_folder(spark, "click-load"))
-    return loaded.all_lines().select("line_id", "movie_id", "event_time")
+    return loaded.lines.select("line_id", "movie_id", "event_time")
 
 
 CLICK_LOG_LOAD_SQL = f"WITH {PARSED_LOG} SELECT line_id, movie_id, event_time FROM parsed_log"

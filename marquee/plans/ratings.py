@@ -29,7 +29,7 @@ SELECT user_id, movie_id, rating FROM ratings WHERE user_id IS NOT NULL AND movi
 def ratings_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered rating lines, and show each with its status as read back from where it went."""
     loaded = load_rating_lines(read_table(spark, data_dir, "rating_lines"), scratch_folder(spark, "rating-load"))
-    return loaded.all_lines().select("line_id", "status", *RATING_COLUMNS)
+    return loaded.lines.select("line_id", "status", *RATING_COLUMNS)
 
 
 RATINGS_CSV_LOAD_SQL = f"""

@@ -1,35 +1,34 @@
-"""Plain Parquet folders that only grow, for loaded lines and their quarantine."""
+"""Plain Parquet folders that only grow, for loaded lines."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marquee.files import Location
 
 
-def append_missing(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> int:
-    """Append the rows whose key the folder lacks, and return their number.
+def missing_from(path: str, rows: DataFrame, keys: Sequence[str], narrow_by: Sequence[str] = ()) -> DataFrame:
+    """Those of ``rows`` whose key the folder lacks. Appending only these makes a load safe to repeat.
 
-    A rerun adds nothing, and a run that was stopped part-way is completed. Only the stored rows
-    within the delivery's range of keys and partitions are read for the comparison.
+    Only the stored rows within the delivery's range of ``keys`` and ``narrow_by`` are read for the comparison.
     """
     spark = rows.sparkSession
-    if Location.of(spark, path).exists():
-        stored = _within_range_of(rows, spark.read.schema(rows.schema).parquet(path), [*keys, *partition_by])
-        rows = rows.join(stored, list(keys), "left_anti").select(rows.columns)
-    if partition_by:
-        # Unlike repartition, rebalance splits a partition that is too large for one task.
-        rows = rows.hint("rebalance", *partition_by)
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, "append", list(partition_by))
-    return written.get["rows"]
-
-
-def _within_range_of(delivery: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    ranges = delivery.agg(*(F.struct(F.min(name), F.max(name)) for name in columns)).first()
+    if not Location.of(spark, path).exists():
+        return rows
+    stored, columns = spark.read.schema(rows.schema).parquet(path), [*keys, *narrow_by]
+    ranges = rows.agg(*(F.struct(F.min(name), F.max(name)) for name in columns)).first()
     for name, (low, high) in zip(columns, ranges, strict=True):
-        stored = stored.where(F.col(name).between(low, high))
-    return stored
+        stored = stored.where(F.col(name).between(low, high) | F.col(name).isNull())
+    return rows.join(stored, list(keys), "left_anti").select(rows.columns)
+
+
+def append(rows: DataFrame, path: str, partition_by: Sequence[str], **measures: Column) -> dict[str, Any]:
+    """Append ``rows`` and return aggregates that are taken during the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    observed.write.parquet(path, "append", list(partition_by))
+    return observation.get

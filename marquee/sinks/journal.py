@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.files import Location
 
+# File systems limit the entries of a folder, and a stream adds thousands of records a day.
+_RECORDS_PER_FOLDER = 10_000
+
 
 class BatchMark(NamedTuple):
     """Identifies a batch. The numbers of one writer only rise."""
@@ -19,7 +22,7 @@ class BatchMark(NamedTuple):
 
 
 class Journal:
-    """A folder with one JSON file per batch. Writing a record needs no Spark job."""
+    """Folders with one JSON file per batch. Writing a record needs no Spark job."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
@@ -28,19 +31,22 @@ class Journal:
 
     def has(self, mark: BatchMark) -> bool:
         """Whether the marked batch has its record."""
-        return (self._folder / _file_name(mark)).exists()
+        return (self._folder_of(mark) / _file_name(mark)).exists()
 
     def record(self, mark: BatchMark, values: Mapping[str, Any]) -> None:
         """Write the batch's record. A repeated batch keeps its first one."""
         if not self.has(mark):
-            self._folder.create_file(_file_name(mark), json.dumps({"batch_id": mark.batch_id, **values}))
+            self._folder_of(mark).create_file(_file_name(mark), json.dumps({"batch_id": mark.batch_id, **values}))
 
     def read(self) -> DataFrame:
         """All records, each with its ``batch_id``."""
         if not self._folder.exists():
             return self._spark.createDataFrame([], self._schema)
-        return self._spark.read.schema(self._schema).json(str(self._folder))
+        return self._spark.read.schema(self._schema).json(str(self._folder), recursiveFileLookup=True)
+
+    def _folder_of(self, mark: BatchMark) -> Location:
+        return self._folder / f"{mark.writer}-{mark.batch_id // _RECORDS_PER_FOLDER}"
 
 
 def _file_name(mark: BatchMark) -> str:
-    return f"{mark.writer}-{mark.batch_id:012d}.json"
+    return f"{mark.batch_id:012d}.json"

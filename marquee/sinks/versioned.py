@@ -32,6 +32,8 @@ FOLDERS_PER_COMPACTION = 16
 # How long a folder stays readable after the table has stopped using it.
 READER_GRACE_SECONDS = 900
 
+_VERSIONS = "_versions"
+
 Merge = Callable[[DataFrame], DataFrame]
 Layout = Callable[[DataFrame], DataFrame]
 
@@ -91,7 +93,7 @@ class VersionedTable:
         self.path = path
         self._spark = spark
         self._root = Location.of(spark, path)
-        self._versions = self._root / "_versions"
+        self._versions = self._root / _VERSIONS
         self._schema = schema
         self._types = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
         self._merge = merge
@@ -103,9 +105,8 @@ class VersionedTable:
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the newest."""
         if number is None:
-            published = (name for name in self._versions.names() if name.endswith(".json"))
-            number = max((int(name.removesuffix(".json")) for name in published), default=0)
-        return Version(**json.loads((self._versions / _version_file(number)).read_text())) if number else Version()
+            number = max(_published(self._versions), default=0)
+        return _read_version(self._versions, number)
 
     def exists(self) -> bool:
         """Whether anything, even an empty change, has been published."""
@@ -180,7 +181,7 @@ class VersionedTable:
         notes: Mapping[str, Any],
     ) -> Version:
         number = head.number + 1
-        folder = f"{CHANGE_COLUMN}={number:012d}-{uuid.uuid4().hex[:11]}"
+        folder = _folder_prefix(number) + uuid.uuid4().hex[:11]
         rows_written = self._write(rows, self._root / folder)
         kept = {name: age for name, age in head.folders.items() if name not in superseded}
         marks = {**head.marks, mark.writer: mark.batch_id} if mark else head.marks
@@ -199,5 +200,30 @@ class VersionedTable:
         return written.get["rows"]
 
 
+def expired_paths(spark: SparkSession, path: str, keep_versions: int) -> list[str]:
+    """The folders and version files of a table that neither its newest versions nor a write in progress need."""
+    if keep_versions < 1:
+        raise ValueError("at least the newest version must be kept")
+    root = Location.of(spark, path)
+    numbers = _published(root / _VERSIONS)
+    needed = {name for number in numbers[-keep_versions:] for name in _read_version(root / _VERSIONS, number).folders}
+    first, unfinished = _folder_prefix(0), _folder_prefix(max(numbers, default=0) + 1)
+    folders = [name for name in root.names() if first <= name < unfinished and name not in needed]
+    version_files = [f"{_VERSIONS}/{_version_file(number)}" for number in numbers[:-keep_versions]]
+    return [f"{root}/{name}" for name in version_files + folders]
+
+
+def _published(versions: Location) -> list[int]:
+    return [int(name.removesuffix(".json")) for name in versions.names() if name.endswith(".json")]
+
+
+def _read_version(versions: Location, number: int) -> Version:
+    return Version(**json.loads((versions / _version_file(number)).read_text())) if number else Version()
+
+
+def _folder_prefix(number: int) -> str:
+    return f"{CHANGE_COLUMN}={number:012d}-"
+
+
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"

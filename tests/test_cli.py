@@ -110,7 +110,7 @@ def test_files_are_loaded_and_merged_in_the_order_of_their_names(spark, run, tmp
     ratings = RatingsTable(spark, f"{tmp_path}/ratings-table").read()
     assert rows(ratings.select("user_id", "movie_id", "rating")) == sorted(sample.RATINGS)
     assert rows(TotalsTable(spark, f"{tmp_path}/clicks-table").read())[0][:2] == (101, 14)
-    assert spark.read.parquet(f"{tmp_path}/archive/typed/click_day=2024-06-28").count() == 8
+    assert spark.read.parquet(f"{tmp_path}/archive/status=ok/click_day=2024-06-28").count() == 8
 
 
 def test_a_site_starts_from_one_nights_files(spark, run, tmp_path):

@@ -38,7 +38,7 @@ def test_late_click_lines_join_their_day(spark, tmp_path):
     late = [(4, "7", "2025/10/13 0:00", 1)]
     for delivered in (first, late, first + late):
         loaded = loads.load_click_log(frame(spark, "click_log", delivered), str(tmp_path))
-    first_day = spark.read.parquet(str(tmp_path / "typed" / "click_day=2025-10-13"))
+    first_day = spark.read.parquet(str(tmp_path / "status=ok" / "click_day=2025-10-13"))
     assert (rows(first_day.select("line_id")), loaded.typed.count()) == ([(1,), (4,)], 3)
     assert rows(loaded.quarantine.select("line_id", "time_str", "status")) == [(3, "never", "bad_time")]
 

@@ -95,12 +95,23 @@ def test_a_writer_clears_away_only_its_own_superseded_folders(spark, tmp_path, c
     assert rows(table.read()) == [(3, 3)]
 
 
+def test_expired_paths_spare_what_kept_versions_and_unfinished_writes_need(spark, tmp_path, counts):
+    table = VersionedTable(spark, str(tmp_path), COUNTS)
+    for write in (table.replace, table.replace, table.add):
+        write(counts((1, 1)))
+    (tmp_path / "change=000000000004-unfinished").mkdir()
+    (tmp_path / "deliveries").mkdir()
+    expired = [Path(path).name for path in versioned.expired_paths(spark, str(tmp_path), keep_versions=1)]
+    assert expired == ["000000000001.json", "000000000002.json", *table.version(1).folders]
+    assert versioned.expired_paths(spark, str(tmp_path), keep_versions=3) == []
+
+
 def test_a_repeated_batch_keeps_its_first_journal_record(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"), "note string")
     assert rows(journal.read()) == []
-    for batch_id, note in [(0, "first"), (1, "second"), (1, "again")]:
+    for batch_id, note in [(0, "first"), (25_000, "second"), (25_000, "again")]:
         journal.record(BatchMark("a", batch_id), {"note": note})
-    assert rows(journal.read()) == [(0, "first"), (1, "second")]
+    assert rows(journal.read()) == [(0, "first"), (25_000, "second")]
 
 
 def test_a_lookup_matches_the_user_as_text_and_reaches_the_scan(spark, tmp_path):

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marquee.analytics import dashboard
+from marquee.session import DISK_STATE_STORE, session_settings
 from marquee.sinks.database import DashboardDatabase
 from marquee.sinks.jdbc import Database
 from marquee.sinks.versioned import VersionedTable
@@ -43,6 +44,13 @@ JOBS = {
 CLICKS = "movie_id bigint, event_time timestamp, batch_no int"
 
 
+@pytest.fixture(scope="module", autouse=True)
+def state_on_disk(spark):
+    """The store that the jobs use on a cluster."""
+    with session_settings(spark, DISK_STATE_STORE):
+        yield
+
+
 class Outages:
     """Fails the second batch at one place per run: at each of a job's tables, and then when all are written."""
 
