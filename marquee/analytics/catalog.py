@@ -34,7 +34,7 @@ def with_movie_details(rows: DataFrame, movies: DataFrame, *details: str) -> Dat
     """Add ``title``, ``category`` or both by ``movie_id``. No row is lost or multiplied; gaps read ``unknown``."""
     columns = ["movie_id", *details]
     known, size_bytes = one_row_per_movie(movies).select(columns), measured_bytes(movies.select(columns))
-    return lookup(rows, known, "movie_id", size_bytes, "left").fillna(UNKNOWN, list(details))
+    return lookup(rows, known, "movie_id", size_bytes, "left", costly_rows=True).fillna(UNKNOWN, list(details))
 
 
 def merged_catalog(movies: DataFrame, delivered: DataFrame, delivery_order: Sequence[str] = ("line_id",)) -> DataFrame:

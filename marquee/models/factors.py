@@ -84,10 +84,12 @@ class FactorModel:
         return Vectors(rows.select(F.col("entity_id").alias("id"), F.col("factors").alias("vector")), size)
 
 
-def with_vectors(rows: DataFrame, key: str, vectors: Vectors, rank: int, how: str = "inner") -> DataFrame:
-    """Add the ``vector`` that belongs to each row's ``key``."""
+def with_vectors(
+    rows: DataFrame, key: str, vectors: Vectors, rank: int, how: str = "inner", costly_rows: bool = False
+) -> DataFrame:
+    """Add the ``vector`` that belongs to each row's ``key``, by a :func:`lookup`."""
     size_bytes = vectors.size * (NARROW_ROW_BYTES + 4 * rank)
-    return lookup(rows, vectors.rows.select(F.col("id").alias(key), "vector"), key, size_bytes, how)
+    return lookup(rows, vectors.rows.select(F.col("id").alias(key), "vector"), key, size_bytes, how, costly_rows)
 
 
 class ModelStore:

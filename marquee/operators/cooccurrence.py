@@ -50,7 +50,7 @@ class Baskets(NamedTuple):
         """Add ``<column>_id`` and ``<column>_count`` for each of the columns that hold an item number."""
         for column in columns:
             names = self.items.toDF(column, f"{column}_id", f"{column}_count")
-            rows = lookup(rows, names, column, self.item_count * NARROW_ROW_BYTES, "left")
+            rows = lookup(rows, names, column, self.item_count * NARROW_ROW_BYTES, "left", costly_rows=True)
         return rows
 
 

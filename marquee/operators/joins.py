@@ -1,16 +1,27 @@
-"""Many-to-one joins that hold up when one key has a third of the rows."""
+"""Joins that hold up when one key has a third of the rows."""
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.sizing import piece_count
+from marquee.operators.tiling import each_of, one_of
+
 BROADCAST_SETTING = "spark.marquee.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
 # What a row of a few numbers takes in a broadcast hash table.
 NARROW_ROW_BYTES = 48
 
+# A hot key is cut into pieces of a quarter of a task's fair share, unless those would be tiny.
+LEAST_ROWS_PER_SALT = 5_000
+_SALTS_PER_TASK = 4
+# Any further key holds under 1% of the rows, and adaptive execution can still split it.
+_MOST_HOT_KEYS = 100
+
 
 def fits_broadcast(spark: SparkSession, size_bytes: float) -> bool:
     """Whether a table of this size may be sent to every executor."""
@@ -28,14 +39,43 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(total_bytes(table)).first()[0]
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, size_bytes: float, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, size_bytes: float, how: str = "inner", costly_rows: bool = False
+) -> DataFrame:
     """Join ``rows`` with ``table``, which takes at most ``size_bytes``.
 
-    Within the limit the table is broadcast and the rows stay where they are. Beyond it both sides are
-    shuffled, and adaptive execution splits the partition of a hot key over many tasks.
+    Within the limit the table is broadcast and the rows stay where they are. Beyond it this is a
+    :func:`salted_join`, which reads the rows twice. With ``costly_rows`` they are computed only once,
+    and splitting a hot key is left to adaptive execution.
     """
     if fits_broadcast(rows.sparkSession, size_bytes):
         return rows.join(F.broadcast(table), key, how)
+    if not costly_rows:
+        return salted_join(rows, table.hint("merge"), key, how)
     # Spark splits a hot key only if the join shuffles both sides itself, and it would not shuffle a table
     # that has just been aggregated by the key. This makes it forget that layout.
     return rows.join(table.repartition(F.xxhash64(key)).hint("merge"), key, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join so that the rows of a hot key are spread over tasks, each of which gets a copy of its table rows.
+
+    ``how`` may be any kind of join that keeps no unmatched rows of ``table``.
+    """
+    hot = _salts_per_hot_key(rows, key)
+    if not hot:
+        return rows.join(table, key, how)
+    salts = F.coalesce(*(F.when(F.col(key).eqNullSafe(value), count) for value, count in hot.items()), F.lit(1))
+    # Copies of one row differ only in where they lie. A task that is retried has the same number and the same rows.
+    salt = one_of(salts, F.struct("*", F.spark_partition_id()))
+    joined = rows.withColumn("_salt", salt).join(table.withColumn("_salt", each_of(salts)), [key, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def _salts_per_hot_key(rows: DataFrame, key: str) -> dict[Any, int]:
+    """Find the keys that would overload a task, from a frequent-items sketch of fixed size."""
+    commonest = F.call_function("approx_top_k", F.col(key), F.lit(_MOST_HOT_KEYS))
+    counts, total = rows.agg(commonest, F.count("*")).first()
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = max(total // (tasks * _SALTS_PER_TASK), LEAST_ROWS_PER_SALT)
+    return {value: piece_count(count, rows_per_salt) for value, count in counts if count > rows_per_salt}

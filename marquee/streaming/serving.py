@@ -1,11 +1,13 @@
 """Streams that are answered from static tables.
 
-The static side is written out and measured when the job starts, so it is computed once and is
-broadcast only while it is small.
+The static side is written out and measured when the job is made, so it is computed once and is
+broadcast only while it is small. The join is made batch by batch, as only a batch tells which keys are hot.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,54 +16,74 @@ from marquee.functions.times import SECONDS_PER_HOUR, period_number
 from marquee.models.factors import RECOMMENDATIONS_PER_USER
 from marquee.operators.joins import NARROW_ROW_BYTES, lookup, total_bytes
 from marquee.operators.ranking import number_rows, top_k_per_group
+from marquee.session import run_together
+from marquee.sinks.journal import BatchMark
 from marquee.sinks.reco_store import newest_run_per_user
-from marquee.streaming.base import AppendingJob
+from marquee.streaming.base import BatchWritingJob
 from marquee.workspace import materialize_counted, materialize_measured
 
 
-class RecoServingJob(AppendingJob):
-    """Answers each request with the user's newest stored movies, or else with the previous hour's hottest."""
+class _Standing(NamedTuple):
+    """A static table that has been written out and measured."""
+
+    rows: DataFrame
+    row_count: int
+    size_bytes: int
 
-    schema = "request_id bigint, movie_id string, origin string"
+
+class RecoServingJob(BatchWritingJob):
+    """Answers each request with the user's newest stored movies, or else with the previous hour's hottest."""
 
     def __init__(self, spark: SparkSession, folder: str, recos: DataFrame, clicks: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._recos = recos
-        self._clicks = clicks
-
-    def plan(self, stream: DataFrame) -> DataFrame:
-        newest = newest_run_per_user(self._recos).select("user_id", "movie_id").distinct()
-        newest, size = materialize_measured(newest, "newest-recommendations", bytes=total_bytes(newest))
-        hottest, hours = materialize_counted(_hottest_per_hour(self._clicks), "hourly-hottest")
-        requests = stream.withColumn("hour", period_number("requested_at", SECONDS_PER_HOUR) - 1)
-        requests = lookup(requests, newest, "user_id", size["bytes"], "left")
-        requests = lookup(requests, hottest, "hour", hours * (1 + RECOMMENDATIONS_PER_USER) * NARROW_ROW_BYTES, "left")
+        self.output = self.table("output", "request_id bigint, movie_id string, origin string")
+        self._newest, self._hottest = run_together(spark, [lambda: _newest(recos), lambda: _hottest_per_hour(clicks)])
+
+    def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
+        hour_before = (period_number("requested_at", SECONDS_PER_HOUR) - 1).alias("hour")
+        requests = batch.select("request_id", "user_id", hour_before)
+        for table, key in ((self._hottest, "hour"), (self._newest, "user_id")):
+            requests = lookup(requests, table.rows, key, table.size_bytes, "left")
         is_stored = F.col("movie_id").isNotNull()
-        return requests.select(
+        answers = requests.select(
             "request_id",
             F.explode(F.when(is_stored, F.array("movie_id")).otherwise(F.col("hot_movies"))).alias("movie_id"),
             F.when(is_stored, "stored").otherwise("hot").alias("origin"),
         )
+        self.output.add(answers, mark)
 
+    def result(self) -> DataFrame:
+        return self.output.read()
 
-class PositionLookupJob(AppendingJob):
-    """Gives each streamed row the log line at its ``click_id``'s position, wrapping around at the log's end."""
 
-    schema = "click_id bigint, line_id bigint, movie_str string, time_str string"
+class PositionLookupJob(BatchWritingJob):
+    """Gives each streamed row the log line at its ``click_id``'s position, wrapping around at the log's end."""
 
     def __init__(self, spark: SparkSession, folder: str, click_log: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._lines = click_log.select("line_id", "movie_str", "time_str")
+        self.output = self.table("output", "click_id bigint, line_id bigint, movie_str string, time_str string")
+        lines = number_rows(click_log.select("line_id", "movie_str", "time_str"), ["line_id"], "position")
+        self._lines = _Standing(lines, *lines.agg(F.count("*"), total_bytes(lines)).first())
+
+    def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
+        position = F.pmod("click_id", F.lit(max(self._lines.row_count, 1))) + 1
+        placed = batch.select("click_id", position.alias("position"))
+        self.output.add(lookup(placed, self._lines.rows, "position", self._lines.size_bytes), mark)
+
+    def result(self) -> DataFrame:
+        return self.output.read()
+
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        lines = number_rows(self._lines, ["line_id"], "position")
-        line_count, size_bytes = lines.agg(F.count("*"), total_bytes(lines)).first()
-        placed = stream.select("click_id", (F.pmod("click_id", F.lit(max(line_count, 1))) + 1).alias("position"))
-        return lookup(placed, lines, "position", size_bytes).drop("position")
+def _newest(recos: DataFrame) -> _Standing:
+    newest = newest_run_per_user(recos).select("user_id", "movie_id").distinct()
+    rows, sizes = materialize_measured(newest, "newest-recos", row_count=F.count("*"), size_bytes=total_bytes(newest))
+    return _Standing(rows, **sizes)
 
 
-def _hottest_per_hour(clicks: DataFrame) -> DataFrame:
+def _hottest_per_hour(clicks: DataFrame) -> _Standing:
     hour = period_number("event_time", SECONDS_PER_HOUR).alias("hour")
     counts = timed_clicks(clicks).groupBy(hour, "movie_id").count()
     hottest = top_k_per_group(counts, ["hour"], [F.desc("count"), "movie_id"], RECOMMENDATIONS_PER_USER)
-    return hottest.groupBy("hour").agg(F.collect_list(F.col("movie_id").cast("string")).alias("hot_movies"))
+    lists = hottest.groupBy("hour").agg(F.collect_list(F.col("movie_id").cast("string")).alias("hot_movies"))
+    rows, hours = materialize_counted(lists, "hourly-hottest")
+    return _Standing(rows, hours, hours * (1 + RECOMMENDATIONS_PER_USER) * NARROW_ROW_BYTES)

@@ -7,12 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.analytics.catalog import with_movie_details
-from marquee.operators.joins import BROADCAST_SETTING
+from marquee.operators.joins import BROADCAST_SETTING, lookup, salted_join
 from marquee.plans.listing import all_queries
 from marquee.session import run_together, session_settings
-from marquee.sinks.reco_store import CELLS, answer_requests
 from tests.support.results import assert_right
-from tests.support.tables import executed_plan
+from tests.support.tables import executed_plan, frame, rows
 
 QUERIES = all_queries()
 
@@ -28,6 +27,7 @@ SIZE_DEPENDENT = [
     "neighbour_recommendations",
     "rating_bias_baseline",
     "rating_graph_components",
+    "reco_lookup",
     "stored_reco_coverage",
     "stream_position_lookup",
     "stream_reco_serving",
@@ -48,15 +48,11 @@ def _plan(spark, folders, name):
     return executed_plan(QUERIES[name].run(spark, folders["small"]))
 
 
-def _skewed_keys(spark, name):
-    """A third of the rows have key 7."""
-    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 1_000)
-    return spark.range(0, 90_000, numPartitions=8).select(key.alias(name), F.xxhash64("id").alias("request_id"))
-
-
 def _titled_clicks(spark):
+    """A third of the clicks are on movie 7."""
+    clicks = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id % 1000) movie_id", "xxhash64(id)")
     movies = spark.range(1_000).selectExpr("id AS movie_id", "concat('Part ', id) AS title", "'Drama' AS category")
-    return with_movie_details(_skewed_keys(spark, "movie_id"), movies, "title")
+    return with_movie_details(clicks, movies, "title")
 
 
 def test_filters_reach_the_scan(spark, folders):
@@ -92,11 +88,26 @@ def test_a_hot_movie_is_split_over_tasks(spark):
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
-def test_a_hot_caller_is_split_over_tasks(spark):
-    recos = spark.range(1_000).select(*(F.col("id").cast("string").alias(name) for name in ("row_key", *CELLS)))
-    requests = _skewed_keys(spark, "user_id").withColumn("user_id", F.col("user_id").cast("string"))
-    with session_settings(spark, {**NO_BROADCASTS, **SMALL_PARTITIONS}):
-        assert "skew=true" in executed_plan(answer_requests(requests, recos))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_joins_result(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 50)
+    facts = spark.range(0, 36_000, numPartitions=8).select(key.alias("key"), (F.col("id") % 2).alias("fact"))
+    table = frame(spark, "key bigint, value int", [(7, 1), (7, 2), (8, 3), (None, 4), (99, 5)])
+    with session_settings(spark, NO_BROADCASTS):
+        salted, plain = salted_join(facts, table, "key", how), facts.join(table, "key", how)
+        assert salted.columns == plain.columns
+        assert rows(salted.groupBy(salted.columns).count()) == rows(plain.groupBy(plain.columns).count())
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_copies_of_one_row_are_spread_over_tasks(spark, hot_key):
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
+    copies = spark.range(0, 300_000, numPartitions=32).select(key.alias("id"))
+    with session_settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(copies, spark.range(1_000).withColumn("value", F.col("id") + 1), "id", 1, "left")
+        sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 300_000 / 4
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +115,8 @@ def without_broadcasts(spark, folders):
     def result(name):
         return QUERIES[name].run(spark, folders["awkward"]).toArrow()
 
-    with session_settings(spark, NO_BROADCASTS):
+    with session_settings(spark, NO_BROADCASTS), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("marquee.operators.joins.LEAST_ROWS_PER_SALT", 10)
         results = run_together(spark, [partial(result, name) for name in SIZE_DEPENDENT])
     return dict(zip(SIZE_DEPENDENT, results, strict=True))
 
