@@ -24,6 +24,26 @@ def category_members(movies: DataFrame, category: str = FEATURED_CATEGORY) -> Da
     return movies.where(F.col("category") == category).select("movie_id", "title", "category")
 
 
+def genre_spellings(movies: DataFrame) -> DataFrame:
+    """Per genre, the rows that name it in any way, and how many a filter on its usual category would miss.
+
+    A category may be padded, be in other case, or join several genres with ``|``.
+    """
+    genres = F.transform(F.split("category", r"\|"), lambda part: F.lower(F.trim(part)))
+    count = F.col("movie_count")
+    return (
+        category_counts(movies)
+        .withColumn("genre", F.explode(F.array_distinct(F.array_remove(genres, ""))))
+        .groupBy("genre")
+        .agg(
+            F.sum(count).alias("movie_count"),
+            F.count("*").alias("spelling_count"),
+            F.min_by("category", F.struct(-count, "category")).alias("usual_category"),
+            (F.sum(count) - F.max(count)).alias("missed_movies"),
+        )
+    )
+
+
 def one_row_per_movie(movies: DataFrame) -> DataFrame:
     """Collapse repeated ids to their smallest title and, separately, their smallest category."""
     listed = movies.where(F.col("movie_id").isNotNull())

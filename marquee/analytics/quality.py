@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.analytics.catalog import one_row_per_movie
+from marquee.sources.csv_lines import BAD_FIELDS, OK
 
 
 def quality_report(movies: DataFrame, ratings: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -38,6 +39,18 @@ def untitled_movies(clicks: DataFrame, ratings: DataFrame, movies: DataFrame) ->
     )
 
 
+def rejections_per_file(parsed: DataFrame) -> DataFrame:
+    """How many of each file's parsed lines are malformed or hold an unusable value, and the first that is."""
+    is_rejected, is_malformed = F.col("status") != OK, F.col("status") == BAD_FIELDS
+    return parsed.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_malformed).alias("malformed_lines"),
+        F.count_if(is_rejected & ~is_malformed).alias("bad_value_lines"),
+        (F.count_if(is_rejected) / F.count("*")).alias("rejected_share"),
+        F.min(F.when(is_rejected, F.col("line_id"))).alias("first_rejected_line"),
+    )
+
+
 def _table_report(name: str, table: DataFrame, key: Sequence[str], movies: DataFrame) -> DataFrame:
     """The table is folded from distinct rows to distinct keys to one row, and meets the catalogue per movie."""
     gaps = [F.col(column).isNull() for column in table.columns]

@@ -30,8 +30,8 @@ def dot(left: str, right: str, length: int) -> Column:
 
 
 def number_array(values: Iterable[float], kind: str) -> Column:
-    """A constant array of at least one number. ``F.lit`` would make several calls to the JVM for each of them."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+    """A constant array of numbers. ``F.lit`` would make several calls to the JVM for each of them."""
+    return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast(f"array<{kind}>")
 
 
 def root_mean_square(error: Column) -> Column:

@@ -28,6 +28,8 @@ from marquee.workspace import materialize, materialize_measured
 RATINGS_PER_BLOCK = 16_000_000
 # Every user block exchanges messages with every movie block, which limits their useful number.
 MOST_BLOCKS = 4_096
+# The lineage of MLlib's default of ten iterations is deep enough to overflow a thread's stack now and then.
+ITERATIONS_PER_CHECKPOINT = 5
 
 _LEAST_RATINGS_PER_BLOCK = 100_000
 _LARGEST_INT = 2**31 - 1
@@ -110,6 +112,14 @@ class TrainingSet:
             factors = self._fit_in_blocks(settings)
         else:
             factors = self._fit_by_sums(settings)
+        return self._model(factors, settings)
+
+    def by_popularity(self) -> FactorModel:
+        """The model to beat, which needs no fitting: for every user, a movie scores its number of ratings."""
+        weight = F.when(F.col("kind") == MOVIE, F.col("rating_count")).otherwise(1).cast("float")
+        return self._model(self._entities.withColumn("factors", F.array(weight)), Settings(rank=1))
+
+    def _model(self, factors: DataFrame, settings: Settings) -> FactorModel:
         factors = materialize(factors.select("kind", "entity_id", "rating_count", "factors"), "factors")
         return FactorModel(factors, settings, self._sizes.users, self._sizes.movies)
 
@@ -121,6 +131,7 @@ class TrainingSet:
             regParam=settings.regularisation,
             implicitPrefs=settings.implicit,
             seed=settings.seed,
+            checkpointInterval=ITERATIONS_PER_CHECKPOINT,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             userCol="user_id",

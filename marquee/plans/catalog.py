@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.analytics import catalog, quality
 from marquee.jobs.explore import explore_lines
 from marquee.jobs.loads import load_movie_lines
 from marquee.jobs.merges import CatalogTable
-from marquee.plans.sql_fragments import CATALOG, PARSED_MOVIES
-from marquee.sources.csv_lines import MOVIE_COLUMNS
+from marquee.plans.sql_fragments import CATALOG, PARSED_MOVIES, PARSED_RATINGS
+from marquee.sources.csv_lines import MOVIE_COLUMNS, parse_movie_lines, parse_rating_lines
 from marquee.sources.tables import read_table, read_tables
 from marquee.workspace import scratch_folder
 
@@ -40,6 +41,20 @@ def category_members(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORY_MEMBERS_SQL = "SELECT movie_id, title, category FROM movies WHERE category = 'Sci-Fi'"
 
 
+def genre_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each genre's catalogue rows in all spellings, to show what a listing by exact category leaves out."""
+    return catalog.genre_spellings(read_table(spark, data_dir, "movies"))
+
+
+GENRE_SPELLINGS_SQL = f"""
+WITH named AS (
+    SELECT DISTINCT lower(trim(unnest(string_split(category, '|')), ' ')) AS genre, category, movie_count AS n
+    FROM ({CATEGORY_COUNTS_SQL}))
+SELECT genre, sum(n)::BIGINT AS movie_count, count(*) AS spelling_count,
+       first(category ORDER BY n DESC, category) AS usual_category, (sum(n) - max(n))::BIGINT AS missed_movies
+FROM named WHERE genre <> '' GROUP BY genre"""
+
+
 def catalog_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered catalogue lines, and show each with its status as read back from where it went."""
     loaded = load_movie_lines(read_table(spark, data_dir, "movie_lines"), scratch_folder(spark, "movie-load"))
@@ -90,6 +105,24 @@ INPUT_QUALITY_REPORT_SQL = " UNION ALL ".join(
 )
 
 
+def delivery_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many lines of each delivered catalogue and rating file are rejected, to spot a broken export."""
+    movies = quality.rejections_per_file(parse_movie_lines(read_table(spark, data_dir, "movie_lines")))
+    ratings = quality.rejections_per_file(parse_rating_lines(read_table(spark, data_dir, "rating_lines")))
+    return movies.select(F.lit("movies").alias("kind"), "*").union(ratings.select(F.lit("ratings"), "*"))
+
+
+DELIVERY_REJECTIONS_SQL = f"""
+WITH {PARSED_MOVIES}, {PARSED_RATINGS}
+SELECT kind, file_name, count(*) AS line_count, count(*) FILTER (status = 'bad_fields') AS malformed_lines,
+       count(*) FILTER (status IN ('bad_id', 'incomplete')) AS bad_value_lines,
+       (malformed_lines + bad_value_lines) / line_count AS rejected_share,
+       min(line_id) FILTER (status <> 'ok') AS first_rejected_line
+FROM (SELECT 'movies' AS kind, file_name, line_id, status FROM parsed_movies JOIN movie_lines USING (line_id)
+      UNION ALL SELECT 'ratings', file_name, line_id, status FROM parsed_ratings JOIN rating_lines USING (line_id))
+GROUP BY kind, file_name"""
+
+
 def unknown_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the clicked or rated movies that have no title, with the traffic affected."""
     return quality.untitled_movies(*read_tables(spark, data_dir, "click_stream", "ratings", "movies"))

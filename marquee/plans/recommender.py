@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.models import evaluation, lists
+from marquee.models import evaluation, list_quality, lists
 from marquee.models.factors import FactorModel, ModelStore
 from marquee.models.training import train, train_on_engagement
 from marquee.sources.tables import read_table
@@ -78,7 +78,12 @@ def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each user's top ten by the movies that they went on to like."""
     split = _split(spark, data_dir)
-    return evaluation.ranking_quality(train(split.training), split)
+    return list_quality.ranking_quality(train(split.training), split)
+
+
+def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the top tens of popularity, neighbours and both factor models by what users went on to like."""
+    return list_quality.compare_recommenders(_split(spark, data_dir))
 
 
 def als_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,9 +156,7 @@ STREAM_WINDOW_COUNTS_SQL = SLIDING_COUNTS_SQL
 
 def stream_window_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each window's counts once, when a ten-second watermark closes it, and drop the clicks that come later."""
-    job = windows.ClosedWindowsJob(spark, scratch_folder(spark, "closed-windows"))
-    job.replay(_clicks(spark, data_dir), flush=True)
-    return job.result()
+    return _closed_windows(spark, data_dir).result()
 
 
 STREAM_WINDOW_WATERMARK_SQL = f"""
@@ -171,6 +169,18 @@ WHERE (closed_through IS NULL OR start_micros + 10000000 > closed_through)
 GROUP BY ALL"""
 
 
+def window_count_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recount the windows that the watermark has closed, and list those that dropped clicks left too low."""
+    return _closed_windows(spark, data_dir).corrections(_clicks(spark, data_dir))
+
+
+WINDOW_COUNT_CORRECTIONS_SQL = f"""
+WITH emitted AS ({STREAM_WINDOW_WATERMARK_SQL})
+SELECT r.*, coalesce(e.click_count, 0) AS emitted_count
+FROM ({SLIDING_COUNTS_SQL}) r LEFT JOIN emitted e USING (movie_id, window_start)
+WHERE r.window_end <= (SELECT max(window_end) FROM emitted) AND r.click_count <> emitted_count"""
+
+
 def stream_late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert the clicks that arrive more than ten seconds behind the stream, with their lateness."""
     job = windows.LateClicksJob(spark, scratch_folder(spark, "late-clicks"))
@@ -251,6 +261,12 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "click_stream").select("movie_id", "event_time", "batch_no")
 
 
+def _closed_windows(spark: SparkSession, data_dir: str) -> windows.ClosedWindowsJob:
+    job = windows.ClosedWindowsJob(spark, scratch_folder(spark, "closed-windows"))
+    job.replay(_clicks(spark, data_dir), flush=True)
+    return job
+
+
 def _replayed(job: StreamJob, table: DataFrame) -> DataFrame:
     job.replay(table)
     return job.result()

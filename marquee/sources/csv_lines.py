@@ -20,7 +20,9 @@ CLICK_HEADER = "movieId,timestamp"
 MOVIE_COLUMNS = ("movie_id", "title", "category")
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 
+# The statuses that all kinds of line share: usable, and not the right number of well-formed fields.
 OK = "ok"
+BAD_FIELDS = "bad_fields"
 
 # The order of delivery of numbered lines that were read from files.
 FILE_ORDER = ("file_name", "line_id")
@@ -134,4 +136,4 @@ def _with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _status(is_ok: Column, otherwise: str) -> Column:
-    return F.when(F.col("fields").isNull(), "bad_fields").when(is_ok, OK).otherwise(otherwise)
+    return F.when(F.col("fields").isNull(), BAD_FIELDS).when(is_ok, OK).otherwise(otherwise)

@@ -90,18 +90,6 @@ class StreamJob(ABC):
         return {**partitions, **_PLAIN_RENAMES} if is_on_local_disk else partitions
 
 
-class AppendingJob(StreamJob):
-    """Appends final rows through Spark's own Parquet sink, whose log admits each batch once."""
-
-    schema: ClassVar[str]
-
-    def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", f"{self.folder}/output")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/output")
-
-
 class BatchWritingJob(StreamJob):
     """Hands each micro-batch to :meth:`write_batch` with a mark by which tables recognise a repeat."""
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from marquee.analytics.clicks import (
     HOT_WINDOW,
@@ -18,7 +19,7 @@ from marquee.analytics.clicks import (
 from marquee.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, period_number
 from marquee.sinks.journal import BatchMark
 from marquee.sinks.versioned import combined_per_key
-from marquee.streaming.base import AppendingJob, BatchWritingJob, delivery_number
+from marquee.streaming.base import BatchWritingJob, StreamJob, delivery_number
 
 # How far a click may lie behind the newest one before it is late.
 ALLOWED_DELAY_SECONDS = 10
@@ -44,14 +45,13 @@ class CorrectedWindowsJob(BatchWritingJob):
         return with_window_text(self.output.read())
 
 
-class ClosedWindowsJob(AppendingJob):
+class ClosedWindowsJob(StreamJob):
     """Appends each window's counts once, when the watermark passes its end, and then forgets the window.
 
     Windows close only as a batch of input ends. Were they also closed while the job idles, which
     late clicks count would depend on the timing of triggers and not on the data.
     """
 
-    schema = WINDOW_COUNT_SCHEMA
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     def __init__(
@@ -69,8 +69,29 @@ class ClosedWindowsJob(AppendingJob):
         watermarked = timed_clicks(stream).withWatermark("event_time", f"{self._delay_seconds} seconds")
         return window_counts(watermarked, self._window)
 
+    def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        # The log of Spark's own Parquet sink admits each batch once.
+        return writer.format("parquet").option("path", f"{self.folder}/output")
+
     def result(self) -> DataFrame:
-        return with_window_text(super().result())
+        return with_window_text(self._emitted())
+
+    def corrections(self, clicks: DataFrame) -> DataFrame:
+        """The counts that late clicks have since overtaken, up to the latest window emitted.
+
+        ``clicks`` is the archive of the stream. A movie all of whose clicks came too late was emitted as 0.
+        """
+        emitted = self._emitted().withColumnRenamed("click_count", "emitted_count")
+        recounted = window_counts(clicks, self._window)
+        return with_window_text(
+            recounted.where(F.col("window_end") <= emitted.agg(F.max("window_end")).scalar())
+            .join(emitted, ["movie_id", "window_start", "window_end"], "left")
+            .fillna(0, ["emitted_count"])
+            .where(F.col("click_count") != F.col("emitted_count"))
+        )
+
+    def _emitted(self) -> DataFrame:
+        return self.spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(f"{self.folder}/output")
 
 
 class LateClicksJob(BatchWritingJob):

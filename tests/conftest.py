@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 from marquee.sources.tables import SCHEMAS
 from tests.support import awkward, tables
 
+# The tests spend their time planning tiny jobs, which the optimising compiler would not repay.
+_SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", _SHORT_LIVED_JVM)
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Adelaide")

@@ -141,6 +141,24 @@ def als_ranking_quality(result, data_dir):
         assert row.reciprocal_rank == (1 / places[0] if places else 0)
 
 
+def recommender_comparison(result, data_dir):
+    earlier, later = _usable(data_dir, _EARLIER), _predictable(data_dir)
+    seen, by_name = _sets(earlier), result.set_index("recommender")
+    relevant = {user: new for user, liked in _sets(later[later.rating >= 4]).items() if (new := liked - seen[user])}
+    most_rated = earlier.movie_id.value_counts().sort_index().sort_values(ascending=False, kind="stable").index
+    recalls, reciprocal_ranks = [], []
+    for user, wanted in relevant.items():
+        places = np.flatnonzero(most_rated[~most_rated.isin(seen[user])][:10].isin(wanted)) + 1
+        recalls.append(len(places) / len(wanted))
+        reciprocal_ranks.append((1 / places).max(initial=0))
+    expected = [len(relevant), len(relevant), np.count_nonzero(recalls), np.mean(recalls), np.mean(reciprocal_ranks)]
+    assert list(by_name.loc["most_rated"]) == pytest.approx(expected)
+    assert sorted(by_name.index) == ["als_on_engagement", "als_on_stars", "most_rated", "neighbours"]
+    assert (by_name.user_count == len(relevant)).all()
+    assert (by_name.drop("neighbours").served_users == len(relevant)).all()
+    assert (by_name.mean_recall * by_name.user_count <= by_name.users_with_hit + 1e-9).all()
+
+
 def als_tuning(result, data_dir):
     tested, mean = _predictable(data_dir), _usable(data_dir, _EARLIER).rating.mean()
     trials = result.set_index(["factor_count", "reg_text"])

@@ -8,8 +8,8 @@ from tests.support.tables import assert_same_rows, sql
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if query.sql]
 
-# These report on their inputs, or on a fixed grid of settings, even when there is no data.
-ROWS_WITHOUT_DATA = {"input_quality_report": 3, "als_tuning": 6}
+# These report on their inputs, or on a fixed set of models, even when there is no data.
+ROWS_WITHOUT_DATA = {"input_quality_report": 3, "als_tuning": 6, "recommender_comparison": 4}
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -81,9 +81,10 @@ def test_solving_by_sums_has_the_same_objective_as_mllib(split, implicit):
 
 def test_the_lists_are_those_of_mllibs_own_recommender(spark):
     ratings = frame(spark, RATINGS, sample.RATINGS)
-    plain = ALS(maxIter=10, regParam=0.01, seed=42, userCol="user_id", itemCol="movie_id").fit(ratings)
-    theirs = plain.recommendForAllUsers(3).select("user_id", F.posexplode("recommendations.movie_id"))
     ours = train(ratings, Settings(blocks=10)).recommend().select("user_id", F.col("rank_no") - 1, "movie_id")
+    plain = ALS(maxIter=10, regParam=0.01, seed=42, userCol="user_id", itemCol="movie_id")
+    fitted = plain.setCheckpointInterval(training.ITERATIONS_PER_CHECKPOINT).fit(ratings)
+    theirs = fitted.recommendForAllUsers(3).select("user_id", F.posexplode("recommendations.movie_id"))
     assert rows(ours) == rows(theirs)
     assert [movie for user, _, movie in rows(ours) if user == 3] == [103, 104, 102]
 
