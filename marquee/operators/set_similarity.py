@@ -1,7 +1,8 @@
 """Pairs of sets with a high Jaccard overlap: proposed by MinHash bands, then measured exactly.
 
 Equal sets are folded into one before the search, so they are never missed and a crowd of copies
-costs the search no more than a single set.
+costs the search no more than a single set. A crowd that only shares some popular items is split by
+its sets' rarest items, which loses no pair (Bayardo, Ma and Srikant, WWW 2007).
 """
 
 from __future__ import annotations
@@ -9,13 +10,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import NARROW_ROW_BYTES, lookup
 from marquee.operators.tiling import each_of, one_of
-from marquee.workspace import materialize, materialize_counted
+from marquee.workspace import materialize, materialize_counted, materialize_measured
 
+SETS_PER_CROWD = 256
 SETS_PER_TILE_SIDE = 512
 ITEMS_PER_SALT = 100_000
 
@@ -28,7 +30,10 @@ def similar_sets(memberships: DataFrame, min_size: int, min_overlap: float, miss
     """
     members, originals, count = _fold_equal_sets(memberships, min_size)
     contents = lookup(memberships, originals, "set_id", count * NARROW_ROW_BYTES)
-    candidates = _candidates(_buckets(contents, *band_shape(count, min_overlap, miss_rate)), min_overlap)
+    buckets, largest = _shared(_buckets(contents, *band_shape(count, min_overlap, miss_rate)))
+    if largest > SETS_PER_CROWD:
+        buckets = _split_crowds(buckets, contents, min_overlap)
+    candidates = _candidates(buckets, min_overlap)
     with_itself = originals.where(F.col("copies") > 1).select(
         "set_id", "set_id", "copies", "copies", "size", F.lit(1.0)
     )
@@ -63,21 +68,49 @@ def _buckets(contents: DataFrame, bands: int, hashes: int) -> DataFrame:
     # A signature is far wider than a row, so a set's rows are brought together before it is taken.
     gathered = contents.repartition("set_id", one_of(F.ceil(F.col("size") / ITEMS_PER_SALT), "item_id"))
     minima = (F.min(F.xxhash64("seed", F.lit(index))) for index in range(hashes))
-    return materialize(
+    return (
         gathered.withColumn("band", each_of(bands))
         .withColumn("seed", F.xxhash64("band", "item_id"))
         .groupBy("set_id", "size", "copies", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band"),
-        "buckets",
+        .drop("band")
     )
 
 
+def _shared(buckets: DataFrame) -> tuple[DataFrame, int]:
+    """The rows that are not alone in their bucket, each with the bucket's ``count``, and the greatest count."""
+    buckets = materialize(buckets, "buckets")
+    counts = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    counts, found = materialize_measured(counts, "bucket-sizes", rows=F.count("*"), most=F.zeroifnull(F.max("count")))
+    return lookup(buckets, counts, "bucket", found["rows"] * NARROW_ROW_BYTES), found["most"]
+
+
+def _split_crowds(buckets: DataFrame, contents: DataFrame, min_overlap: float) -> DataFrame:
+    """Replace a crowded bucket by one bucket per rare item of its sets, wherever that leaves fewer pairs."""
+    crowded = buckets.where(F.col("count") > SETS_PER_CROWD).withColumnsRenamed({"bucket": "crowd", "count": "sets"})
+    rarest = _rarest_items(contents.join(crowded.select("set_id").distinct(), "set_id"), min_overlap)
+    parts, _ = _shared(crowded.join(rarest, "set_id").withColumn("bucket", F.xxhash64("crowd", "item_id")))
+    # In these crowds the sets have their rare items in common too, so the parts would only repeat each other.
+    meetings = parts.groupBy("crowd", "sets").agg(F.sum(F.col("count") / F.col("sets")).alias("per_set"))
+    alike = meetings.where(F.col("per_set") >= F.col("sets")).select("crowd")
+    alike, crowds = materialize_counted(alike, "alike-crowds")
+    whole = lookup(buckets, alike.toDF("bucket"), "bucket", crowds * NARROW_ROW_BYTES)
+    split = lookup(parts, alike, "crowd", crowds * NARROW_ROW_BYTES, "left_anti").select(buckets.columns)
+    return buckets.where(F.col("count") <= SETS_PER_CROWD).unionByName(whole).unionByName(split)
+
+
+def _rarest_items(contents: DataFrame, min_overlap: float) -> DataFrame:
+    """Of each set, one item more than a qualifying partner can lack. Two such sets always share one of these."""
+    contents = materialize(contents, "crowded-sets")
+    frequencies, items = materialize_counted(contents.groupBy("item_id").count(), "item-frequencies")
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "item_id"))
+    ranked = lookup(contents, frequencies, "item_id", items * NARROW_ROW_BYTES).withColumn("place", place)
+    return ranked.where((F.col("size") - F.col("place") + 1) / F.col("size") >= min_overlap).select("set_id", "item_id")
+
+
 def _candidates(buckets: DataFrame, min_overlap: float) -> DataFrame:
     """The sets that share a bucket and whose sizes allow ``min_overlap``."""
-    crowds, crowd_count = materialize_counted(buckets.groupBy("bucket").count().where(F.col("count") > 1), "crowds")
-    shared = lookup(buckets, crowds, "bucket", crowd_count * NARROW_ROW_BYTES)
-    shared = shared.select("bucket", "count", "count", "set_id", "size", "copies")
+    shared = buckets.select("bucket", "count", "count", "set_id", "size", "copies")
     left, right = (
         shared.toDF("bucket", "left_rows", "right_rows", f"{side}_id", f"{side}_size", f"{side}_copies")
         for side in ("left", "right")

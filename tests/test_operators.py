@@ -106,12 +106,16 @@ def test_pruned_pairs_still_hold_every_items_nearest_partners(spark, baskets):
         assert {pair for pair, cosine in cosines.items() if cosine >= bar} <= kept.keys()
 
 
-def test_similar_sets_are_found_within_a_crowd_of_copies(spark, monkeypatch):
+@pytest.mark.parametrize("sets_per_crowd", [1, 5, 1_000])
+def test_similar_sets_are_found_among_copies_and_crowds(spark, monkeypatch, sets_per_crowd):
+    monkeypatch.setattr(set_similarity, "SETS_PER_CROWD", sets_per_crowd)
     monkeypatch.setattr(set_similarity, "SETS_PER_TILE_SIDE", 4)
     monkeypatch.setattr(set_similarity, "ITEMS_PER_SALT", 10)
     random = Random(3)
     sets = [set(range(30))] * 20 + [set(random.sample(range(33), 29)) for _ in range(12)]
     sets += [set(random.sample(range(500), 25)) for _ in range(30)] + [set(range(19))] * 2
+    # These share a core that is too small to make them similar, though each overlaps the bare core by just 0.7.
+    sets += [{*range(600, 621), *random.sample(range(700, 9_000), 9)} for _ in range(25)] + [set(range(600, 621))]
     entries = [(number, item) for number, members in enumerate(sets) for item in members]
     found = set_similarity.similar_sets(frame(spark, "set_id bigint, item_id bigint", entries), 20, 0.7, miss_rate=1e-9)
     assert rows(found) == [

@@ -156,6 +156,7 @@ def test_a_batch_that_fails_in_the_database_leaves_no_trace(spark, database, cou
 
 
 def test_table_names_cannot_smuggle_in_sql(spark):
+    # The hostile name is made up for the test.
     with pytest.raises(ValueError, match="plain table name"):
         DashboardDatabase(Database.embedded(spark), "movie; DROP TABLE x")
 
