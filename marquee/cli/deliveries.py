@@ -27,6 +27,7 @@ _IMPORTS = {
 
 
 def add_commands(add_command: AddCommand) -> None:
+    """Declare this module's commands and their arguments."""
     command = add_command("explore", _explore)
     command.add_argument("files", help="catalogue CSV files")
     command.add_argument("--category", default=FEATURED_CATEGORY)

@@ -34,6 +34,7 @@ _CLICK_STREAMS = {
 
 
 def add_commands(add_command: AddCommand) -> None:
+    """Declare this module's commands and their arguments."""
     _with_hot_list_options(add_command("hot-movies", _hot_movies))
 
     command = add_command("dashboard", _dashboard)

@@ -11,6 +11,7 @@ from marquee.plans.listing import all_queries
 
 
 def add_commands(add_command: AddCommand) -> None:
+    """Declare this module's commands and their arguments."""
     queries = all_queries()
     command = with_output_options(add_command("query", _query))
     command.add_argument("name", choices=list(queries), metavar="NAME", help="one of the queries below")

@@ -23,6 +23,7 @@ from marquee.streaming.serving import RecoServingJob
 
 
 def add_commands(add_command: AddCommand) -> None:
+    """Declare this module's commands and their arguments."""
     command = _with_movies(_with_training_options(add_command("recommend", _recommend)))
     command.add_argument("store")
     command.add_argument("--model", help="score with the model that 'train' saved here instead of training")

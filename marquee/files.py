@@ -31,12 +31,9 @@ class Location:
         return self._path.toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
-    def has_matches(self) -> bool:
-        """Whether any path matches this one as a glob pattern."""
-        return bool(self._file_system.globStatus(self._path))
-
     def names(self) -> list[str]:
         """The folder's entries in name order; a missing folder has none."""
         entries = self._file_system.listStatus(self._path) if self.exists() else []
@@ -49,9 +46,11 @@ class Location:
         return sorted(listing[1:-1].removeprefix(folder).split(f",{folder}"))
 
     def make_folder(self) -> None:
+        """Make this folder and any missing parents."""
         self._file_system.mkdirs(self._path)
 
     def read_text(self) -> str:
+        """The whole of a small UTF-8 file."""
         with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
@@ -72,9 +71,11 @@ class Location:
             raise FileExistsError(f"cannot move {self} to {target}")
 
     def delete(self) -> None:
+        """Remove this path and all below it. Only for what the present run has made itself."""
         self._file_system.delete(self._path, True)
 
     def delete_on_exit(self) -> None:
+        """Like :meth:`delete`, but when the application ends."""
         self._file_system.deleteOnExit(self._path)
 
 

@@ -31,10 +31,12 @@ class Loaded(NamedTuple):
 
     @property
     def typed(self) -> DataFrame:
+        """The good lines' values."""
         return accepted(self.lines).drop("status", *self.raw_text)
 
     @property
     def quarantine(self) -> DataFrame:
+        """The other lines, with their raw text."""
         return self.lines.where(F.col("status") != OK)
 
 

@@ -51,10 +51,12 @@ class FactorModel:
 
     @property
     def users(self) -> Vectors:
+        """The users' vectors."""
         return self._vectors(USER, self.user_count)
 
     @property
     def movies(self) -> Vectors:
+        """The movies' vectors."""
         return self._vectors(MOVIE, self.movie_count)
 
     def predict(self, pairs: DataFrame, drop_unknown: bool = True) -> DataFrame:
@@ -99,6 +101,7 @@ class ModelStore:
         self.table = VersionedTable(spark, path, FACTOR_SCHEMA)
 
     def save(self, model: FactorModel, mark: BatchMark | None = None, **notes: Any) -> None:
+        """Publish ``model`` as the newest version, with its settings and seed."""
         sizes = {"user_count": model.user_count, "movie_count": model.movie_count}
         self.table.replace(model.factors, mark, settings=asdict(model.settings), sizes=sizes, **notes)
 

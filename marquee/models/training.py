@@ -74,6 +74,7 @@ class _Sizes(NamedTuple):
 
     @property
     def fit_in_blocks(self) -> bool:
+        """Whether MLlib can number the users and movies, and hold each block in one task."""
         has_codes = not self.wide_ids or self.partitions * self.longest_partition <= _LARGEST_INT
         return has_codes and self.busiest <= RATINGS_PER_BLOCK and self.ratings <= RATINGS_PER_BLOCK * MOST_BLOCKS
 

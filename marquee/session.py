@@ -24,7 +24,14 @@ DISK_STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **COMPACT_TIMESTAMPS, **DISK_STATE_STORE}
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Each fit leaves a checkpoint behind, which a job that keeps retraining would pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    **COMPACT_TIMESTAMPS,
+    **DISK_STATE_STORE,
+}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -22,6 +22,8 @@ from marquee.sinks.reco_store import newest_run_per_user
 from marquee.streaming.base import BatchWritingJob
 from marquee.workspace import materialize_counted, materialize_measured
 
+ANSWER_SCHEMA = "request_id bigint, movie_id string, origin string"
+
 
 class _Standing(NamedTuple):
     """A static table that has been written out and measured."""
@@ -36,7 +38,7 @@ class RecoServingJob(BatchWritingJob):
 
     def __init__(self, spark: SparkSession, folder: str, recos: DataFrame, clicks: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.output = self.table("output", "request_id bigint, movie_id string, origin string")
+        self.output = self.table("output", ANSWER_SCHEMA)
         self._newest, self._hottest = run_together(spark, [lambda: _newest(recos), lambda: _hottest_per_hour(clicks)])
 
     def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:

@@ -9,15 +9,18 @@ import pytest
 from marquee.cli import main
 from marquee.jobs.merges import CatalogTable, RatingsTable
 from marquee.jobs.nightly import Site
+from marquee.jobs.reports import CHART_SCHEMA
 from marquee.models.evaluation import TUNING_SCHEMA, TuningStore
 from marquee.models.factors import ModelStore, Settings
 from marquee.sinks.database import DashboardDatabase
 from marquee.sinks.jdbc import Database
 from marquee.sinks.popularity import TotalsTable
 from marquee.sinks.reco_store import RecoStore
+from marquee.sinks.versioned import VersionedTable
+from marquee.streaming.serving import ANSWER_SCHEMA
 from tests.support import sample
 from tests.support.results import assert_right
-from tests.support.tables import frame, rows, write_files, write_tables
+from tests.support.tables import at, frame, rows, write_files, write_tables
 
 
 @pytest.fixture
@@ -97,6 +100,34 @@ def test_a_model_is_trained_with_the_tuned_settings_and_scores_later(spark, run,
     run("prune {work}/store")
     per_user = RecoStore(spark, str(tmp_path / "store")).read().groupBy("user_id").count()
     assert dict(rows(per_user)) == {"1": 1, "2": 1, "3": 3, "4": 3, "100": 3}
+    assert run("expired {work}/store --keep 1").count("/change=") == 2
+
+
+def test_tuning_saves_its_choice(spark, run, tmp_path):
+    """All held-out users are new, so no setting can do better than another, and the simplest is chosen."""
+    run("tune {work}/tuning --ratings {ratings} --hold-out-from 1700000011")
+    assert TuningStore(spark, str(tmp_path / "tuning")).best_settings() == Settings(rank=5, regularisation=0.01)
+
+
+def test_rating_files_train_the_model_that_answers_requests(spark, run, tmp_path):
+    ratings = "".join(f"{user},{movie},4,1\n" for user in range(10) for movie, *_ in sample.MOVIES)
+    write_files(tmp_path / "arriving", first=ratings)
+    run("refresh-model {work}/arriving {work}/refresh --catch-up --history {ratings} --movies {movies}")
+    (tmp_path / "requests").mkdir()
+    write_tables(tmp_path / "requests", reco_requests=[(1, "100", at(hours=1)), (2, "guest", at(hours=1))])
+    write_tables(tmp_path, click_stream=[(1, 999, at(), 0)])
+    run("serve {work}/requests {work}/job --catch-up --store {work}/refresh/recos --clicks {work}/click_stream.parquet")
+    answers = VersionedTable(spark, f"{tmp_path}/job/output", ANSWER_SCHEMA).read()
+    assert rows(answers.groupBy("request_id", "origin").count()) == [(1, "stored", 3), (2, "hot", 1)]
+
+
+def test_charts_and_audiences_are_kept_as_tables(spark, run, tmp_path):
+    write_tables(tmp_path, click_stream=[(1, 102, at(), 0)])
+    run("charts {work}/click_stream.parquet {work}/charts --movies {movies}")
+    assert rows(VersionedTable(spark, f"{tmp_path}/charts", CHART_SCHEMA).read().select("title")) == [("Cold Orbit",)]
+    run("audiences {work}/audiences --ratings {ratings} --movies {movies}")
+    sizes = {row["category"]: row["user_estimate"] for row in _records(run("audiences {work}/audiences"))}
+    assert sizes == {"Sci-Fi": 5, "Drama": 1, "Romance": 1}
 
 
 def test_files_are_loaded_and_merged_in_the_order_of_their_names(spark, run, tmp_path):

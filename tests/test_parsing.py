@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.analytics.clicks import SlidingWindow, assign_buckets, window_counts, with_window_text
 from marquee.functions import parsing, times
+from marquee.jobs.merges import RatingsTable
 from marquee.session import session_settings
 from marquee.sources import csv_lines
 from marquee.sources.inputs import read_movies, read_movies_if_possible, read_ratings
@@ -76,13 +77,17 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
     assert numbered == [(n, name, f"line {n}") for n in range(1, 201) for name in ("a.csv", "b.csv", "c.csv.gz")]
 
 
-def test_inputs_read_the_same_from_csv_and_parquet(spark, tmp_path):
+def test_inputs_read_the_same_in_every_form(spark, tmp_path):
     folder = write_files(tmp_path / "csv", a=f"userId,movieId,rating,timestamp\n{2**40},2,4.5,9\n1,2,3,\n1,,3,9\n")
     from_csv = read_ratings(spark, folder)
-    from_csv.write.parquet(str(tmp_path / "typed"))
-    from_parquet = read_ratings(spark, str(tmp_path / "typed"))
-    assert from_csv.dtypes == from_parquet.dtypes
-    assert rows(from_csv) == rows(from_parquet) == [(1, 2, 3.0, None), (2**40, 2, 4.5, 9)]
+    from_csv.write.parquet(str(tmp_path / "plain"))
+    from_csv.write.parquet(str(tmp_path / "partitioned"), partitionBy="rated_at")
+    for _ in range(2):
+        RatingsTable(spark, str(tmp_path / "merged")).merge_lines(csv_lines.read_lines(spark, folder))
+    for form in ("csv/a.csv", "plain", "partitioned", "merged"):
+        ratings = read_ratings(spark, str(tmp_path / form))
+        assert ratings.dtypes == from_csv.dtypes
+        assert rows(ratings) == [(1, 2, 3.0, None), (2**40, 2, 4.5, 9)]
 
 
 @pytest.mark.parametrize("name", ["missing.csv", "damaged.parquet"])

@@ -1,5 +1,7 @@
 """Every query against its SQL statement, and every query on tables without rows."""
 
+from pathlib import Path
+
 import pytest
 
 from marquee.plans.listing import all_queries
@@ -26,3 +28,8 @@ def test_query_returns_what_its_sql_states(spark, folders, side_by_side, name, f
 def test_query_copes_with_empty_tables(spark, folders, side_by_side, name):
     result = side_by_side(lambda name: QUERIES[name].run(spark, folders["empty"]).collect())
     assert len(result) == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listed] == []

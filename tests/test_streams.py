@@ -45,9 +45,10 @@ CLICKS = "movie_id bigint, event_time timestamp, batch_no int"
 
 
 @pytest.fixture(scope="module", autouse=True)
-def state_on_disk(spark):
-    """The store that the jobs use on a cluster."""
-    with session_settings(spark, DISK_STATE_STORE):
+def like_a_long_run_on_a_cluster(spark):
+    """State lies on disk, and tables are compacted along the way."""
+    with session_settings(spark, DISK_STATE_STORE), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("marquee.sinks.versioned.FOLDERS_PER_COMPACTION", 2)
         yield
 
 
