@@ -90,8 +90,13 @@ def with_vectors(
     rows: DataFrame, key: str, vectors: Vectors, rank: int, how: str = "inner", costly_rows: bool = False
 ) -> DataFrame:
     """Add the ``vector`` that belongs to each row's ``key``, by a :func:`lookup`."""
-    size_bytes = vectors.size * (NARROW_ROW_BYTES + 4 * rank)
-    return lookup(rows, vectors.rows.select(F.col("id").alias(key), "vector"), key, size_bytes, how, costly_rows)
+    table = vectors.rows.select(F.col("id").alias(key), "vector")
+    return lookup(rows, table, key, vectors.size * vector_bytes(rank), how, costly_rows)
+
+
+def vector_bytes(rank: int) -> int:
+    """What an id with its vector takes in a broadcast hash table."""
+    return NARROW_ROW_BYTES + 4 * rank
 
 
 class ModelStore:

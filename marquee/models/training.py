@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
@@ -17,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.analytics.ratings import MOVIE, PAIR, USER, identified_ratings, usable_ratings, users_and_movies
-from marquee.models.factors import FactorModel, Settings, with_vectors
+from marquee.models.factors import FactorModel, Settings, vector_bytes, with_vectors
+from marquee.operators.bipartite import bipartite_graph
 from marquee.operators.joins import NARROW_ROW_BYTES, lookup
 from marquee.operators.least_squares import outer_product_sums, solve_per_key
 from marquee.operators.ranking import position_in_partition
@@ -52,13 +52,19 @@ def solve_side(ratings: DataFrame, key: str, other_side: Vectors, settings: Sett
     Ratings that ``other_side`` has no vector for are left out.
     """
     (other_key,) = set(PAIR) - {key}
-    weight, target, shared_gram = F.lit(1.0), F.col("rating"), None
+    edges = with_vectors(ratings.withColumn("weight", F.lit(1)), other_key, other_side, settings.rank)
+    return _solved(edges, key, other_side.rows, settings)
+
+
+def _solved(edges: DataFrame, key: str, other_side: DataFrame, settings: Settings) -> DataFrame:
+    """Each edge stands for ``weight`` ratings that add up to ``rating``, and has the other side's ``vector``."""
+    count, total = F.col("weight"), F.col("rating")
+    weight, target, shared_gram = count, total, None
     if settings.implicit:
-        weight, target = F.col("rating"), F.col("rating") + 1
-        shared_gram = list(other_side.rows.agg(*outer_product_sums(settings.rank, F.lit(1.0))).first())
-    observations = with_vectors(ratings, other_key, other_side, settings.rank).select(
-        F.col(key).alias("id"), weight.alias("weight"), target.alias("target"), "vector"
-    )
+        weight, target = total, total + count
+        shared_gram = list(other_side.agg(*outer_product_sums(settings.rank, F.lit(1.0))).first())
+    observations = edges.select(key, count, weight, target, "vector")
+    observations = observations.toDF("id", "row_count", "weight", "target", "vector")
     return solve_per_key(observations, settings.rank, settings.regularisation, shared_gram)
 
 
@@ -157,16 +163,19 @@ class TrainingSet:
         """A prime, as MLlib assigns blocks by remainder and ids are often handed out in even steps."""
         spark = self._ratings.sparkSession
         wanted = task_count(spark, self._sizes.ratings, _LEAST_RATINGS_PER_BLOCK, RATINGS_PER_BLOCK)
-        return next(n for n in count(max(wanted, 2), -1) if all(n % d for d in range(2, math.isqrt(n) + 1)))
+        return next(n for n in range(max(wanted, 2), 1, -1) if all(n % d for d in range(2, math.isqrt(n) + 1)))
 
     def _fit_by_sums(self, settings: Settings) -> DataFrame:
-        noise = (F.hash(F.lit(settings.seed), F.lit(index), "id") / _LARGEST_INT for index in range(settings.rank))
-        user_ids = self._entities.where(F.col("kind") == USER).select(F.col("entity_id").alias("id"))
+        """Repeated pairs are summed first, and only vectors and sums move while the ratings stay in place."""
+
+        def solved(edges: DataFrame, key: str, other_side: DataFrame) -> DataFrame:
+            return materialize(_solved(edges, key, other_side, settings), "vectors").withColumnRenamed("id", key)
+
+        noise = (F.hash(F.lit(settings.seed), F.lit(axis), "user_id") / _LARGEST_INT for axis in range(settings.rank))
+        user_ids = self._entities.where(F.col("kind") == USER).select(F.col("entity_id").alias("user_id"))
         users = user_ids.withColumn("vector", F.array(*map(F.abs, noise)))
-        for _ in range(settings.iterations):
-            movies = solve_side(self._ratings, "movie_id", Vectors(users, self._sizes.users), settings)
-            movies = materialize(movies, "movie-vectors")
-            users = solve_side(self._ratings, "user_id", Vectors(movies, self._sizes.movies), settings)
-            users = materialize(users, "user-vectors")
-        columns = ("rating_count", "factors")
-        return users_and_movies(users.toDF("user_id", *columns), movies.toDF("movie_id", *columns))
+        with bipartite_graph(self._ratings, *PAIR, vector_bytes(settings.rank)) as graph:
+            for _ in range(settings.iterations):
+                movies = solved(graph.with_large_values(users), "movie_id", users)
+                users = solved(graph.with_small_values(movies), "user_id", movies)
+        return users_and_movies(users, movies).toDF("kind", "entity_id", "rating_count", "factors")

@@ -32,24 +32,27 @@ class BipartiteGraph:
     edges: DataFrame
     large: str
     small: str
-    edge_bound: int
-    small_count: int
+    large_bytes: int
+    """At most this much is taken by a value for each node of the larger side."""
+    small_bytes: int
     is_grouped: bool = False
 
     def with_small_values(self, values: DataFrame) -> DataFrame:
         """The edges, each with the numbers that ``values`` holds for its node on the smaller side."""
-        return lookup(self.edges, values, self.small, self.small_count * NARROW_ROW_BYTES)
+        return lookup(self.edges, values, self.small, self.small_bytes)
 
     def with_large_values(self, values: DataFrame) -> DataFrame:
         """The same for the larger side. Values that were aggregated from the edges already lie beside them."""
         if self.is_grouped:
             return self.edges.join(values.hint("shuffle_hash"), self.large)
-        return lookup(self.edges, values, self.large, self.edge_bound * NARROW_ROW_BYTES)
+        return lookup(self.edges, values, self.large, self.large_bytes)
 
 
 @contextmanager
-def bipartite_graph(rows: DataFrame, large: str, small: str) -> Iterator[BipartiteGraph]:
-    """Keep the graph of ``rows`` on the executors inside the block.
+def bipartite_graph(
+    rows: DataFrame, large: str, small: str, value_bytes: int = NARROW_ROW_BYTES
+) -> Iterator[BipartiteGraph]:
+    """Keep the graph of ``rows`` on the executors inside the block. A node's values take ``value_bytes``.
 
     The rows of one pair of nodes become one edge, with their number as ``weight`` and their other columns summed.
     """
@@ -57,8 +60,8 @@ def bipartite_graph(rows: DataFrame, large: str, small: str) -> Iterator[Biparti
     small_count, row_count = rows.groupBy(small).count().agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     sums = (F.sum(name).alias(name) for name in rows.columns if name not in (large, small))
     edges = rows.groupBy(large, small).agg(F.count("*").alias("weight"), *sums)
-    graph = BipartiteGraph(edges, large, small, row_count, small_count)
-    if fits_broadcast(spark, small_count * NARROW_ROW_BYTES):
+    graph = BipartiteGraph(edges, large, small, row_count * value_bytes, small_count * value_bytes)
+    if fits_broadcast(spark, graph.small_bytes):
         tasks = task_count(spark, row_count, _LEAST_EDGES_PER_TASK, EDGES_PER_TASK)
         graph = replace(graph, edges=edges.repartition(tasks, large), is_grouped=True)
     with cached(graph.edges):

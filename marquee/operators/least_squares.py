@@ -21,13 +21,14 @@ def solve_per_key(
 ) -> DataFrame:
     """Solve ``(sum(weight * v * v') + shared_gram + ridge * rows * I) x = sum(target * v)`` for each ``id``.
 
-    ``observations`` holds ``(id, weight, target, vector)``; the result is ``(id, row_count, vector)``.
-    With unit weights, ``x`` minimises the squared error of ``x . v`` against the targets. A key with
-    any number of rows reaches the solver as a single row of sums.
+    ``observations`` holds ``(id, row_count, weight, target, vector)``, where the numbers may already be
+    sums over rows of the same vector; the result is ``(id, row_count, vector)``. With unit weights, ``x``
+    minimises the squared error of ``x . v`` against the targets. A key with any number of rows reaches
+    the solver as a single row of sums.
     """
     target = F.col("target").cast("double")
     equations = observations.groupBy("id").agg(
-        F.count("*").alias("row_count"),
+        F.sum("row_count").alias("row_count"),
         F.array(*outer_product_sums(rank, F.col("weight"))).alias("gram"),
         F.array(*(F.sum(target * F.col("vector")[index]) for index in range(rank))).alias("moments"),
     )

@@ -10,11 +10,15 @@ from marquee.jobs.merges import CatalogTable, RatingsTable, backfill_totals
 from marquee.jobs.nightly import Deliveries, Site
 from marquee.jobs.reports import AudienceTable, publish_daily_charts
 from marquee.models.factors import Settings
+from marquee.operators.joins import BROADCAST_SETTING
+from marquee.session import session_settings
 from marquee.sinks.journal import BatchMark
 from marquee.sinks.popularity import TotalsTable
 from marquee.sinks.reco_store import RecoStore, newest_run_per_user
+from marquee.sources.tables import read_tables
 from marquee.streaming.ratings import ModelRefreshJob
 from tests.support import sample
+from tests.support.results import assert_right
 from tests.support.tables import at, frame, lines, rows
 
 QUICK = Settings(rank=2, iterations=2)
@@ -54,6 +58,15 @@ def test_merging_the_same_lines_again_changes_no_value(spark, tmp_path):
         assert rows(ratings.read().drop("origin")) == [(1, 1, 2.0, 50), (1, 2, 1.0, 50), (1, 3, 1.0, 51)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_a_later_merge_gives_the_same_ratings_as_a_first_one(spark, folders, tmp_path, broadcast_bytes):
+    history, delivered = read_tables(spark, folders["awkward"], "ratings", "rating_lines")
+    table = RatingsTable(spark, str(tmp_path))
+    with session_settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        table.merge_lines(lines(spark), history)
+        assert_right("ratings_merge", table.merge_lines(delivered).toArrow(), folders["awkward"])
+
+
 def test_a_backfill_adds_each_delivery_once_even_after_a_failure(spark, tmp_path, monkeypatch):
     totals = TotalsTable(spark, str(tmp_path))
     totals.start_from(frame(spark, "stored_totals", [(7, 100, None)]))

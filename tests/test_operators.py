@@ -141,7 +141,7 @@ def test_ridge_solutions_equal_numpys(spark):
     keys[0], vectors = 9, random.normal(size=(200, 4))
     records = zip(keys.tolist(), [1.0] * 200, targets.tolist(), vectors.tolist(), strict=True)
     observations = frame(spark, "id bigint, weight double, target double, vector array<double>", records)
-    solved = rows(solve_per_key(observations, rank=4, ridge_per_row=0.1))
+    solved = rows(solve_per_key(observations.withColumn("row_count", F.lit(1)), rank=4, ridge_per_row=0.1))
     assert [(key, count) for key, count, _ in solved] == sorted(Counter(keys.tolist()).items())
     for key, count, vector in solved:
         own = vectors[keys == key]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.analytics.catalog import with_movie_details
+from marquee.operators.bipartite import bipartite_graph
 from marquee.operators.joins import BROADCAST_SETTING, lookup, salted_join
 from marquee.plans.listing import all_queries
 from marquee.session import run_together, session_settings
@@ -78,6 +79,15 @@ def test_counts_and_top_lists_shrink_before_their_shuffles(spark, folders):
     assert "partial_count" in steps[2]
 
 
+def test_a_pass_over_the_graph_moves_values_but_no_edges(spark):
+    links = spark.range(120_000).selectExpr("id % 5000 AS user_id", "id % 37 AS movie_id")
+    values = spark.range(5_000).selectExpr("id AS user_id", "id / 7 AS value")
+    with bipartite_graph(links, "user_id", "movie_id") as graph:
+        places = graph.edges.select("user_id", "movie_id", F.spark_partition_id())
+        joined = graph.with_large_values(values).select("user_id", "movie_id", F.spark_partition_id())
+        assert joined.exceptAll(places).isEmpty()
+
+
 def test_a_small_catalogue_is_broadcast(spark):
     assert "BroadcastHashJoin" in executed_plan(_titled_clicks(spark))
 

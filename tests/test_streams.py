@@ -13,7 +13,7 @@ from marquee.sinks.database import DashboardDatabase
 from marquee.sinks.jdbc import Database
 from marquee.sinks.versioned import VersionedTable
 from marquee.sources.replay import Replay
-from marquee.sources.tables import read_table, read_tables
+from marquee.sources.tables import read_table, read_tables, stream_table
 from marquee.streaming import hot_movies, ratings, serving, totals, windows
 from marquee.streaming.base import WITHOUT_PAUSE, BatchWritingJob
 from marquee.streaming.recovery import replay_through_failure
@@ -123,6 +123,16 @@ def test_a_restart_repeats_only_the_unfinished_batch(spark, tmp_path, caplog):
     assert "failed after writing batch 1" in caplog.text
 
 
+def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("marquee.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    for number in range(3):
+        frame(spark, "click_stream", [(number, 7, None, 0)]).write.parquet(f"{tmp_path}/click_stream.parquet", "append")
+    job, published = totals.RunningTotalsJob(spark, str(tmp_path / "job")), []
+    job.after_batch.append(lambda _: published.extend(rows(job.result())))
+    job.catch_up(stream_table(spark, str(tmp_path), "click_stream"))
+    assert published == [(7, 1, None), (7, 2, None), (7, 3, None)]
+
+
 def test_an_empty_batch_empties_the_hot_list_and_keeps_the_totals(spark, tmp_path):
     job = hot_movies.HotMoviesJob(spark, str(tmp_path))
     assert rows(dashboard.leaderboard(job.totals.read())) == []
