@@ -30,6 +30,7 @@ def add_commands(add_command: AddCommand) -> None:
     command.add_argument("--top", type=int, default=RECOMMENDATIONS_PER_USER, help="movies per user")
     command.add_argument("--users", type=int, default=recommend.TRIAL_USERS, help="serve this many first users")
     command.add_argument("--all-users", dest="users", action="store_const", const=None)
+    command.add_argument("--unseen", action="store_true", help="leave out the movies that a user has rated")
 
     command = _with_training_options(add_command("train", _train))
     command.add_argument("model")
@@ -70,17 +71,20 @@ def _with_movies(command: ArgumentParser) -> ArgumentParser:
 def _with_training_options(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("--ratings", default=recommend.DEFAULT_RATINGS_PATH, help=INPUT_HELP)
     command.add_argument("--tuning", help="use the settings that 'tune' saved here")
+    command.add_argument("--implicit", action="store_true", help="learn which movies users rate, whatever the stars")
     return command
 
 
 def _recommend(spark: SparkSession, options: Namespace) -> None:
     """Train on all ratings and upsert titled recommendations into the store."""
+    lists = {"user_count": options.users, "k": options.top}
     if options.model:
         model, movies = ModelStore(spark, options.model).load(), read_movies_if_possible(spark, options.movies)
-        recommend.publish(RecoStore(spark, options.store), model, movies, options.users, options.top)
+        seen = read_ratings(spark, options.ratings) if options.unseen else None
+        recommend.publish(RecoStore(spark, options.store), model, movies, seen=seen, **lists)
     else:
-        settings = _settings(spark, options)
-        recommend.recommend(spark, options.store, options.ratings, options.movies, options.users, options.top, settings)
+        paths, settings = (options.store, options.ratings, options.movies), _settings(spark, options)
+        recommend.recommend(spark, *paths, unseen_only=options.unseen, settings=settings, **lists)
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
@@ -140,4 +144,5 @@ def _audiences(spark: SparkSession, options: Namespace) -> None:
 
 
 def _settings(spark: SparkSession, options: Namespace) -> Settings:
-    return TuningStore(spark, options.tuning).best_settings() if options.tuning else Settings()
+    base = Settings(implicit=options.implicit)
+    return TuningStore(spark, options.tuning).best_settings(base) if options.tuning else base

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from marquee.analytics.neighbours import recommend_from_neighbours
 from marquee.analytics.ratings import PAIR, liked_pairs
 from marquee.models.evaluation import Split
-from marquee.models.factors import FactorModel
-from marquee.models.training import TrainingSet, train_on_engagement
+from marquee.models.factors import FactorModel, Settings
+from marquee.models.training import TrainingSet, train
 from marquee.operators.joins import NARROW_ROW_BYTES, lookup
 from marquee.operators.vector_search import Vectors
 from marquee.session import run_together
@@ -74,7 +74,7 @@ def compare_recommenders(split: Split, k: int = 10) -> DataFrame:
         "most_rated": lambda: likes.lists_of(most_rated, k),
         "neighbours": lambda: recommend_from_neighbours(split.training, k),
         "als_on_stars": lambda: likes.lists_of(training_set.fit(), k),
-        "als_on_engagement": lambda: likes.lists_of(train_on_engagement(split.training), k),
+        "als_on_engagement": lambda: likes.lists_of(train(split.training, Settings(implicit=True)), k),
     }
 
     def summary(name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.analytics.catalog import with_movie_details
 from marquee.analytics.ratings import rated_pairs
+from marquee.operators.joins import NARROW_ROW_BYTES, lookup, total_bytes
 from marquee.operators.ranking import number_rows
 from marquee.workspace import materialize
 
@@ -19,18 +20,19 @@ def taste_segments(ratings: DataFrame, movies: DataFrame, segments: int = 8, see
     counts = with_movie_details(rated_pairs(ratings), movies, "category").groupBy("user_id", "category").count()
     counts = materialize(counts, "user-categories")
     axes = number_rows(counts.select("category").distinct(), ["category"], "axis")
-    dimensions = axes.count()
-    mixes = materialize(_category_mixes(counts.join(axes, "category"), dimensions), "category-mixes")
+    dimensions, axes_bytes = axes.agg(F.count("*"), total_bytes(axes)).first()
+    mixes = materialize(_category_mixes(lookup(counts, axes, "category", axes_bytes), dimensions), "category-mixes")
     mixes = mixes.withColumn("features", array_to_vector("mix"))
     if dimensions:
         clustered = KMeans(k=segments, seed=seed, predictionCol="cluster_no").fit(mixes).transform(mixes)
     else:
         clustered = mixes.withColumn("cluster_no", F.lit(0))
-    # The fitted centres lag one assignment behind, so the means are taken anew. There are at most ``segments``.
+    # The fitted centres lag one assignment behind, so the means are taken anew.
     means = clustered.groupBy("cluster_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     squares = F.zip_with("mix", "mean", lambda share, mean: (share - mean) * (share - mean))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("squared_distance")
-    return clustered.join(F.broadcast(means), "cluster_no").select("user_id", "movie_count", "cluster_no", distance)
+    with_means = lookup(clustered, means, "cluster_no", segments * (NARROW_ROW_BYTES + 8 * dimensions))
+    return with_means.select("user_id", "movie_count", "cluster_no", distance)
 
 
 def _category_mixes(counts: DataFrame, dimensions: int) -> DataFrame:

@@ -8,7 +8,6 @@ to the same objective with joins and combinable sums instead.
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
@@ -36,14 +35,14 @@ _LARGEST_INT = 2**31 - 1
 
 
 def train(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
-    """Fit a model to the usable ones among ``ratings``; repeated ratings all count."""
-    return TrainingSet(ratings).fit(settings)
-
+    """Fit a model to the usable ones among ``ratings``; repeated ratings all count.
 
-def train_on_engagement(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
-    """Fit an implicit-feedback model to how often each user rated each movie, whatever the stars."""
-    strengths = identified_ratings(ratings).groupBy(PAIR).agg(F.count("*").cast("double").alias("rating"))
-    return train(materialize(strengths, "engagement"), replace(settings, implicit=True))
+    An implicit model learns instead how often each user rated each movie, whatever the stars.
+    """
+    if settings.implicit:
+        strengths = identified_ratings(ratings).groupBy(PAIR).agg(F.count("*").cast("double").alias("rating"))
+        ratings = materialize(strengths, "engagement")
+    return TrainingSet(ratings).fit(settings)
 
 
 def solve_side(ratings: DataFrame, key: str, other_side: Vectors, settings: Settings) -> DataFrame:

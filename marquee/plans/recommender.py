@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.models import evaluation, list_quality, lists
-from marquee.models.factors import FactorModel, ModelStore
-from marquee.models.training import train, train_on_engagement
+from marquee.models.factors import FactorModel, ModelStore, Settings
+from marquee.models.training import train
 from marquee.sources.tables import read_table
 from marquee.workspace import scratch_folder
 
@@ -60,7 +60,7 @@ def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_implicit_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user three movies from what they engaged with, whatever the stars."""
-    return train_on_engagement(read_table(spark, data_dir, "ratings")).recommend()
+    return train(read_table(spark, data_dir, "ratings"), Settings(implicit=True)).recommend()
 
 
 def als_predict_later_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,14 @@ def test_recommendations_are_stored_without_a_catalogue_and_titled_later(run, ca
     assert run("lookup {work}/store 999") == ""
 
 
+def test_lists_can_be_learnt_from_engagement_and_hold_only_new_movies(spark, run, tmp_path):
+    run("recommend {work}/store --ratings {ratings} --movies {movies} --implicit --unseen --top 9")
+    stored = RecoStore(spark, str(tmp_path / "store")).read()
+    rated = {(user, movie) for user, movie, _ in sample.RATINGS}
+    unrated = {(user, movie) for user, _ in rated for _, movie in rated} - rated
+    assert rows(stored.select("row_key")) == sorted((f"{user}_{movie}",) for user, movie in unrated)
+
+
 def test_a_model_is_trained_with_the_tuned_settings_and_scores_later(spark, run, tmp_path):
     trials = [(2, "0.1", 9, 1.0, 0.5, 0.7, True), (10, "1", 9, 1.0, 0.5, 0.9, False)]
     TuningStore(spark, str(tmp_path / "tuning")).save(frame(spark, TUNING_SCHEMA, trials))

@@ -74,16 +74,17 @@ def test_ratings_too_heavy_for_a_block_are_fitted_by_sums(monkeypatch, split):
 def test_summing_repeated_pairs_first_counts_every_rating(monkeypatch, split, implicit):
     monkeypatch.setattr(training, "RATINGS_PER_BLOCK", 10)
     ratings = split.training.union(split.training.where("movie_id < 5").withColumn("rating", F.lit(1.0)))
-    _assert_users_are_solved(train(ratings, replace(SMALL, iterations=1, implicit=implicit)), ratings)
+    _assert_users_are_solved(ratings, implicit)
 
 
 @pytest.mark.parametrize("implicit", [False, True])
 def test_solving_by_sums_has_the_same_objective_as_mllib(split, implicit):
-    _assert_users_are_solved(train(split.training, replace(SMALL, iterations=1, implicit=implicit)), split.training)
+    _assert_users_are_solved(split.training, implicit)
 
 
-def _assert_users_are_solved(fitted, ratings):
+def _assert_users_are_solved(ratings, implicit):
     """A fit solves for the users last, so solving for them once more, rating by rating, must change nothing."""
+    fitted = training.TrainingSet(ratings).fit(replace(SMALL, iterations=1, implicit=implicit))
     solved = training.solve_side(ratings, "user_id", fitted.movies, fitted.settings)
     ours, theirs = (np.array([row[-1] for row in rows(vectors)]) for vectors in (solved, fitted.users.rows))
     assert ours == pytest.approx(theirs, abs=1e-4)
