@@ -5,18 +5,47 @@ Where SQL can state a result, the statement stands beside the query in DuckDB's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import byte_bpe
+from marquee.llm.class_lm import score_documents, train_class_model
 from marquee.llm.decontamination import find_contamination
+from marquee.llm.html_extraction import bootstrap_labels, extract_main_text, train_extractor
 from marquee.llm.jaccard_join import similarity_classes
+from marquee.llm.language_id import identify_languages, page_evidence
+from marquee.llm.language_profiles import learn_profiles
 from marquee.llm.line_dedup import dedup_lines
 from marquee.llm.quality_rules import quality_report
 from marquee.llm.tables import read_corpus
+from marquee.llm.toxicity import learn_lexicon, score_toxicity
 from marquee.llm.vocabulary import load_vocabulary
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return extract_main_text(pages, train_extractor(bootstrap_labels(pages)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a lexicon that is learned without the labels of a held-out fifth."""
+    docs, held_out = read_corpus(spark, data_dir, "documents"), _in_fold(0, of=5)
+    lexicon = learn_lexicon(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", predicted, "n_matches")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a class bigram model that is learned without a held-out seventh."""
+    docs, held_out = read_corpus(spark, data_dir, "documents"), _in_fold(2, of=7)
+    model = train_class_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and give digests of both."""
     vocabulary = load_vocabulary()
@@ -28,6 +57,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of every page and every document. A document's source stands in for a host."""
+    docs = read_corpus(spark, data_dir, "documents")
+    pages = page_evidence(read_corpus(spark, data_dir, "pages"))
+    rows = docs.select("doc_id", F.col("source").alias("host"), "text").unionByName(pages, allowMissingColumns=True)
+    return identify_languages(rows, ["doc_id", "page_id"], learn_profiles(docs))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of near copies and its number of links."""
     return similarity_classes(read_corpus(spark, data_dir, "documents"))
@@ -46,3 +83,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and say whether the quality rules keep it."""
     return quality_report(read_corpus(spark, data_dir, "documents"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document belongs to one of several folds, by a checksum of its id. A null id belongs to none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
