@@ -24,7 +24,7 @@ from marquee.llm.page_layouts import labelled_layout
 
 TRAINING_PAGES = 2_000
 TRAINING_PAGE_BLOCKS = 1_000
-STARTER_LAYOUTS = 600
+STARTER_LAYOUTS = 900
 SELF_LABELLED_PAGES = 200
 
 

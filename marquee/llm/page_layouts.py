@@ -19,6 +19,15 @@ _SEMANTIC_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
+# Where the top of a page, its two columns and its bottom stand.
+_FRAMES = [
+    "{}{}{}{}",
+    "{}{}{}{}",
+    "{}<div>{}{}</div>{}",
+    "<div>{}<div>{}{}</div>{}</div>",
+    "{}<table><tr><td>{}<td>{}</table>{}",
+    "<table><tr><td>{}<tr><td>{}<td>{}<tr><td>{}</table>",
+]
 _NAMES = {"content": CONTENT_NAMES, **FURNITURE_NAMES}
 
 
@@ -34,22 +43,23 @@ class _Site:
         self._random = random
         self._style = random.choice(["semantic", "semantic", "named", "named", "anonymous"])
         self._paragraph_tag = random.choice(["p", "p", "p", "div"])
+        self._furnishing = random.choice([1, 1, 1, 1, 0.5, 0])
 
     def page(self) -> str:
         title = self._phrase(3, 12)
-        headline = self._main("h1", title) if self._chance(0.85) else ""
+        headline = self._main("h1", title) if self._chance(0.75) else ""
         if self._style == "semantic" and self._chance(0.25):
             headline = f"<header>{headline}{self._some(0.5, 'sharing')}</header>"
         outer_headline, headline = (headline, "") if self._chance(0.25) else ("", headline)
-        article = outer_headline + self._part("content", headline + self._article_body())
+        article = headline + (self._article_body() if self._chance(0.8) else self._note())
+        article = outer_headline + (self._part("content", article) if self._chance(0.8) else article)
         columns = [article + self._some(0.4, "sharing", "sidebar", "comments"), self._some(0.5, "sidebar", "advert")]
         if self._chance(0.5):
             columns[0] = f"<main>{columns[0]}</main>" if self._style == "semantic" else f"<div>{columns[0]}</div>"
         self._random.shuffle(columns)
-        frames = ["{}{}", "{}{}", "<div>{}{}</div>", "<table><tr><td>{}</td><td>{}</td></tr></table>"]
         above = self._some(0.7, "header", "menu") + self._some(0.3, "notice", "advert", "form")
         below = self._some(0.2, "form", "advert", "comments") + self._some(0.8, "footer") + self._some(0.2, "notice")
-        return f"<title>{title}</title><body>{above}{self._random.choice(frames).format(*columns)}{below}</body>"
+        return f"<title>{title}</title><body>{self._random.choice(_FRAMES).format(above, *columns, below)}</body>"
 
     def _article_body(self) -> str:
         """Furniture stands inside an article only where its markup gives it away."""
@@ -61,6 +71,9 @@ class _Site:
         frame = self._random.choice(["{}", "{}", "{}", "<section>{}</section>", "<div>{}</div>"])
         return "".join(map(frame.format, sections)) + self._some(5 * inset, "sharing", "footer", "comments")
 
+    def _note(self) -> str:
+        return self._main(self._random.choice(["p", "p", "div", "section"]), self._prose(2, 200))
+
     def _passage(self) -> str:
         def items(tag: str, most_words: int) -> str:
             return "".join(self._main(tag, self._phrase(1, most_words)) for _ in range(self._count(2, 5)))
@@ -118,11 +131,13 @@ class _Site:
     def _part(self, part: str, inner: str) -> str:
         if self._style == "semantic" and part in _SEMANTIC_TAGS:
             return "<{0}>{1}</{0}>".format(_SEMANTIC_TAGS[part], inner)
+        if self._style == "anonymous" and part == "footer" and self._chance(0.5):
+            return f"{inner}<hr>"
         name = "" if self._style == "anonymous" else self._random.choice(_NAMES[part])
         return '<{0} class="{1}">{2}</{0}>'.format(self._random.choice(["div", "div", "div", "section"]), name, inner)
 
     def _some(self, chance: float, *parts: str) -> str:
-        return "".join(self._furniture(part) for part in parts if self._chance(chance))
+        return "".join(self._furniture(part) for part in parts if self._chance(chance * self._furnishing))
 
     def _main(self, tag: str, text: str) -> str:
         self.main_blocks.append(text)
