@@ -106,7 +106,7 @@ def identify_languages(
 
     def likeliest(chances: str) -> Column:
         place = F.call_function("array_position", F.col(chances), F.array_max(chances))
-        return F.element_at(F.lit(languages), place.cast("int"))
+        return F.get(F.lit(languages), place.cast("int") - 1)
 
     return fused.withColumn("posterior", _normalised(F.transform("prior", posterior))).select(
         "key.*",
