@@ -1,10 +1,12 @@
 """Named queries that apply one operator, with its default settings, to a whole table of the corpus.
 
-Where SQL can state a result, the statement stands beside the query in DuckDB's dialect.
+Where SQL can state a part of a result, the statement stands beside the query in DuckDB's dialect.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,16 @@ from marquee.llm.language_profiles import learn_profiles
 from marquee.llm.line_dedup import dedup_lines
 from marquee.llm.quality_rules import quality_report
 from marquee.llm.tables import read_corpus
+from marquee.llm.text_measures import SYMBOLS, WORD
 from marquee.llm.toxicity import learn_lexicon, score_toxicity
 from marquee.llm.vocabulary import load_vocabulary
 
+# DuckDB has no CRC-32, so this works out that of the id's text bit by bit.
+_CRC32_SQL = """xor(4294967295, list_reduce(
+    [ascii(digit)::BIGINT FOR digit IN string_split(doc_id::VARCHAR, '')],
+    lambda crc, byte: list_reduce(range(8), lambda bits, step: xor(bits >> 1, (bits & 1) * 3988292384), xor(crc, byte)),
+    4294967295))"""
+
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
@@ -46,6 +55,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+UNIGRAM_SCORES_SQL = rf"""
+WITH tokens AS (
+    SELECT doc_id, {_CRC32_SQL} % 7 = 2 AS held_out,
+           unnest(regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}')
+                  || [' ']) AS token
+    FROM documents),
+counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT sum(seen)::BIGINT AS train_tokens, count(*) AS n_distinct FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+       sum(log10((coalesce(seen, 0) + 1) / (train_tokens + n_distinct + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL"""
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and give digests of both."""
     vocabulary = load_vocabulary()
@@ -85,6 +107,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(read_corpus(spark, data_dir, "documents"))
 
 
+TEXT_MEASURES_SQL = rf"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(whole, '{WORD}') AS words, len(regexp_extract_all(whole, '[{SYMBOLS}]')) AS symbols,
+           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS whole FROM documents)),
+windows AS (
+    SELECT doc_id, unnest([{{'first': n, 'words': words[n:n + 7]}} FOR n IN range(1, len(words) - 6)]) AS own FROM split),
+repeats AS (SELECT doc_id, own.first FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, own.words) > 1),
+covered AS (SELECT doc_id, count(DISTINCT first + step) AS repeated FROM repeats, range(8) steps(step) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,
+       symbols AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(repeated, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)"""
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document belongs to one of several folds, by a checksum of its id. A null id belongs to none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -28,8 +28,8 @@ POSTINGS_PER_BUCKET = 2_000_000
 
 # The most widespread shingles are settled where they lie, so that none of them can flood a bucket.
 MOST_COMMON_SHINGLES = 1_000_000
+LEAST_COMMON_HOLDERS = 256
 _LEAST_HOLDERS_IN_BLOCK = 4
-_LEAST_HOLDERS_IN_ALL = 256
 _AFTER_ALL_COUNTED = 1 << 48
 
 
@@ -82,7 +82,7 @@ def _common_shingles(described: DataFrame) -> pa.Table:
     seen = described.select("row_key", F.inline(F.arrays_zip("common", "holders")))
     block = F.bit_xor(F.xxhash64("row_key", "holders"))
     totals = seen.groupBy("common").agg(F.sum("holders").alias("holders"), block.alias("block"))
-    commonest = totals.where(F.col("holders") >= _LEAST_HOLDERS_IN_ALL).orderBy(F.desc("holders"), "common")
+    commonest = totals.where(F.col("holders") >= LEAST_COMMON_HOLDERS).orderBy(F.desc("holders"), "common")
     rank = F.col("holders") + _AFTER_ALL_COUNTED
     return commonest.limit(MOST_COMMON_SHINGLES).select("common", rank.alias("rank"), "block").toArrow()
 
