@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +32,6 @@ class Settings:
     implicit: bool = False
     """Read a value as the strength of an interaction, not as stars."""
     seed: int = 42
-    blocks: int | None = None
-    """Into how many blocks users and movies are split; by default this follows the number of ratings."""
 
     def __post_init__(self) -> None:
         if self.rank < 1 or self.iterations < 1 or self.regularisation <= 0:
@@ -115,5 +113,5 @@ class ModelStore:
         version = self.table.version(number)
         if not version.number:
             raise FileNotFoundError("no model has been saved here")
-        notes = version.notes
-        return FactorModel(self.table.read(version.number), Settings(**notes["settings"]), **notes["sizes"])
+        settings = Settings(**{field.name: version.notes["settings"][field.name] for field in fields(Settings)})
+        return FactorModel(self.table.read(version.number), settings, **version.notes["sizes"])

@@ -1,47 +1,29 @@
-"""Training by alternating least squares.
+"""Training by alternating least squares, in the same way at every size.
 
-MLlib does the fitting. It takes only 32-bit ids, so wider ones get a stand-in for the duration. It also
-keeps all ratings of a user or movie in one task's memory; data for which that is too much is fitted
-to the same objective with joins and combinable sums instead.
+The same ratings and settings give the same model on any cluster, up to rounding.
 """
 
 from __future__ import annotations
 
-import math
-from typing import NamedTuple
-
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.analytics.ratings import MOVIE, PAIR, USER, identified_ratings, usable_ratings, users_and_movies
-from marquee.models.factors import FactorModel, Settings, vector_bytes, with_vectors
-from marquee.operators.bipartite import bipartite_graph
-from marquee.operators.joins import NARROW_ROW_BYTES, lookup
+from marquee.models.factors import FactorModel, Settings, with_vectors
+from marquee.operators.factorisation import BlockedEdges, Objective
 from marquee.operators.least_squares import outer_product_sums, solve_per_key
-from marquee.operators.ranking import position_in_partition
-from marquee.operators.sizing import task_count
 from marquee.operators.vector_search import Vectors
-from marquee.workspace import materialize, materialize_measured
-
-RATINGS_PER_BLOCK = 16_000_000
-# Every user block exchanges messages with every movie block, which limits their useful number.
-MOST_BLOCKS = 4_096
-# The lineage of MLlib's default of ten iterations is deep enough to overflow a thread's stack now and then.
-ITERATIONS_PER_CHECKPOINT = 5
-
-_LEAST_RATINGS_PER_BLOCK = 100_000
-_LARGEST_INT = 2**31 - 1
+from marquee.workspace import materialize
 
 
 def train(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
     """Fit a model to the usable ones among ``ratings``; repeated ratings all count.
 
     An implicit model learns instead how often each user rated each movie, whatever the stars.
+    Ratings so large that a vector no longer fits a float raise an error.
     """
     if settings.implicit:
-        strengths = identified_ratings(ratings).groupBy(PAIR).agg(F.count("*").cast("double").alias("rating"))
-        ratings = materialize(strengths, "engagement")
+        ratings = identified_ratings(ratings).groupBy(PAIR).agg(F.count("*").cast("double").alias("rating"))
     return TrainingSet(ratings).fit(settings)
 
 
@@ -51,130 +33,36 @@ def solve_side(ratings: DataFrame, key: str, other_side: Vectors, settings: Sett
     Ratings that ``other_side`` has no vector for are left out.
     """
     (other_key,) = set(PAIR) - {key}
-    edges = with_vectors(ratings.withColumn("weight", F.lit(1)), other_key, other_side, settings.rank)
-    return _solved(edges, key, other_side.rows, settings)
-
-
-def _solved(edges: DataFrame, key: str, other_side: DataFrame, settings: Settings) -> DataFrame:
-    """Each edge stands for ``weight`` ratings that add up to ``rating``, and has the other side's ``vector``."""
-    count, total = F.col("weight"), F.col("rating")
-    weight, target, shared_gram = count, total, None
+    weight, target, shared_gram = F.lit(1), F.col("rating"), None
     if settings.implicit:
-        weight, target = total, total + count
-        shared_gram = list(other_side.agg(*outer_product_sums(settings.rank, F.lit(1.0))).first())
-    observations = edges.select(key, count, weight, target, "vector")
-    observations = observations.toDF("id", "row_count", "weight", "target", "vector")
+        weight, target = target, target + 1
+        shared_gram = list(other_side.rows.agg(*outer_product_sums(settings.rank, F.lit(1.0))).first())
+    rated = with_vectors(ratings, other_key, other_side, settings.rank).select(key, F.lit(1), weight, target, "vector")
+    observations = rated.toDF("id", "row_count", "weight", "target", "vector")
     return solve_per_key(observations, settings.rank, settings.regularisation, shared_gram)
 
 
-class _Sizes(NamedTuple):
-    users: int
-    movies: int
-    ratings: int
-    busiest: int
-    """The most ratings that any one user or movie has."""
-    wide_ids: int
-    partitions: int
-    longest_partition: int
-
-    @property
-    def fit_in_blocks(self) -> bool:
-        """Whether MLlib can number the users and movies, and hold each block in one task."""
-        has_codes = not self.wide_ids or self.partitions * self.longest_partition <= _LARGEST_INT
-        return has_codes and self.busiest <= RATINGS_PER_BLOCK and self.ratings <= RATINGS_PER_BLOCK * MOST_BLOCKS
-
-
 class TrainingSet:
-    """Ratings whose users and movies have been counted once, for any number of fits."""
+    """Ratings that have been read and laid out once, for any number of fits."""
 
     def __init__(self, ratings: DataFrame) -> None:
         self._ratings = usable_ratings(ratings).select(*PAIR, "rating")
-        both_ends = F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "movie_id").alias("is_user", "entity_id")
-        counts = self._ratings.select(both_ends).groupBy("is_user", "entity_id").agg(F.count("*").alias("rating_count"))
-        is_user, is_wide = F.col("is_user"), ~F.col("entity_id").between(0, _LARGEST_INT)
-        places = {"partition": F.spark_partition_id(), "position": position_in_partition()}
-        entities, sizes = materialize_measured(
-            counts.sortWithinPartitions("entity_id", "is_user").withColumns(places),
-            "entities",
-            users=F.count_if(is_user),
-            movies=F.count_if(~is_user),
-            ratings=F.sum(F.when(is_user, F.col("rating_count"))),
-            busiest=F.max("rating_count"),
-            wide_ids=F.count_if(is_wide),
-            partitions=F.max("partition") + 1,
-            longest_partition=F.max("position") + 1,
-        )
-        self._sizes = _Sizes(**sizes)
-        # An id that fits stands for itself, so only the others need looking up. Their places in the table
-        # are unique, and give them negative codes.
-        code = F.when(is_wide, -1 - F.col("position") * (self._sizes.partitions or 1) - F.col("partition"))
-        self._entities = entities.withColumns({"kind": F.when(is_user, USER).otherwise(MOVIE), "code": code})
+        self._edges = BlockedEdges(self._ratings)
 
     def fit(self, settings: Settings = Settings()) -> FactorModel:
         """Without ratings, the model knows no one and recommends nothing."""
-        if not self._sizes.users:
-            factors = self._entities.withColumn("factors", F.lit(None).cast("array<float>"))
-        elif self._sizes.fit_in_blocks:
-            factors = self._fit_in_blocks(settings)
-        else:
-            factors = self._fit_by_sums(settings)
-        return self._model(factors, settings)
+        objective = Objective(settings.rank, settings.regularisation, settings.implicit, settings.seed)
+        vectors = self._edges.factorise(objective, settings.iterations)
+        return _model(vectors.withColumn("is_left", F.when(F.col("is_left"), USER).otherwise(MOVIE)), settings)
 
     def by_popularity(self) -> FactorModel:
         """The model to beat, which needs no fitting: for every user, a movie scores its number of ratings."""
-        weight = F.when(F.col("kind") == MOVIE, F.col("rating_count")).otherwise(1).cast("float")
-        return self._model(self._entities.withColumn("factors", F.array(weight)), Settings(rank=1))
-
-    def _model(self, factors: DataFrame, settings: Settings) -> FactorModel:
-        factors = materialize(factors.select("kind", "entity_id", "rating_count", "factors"), "factors")
-        return FactorModel(factors, settings, self._sizes.users, self._sizes.movies)
-
-    def _fit_in_blocks(self, settings: Settings) -> DataFrame:
-        blocks = settings.blocks or self._block_count()
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            implicitPrefs=settings.implicit,
-            seed=settings.seed,
-            checkpointInterval=ITERATIONS_PER_CHECKPOINT,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            userCol="user_id",
-            itemCol="movie_id",
-        ).fit(self._coded_ratings())
-        vectors = users_and_movies(
-            fitted.userFactors.toDF("user_id", "factors"), fitted.itemFactors.toDF("movie_id", "factors")
-        )
-        entities = self._entities.withColumn("code", F.coalesce("code", "entity_id"))
-        return vectors.withColumnRenamed("entity_id", "code").join(entities, ["kind", "code"])
-
-    def _coded_ratings(self) -> DataFrame:
-        coded = self._ratings
-        for kind, key in zip((USER, MOVIE), PAIR, strict=True):
-            wide = self._entities.where((F.col("kind") == kind) & F.col("code").isNotNull())
-            codes = wide.select(F.col("entity_id").alias(key), "code")
-            coded = lookup(coded, codes, key, self._sizes.wide_ids * NARROW_ROW_BYTES, "left")
-            coded = coded.withColumn(key, F.coalesce("code", key).cast("int")).drop("code")
-        return coded
-
-    def _block_count(self) -> int:
-        """A prime, as MLlib assigns blocks by remainder and ids are often handed out in even steps."""
-        spark = self._ratings.sparkSession
-        wanted = task_count(spark, self._sizes.ratings, _LEAST_RATINGS_PER_BLOCK, RATINGS_PER_BLOCK)
-        return next(n for n in range(max(wanted, 2), 1, -1) if all(n % d for d in range(2, math.isqrt(n) + 1)))
-
-    def _fit_by_sums(self, settings: Settings) -> DataFrame:
-        """Repeated pairs are summed first, and only vectors and sums move while the ratings stay in place."""
-
-        def solved(edges: DataFrame, key: str, other_side: DataFrame) -> DataFrame:
-            return materialize(_solved(edges, key, other_side, settings), "vectors").withColumnRenamed("id", key)
-
-        noise = (F.hash(F.lit(settings.seed), F.lit(axis), "user_id") / _LARGEST_INT for axis in range(settings.rank))
-        user_ids = self._entities.where(F.col("kind") == USER).select(F.col("entity_id").alias("user_id"))
-        users = user_ids.withColumn("vector", F.array(*map(F.abs, noise)))
-        with bipartite_graph(self._ratings, *PAIR, vector_bytes(settings.rank)) as graph:
-            for _ in range(settings.iterations):
-                movies = solved(graph.with_large_values(users), "movie_id", users)
-                users = solved(graph.with_small_values(movies), "user_id", movies)
-        return users_and_movies(users, movies).toDF("kind", "entity_id", "rating_count", "factors")
+        counts = users_and_movies(*(self._ratings.groupBy(key).count() for key in PAIR))
+        weight = F.when(F.col("kind") == MOVIE, F.col("count")).otherwise(1).cast("float")
+        return _model(materialize(counts.withColumn("factors", F.array(weight)), "factors"), Settings(rank=1))
+
+
+def _model(vectors: DataFrame, settings: Settings) -> FactorModel:
+    factors = vectors.toDF("kind", "entity_id", "rating_count", "factors")
+    sizes = factors.agg(*(F.count_if(F.col("kind") == kind) for kind in (USER, MOVIE))).first()
+    return FactorModel(factors, settings, *sizes)

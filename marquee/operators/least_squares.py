@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A ridge below this share of a matrix's trace would be lost to rounding, and leave the system singular.
+_LEAST_RELATIVE_RIDGE = 1e-12
+
 
 def outer_product_sums(rank: int, weight: Column) -> list[Column]:
     """Aggregates for the upper triangle of the weighted sum of ``vector`` times its own transpose."""
@@ -34,14 +37,36 @@ def solve_per_key(
     )
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, columns = np.triu_indices(rank)
         for batch in batches:
-            triangles = batch["gram"].flatten().to_numpy().reshape(-1, len(rows)) + np.asarray(shared_gram or 0.0)
-            matrices = np.empty((batch.num_rows, rank, rank))
-            matrices[:, rows, columns] = matrices[:, columns, rows] = triangles
-            matrices += ridge_per_row * batch["row_count"].to_numpy()[:, None, None] * np.eye(rank)
-            solved = np.linalg.solve(matrices, batch["moments"].flatten().to_numpy().reshape(-1, rank, 1))
-            vectors = pa.ListArray.from_arrays(np.arange(0, solved.size + 1, rank), solved.astype(np.float32).ravel())
-            yield pa.record_batch({"id": batch["id"], "row_count": batch["row_count"], "vector": vectors})
+            moments = batch["moments"].flatten().to_numpy().reshape(-1, rank)
+            triangles = batch["gram"].flatten().to_numpy().reshape(len(moments), -1) + np.asarray(shared_gram or 0.0)
+            solved = solve_ridge(triangles, moments, ridge_per_row * batch["row_count"].to_numpy())
+            yield pa.record_batch({"id": batch["id"], "row_count": batch["row_count"], "vector": float_lists(solved)})
 
     return equations.mapInArrow(solve, "id bigint, row_count bigint, vector array<float>")
+
+
+def solve_ridge(triangles: np.ndarray, moments: np.ndarray, ridges: np.ndarray) -> np.ndarray:
+    """Solve, in double precision, one symmetric system per row, given its upper triangle."""
+    rank = moments.shape[1]
+    rows, columns = np.triu_indices(rank)
+    matrices = np.empty((len(moments), rank, rank))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = triangles
+    diagonals = np.einsum("nii->ni", matrices)
+    diagonals += np.maximum(ridges, _LEAST_RELATIVE_RIDGE * diagonals.sum(axis=1))[:, None]
+    return np.linalg.solve(matrices, moments[:, :, None])[:, :, 0]
+
+
+def to_single_precision(values: np.ndarray) -> np.ndarray:
+    """Round to the precision in which vectors and scores are kept, refusing what it cannot hold."""
+    with np.errstate(over="ignore"):
+        rounded = values.astype(np.float32)
+    if not np.isfinite(rounded).all():
+        raise OverflowError("a vector or score is too large for a float; look for an absurdly large rating")
+    return rounded
+
+
+def float_lists(vectors: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of ``array<float>``."""
+    offsets = np.arange(0, vectors.size + 1, vectors.shape[1])
+    return pa.ListArray.from_arrays(offsets, to_single_precision(vectors).ravel())

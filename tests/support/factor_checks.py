@@ -5,10 +5,13 @@ Each public function is named after a query and takes its result and the folder
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from marquee.operators.factorisation import starting_vectors
 from marquee.plans.recommender import FIRST_HELD_OUT_SECOND
 from marquee.plans.sql_fragments import CATALOG, USABLE
 from tests.support.tables import sql_frame
@@ -26,12 +29,15 @@ def als_train_factors(result, data_dir):
         counts = result[result.kind == kind].set_index("entity_id").rating_count
         assert counts.to_dict() == usable[key].value_counts().to_dict()
     assert _error_of_vectors(result, usable) < 0.5
+    scores, expected = _vectors(result, "user") @ _vectors(result, "movie").T, _expected_scores(data_dir)
+    assert (scores - expected).abs().to_numpy().max() < _SCORE_TOLERANCE
 
 
 def als_topk_all(result, data_dir):
     usable = _usable(data_dir)
     _assert_lists(result, "user_id", set(usable.user_id), "movie_id", set(usable.movie_id), 3)
     _assert_scores_fit(result, usable)
+    _assert_highest(result, "user_id", "movie_id", _expected_scores(data_dir))
 
 
 def als_requested_users(result, data_dir):
@@ -39,12 +45,14 @@ def als_requested_users(result, data_dir):
     served = {user for user in usable.user_id if str(user) in requested}
     _assert_lists(result, "user_id", served, "movie_id", set(usable.movie_id), 3)
     _assert_scores_fit(result, usable)
+    _assert_highest(result, "user_id", "movie_id", _expected_scores(data_dir))
 
 
 def als_movie_audience(result, data_dir):
     usable = _usable(data_dir)
     _assert_lists(result, "movie_id", set(usable.movie_id), "user_id", set(usable.user_id), 10)
     _assert_scores_fit(result, usable)
+    _assert_highest(result, "movie_id", "user_id", _expected_scores(data_dir).T)
 
 
 def als_unseen_top3(result, data_dir):
@@ -82,6 +90,7 @@ def personal_hot_list(result, data_dir):
     in_order = result.sort_values(["user_id", "score", "movie_id"], ascending=[True, False, True])
     assert (in_order.rank_no == in_order.groupby("user_id").cumcount() + 1).all()
     _assert_scores_fit(result, usable)
+    _assert_highest(result, "user_id", "movie_id", _expected_scores(data_dir)[hot.index])
 
 
 def approx_recommendations(result, data_dir):
@@ -175,12 +184,14 @@ def recommend_job(result, data_dir):
     _assert_lists(lists, "user_id", set(sorted(set(usable.user_id))[:5]), "movie_id", set(usable.movie_id), 3)
     firsts = lists[lists.rank_no == 1].set_index("user_id").score
     assert (firsts >= usable.groupby("user_id").rating.mean()[firsts.index]).all()
+    _assert_highest(lists, "user_id", "movie_id", _expected_scores(data_dir))
 
 
 def recommend_all_users_job(result, data_dir):
     usable, fresh = _usable(data_dir), _typed_store_rows(result[result.refreshed], data_dir)
     assert fresh.user_id.value_counts().to_dict() == dict.fromkeys(usable.user_id, 3)
     _assert_scores_fit(fresh, usable)
+    _assert_highest(fresh, "user_id", "movie_id", _expected_scores(data_dir))
     stored = sql_frame(data_dir, "SELECT * EXCLUDE (written_at), false AS refreshed FROM stored_recos")
     untouched = stored[~stored.row_key.isin(fresh.row_key)]
     assert sorted(result[~result.refreshed].itertuples(index=False)) == sorted(untouched.itertuples(index=False))
@@ -229,6 +240,31 @@ def _assert_best(listed, scores, k, tolerance=_SCORE_TOLERANCE):
     assert list(scores[listed]) == pytest.approx(list(scores.nlargest(k)), abs=tolerance)
 
 
+@cache
+def _expected_scores(data_dir) -> pd.DataFrame:
+    """Users by movies, from a fit with the default settings that solves for one vector at a time."""
+    usable = _usable(data_dir)
+    (users, user_ids), (movies, movie_ids) = (pd.factorize(usable[key].to_numpy(), sort=True) for key in PAIR)
+
+    def solve(own, partners):
+        groups = pd.Series(own).groupby(own).indices.values()
+        systems = ((partners[rows], usable.rating.to_numpy()[rows]) for rows in groups)
+        return np.array([np.linalg.solve(x.T @ x + 0.01 * len(x) * np.eye(10), x.T @ y) for x, y in systems])
+
+    user_vectors = starting_vectors(user_ids, rank=10, seed=42)
+    for _ in range(10):
+        movie_vectors = solve(movies, user_vectors[users])
+        user_vectors = solve(users, movie_vectors[movies])
+    return pd.DataFrame(user_vectors @ movie_vectors.T, user_ids, movie_ids)
+
+
+def _assert_highest(result, owner, member, scores):
+    """Every list holds the members with the highest ``scores`` in its owner's row, and states those scores."""
+    for own, listed in result.sort_values("score", ascending=False).groupby(owner):
+        _assert_best(listed[member], scores.loc[own], len(listed))
+        assert list(listed.score) == pytest.approx(list(scores.loc[own][listed[member]]), abs=_SCORE_TOLERANCE)
+
+
 def _assert_lists(result, owner, owners, member, members, k):
     """Every owner has ``k`` different members, numbered from 1 by falling, finite score."""
     in_order = result.sort_values([owner, "rank_no"])

@@ -7,11 +7,15 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from marquee.analytics.ratings import users_and_movies
 from marquee.models import training
 from marquee.models.evaluation import held_out_error, split_by_pair
-from marquee.models.factors import ModelStore, Settings
+from marquee.models.factors import FactorModel, ModelStore, Settings
 from marquee.models.forecast import backtest_latest_day
 from marquee.models.training import train
+from marquee.operators import factorisation
+from marquee.operators.joins import BROADCAST_SETTING
+from marquee.session import session_settings
 from tests.support import sample
 from tests.support.tables import at, frame, rows
 
@@ -44,10 +48,19 @@ def test_wide_ids_keep_their_own_vectors(model, split):
     assert held_out_error(model, split) < 0.1
 
 
-def test_a_seed_gives_the_same_model_however_the_ratings_are_laid_out(model, split):
-    again = train(split.training.repartition(5), SMALL)
+@pytest.mark.parametrize(
+    ("edges_per_block", "most_edges_per_node", "broadcast_bytes"), [(300, 20, "1000000"), (110, 19, "0")]
+)
+def test_a_seed_gives_the_same_model_however_the_work_is_divided(
+    spark, monkeypatch, model, split, edges_per_block, most_edges_per_node, broadcast_bytes
+):
+    monkeypatch.setattr(factorisation, "EDGES_PER_BLOCK", edges_per_block)
+    monkeypatch.setattr(factorisation, "MOST_EDGES_PER_NODE", most_edges_per_node)
+    with session_settings(spark, {BROADCAST_SETTING: broadcast_bytes, "spark.sql.shuffle.partitions": "3"}):
+        again = train(split.training.repartition(5), SMALL)
+    assert rows(again.factors.drop("factors")) == rows(model.factors.drop("factors"))
     first, second = (np.array([vector for *_, vector in rows(each.factors)]) for each in (model, again))
-    assert second == pytest.approx(first, abs=1e-4)
+    assert second == pytest.approx(first, abs=1e-5)
 
 
 def test_a_saved_model_keeps_its_settings_and_scores(spark, tmp_path, model, split):
@@ -64,40 +77,46 @@ def test_strangers_get_no_prediction(spark, model):
     assert rows(model.predict(pairs).drop("prediction")) == [(1, 1)]
 
 
-def test_ratings_too_heavy_for_a_block_are_fitted_by_sums(monkeypatch, split):
-    monkeypatch.setattr(training, "RATINGS_PER_BLOCK", 10)
-    monkeypatch.setattr(training, "ALS", None)
-    assert held_out_error(train(split.training, SMALL), split) < 0.1
-
-
 @pytest.mark.parametrize("implicit", [False, True])
-def test_summing_repeated_pairs_first_counts_every_rating(monkeypatch, split, implicit):
-    monkeypatch.setattr(training, "RATINGS_PER_BLOCK", 10)
+def test_blocks_and_split_users_count_every_rating(monkeypatch, split, implicit):
+    monkeypatch.setattr(factorisation, "EDGES_PER_BLOCK", 300)
+    monkeypatch.setattr(factorisation, "MOST_EDGES_PER_NODE", 20)
     ratings = split.training.union(split.training.where("movie_id < 5").withColumn("rating", F.lit(1.0)))
-    _assert_users_are_solved(ratings, implicit)
+    fitted = training.TrainingSet(ratings).fit(replace(SMALL, iterations=1, implicit=implicit))
+    _assert_users_are_solved(ratings, fitted)
 
 
 @pytest.mark.parametrize("implicit", [False, True])
-def test_solving_by_sums_has_the_same_objective_as_mllib(split, implicit):
-    _assert_users_are_solved(split.training, implicit)
-
-
-def _assert_users_are_solved(ratings, implicit):
+def test_the_objective_and_the_lists_are_those_of_mllib(spark, implicit):
+    ratings, settings = frame(spark, RATINGS, sample.RATINGS), Settings(rank=2, iterations=2, implicit=implicit)
+    plain = ALS(rank=2, maxIter=2, regParam=0.01, implicitPrefs=implicit, userCol="user_id", itemCol="movie_id")
+    fitted = plain.setSeed(42).setNumBlocks(1).fit(ratings)
+    sides = fitted.userFactors.toDF("user_id", "factors"), fitted.itemFactors.toDF("movie_id", "factors")
+    factors = users_and_movies(*sides).withColumn("entity_id", F.col("entity_id").cast("bigint"))
+    theirs = FactorModel(factors, settings, user_count=5, movie_count=6)
+    _assert_users_are_solved(ratings, theirs)
+    lists = fitted.recommendForAllUsers(3).select("user_id", F.posexplode("recommendations.movie_id"))
+    assert rows(theirs.recommend().select("user_id", F.col("rank_no") - 1, "movie_id")) == rows(lists)
+
+
+def _assert_users_are_solved(ratings, fitted):
     """A fit solves for the users last, so solving for them once more, rating by rating, must change nothing."""
-    fitted = training.TrainingSet(ratings).fit(replace(SMALL, iterations=1, implicit=implicit))
     solved = training.solve_side(ratings, "user_id", fitted.movies, fitted.settings)
     ours, theirs = (np.array([row[-1] for row in rows(vectors)]) for vectors in (solved, fitted.users.rows))
     assert ours == pytest.approx(theirs, abs=1e-4)
 
 
-def test_the_lists_are_those_of_mllibs_own_recommender(spark):
+def test_a_few_ratings_are_reproduced_and_rated_movies_stay_eligible(spark):
     ratings = frame(spark, RATINGS, sample.RATINGS)
-    ours = train(ratings, Settings(blocks=10)).recommend().select("user_id", F.col("rank_no") - 1, "movie_id")
-    plain = ALS(maxIter=10, regParam=0.01, seed=42, userCol="user_id", itemCol="movie_id")
-    fitted = plain.setCheckpointInterval(training.ITERATIONS_PER_CHECKPOINT).fit(ratings)
-    theirs = fitted.recommendForAllUsers(3).select("user_id", F.posexplode("recommendations.movie_id"))
-    assert rows(ours) == rows(theirs)
-    assert [movie for user, _, movie in rows(ours) if user == 3] == [103, 104, 102]
+    fitted = train(ratings)
+    assert all(prediction == pytest.approx(stars, abs=0.05) for *_, stars, prediction in rows(fitted.predict(ratings)))
+    assert {103, 104} <= {movie for user, _, movie, _ in rows(fitted.recommend()) if user == 3}
+
+
+@pytest.mark.parametrize("stars", [1e39, 1e300])
+def test_a_score_that_no_float_holds_is_an_error_and_not_an_empty_list(spark, stars):
+    with pytest.raises(Exception, match="too large for a float"):
+        train(frame(spark, RATINGS, [*sample.RATINGS, (1, 103, stars)]), Settings(iterations=2)).recommend().collect()
 
 
 def test_a_forecast_learns_growth_and_never_sees_the_day_it_forecasts(spark):
