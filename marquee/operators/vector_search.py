@@ -1,26 +1,29 @@
 """Exact top-k by dot product, without ever forming the table of all pairs.
 
-Items are cut into shards by falling length and queries into blocks. A task multiplies one block by
-one shard and keeps ``k`` matches per query. Every query first meets the longest items; it goes on to
-another shard only if that shard's longest item could still beat its k-th match, since a dot product
-is at most the product of the lengths (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
+Items are cut into shards (:mod:`vector_shards`) and each shard's queries into blocks. A task multiplies one block by
+its shard and keeps ``k`` matches per query. Every query first meets its most promising shard; it goes on to another
+only if that shard's lengths and directions could still beat its k-th match (Teflioudi, Gemulla and Mykytiuk, SIGMOD
+2015). A shard is copied once per block of the queries that probe it, and not at all if none does.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numeric import number_array
 from marquee.operators.joins import NARROW_ROW_BYTES, lookup
-from marquee.operators.ranking import number_rows, top_k_per_group
+from marquee.operators.least_squares import to_single_precision
+from marquee.operators.ranking import top_k_per_group
 from marquee.operators.sizing import piece_count, task_count
 from marquee.operators.tiling import apply_per_tile, each_of, one_of
+from marquee.operators.vector_shards import ShardBounds, shard_bounds, shards_by_direction, shards_by_length
 from marquee.workspace import materialize
 
 ITEMS_PER_SHARD = 16_384
@@ -30,8 +33,6 @@ _MATCH_SCHEMA = "query_id bigint, rank_no int, item_id bigint, score float"
 _LEAST_QUERIES_PER_BLOCK = 512
 # Scores are computed in strips of this many, which stay in the processor's cache.
 _SCORES_PER_STRIP = 1 << 17
-# Covers the rounding of scores to single precision when they are compared with their upper bound.
-_BOUND_SLACK = 1.000001
 
 
 class Vectors(NamedTuple):
@@ -41,28 +42,33 @@ class Vectors(NamedTuple):
     size: int
 
 
-def vector_length(vector: Column | str) -> Column:
-    """The Euclidean length of an array column."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
-
-
-def best_matches(queries: Vectors, items: Vectors, k: int, excluded: DataFrame | None = None) -> DataFrame:
+def best_matches(
+    queries: Vectors, items: Vectors, k: int, excluded: DataFrame | None = None, by_direction: bool = False
+) -> DataFrame:
     """``(query_id, rank_no, item_id, score)``: each query's ``k`` best items, ties going to the smaller id.
 
     ``excluded`` holds ``(query_id, item_id)`` pairs that must not be returned, however many there are.
+    ``by_direction`` gives the same result, at less cost where the items are equally long.
+    A score that a float cannot hold raises an error.
     """
-    first_probes = queries.rows.withColumn("shard", F.lit(0))
     if items.size <= ITEMS_PER_SHARD:
-        return _search(first_probes, queries.size, items.rows.withColumn("shard", F.lit(0)), 1, k, excluded)
+        probes, only_shard = (side.rows.withColumn("shard", F.lit(0)) for side in (queries, items))
+        return _search(probes, {0: queries.size}, Vectors(only_shard, items.size), k, excluded)
+
+    if by_direction:
+        rows = materialize(shards_by_direction(items.rows, items.size, ITEMS_PER_SHARD), "shards")
+    else:
+        rows = shards_by_length(items.rows, ITEMS_PER_SHARD)
+    bounds = shard_bounds(rows)
 
-    shards = piece_count(items.size, ITEMS_PER_SHARD)
-    by_length = number_rows(items.rows.withColumn("length", vector_length("vector")), [F.desc("length"), "id"])
-    sharded = by_length.withColumn("shard", F.floor((F.col("rank_no") - 1) / ITEMS_PER_SHARD).cast("int"))
-    longest, others = sharded.where(F.col("shard") == 0), sharded.where(F.col("shard") > 0)
-    first = materialize(_search(first_probes, queries.size, longest, 1, k, excluded), "first-matches")
-    probes = _promising_probes(queries.rows, first.where(F.col("rank_no") == k), others)
-    found = first.union(_search(probes, queries.size, others, shards, k, excluded))
-    return top_k_per_group(found, ["query_id"], [F.desc("score"), "item_id"], k)
+    def search(asking: DataFrame, is_first: bool) -> DataFrame:
+        probes = materialize(_probes(asking, bounds, is_first), "probes")
+        return _search(probes, dict(probes.groupBy("shard").count().collect()), Vectors(rows, items.size), k, excluded)
+
+    first = materialize(search(queries.rows, is_first=True), "first-matches")
+    bars = first.where(F.col("rank_no") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar"))
+    further = search(queries.rows.join(bars, "id", "left").fillna(-np.inf, ["bar"]), is_first=False)
+    return top_k_per_group(first.union(further), ["query_id"], [F.desc("score"), "item_id"], k)
 
 
 def match_lists(matches: DataFrame) -> DataFrame:
@@ -71,39 +77,43 @@ def match_lists(matches: DataFrame) -> DataFrame:
     return matches.groupBy("query_id").agg(in_order["item_id"].alias("item_ids"))
 
 
-def _promising_probes(queries: DataFrame, kth_matches: DataFrame, items: DataFrame) -> DataFrame:
-    """Pair each query with the shards that might improve on its k-th match. One number per shard is collected."""
-    reaches = [reach for _, reach in sorted(items.groupBy("shard").agg(F.max("length")).collect())]
-    bar = F.coalesce("score", F.lit(float("-inf")))
-    promising = F.filter(number_array(reaches, "double"), lambda reach: reach * F.col("length") >= bar)
-    return (
-        queries.join(kth_matches.select(F.col("query_id").alias("id"), "score"), "id", "left")
-        .withColumn("length", vector_length("vector") * _BOUND_SLACK)
-        .select("id", "vector", F.posexplode(promising))
-        .withColumn("shard", F.col("pos") + 1)
-    )
+def _probes(queries: DataFrame, bounds: ShardBounds, is_first: bool) -> DataFrame:
+    """Pair each query with its most promising shard, or else with all others that might reach its ``bar``."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches if bounds.shards.size else ():
+            height = piece_count(_SCORES_PER_STRIP, bounds.shards.size)
+            for strip in (batch.slice(top, height) for top in range(0, batch.num_rows, height)):
+                possible = bounds.best_possible(_matrix(strip["vector"]))
+                is_best = np.arange(bounds.shards.size) == possible.argmax(axis=1, keepdims=True)
+                wanted = is_best if is_first else ~is_best & (possible >= strip["bar"].to_numpy()[:, None])
+                rows, columns = np.nonzero(wanted)
+                yield strip.select(["id", "vector"]).take(rows).append_column("shard", pa.array(bounds.shards[columns]))
+
+    return queries.mapInArrow(probe, f"id bigint, vector {dict(queries.dtypes)['vector']}, shard int")
 
 
 def _search(
-    probes: DataFrame, query_count: int, items: DataFrame, shards: int, k: int, excluded: DataFrame | None
+    probes: DataFrame, probe_counts: Mapping[int, int], items: Vectors, k: int, excluded: DataFrame | None
 ) -> DataFrame:
-    blocks = task_count(probes.sparkSession, query_count, _LEAST_QUERIES_PER_BLOCK, QUERIES_PER_BLOCK)
     if excluded is None:
         probes = probes.withColumn("excluded", F.lit(None).cast("array<bigint>"))
     else:
-        item_shards = items.select(F.col("id").alias("item_id"), "shard")
+        item_shards = items.rows.select(F.col("id").alias("item_id"), "shard")
         per_shard = (
-            lookup(excluded, item_shards, "item_id", shards * ITEMS_PER_SHARD * NARROW_ROW_BYTES)
+            lookup(excluded, item_shards, "item_id", items.size * NARROW_ROW_BYTES)
             .groupBy(F.col("query_id").alias("id"), "shard")
             .agg(F.collect_set("item_id").alias("excluded"))
         )
         probes = probes.join(per_shard, ["id", "shard"], "left")
-    tile = F.col("shard") * blocks + F.col("block")
-    query_side = probes.withColumn("block", one_of(blocks, "id")).select(tile.alias("tile"), "id", "vector", "excluded")
-    item_side = items.withColumn("block", each_of(blocks)).select(
-        tile.alias("tile"), F.col("id").alias("item_id"), F.col("vector").alias("item_vector")
-    )
-    return apply_per_tile(query_side, item_side, blocks * shards, lambda a, b: _best_in_tile(a, b, k), _MATCH_SCHEMA)
+    counts = np.array([probe_counts.get(shard, 0) for shard in range(max(probe_counts, default=0) + 1)])
+    tasks = task_count(probes.sparkSession, counts.sum(), _LEAST_QUERIES_PER_BLOCK, QUERIES_PER_BLOCK)
+    blocks = np.ceil(counts / piece_count(counts.sum(), tasks)).astype(int)
+    own_blocks, first_tile = (F.get(number_array(each, "int"), "shard") for each in (blocks, blocks.cumsum() - blocks))
+    query_side = probes.select((first_tile + one_of(own_blocks, "id")).alias("tile"), "id", "vector", "excluded")
+    copies = items.rows.where(own_blocks > 0).withColumn("block", each_of(own_blocks))
+    item_side = copies.select(first_tile + F.col("block"), "id", "vector").toDF("tile", "item_id", "item_vector")
+    return apply_per_tile(query_side, item_side, int(blocks.sum()), lambda a, b: _best_in_tile(a, b, k), _MATCH_SCHEMA)
 
 
 def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
@@ -118,7 +128,7 @@ def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
         excluded_columns = np.searchsorted(item_ids, excluded.flatten().to_numpy())
         height = max(1, _SCORES_PER_STRIP // items.num_rows)
         for top in range(0, queries.num_rows, height):
-            strip = (query_matrix[top : top + height] @ item_matrix).astype(np.float32)
+            strip = to_single_precision(query_matrix[top : top + height] @ item_matrix)
             inside = slice(*np.searchsorted(excluded_rows, [top, top + height]))
             strip[excluded_rows[inside] - top, excluded_columns[inside]] = -np.inf
             _take_best(strip, picks[top : top + height], scores[top : top + height])

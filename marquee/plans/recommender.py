@@ -55,7 +55,7 @@ def personal_hot_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly the best three movies for every user by scoring only a shortlist of frequent winners."""
     model = _model(spark, data_dir)
-    return lists.factors_with_top_movies(model, movies=lists.shortlist(model)).drop("rating_count")
+    return lists.factors_with_top_movies(model, lists.nearly_best_matches(model)).drop("rating_count")
 
 
 def als_implicit_top3(spark: SparkSession, data_dir: str) -> DataFrame:
