@@ -52,14 +52,16 @@ def trending(clicks: DataFrame, damping: int = 10) -> DataFrame:
 
     ``damping`` is added to both counts, so that going from one click to three is not a trend.
     """
-    age = F.col("age_micros")
+    timed, time = timed_clicks(clicks), F.col("event_time")
+    # As a constant, the bound reaches the scan, which can then skip all older files.
+    newest = timed.agg(F.unix_micros(F.max(time))).first()[0] or 0
+    one_day_ago, two_days_ago = (F.timestamp_micros(F.lit(newest - days * MICROS_PER_DAY)) for days in (1, 2))
     counts = (
-        _with_age(clicks)
-        .where(age < 2 * MICROS_PER_DAY)
+        timed.where(time > two_days_ago)
         .groupBy("movie_id")
         .agg(
-            F.count_if(age < MICROS_PER_DAY).alias("recent_clicks"),
-            F.count_if(age >= MICROS_PER_DAY).alias("earlier_clicks"),
+            F.count_if(time > one_day_ago).alias("recent_clicks"),
+            F.count_if(time <= one_day_ago).alias("earlier_clicks"),
         )
     )
     growth = (F.col("recent_clicks") + damping) / (F.col("earlier_clicks") + damping)

@@ -21,11 +21,12 @@ from marquee.operators.joins import NARROW_ROW_BYTES, lookup
 from marquee.operators.ranking import number_rows
 from marquee.operators.sizing import piece_count, task_count
 from marquee.operators.tiling import apply_per_tile, dealt_by_tile, each_of, one_of
-from marquee.workspace import materialize_counted
+from marquee.workspace import materialize, materialize_counted
 
 ITEMS_PER_SEGMENT = 1_024
 ENTRIES_PER_TILE = 2_000_000
 TRIPLES_PER_TILE = 1_000_000
+SEGMENTS_PER_SHARE = 16
 
 _LEAST_ENTRIES_PER_BITMAP = 40_000
 # How many increments or bitmap words a task works on at a time.
@@ -80,12 +81,15 @@ def frequent_pairs(baskets: Baskets, nearest: int | None = None) -> DataFrame:
     def count_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, first_segment, second_segment, salts = (part.as_py() for part in key)
         counts, first_totals, second_totals = _count_pairs(batches, width, first_segment == second_segment)
+        # Only the items that occurred are looked at, so a sparse tile never touches most of its matrix.
+        rows, columns = np.flatnonzero(first_totals), np.flatnonzero(second_totals)
+        counts, first_totals, second_totals = counts[np.ix_(rows, columns)], first_totals[rows], second_totals[columns]
         wanted = counts >= (min_count if salts == 1 else 1)
         if nearest and salts == 1 and np.count_nonzero(wanted) > nearest * width:
             wanted &= _among_nearest(counts * wanted / np.sqrt(np.outer(first_totals, second_totals)), nearest)
         first, second = np.nonzero(wanted)
         together = counts[first, second]
-        first, second = first + first_segment * width, second + second_segment * width
+        first, second = rows[first] + first_segment * width, columns[second] + second_segment * width
         yield pa.record_batch({"first": first, "second": second, "together": together}).filter(first < second)
 
     return (
@@ -136,20 +140,28 @@ def _tiled_meetings(baskets: Baskets) -> DataFrame:
     first_tiles = list(accumulate((count * (segment + 1) for segment, count in enumerate(salts)), initial=0))
     salt_count, first_tile = (number_array(each, "int")[F.col("second_segment")] for each in (salts, first_tiles))
     tile = first_tile + F.col("first_segment") * salt_count + one_of(salt_count, "basket_id")
-    meetings = (
-        parts.toDF("basket_id", "first_segment", "first")
-        .join(parts.toDF("basket_id", "second_segment", "second").hint("merge"), "basket_id")
-        .where(F.col("first_segment") <= F.col("second_segment"))
-        .withColumns({"tile": tile, "salts": salt_count})
+    meetings = _meetings(materialize(parts.toDF("basket_id", "segment", "items"), "basket-parts"))
+    return dealt_by_tile(meetings.withColumns({"tile": tile, "salts": salt_count}).drop("basket_id"), first_tiles[-1])
+
+
+def _meetings(parts: DataFrame) -> DataFrame:
+    """Pair the parts of each basket. A basket of many parts is joined in shares of a few first segments each."""
+    shares = parts.groupBy("basket_id").agg(F.ceil(F.count("*") / SEGMENTS_PER_SHARE).cast("int").alias("shares"))
+    wide, wide_count = materialize_counted(shares.where("shares > 1"), "wide-baskets")
+    parts = lookup(parts, wide, "basket_id", wide_count * NARROW_ROW_BYTES, "left").fillna(1, ["shares"])
+    firsts, seconds = (
+        parts.select("basket_id", share, "segment", "items").toDF("basket_id", "share", f"{side}_segment", side)
+        for side, share in (("first", one_of(F.col("shares"), "segment")), ("second", each_of(F.col("shares"))))
     )
-    return dealt_by_tile(meetings.drop("basket_id"), first_tiles[-1])
+    paired = firsts.join(seconds.hint("merge"), ["basket_id", "share"]).drop("share")
+    return paired.where(F.col("first_segment") <= F.col("second_segment"))
 
 
 def _count_pairs(
     meetings: Iterator[pa.RecordBatch], width: int, same_segment: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A tile's matrix of counts, and the basket totals of the items on its two sides."""
-    counts, first_totals, second_totals = np.zeros((width, width), np.int64), np.ones(width), np.ones(width)
+    counts, first_totals, second_totals = np.zeros((width, width), np.int64), np.zeros(width), np.zeros(width)
     for batch in meetings:
         rows, columns = _unpack(batch["first"], first_totals), _unpack(batch["second"], second_totals)
         basket, sizes = pc.list_parent_indices(batch["first"]).to_numpy(), batch["second"].value_lengths().to_numpy()

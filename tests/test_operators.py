@@ -40,7 +40,8 @@ def test_top_lists_break_ties_by_the_later_sort_keys(spark):
 
 
 @pytest.mark.parametrize("items_per_shard", [7, 1_000])
-def test_best_matches_equal_those_of_scoring_every_pair(spark, monkeypatch, items_per_shard):
+@pytest.mark.parametrize("by_direction", [False, True])
+def test_best_matches_equal_those_of_scoring_every_pair(spark, monkeypatch, items_per_shard, by_direction):
     monkeypatch.setattr(vector_search, "ITEMS_PER_SHARD", items_per_shard)
     monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 16)
     random = np.random.default_rng(1)
@@ -53,7 +54,8 @@ def test_best_matches_equal_those_of_scoring_every_pair(spark, monkeypatch, item
     def vectors(matrix):
         return Vectors(frame(spark, "id bigint, vector array<float>", enumerate(matrix.tolist())), len(matrix))
 
-    found = best_matches(vectors(queries), vectors(items), 4, frame(spark, "query_id long, item_id long", excluded))
+    forbidden = frame(spark, "query_id long, item_id long", excluded)
+    found = best_matches(vectors(queries), vectors(items), 4, forbidden, by_direction)
     expected = []
     for query, scores in enumerate(queries @ items.T):
         allowed = sorted((-score, item) for item, score in enumerate(scores) if (query, item) not in excluded)
@@ -61,10 +63,26 @@ def test_best_matches_equal_those_of_scoring_every_pair(spark, monkeypatch, item
     assert rows(found) == expected
 
 
+def test_equally_long_vectors_probe_only_the_shards_near_them(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "ITEMS_PER_SHARD", 64)
+    tiles, apply_per_tile = [], vector_search.apply_per_tile
+    monkeypatch.setattr(vector_search, "apply_per_tile", lambda *sides: tiles.append(sides) or apply_per_tile(*sides))
+    points = np.random.default_rng(2).normal(size=(2_048, 4))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    items = frame(spark, "id bigint, vector array<double>", enumerate(points.tolist()))
+    asking = np.flatnonzero(points[:, 0] > 0.7)
+    found = best_matches(Vectors(items.where("vector[0] > 0.7"), len(asking)), Vectors(items, 2_048), 5, None, True)
+    expected = np.argsort(-points[asking] @ points.T)[:, :5]
+    assert [item for _, _, item, _ in rows(found)] == expected.ravel().tolist()
+    assert sum(probes.count() for probes, *_ in tiles) < len(asking) * 32 / 4
+    assert all(shuffled.count() < 2_048 * 3 / 4 for _, shuffled, *_ in tiles)
+
+
 @pytest.fixture
 def baskets(monkeypatch):
     """Skewed baskets, the first of which holds every item."""
     monkeypatch.setattr(cooccurrence, "ITEMS_PER_SEGMENT", 8)
+    monkeypatch.setattr(cooccurrence, "SEGMENTS_PER_SHARE", 2)
     monkeypatch.setattr(cooccurrence, "ENTRIES_PER_TILE", 200)
     monkeypatch.setattr(cooccurrence, "TRIPLES_PER_TILE", 400)
     random, items = Random(2), [2**33 * number - 1 for number in range(30)]
