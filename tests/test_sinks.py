@@ -122,16 +122,16 @@ def test_a_lookup_matches_the_user_as_text_and_reaches_the_scan(spark, tmp_path)
     store.start_from(frame(spark, "stored_recos", [stored(user, "1", "Old") for user in ("7", "07", "71", "7_1")]))
     store.add(frame(spark, "stored_recos", [stored("7", "1", "New"), stored("7", "2", "Other")]))
     assert rows(store.lookup("7")) == [("7_1", "7", "1", "New", "4.5"), ("7_2", "7", "2", "Other", "4.5")]
-    assert rows(store.lookup("7 ")) == []
-    assert "StringStartsWith(row_key,7_)" in executed_plan(store.lookup("7"))
+    assert rows(store.lookup("7 ")) == rows(store.lookup(None)) == []
+    assert "EqualTo(user_id,7)" in executed_plan(store.lookup("7"))
 
 
 @pytest.fixture
-def database(spark, counts):
+def database(spark):
     database = DashboardDatabase(Database.embedded(spark))
     for _ in range(2):
         database.create_missing_tables()
-        database.start_from(counts((1, 2**40), (-(2**63), 5)).toDF("movie_id", "total_click"))
+        database.start_from(frame(spark, "stored_totals", [(1, 2**40, None), (-(2**63), 5, at(0.000001))]))
     return database
 
 
@@ -148,6 +148,13 @@ def test_the_database_counts_resent_batches_and_retried_tasks_once(spark, databa
     assert rows(database.hot_list().drop("create_time")) == [(2, "2025-10-13 00:00:00", "2025-10-13 00:00:10", 1)]
 
 
+def test_only_the_movies_of_a_batch_get_a_new_update_time(database, counts):
+    assert rows(database.totals()) == [(-(2**63), 5, at(0.000001)), (1, 2**40, None)]
+    database.apply(counts((1, 3)), BatchMark("a", 0))
+    untouched, clicked = (update_time for *_, update_time in rows(database.totals()))
+    assert untouched == at(0.000001) and clicked > at(days=7)
+
+
 def test_a_batch_that_fails_in_the_database_leaves_no_trace(spark, database, counts):
     before, mark = rows(database.totals()), BatchMark("a", 0)
     with pytest.raises(Exception, match="outside the range"):
