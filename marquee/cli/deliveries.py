@@ -8,14 +8,14 @@ from pyspark.sql import SparkSession
 
 from marquee.analytics.catalog import FEATURED_CATEGORY
 from marquee.cli.options import AddCommand
-from marquee.jobs import explore, loads, merges, nightly
+from marquee.jobs import explore, imports, loads, merges, nightly, retention
 from marquee.sinks.popularity import TotalsTable
 from marquee.sinks.reco_store import RecoStore
 from marquee.sinks.versioned import expired_paths
-from marquee.sources import csv_lines
+from marquee.sources import csv_files, csv_lines
 from marquee.sources.tables import read_parquet, read_tables
 
-_KINDS = ("movies", "ratings", "clicks")
+_KINDS = {"movies": csv_files.MOVIES, "ratings": csv_files.RATINGS, "clicks": csv_files.CLICKS}
 
 # The table that takes over each kind of existing Parquet data.
 _IMPORTS = {
@@ -43,6 +43,16 @@ def add_commands(add_command: AddCommand) -> None:
     command.add_argument("files", help="Parquet files with the columns of that kind")
     command.add_argument("table")
 
+    command = add_command("import-csv", _import_csv)
+    command.add_argument("folder", help="receives the tables ratings, titles and clicks")
+    for kind in _KINDS:
+        command.add_argument(f"--{kind}", required=True, help="headered CSV files")
+
+    command = add_command("archive-clicks", _archive_clicks)
+    command.add_argument("files", help="headered CSV files, each of which is one delivery")
+    command.add_argument("archive")
+    command.add_argument("--days", type=int, default=retention.DAYS_KEPT, help="for how long single clicks are kept")
+
     command = add_command("merge", _merge)
     command.add_argument("kind", choices=_KINDS)
     command.add_argument("files", help="headered CSV files")
@@ -68,7 +78,7 @@ def _explore(spark: SparkSession, options: Namespace) -> None:
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load CSV files into a typed table and quarantine the lines that do not parse."""
     load = {"movies": loads.load_movie_lines, "ratings": loads.load_rating_lines, "clicks": loads.load_click_log}
-    lines = csv_lines.read_numbered_lines(spark, options.files)
+    lines = csv_files.read_numbered_lines(spark, options.files, _KINDS[options.kind])
     load[options.kind](csv_lines.split_click_lines(lines) if options.kind == "clicks" else lines, options.folder)
 
 
@@ -77,15 +87,32 @@ def _import(spark: SparkSession, options: Namespace) -> None:
     _IMPORTS[options.kind](spark, options.table).start_from(read_parquet(spark, options.files, options.kind))
 
 
+def _import_csv(spark: SparkSession, options: Namespace) -> None:
+    """Turn CSV exports of ratings, titles and clicks, in any column order, into three typed tables."""
+    tables = imports.ImportedTables(spark, options.folder)
+    for kind, count in tables.replace_from(options.ratings, options.movies, options.clicks)._asdict().items():
+        print(f"{kind}: {count} records rejected")
+
+
+def _archive_clicks(spark: SparkSession, options: Namespace) -> None:
+    """Archive click files, fold older days into counts, and list the folders that may now be removed."""
+    archive = retention.ClickArchive(spark, options.archive, options.days)
+    lines = csv_files.read_numbered_lines(spark, options.files, csv_files.CLICKS)
+    archive.take_in(csv_lines.split_click_lines(lines), delivery="file_name")
+    for path in archive.unused_paths():
+        print(path)
+
+
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge CSV files into the catalogue, the rating history or the click totals."""
     if options.kind == "movies":
-        lines = csv_lines.read_numbered_lines(spark, options.files)
+        lines = csv_files.read_numbered_lines(spark, options.files, csv_files.MOVIES)
         merges.CatalogTable(spark, options.table).merge_lines(lines, delivery_order=csv_lines.FILE_ORDER)
     elif options.kind == "ratings":
-        merges.RatingsTable(spark, options.table).merge_lines(csv_lines.read_lines(spark, options.files))
+        lines = csv_files.read_lines(spark, options.files, csv_files.RATINGS)
+        merges.RatingsTable(spark, options.table).merge_lines(lines)
     else:
-        click_log = csv_lines.split_click_lines(csv_lines.read_lines(spark, options.files))
+        click_log = csv_lines.split_click_lines(csv_files.read_lines(spark, options.files, csv_files.CLICKS))
         merges.backfill_totals(TotalsTable(spark, options.table), click_log, delivery="file_name")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
@@ -38,9 +39,12 @@ def with_output_options(command: ArgumentParser) -> ArgumentParser:
 
 
 def emit(rows: DataFrame, options: Namespace) -> None:
-    """Write a result in full, or print its first rows as JSON lines."""
+    """Write a result in full, or print its first rows as JSON lines and say if there are more."""
     if options.output:
         rows.write.parquet(options.output)
         return
-    for (line,) in rows.limit(options.rows).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect():
+    lines = rows.limit(options.rows + 1).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
+    for (line,) in lines[: options.rows]:
         print(line)
+    if len(lines) > options.rows:
+        print(f"Only the first {options.rows} rows are shown; raise --rows, or use --output for all.", file=sys.stderr)

@@ -14,11 +14,14 @@ from marquee.cli.options import INPUT_HELP, AddCommand, emit, run_stream, with_o
 from marquee.jobs.reports import publish_daily_charts
 from marquee.sinks.database import DashboardDatabase
 from marquee.sinks.jdbc import Database
+from marquee.sources.csv_files import stream_lines
 from marquee.sources.csv_lines import parse_click_log
 from marquee.sources.inputs import read_movies
 from marquee.sources.tables import read_parquet, stream_parquet
 from marquee.streaming import hot_movies, totals, windows
 
+_PROPERTIES_HELP = "a JSON file of connection settings, such as credentials"
+
 # The streaming jobs that need only clicks and a folder.
 _CLICK_STREAMS = {
     "running-totals": totals.RunningTotalsJob,
@@ -39,12 +42,13 @@ def add_commands(add_command: AddCommand) -> None:
 
     command = add_command("dashboard", _dashboard)
     command.add_argument("view", choices=["leaderboard", "chart", "hot-list", "progress"])
-    command.add_argument("folder", help="the folder of a hot-movies job")
+    command.add_argument("source", help="the folder of a hot-movies job, or the JDBC address given to sync-database")
+    command.add_argument("--properties", type=Path, help=_PROPERTIES_HELP)
     with_output_options(command)
 
     command = _with_hot_list_options(add_command("sync-database", _sync_database))
     command.add_argument("--url", required=True, help="a JDBC address")
-    command.add_argument("--properties", type=Path, help="a JSON file of connection settings, such as credentials")
+    command.add_argument("--properties", type=Path, help=_PROPERTIES_HELP)
     command.add_argument("--totals-only", action="store_true", help="keep no hot list in the database")
 
     command = add_command("stream", _stream)
@@ -74,16 +78,25 @@ def _hot_movies(spark: SparkSession, options: Namespace) -> None:
     job = job_type(spark, options.folder, SlidingWindow(options.window, options.slide))
     if options.opening_totals:
         job.totals.start_from(read_parquet(spark, options.opening_totals, "stored_totals"))
+    if options.format == "csv":
+        job.reading(hot_movies.click_texts)
     run_stream(job, _arriving(spark, options.input, options.format), options)
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Read one of the dashboard's views from a hot-movies job's tables."""
-    job = hot_movies.HotMoviesJob(spark, options.folder)
+    """Read one of the dashboard's views from a hot-movies job's tables, or from the database."""
+    if options.source.startswith("jdbc:"):
+        if options.view == "progress":
+            raise SystemExit("the database keeps no progress log; give the folder of a hot-movies job")
+        database = _database(spark, options.source, options.properties)
+        read_totals, read_hot_list = database.totals, database.hot_list
+    else:
+        job = hot_movies.HotMoviesJob(spark, options.source)
+        read_totals, read_hot_list = job.totals.read, job.hot_list.read
     views = {
-        "leaderboard": lambda: dashboard.leaderboard(job.totals.read()).orderBy("rank_no"),
-        "chart": lambda: dashboard.chart(job.totals.read()).orderBy("rank_no"),
-        "hot-list": lambda: dashboard.busiest_windows(job.hot_list.read()).orderBy("rank_no"),
+        "leaderboard": lambda: dashboard.leaderboard(read_totals()).orderBy("rank_no"),
+        "chart": lambda: dashboard.chart(read_totals()).orderBy("rank_no"),
+        "hot-list": lambda: dashboard.busiest_windows(read_hot_list()).orderBy("rank_no"),
         "progress": lambda: job.progress().orderBy("batch_id", ascending=False),
     }
     emit(dashboard.camel_cased(views[options.view]()), options)
@@ -91,14 +104,14 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
 
 def _sync_database(spark: SparkSession, options: Namespace) -> None:
     """Keep the hot list and the all-time totals in a relational database."""
-    properties = json.loads(options.properties.read_text()) if options.properties else {}
-    database = DashboardDatabase(Database(spark, options.url, properties))
+    database = _database(spark, options.url, options.properties)
     window = None if options.totals_only else SlidingWindow(options.window, options.slide)
     job = hot_movies.DatabaseSyncJob(spark, options.folder, database, window)
     if options.opening_totals:
         database.start_from(read_parquet(spark, options.opening_totals, "stored_totals"))
-    clicks = _arriving(spark, options.input, options.format)
-    run_stream(job, parse_click_log(clicks) if options.format == "csv" else clicks, options)
+    if options.format == "csv":
+        job.reading(lambda lines: parse_click_log(hot_movies.click_texts(lines)))
+    run_stream(job, _arriving(spark, options.input, options.format), options)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -122,6 +135,8 @@ def _charts(spark: SparkSession, options: Namespace) -> None:
 
 
 def _arriving(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    if file_format == "csv":
-        return hot_movies.stream_click_files(spark, path)
-    return stream_parquet(spark, path, "click_stream")
+    return stream_lines(spark, path) if file_format == "csv" else stream_parquet(spark, path, "click_stream")
+
+
+def _database(spark: SparkSession, url: str, properties: Path | None) -> DashboardDatabase:
+    return DashboardDatabase(Database(spark, url, json.loads(properties.read_text()) if properties else {}))

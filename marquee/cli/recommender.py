@@ -15,7 +15,7 @@ from marquee.models.evaluation import TuningStore, grid_search, split_by_time
 from marquee.models.factors import RECOMMENDATIONS_PER_USER, ModelStore, Settings
 from marquee.models.training import train
 from marquee.sinks.reco_store import RecoStore
-from marquee.sources.csv_lines import stream_lines
+from marquee.sources.csv_files import RATINGS, stream_lines, with_records
 from marquee.sources.inputs import read_movies, read_movies_if_possible, read_ratings
 from marquee.sources.tables import read_parquet, stream_parquet
 from marquee.streaming.ratings import ModelRefreshJob, RatingAveragesJob
@@ -28,8 +28,7 @@ def add_commands(add_command: AddCommand) -> None:
     command.add_argument("store")
     command.add_argument("--model", help="score with the model that 'train' saved here instead of training")
     command.add_argument("--top", type=int, default=RECOMMENDATIONS_PER_USER, help="movies per user")
-    command.add_argument("--users", type=int, default=recommend.TRIAL_USERS, help="serve this many first users")
-    command.add_argument("--all-users", dest="users", action="store_const", const=None)
+    command.add_argument("--users", type=int, help="as a trial, serve only this many first users instead of all")
     command.add_argument("--unseen", action="store_true", help="leave out the movies that a user has rated")
 
     command = _with_training_options(add_command("train", _train))
@@ -103,7 +102,7 @@ def _refresh_model(spark: SparkSession, options: Namespace) -> None:
     """Retrain as rating CSV files arrive, and publish a model only when it validates better."""
     history = read_ratings(spark, options.history) if options.history else None
     job = ModelRefreshJob(spark, options.folder, read_movies_if_possible(spark, options.movies), history)
-    run_stream(job, stream_lines(spark, options.input), options)
+    run_stream(job.reading(lambda lines: with_records(lines, RATINGS)), stream_lines(spark, options.input), options)
 
 
 def _refresh_titles(spark: SparkSession, options: Namespace) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marquee.functions.numeric import is_finite
 from marquee.functions.times import from_utc_text
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -12,6 +13,8 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Eighteen digits always fit a signed 64-bit integer.
 _WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_SIGNED_INTEGER = r"\A-?[0-9]+\z"
+_NUMBER_WITH_EXPONENT = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 # How click logs write a minute: yyyy/M/d H:mm, such as 2025/9/15 8:05.
 _CLICK_MINUTE = r"\A(?!0000)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}\z"
@@ -30,6 +33,17 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def signed_integer(text: Column) -> Column:
+    """The value of ASCII digits with an optional minus, if 64 bits hold it."""
+    return F.when(text.rlike(_SIGNED_INTEGER), text.try_cast("bigint"))
+
+
+def finite_number(text: Column) -> Column:
+    """The value of a :func:`decimal_number` with an optional exponent, if a double holds it."""
+    value = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER_WITH_EXPONENT) & is_finite(value), value)
+
+
 def canonical_id(text: Column) -> Column:
     """The id whose decimal spelling is exactly ``text``: ``'7'`` has one, ``'07'`` and ``'7 '`` have none."""
     value = text.try_cast("bigint")
@@ -60,5 +74,11 @@ def csv_fields(line: Column, count: int) -> Column:
     return F.when(line.contains('"'), F.when(line.rlike(record), quoted)).when(commas == count - 1, F.split(line, ","))
 
 
+def quoted_fields(line: Column) -> Column:
+    """However many RFC 4180 fields a line has, each with any quotes it had; null if the line is malformed."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G{_CSV_FIELD},"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(F.array_join(fields, ",") == line, fields)
+
+
 def _unquote(field: Column) -> Column:
     return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.analytics.catalog import FEATURED_CATEGORY, category_counts, category_members
-from marquee.sources.csv_lines import read_lines
-from marquee.sources.inputs import movie_rows
+from marquee.analytics.catalog import FEATURED_CATEGORY, category_counts
+from marquee.sources.csv_files import MOVIES, read_numbered_lines
+from marquee.sources.csv_lines import FILE_ORDER, MOVIE_COLUMNS, accepted, parse_movie_lines
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +20,7 @@ PREVIEW_ROWS = 10
 
 
 class Exploration(NamedTuple):
-    """What there is to see; the frames are computed when they are used."""
+    """What there is to see; the frames are computed when they are used. The two listings name each movie's line."""
 
     schema: str
     preview: DataFrame
@@ -27,22 +28,28 @@ class Exploration(NamedTuple):
     members: DataFrame
 
     def show(self, rows: int = 100) -> None:
-        """Print the schema, the preview, and the first ``rows`` of the counts and of the members."""
+        """Print the schema, the preview, and the first ``rows`` of the counts and of the members; a cut is noted."""
         print(self.schema)
-        self.preview.show(truncate=False)
+        self.preview.select(*MOVIE_COLUMNS).show(truncate=False)
         self.counts.orderBy(F.desc("movie_count"), "category").show(rows, truncate=False)
-        self.members.orderBy("movie_id").show(rows, truncate=False)
+        self.members.select("movie_id", "title").orderBy("movie_id").show(rows, truncate=False)
 
 
 def explore_files(spark: SparkSession, path: str, category: str = FEATURED_CATEGORY) -> Exploration:
     """Explore the headered catalogue CSV files at ``path``."""
-    return explore_lines(read_lines(spark, path), category)
-
-
-def explore_lines(lines: DataFrame, category: str = FEATURED_CATEGORY, view: str = CATALOG_VIEW) -> Exploration:
-    """Offer the good lines to SQL as ``view``, count them by category and list those of ``category``."""
-    movies = movie_rows(lines)
+    return explore_lines(read_numbered_lines(spark, path, MOVIES), category, FILE_ORDER)
+
+
+def explore_lines(
+    lines: DataFrame,
+    category: str = FEATURED_CATEGORY,
+    delivery_order: Sequence[str] = ("line_id",),
+    view: str = CATALOG_VIEW,
+) -> Exploration:
+    """Offer the good lines to SQL as ``view``, preview the first, count them and list those of ``category``."""
+    good = accepted(parse_movie_lines(lines)).select(*delivery_order, *MOVIE_COLUMNS)
+    movies = good.select(*MOVIE_COLUMNS)
     movies.createOrReplaceTempView(view)
     log.info("catalogue available to SQL as %s: %s", view, movies.schema.simpleString())
-    preview = movies.orderBy(movies.columns).limit(PREVIEW_ROWS)
-    return Exploration(movies.schema.treeString(), preview, category_counts(movies), category_members(movies, category))
+    preview, members = good.orderBy(*delivery_order).limit(PREVIEW_ROWS), good.where(F.col("category") == category)
+    return Exploration(movies.schema.treeString(), preview, category_counts(movies), members)

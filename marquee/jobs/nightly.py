@@ -18,7 +18,8 @@ from marquee.sinks.journal import BatchMark
 from marquee.sinks.popularity import TotalsTable
 from marquee.sinks.reco_store import RecoStore
 from marquee.sinks.versioned import VersionedTable
-from marquee.sources.csv_lines import FILE_ORDER, read_numbered_lines, split_click_lines
+from marquee.sources.csv_files import CLICKS, MOVIES, RATINGS, read_numbered_lines
+from marquee.sources.csv_lines import FILE_ORDER, split_click_lines
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +38,9 @@ class Deliveries:
 
     @classmethod
     def from_files(cls, spark: SparkSession, movies: str, ratings: str, clicks: str) -> Deliveries:
-        """Read three sets of headered CSV files, whose names must be unique and sort in order of delivery."""
-        lines = [read_numbered_lines(spark, path) for path in (movies, ratings, clicks)]
+        """Read three sets of headered CSV files, whose paths must sort in order of delivery."""
+        kinds = (movies, MOVIES), (ratings, RATINGS), (clicks, CLICKS)
+        lines = [read_numbered_lines(spark, path, layout) for path, layout in kinds]
         return cls(lines[0], lines[1], split_click_lines(lines[2]), FILE_ORDER, "file_name")
 
 

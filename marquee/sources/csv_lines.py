@@ -1,21 +1,15 @@
-"""Delivered CSV files: reading them as lines, and parsing lines into typed rows with a status.
+"""Parsing delivered CSV lines into typed rows with a status.
 
-A record never continues on the next line, so one broken quote costs one line and files stay splittable.
+Lines that come from :mod:`csv_files` are parsed by their ``record``; all others must be in the standard layout.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import click_minute, csv_fields, decimal_number, line_content, whole_number
-from marquee.sources.tables import batch_size_limit
-from marquee.workspace import materialize
-
-# The header lines of the three kinds of delivered file.
-MOVIE_HEADER = "movieId,title,category"
-RATING_HEADER = "userId,movieId,rating,timestamp"
-CLICK_HEADER = "movieId,timestamp"
+from marquee.sources.csv_files import CLICKS, MOVIES, RATINGS, Layout
 
 MOVIE_COLUMNS = ("movie_id", "title", "category")
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
@@ -28,47 +22,12 @@ BAD_FIELDS = "bad_fields"
 FILE_ORDER = ("file_name", "line_id")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, raw_line)`` for every line of the files at ``path``."""
-    return _with_file_name(spark.read.text(path))
-
-
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, raw_line)`` for every line of the files that arrive at ``path``."""
-    return _with_file_name(spark.readStream.options(**batch_size_limit(spark)).text(path))
-
-
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_id, file_name, raw_line)``, where ``line_id`` counts from 1 within the file.
-
-    Each split of a file numbers its own lines and is then shifted by the splits before it, so the
-    numbers do not depend on how the file was split and no task needs to see a whole file.
-    """
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("raw_line"),
-    )
-    lines = materialize(lines, "lines")
-    split = ["file_path", "file_block_start"]
-    through_split = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    shifts = (
-        lines.groupBy(split)
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .select(*split, (through_split - F.col("last_position")).alias("shift"))
-    )
-    line_id = (F.col("position") + F.col("shift")).alias("line_id")
-    return lines.join(shifts, split).select(line_id, "file_name", "raw_line")
-
-
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` (``ok``, ``bad_fields`` or ``bad_id``) and, on ``ok`` lines, the movie's columns."""
     fields = F.col("fields")
     has_id = F.col("movie_id").isNotNull()
     return (
-        _records(lines, MOVIE_HEADER)
+        with_fields(lines, MOVIES)
         .withColumn("movie_id", whole_number(fields[0]))
         .withColumns(
             {
@@ -86,7 +45,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
     complete = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
     return (
-        _records(lines, RATING_HEADER)
+        with_fields(lines, RATINGS)
         .withColumns(
             {
                 "user_id": whole_number(fields[0]),
@@ -103,7 +62,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
 def split_click_lines(lines: DataFrame) -> DataFrame:
     """Add a click line's two texts, ``movie_str`` and ``time_str``; both are null on a malformed line."""
     fields = F.col("fields")
-    return _records(lines, CLICK_HEADER).withColumns({"movie_str": fields[0], "time_str": fields[1]}).drop("fields")
+    return with_fields(lines, CLICKS).withColumns({"movie_str": fields[0], "time_str": fields[1]}).drop("fields")
 
 
 def parse_click_log(log: DataFrame) -> DataFrame:
@@ -116,15 +75,11 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == OK)
 
 
-def _with_file_name(text: DataFrame) -> DataFrame:
-    return text.select("_metadata.file_name", F.col("value").alias("raw_line"))
-
-
-def _records(lines: DataFrame, header: str) -> DataFrame:
+def with_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """Skip blank and header lines and add ``fields``, which is null on a malformed line."""
-    content = F.col("content")
-    kept = _with_parsed(lines, content=line_content(F.col("raw_line"))).where(~content.isin("", header))
-    return _with_parsed(kept, fields=csv_fields(content, header.count(",") + 1)).drop("content")
+    content, text = F.col("content"), F.col("record" if "record" in lines.columns else "raw_line")
+    kept = _with_parsed(lines, content=line_content(text)).where(~content.isin("", layout.header))
+    return _with_parsed(kept, fields=csv_fields(content, layout.header.count(",") + 1)).drop("content", "record")
 
 
 def _with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -22,6 +22,8 @@ SCHEMAS = {
 # A backlog is worked off in micro-batches of about this much input per core.
 BATCH_BYTES_PER_CORE = 128 << 20
 
+_FOREVER = "3650000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies; it may be one file or a folder of files."""
@@ -51,9 +53,9 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Watch ``path`` for Parquet files that have the columns of the table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**batch_size_limit(spark)).parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(spark)).parquet(path)
 
 
-def batch_size_limit(spark: SparkSession) -> dict[str, int]:
-    """File stream options that scale the largest micro-batch to the cluster."""
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+def file_stream_options(spark: SparkSession) -> dict[str, int | str]:
+    """Scale the largest micro-batch to the cluster, and take files of any age; Spark would skip those a week old."""
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism, "maxFileAge": _FOREVER}

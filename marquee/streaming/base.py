@@ -10,7 +10,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from types import MappingProxyType
-from typing import Any, ClassVar, TypeVar
+from typing import Any, ClassVar, Self, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from marquee.session import COMPACT_TIMESTAMPS, DISK_STATE_STORE, is_single_mach
 from marquee.sinks.journal import BatchMark
 from marquee.sinks.versioned import Layout, Merge, VersionedTable, newest_per_key
 from marquee.sources.replay import Replay
+from marquee.workspace import scratch_scope
 
 Trigger = Mapping[str, Any]
 Table = TypeVar("Table", bound=VersionedTable)
@@ -65,7 +66,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, trigger: Trigger = EVERY_FIVE_SECONDS) -> StreamingQuery:
         """Start the job, or resume it from the progress saved in its folder."""
-        writer = self.plan(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self._streaming_plan(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = self.attach_sink(writer).option("checkpointLocation", f"{self.folder}/checkpoint")
         with _starting:
             defaults = not_yet_chosen(self.spark, {**COMPACT_TIMESTAMPS, **self._state_settings()})
@@ -81,6 +82,9 @@ class StreamJob(ABC):
         replay = Replay(table, delivery_column)
         replay.feed(self.start(replay.stream, WITHOUT_PAUSE), flush=flush)
 
+    def _streaming_plan(self, stream: DataFrame) -> DataFrame:
+        return self.plan(stream)
+
     def _state_settings(self) -> Mapping[str, str]:
         """Spark fixes the place and the partitions of a stream's state at its first start."""
         if not is_single_machine(self.spark):
@@ -97,10 +101,19 @@ class BatchWritingJob(StreamJob):
         super().__init__(spark, folder)
         self.after_batch: list[Callable[[BatchMark], None]] = []
         """Called once a batch is written, before Spark records it as done."""
+        self._read_batch: Callable[[DataFrame], DataFrame] | None = None
+
+    def reading(self, read_batch: Callable[[DataFrame], DataFrame]) -> Self:
+        """Have ``read_batch`` make the job's input of each micro-batch, as when columns depend on files' headers.
+
+        The plan is then applied batch by batch too, so it must not keep state.
+        """
+        self._read_batch = read_batch
+        return self
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
-        """Write one micro-batch. It may be called again with the same mark."""
+        """Write one micro-batch. It may be called again with the same mark. Its scratch tables go as it ends."""
 
     def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self._write_marked)
@@ -114,11 +127,15 @@ class BatchWritingJob(StreamJob):
         self.after_batch.append(lambda _: table.remove_own_unused_folders())
         return table
 
+    def _streaming_plan(self, stream: DataFrame) -> DataFrame:
+        return stream if self._read_batch else self.plan(stream)
+
     def _write_marked(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id lives in its checkpoint: it survives restarts, and changes when batch ids start over.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         mark = BatchMark(query_id or type(self).__name__, batch_id)
-        self.write_batch(batch, mark)
+        with scratch_scope():
+            self.write_batch(self.plan(self._read_batch(batch)) if self._read_batch else batch, mark)
         for listener in self.after_batch:
             listener(mark)
 

@@ -1,15 +1,19 @@
 """The commands from end to end, on delivered files."""
 
 import json
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pytest
 
 from marquee.cli import main
+from marquee.jobs.imports import ImportedTables
 from marquee.jobs.merges import CatalogTable, RatingsTable
 from marquee.jobs.nightly import Site
 from marquee.jobs.reports import CHART_SCHEMA
+from marquee.jobs.retention import ClickArchive
 from marquee.models.evaluation import TUNING_SCHEMA, TuningStore
 from marquee.models.factors import ModelStore, Settings
 from marquee.sinks.database import DashboardDatabase
@@ -64,7 +68,9 @@ def test_the_dashboard_follows_click_files_across_restarts(run, tmp_path):
         for start in ("09:59:55", "10:00:00")
     ]
     # These malformed lines are made up for the test.
-    write_files(tmp_path / "clicks", second='movieId,timestamp\n102,soon\nnobody,2024/6/28 10:01\n"\n')
+    write_files(tmp_path / "clicks", second='timestamp,movieId\nsoon,102\n2024/6/28 10:01,nobody\n"\n')
+    a_month_ago = time.time() - 30 * 86_400
+    os.utime(tmp_path / "clicks" / "second.csv", (a_month_ago, a_month_ago))
     run(stream)
     chart = [(bar["label"], bar["totalClick"]) for bar in _records(run("dashboard chart {work}/job"))]
     assert chart == [("电影101", 4), ("电影102", 3), ("电影105", 3), ("电影9", 1)]
@@ -78,6 +84,31 @@ def test_click_files_reach_a_database(spark, run):
     run(f"sync-database {{clicks}} {{work}}/job --format csv --catch-up --url {database.url}")
     assert dict(rows(DashboardDatabase(database).totals().drop("update_time"))) == sample.CLICKS_PER_MOVIE
     assert DashboardDatabase(database).hot_list().count() == 6
+    assert [row["clickCount"] for row in _records(run(f"dashboard hot-list {database.url}"))] == [4, 4, 2, 2, 2, 2]
+    assert [row["movieId"] for row in _records(run(f"dashboard leaderboard {database.url}"))] == [101, 102, 105]
+
+
+def test_a_cut_result_says_so(spark, folders, capsys):
+    for limit, is_cut in ((1, True), (10_000, False)):
+        main(["query", "category_counts", folders["small"], "--rows", str(limit)], spark)
+        assert ("Only the first" in capsys.readouterr().err) == is_cut
+
+
+def test_files_of_one_name_in_two_folders_both_count_and_each_only_once(spark, run, tmp_path):
+    for day in ("monday", "tuesday", "monday"):
+        run(f"merge clicks {write_files(tmp_path / day, clicks=sample.CLICKS_CSV)} {{work}}/totals")
+    assert rows(TotalsTable(spark, f"{tmp_path}/totals").read())[0][:2] == (101, 8)
+
+
+def test_exports_are_imported_and_clicks_archived(spark, run, tmp_path):
+    printed = run("import-csv {work}/tables --ratings {ratings} --movies {work}/missing --clicks {clicks}")
+    assert printed.splitlines() == [f"{kind}: 0 records rejected" for kind in ("ratings", "titles", "clicks")]
+    assert ImportedTables(spark, f"{tmp_path}/tables").ratings.read().count() == len(sample.RATINGS)
+    write_files(tmp_path / "later", first="movieId,timestamp\n101,2024/7/1 0:00\n")
+    assert run("archive-clicks {clicks} {work}/archive --days 3") == ""
+    assert run("archive-clicks {work}/later {work}/archive --days 3").strip().endswith("click_day=2024-06-28")
+    archived = ClickArchive(spark, f"{tmp_path}/archive").read().groupBy("tier").sum("click_count")
+    assert rows(archived) == [("daily", 8), ("raw", 1)]
 
 
 def test_recommendations_are_stored_without_a_catalogue_and_titled_later(run, caplog):
@@ -103,7 +134,7 @@ def test_a_model_is_trained_with_the_tuned_settings_and_scores_later(spark, run,
     TuningStore(spark, str(tmp_path / "tuning")).save(frame(spark, TUNING_SCHEMA, trials))
     run("train {work}/model --ratings {ratings} --tuning {work}/tuning")
     assert ModelStore(spark, str(tmp_path / "model")).load().settings == Settings(rank=2, regularisation=0.1)
-    run("recommend {work}/store --model {work}/model --movies {movies} --all-users")
+    run("recommend {work}/store --model {work}/model --movies {movies}")
     run("recommend {work}/store --model {work}/model --movies {movies} --users 2 --top 1")
     run("prune {work}/store")
     per_user = RecoStore(spark, str(tmp_path / "store")).read().groupBy("user_id").count()
@@ -119,7 +150,7 @@ def test_tuning_saves_its_choice(spark, run, tmp_path):
 
 def test_rating_files_train_the_model_that_answers_requests(spark, run, tmp_path):
     ratings = "".join(f"{user},{movie},4,1\n" for user in range(10) for movie, *_ in sample.MOVIES)
-    write_files(tmp_path / "arriving", first=ratings)
+    write_files(tmp_path / "arriving", first=f"userId,movieId,rating,timestamp\n{ratings}")
     run("refresh-model {work}/arriving {work}/refresh --catch-up --history {ratings} --movies {movies}")
     (tmp_path / "requests").mkdir()
     write_tables(tmp_path / "requests", reco_requests=[(1, "100", at(hours=1)), (2, "guest", at(hours=1))])

@@ -13,7 +13,7 @@ from marquee.analytics.clicks import SlidingWindow, assign_buckets, window_count
 from marquee.functions import parsing, times
 from marquee.jobs.merges import RatingsTable
 from marquee.session import session_settings
-from marquee.sources import csv_lines
+from marquee.sources import csv_files, csv_lines
 from marquee.sources.inputs import read_movies, read_movies_if_possible, read_ratings
 from tests.support.tables import at, frame, lines, rows, write_files
 
@@ -69,12 +69,41 @@ def test_each_line_gets_the_reason_for_its_rejection(spark):
 
 
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
-    text = "".join(f"line {number}\n" for number in range(1, 201))
+    text = "timestamp,movieId\n" + "".join(f"line,{number}\n" for number in range(2, 201))
     folder = write_files(tmp_path, a=text, b=text)
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(text.encode()))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = rows(csv_lines.read_numbered_lines(spark, folder))
-    assert numbered == [(n, name, f"line {n}") for n in range(1, 201) for name in ("a.csv", "b.csv", "c.csv.gz")]
+        numbered = rows(csv_files.read_numbered_lines(spark, folder, csv_files.CLICKS).drop("raw_line"))
+    paths = [f"file:{folder}/{name}" for name in ("a.csv", "b.csv", "c.csv.gz")]
+    assert numbered == [(n, path, f"{n},line" if n > 1 else "") for n in range(1, 201) for path in paths]
+
+
+def test_columns_are_taken_by_each_files_own_header(spark, tmp_path, caplog):
+    folder = write_files(
+        tmp_path,
+        standard="userId,movieId,rating,timestamp\n1,10,1,7\n",
+        reordered='TIMESTAMP,"Rating", movieid ,userId\n7,2,"20",2\n\n',
+        extra='note,userId,movieId,rating,timestamp\n"a ""b"", c",3,30,3,7\n9,90,5,7\n"open,9,90,5,7\n',
+        undated="movieId,userId,rating\n40,4,4\n",
+        empty="",
+    )
+    assert rows(read_ratings(spark, folder)) == [(1, 10, 1, 7), (2, 20, 2, 7), (3, 30, 3, 7), (4, 40, 4, None)]
+    assert "2 of 6 lines rejected" in caplog.text
+
+
+@pytest.mark.parametrize(("text", "column"), [("userId,movieId,stars\n1,2,3\n", "rating"), ("1,2,3,4\n", "userId")])
+def test_a_missing_column_is_named_with_its_file(spark, tmp_path, text, column):
+    folder = write_files(tmp_path, fine="userId,movieId,rating\n1,2,3\n", lacking=text)
+    with pytest.raises(csv_files.MissingColumnError, match=f"lacking.csv has no column {column}"):
+        read_ratings(spark, folder)
+
+
+def test_a_failed_scratch_write_is_not_taken_for_a_missing_catalogue(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, movies="title,movieId\nSeven,7\n")
+    assert rows(read_movies_if_possible(spark, folder)) == [(7, "Seven", None)]
+    monkeypatch.setattr("marquee.workspace.scratch_folder", lambda *_: f"{folder}/movies.csv/below-a-file")
+    with pytest.raises(Exception, match="below-a-file|not a directory"):
+        read_movies_if_possible(spark, folder)
 
 
 def test_inputs_read_the_same_in_every_form(spark, tmp_path):
@@ -83,7 +112,7 @@ def test_inputs_read_the_same_in_every_form(spark, tmp_path):
     from_csv.write.parquet(str(tmp_path / "plain"))
     from_csv.write.parquet(str(tmp_path / "partitioned"), partitionBy="rated_at")
     for _ in range(2):
-        RatingsTable(spark, str(tmp_path / "merged")).merge_lines(csv_lines.read_lines(spark, folder))
+        RatingsTable(spark, f"{tmp_path}/merged").merge_lines(csv_files.read_lines(spark, folder, csv_files.RATINGS))
     for form in ("csv/a.csv", "plain", "partitioned", "merged"):
         ratings = read_ratings(spark, str(tmp_path / form))
         assert ratings.dtypes == from_csv.dtypes
