@@ -25,6 +25,18 @@ WITH {PARSED_MOVIES}
 SELECT category, count(*) AS movie_count FROM parsed_movies WHERE status = 'ok' GROUP BY category"""
 
 
+def catalog_explore_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the first ten good delivered catalogue lines, and all that are science fiction."""
+    seen = explore_lines(read_table(spark, data_dir, "movie_lines"))
+    return seen.preview.select(F.lit("preview").alias("section"), "*").union(seen.members.select(F.lit("sci_fi"), "*"))
+
+
+CATALOG_EXPLORE_LISTING_SQL = f"""
+WITH {PARSED_MOVIES}, good AS (SELECT line_id, movie_id, title, category FROM parsed_movies WHERE status = 'ok')
+(SELECT 'preview' AS section, * FROM good ORDER BY line_id LIMIT 10)
+UNION ALL SELECT 'sci_fi', * FROM good WHERE category = 'Sci-Fi'"""
+
+
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored catalogue's rows by category."""
     return catalog.category_counts(read_table(spark, data_dir, "movies"))

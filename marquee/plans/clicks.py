@@ -8,6 +8,7 @@ from marquee.analytics import lateness, popularity
 from marquee.analytics.clicks import assign_buckets, window_counts, with_window_text
 from marquee.jobs.loads import load_click_log
 from marquee.jobs.reports import publish_daily_charts
+from marquee.jobs.retention import ClickArchive
 from marquee.models.forecast import backtest_latest_day
 from marquee.plans.sql_fragments import CATALOG, FRONTS, PARSED_LOG, TIMED, windows_of
 from marquee.sources.csv_lines import parse_click_log
@@ -31,6 +32,21 @@ def click_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 CLICK_LOG_LOAD_SQL = f"WITH {PARSED_LOG} SELECT line_id, movie_id, event_time FROM parsed_log"
 
 
+def click_archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the click log delivery by delivery, as single clicks for seven days and as daily counts before."""
+    archive = ClickArchive(spark, scratch_folder(spark, "click-archive"))
+    archive.take_in(read_table(spark, data_dir, "click_log"))
+    return archive.read()
+
+
+CLICK_ARCHIVE_RETENTION_SQL = f"""
+WITH {PARSED_LOG}, clicks AS (
+    SELECT *, event_time::DATE AS click_day, max(event_time::DATE) OVER () - event_time::DATE < 7 AS is_recent
+    FROM parsed_log WHERE movie_id IS NOT NULL AND event_time IS NOT NULL)
+SELECT 'raw' AS tier, click_day, movie_id, line_id, event_time, 1::BIGINT AS click_count FROM clicks WHERE is_recent
+UNION ALL SELECT 'daily', click_day, movie_id, NULL, NULL, count(*) FROM clicks WHERE NOT is_recent GROUP BY 2, 3"""
+
+
 def click_bucket_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the clicks over three buckets, 2:1:1, by their sequence number."""
     return assign_buckets(read_table(spark, data_dir, "click_stream"))

@@ -52,6 +52,18 @@ SELECT request_id, row_key, user_id, movie_id, movie_title, predict_rating
 FROM reco_requests JOIN stored_recos USING (user_id)"""
 
 
+def reco_user_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the keyed store, and look up in it the one user who has most rows."""
+    rows_per_user = read_table(spark, data_dir, "stored_recos").groupBy("user_id").count()
+    busiest = rows_per_user.orderBy(F.desc("count"), "user_id").first()
+    return _existing_store(spark, data_dir).lookup(busiest.user_id if busiest else None)
+
+
+RECO_USER_LOOKUP_SQL = """
+SELECT row_key, user_id, movie_id, movie_title, predict_rating FROM stored_recos
+WHERE user_id = (SELECT user_id FROM stored_recos GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)"""
+
+
 def reco_title_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored titles up to date with the catalogue, without retraining."""
     return recommend.refresh_titles(_existing_store(spark, data_dir), read_table(spark, data_dir, "movies"))

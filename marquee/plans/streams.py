@@ -7,20 +7,29 @@ it is streamed from where it lies.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marquee.analytics import dashboard
+from marquee.analytics.clicks import HOT_WINDOW, movie_clicks
 from marquee.plans.clicks import SLIDING_COUNTS_SQL
-from marquee.plans.sql_fragments import CATALOG, FRONTS, LATEST, PARSED_LOG, TIMED, totals_with, windows_of
+from marquee.plans.sql_fragments import (
+    CATALOG,
+    FRONTS,
+    LATEST,
+    PARSED_LOG,
+    PARSED_RATINGS,
+    TIMED,
+    totals_with,
+    windows_of,
+)
 from marquee.sinks.database import DashboardDatabase
 from marquee.sinks.jdbc import Database
 from marquee.sources.tables import read_table, read_tables, stream_table
-from marquee.streaming import hot_movies, ratings, serving, totals, windows
+from marquee.streaming import conversions, hot_movies, ratings, serving, totals, windows
 from marquee.streaming.base import StreamJob
 from marquee.streaming.recovery import replay_through_failure
 from marquee.workspace import scratch_folder
 
-# How often the model refresh retrains while it works through the archived rating files.
-RETRAININGS = 3
-
 _HOT_LIST_AND_TOTALS_SQL = """
 SELECT 'rank' AS target, movie_id, window_start, window_end, count(*) AS click_count
 FROM windows WHERE batch_no = (SELECT max(batch_no) FROM {table}) GROUP BY ALL
@@ -78,6 +87,30 @@ def totals_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 TOTALS_DATABASE_SYNC_SQL = f"WITH {totals_with('click_stream')} SELECT movie_id, total_click FROM totals"
 
 
+def hot_list_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the hot list and the totals in a database, here an embedded one, and read both rankings back from it."""
+    database, clicks = DashboardDatabase(Database.embedded(spark)), _clicks(spark, data_dir)
+    job = hot_movies.DatabaseSyncJob(spark, scratch_folder(spark, "database-sync"), database, HOT_WINDOW)
+    database.start_from(read_table(spark, data_dir, "stored_totals"))
+    job.replay(clicks)
+    top_ten = dashboard.busiest_windows(database.hot_list()).drop("create_time")
+    # The time of a movie that was clicked is that of this run, so only the others are worth showing.
+    clicked = movie_clicks(clicks).select("movie_id", F.lit(True).alias("clicked"))
+    ranked = dashboard.ranked_totals(database.totals()).join(clicked, "movie_id", "left")
+    kept_time = F.when(F.isnull("clicked"), F.col("update_time"))
+    ranked = ranked.select(F.lit("total"), "rank_no", "movie_id", "total_click", F.lit(None), F.lit(None), kept_time)
+    return top_ten.select(F.lit("rank").alias("target"), "*", F.lit(None).alias("kept_time")).union(ranked)
+
+
+HOT_LIST_DATABASE_SYNC_SQL = f"""
+WITH {windows_of("click_stream")}, {totals_with("click_stream")},
+both_lists AS ({_HOT_LIST_AND_TOTALS_SQL.format(table="click_stream")}),
+untouched AS (SELECT 'total' AS target, * FROM stored_totals ANTI JOIN click_stream USING (movie_id))
+SELECT target, row_number() OVER (PARTITION BY target ORDER BY click_count DESC, movie_id, window_start) AS rank_no,
+       movie_id, click_count, window_start, window_end, make_timestamp(epoch_us(update_time)) AS kept_time
+FROM both_lists LEFT JOIN untouched USING (target, movie_id) QUALIFY target = 'total' OR rank_no <= 10"""
+
+
 def stream_restart_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each batch's contribution to the totals exactly once, although the job fails and restarts midway."""
     job = totals.IncrementLedgerJob(spark, scratch_folder(spark, "ledger"))
@@ -239,6 +272,26 @@ SELECT request_id, hottest.movie_id::VARCHAR, 'hot' FROM reco_requests ANTI JOIN
 JOIN hottest ON hour_start + INTERVAL 1 HOUR = date_trunc('hour', make_timestamp(epoch_us(requested_at)))"""
 
 
+def stream_reco_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each streamed rating of a recommended movie to its user's latest request of the 24 hours before."""
+    recos = read_table(spark, data_dir, "stored_recos")
+    job = conversions.ConversionsJob(spark, scratch_folder(spark, "conversions"), recos)
+    requests, lines = (stream_table(spark, data_dir, name) for name in ("reco_requests", "rating_lines"))
+    job.catch_up(conversions.arrivals(requests, lines))
+    return job.result()
+
+
+STREAM_RECO_CONVERSIONS_SQL = f"""
+WITH {PARSED_RATINGS}, credits AS (
+    SELECT line_id, request_id, l.user_id, l.movie_id, rating,
+           rated_at::HUGEINT * 1000000 - epoch_us(requested_at) AS delay_micros
+    FROM parsed_ratings l JOIN reco_requests r ON r.user_id = l.user_id::VARCHAR
+    JOIN stored_recos s ON s.user_id = r.user_id AND s.movie_id = l.movie_id::VARCHAR AND written_at <= requested_at
+    WHERE status = 'ok')
+SELECT * REPLACE (delay_micros::BIGINT AS delay_micros) FROM credits WHERE delay_micros BETWEEN 0 AND 86400000000
+QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY delay_micros, request_id DESC) = 1"""
+
+
 def stream_rating_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each movie's mean rating live, a user's newer rating replacing their older one."""
     return _caught_up(ratings.RatingAveragesJob(spark, scratch_folder(spark, "averages")), data_dir, "ratings")
@@ -253,7 +306,7 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     movies, history = read_tables(spark, data_dir, "movies", "ratings")
     job = ratings.ModelRefreshJob(spark, scratch_folder(spark, "model-refresh"), movies, history)
     job.recos.start_from(read_table(spark, data_dir, "stored_recos"))
-    job.replay_files(read_table(spark, data_dir, "rating_lines"), RETRAININGS)
+    job.replay_files(read_table(spark, data_dir, "rating_lines"))
     return job.result()
 
 

@@ -1,20 +1,19 @@
 """Streams that are answered from static tables.
 
-The static side is written out and measured when the job is made, so it is computed once and is
-broadcast only while it is small. The join is made batch by batch, as only a batch tells which keys are hot.
+The static side is computed once, when the job is made, into a :class:`KeyedTable`. The join is made batch by
+batch, as only a batch tells which keys are wanted and which are hot.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.analytics.clicks import timed_clicks
 from marquee.functions.times import SECONDS_PER_HOUR, period_number
 from marquee.models.factors import RECOMMENDATIONS_PER_USER
-from marquee.operators.joins import NARROW_ROW_BYTES, lookup, total_bytes
+from marquee.operators.joins import NARROW_ROW_BYTES, total_bytes
+from marquee.operators.keyed_table import KeyedTable
 from marquee.operators.ranking import number_rows, top_k_per_group
 from marquee.session import run_together
 from marquee.sinks.journal import BatchMark
@@ -25,14 +24,6 @@ from marquee.workspace import materialize_counted, materialize_measured
 ANSWER_SCHEMA = "request_id bigint, movie_id string, origin string"
 
 
-class _Standing(NamedTuple):
-    """A static table that has been written out and measured."""
-
-    rows: DataFrame
-    row_count: int
-    size_bytes: int
-
-
 class RecoServingJob(BatchWritingJob):
     """Answers each request with the user's newest stored movies, or else with the previous hour's hottest."""
 
@@ -44,8 +35,8 @@ class RecoServingJob(BatchWritingJob):
     def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
         hour_before = (period_number("requested_at", SECONDS_PER_HOUR) - 1).alias("hour")
         requests = batch.select("request_id", "user_id", hour_before)
-        for table, key in ((self._hottest, "hour"), (self._newest, "user_id")):
-            requests = lookup(requests, table.rows, key, table.size_bytes, "left")
+        for table in (self._hottest, self._newest):
+            requests = table.joined_to(requests, "left")
         is_stored = F.col("movie_id").isNotNull()
         answers = requests.select(
             "request_id",
@@ -65,27 +56,28 @@ class PositionLookupJob(BatchWritingJob):
         super().__init__(spark, folder)
         self.output = self.table("output", "click_id bigint, line_id bigint, movie_str string, time_str string")
         lines = number_rows(click_log.select("line_id", "movie_str", "time_str"), ["line_id"], "position")
-        self._lines = _Standing(lines, *lines.agg(F.count("*"), total_bytes(lines)).first())
+        self._line_count, size_bytes = lines.agg(F.count("*"), total_bytes(lines)).first()
+        self._lines = KeyedTable(lines, "position", size_bytes)
 
     def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
-        position = F.pmod("click_id", F.lit(max(self._lines.row_count, 1))) + 1
+        position = F.pmod("click_id", F.lit(max(self._line_count, 1))) + 1
         placed = batch.select("click_id", position.alias("position"))
-        self.output.add(lookup(placed, self._lines.rows, "position", self._lines.size_bytes), mark)
+        self.output.add(self._lines.joined_to(placed), mark)
 
     def result(self) -> DataFrame:
         return self.output.read()
 
 
-def _newest(recos: DataFrame) -> _Standing:
+def _newest(recos: DataFrame) -> KeyedTable:
     newest = newest_run_per_user(recos).select("user_id", "movie_id").distinct()
-    rows, sizes = materialize_measured(newest, "newest-recos", row_count=F.count("*"), size_bytes=total_bytes(newest))
-    return _Standing(rows, **sizes)
+    rows, sizes = materialize_measured(newest, "newest-recos", size_bytes=total_bytes(newest))
+    return KeyedTable(rows, "user_id", **sizes)
 
 
-def _hottest_per_hour(clicks: DataFrame) -> _Standing:
+def _hottest_per_hour(clicks: DataFrame) -> KeyedTable:
     hour = period_number("event_time", SECONDS_PER_HOUR).alias("hour")
     counts = timed_clicks(clicks).groupBy(hour, "movie_id").count()
     hottest = top_k_per_group(counts, ["hour"], [F.desc("count"), "movie_id"], RECOMMENDATIONS_PER_USER)
     lists = hottest.groupBy("hour").agg(F.collect_list(F.col("movie_id").cast("string")).alias("hot_movies"))
     rows, hours = materialize_counted(lists, "hourly-hottest")
-    return _Standing(rows, hours, hours * (1 + RECOMMENDATIONS_PER_USER) * NARROW_ROW_BYTES)
+    return KeyedTable(rows, "hour", hours * (1 + RECOMMENDATIONS_PER_USER) * NARROW_ROW_BYTES)

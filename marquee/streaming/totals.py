@@ -9,6 +9,8 @@ from marquee.analytics.catalog import with_movie_details
 from marquee.analytics.clicks import movie_clicks, timed_clicks
 from marquee.analytics.dashboard import LIST_LENGTH, most_clicked_first
 from marquee.functions.times import utc_day, utc_hour
+from marquee.operators.joins import NARROW_ROW_BYTES, fits_broadcast
+from marquee.operators.key_ranges import covering_ranges
 from marquee.operators.ranking import top_k
 from marquee.sinks.journal import BatchMark
 from marquee.sinks.popularity import TotalsTable
@@ -79,7 +81,8 @@ class DistinctClickTotalsJob(BatchWritingJob):
     """Totals in which a click counts once, however often and however late its id is sent again.
 
     No click may ever be forgotten, which is too much for Spark's state, so the ids go to a table that
-    is sorted by id. Ids rise with time, and a batch reads only the part that overlaps its own.
+    is sorted by id. Ids rise with time, and a batch reads only the ranges in which its own ids lie: a click
+    that is resent after months adds a range of one id, not the months between.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -95,13 +98,19 @@ class DistinctClickTotalsJob(BatchWritingJob):
         return stream.where(F.col("movie_id").isNotNull()).select("click_id", "movie_id")
 
     def write_batch(self, batch: DataFrame, mark: BatchMark) -> None:
-        lowest, highest = batch.agg(F.min("click_id"), F.max("click_id")).first()
-        nearby = self.seen.read().where(F.col("click_id").between(lowest, highest))
-        with cached(batch.distinct().join(nearby, batch.columns, "left_anti")) as new:
+        with cached(batch.distinct().join(self.seen_near(batch), batch.columns, "left_anti")) as new:
             # What is new is judged against the seen ids, so those must be written last.
             self.totals.add(new.groupBy("movie_id").agg(F.count("*").alias("total_click")), mark)
             self.seen.add(new, mark)
 
+    def seen_near(self, batch: DataFrame) -> DataFrame:
+        """The seen clicks that ``batch`` might repeat. While its ids fit a broadcast, only those leave the scan."""
+        in_ranges, clicks = covering_ranges(batch, "click_id")
+        nearby = self.seen.read().where(in_ranges)
+        if fits_broadcast(self.spark, clicks * NARROW_ROW_BYTES):
+            return nearby.join(F.broadcast(batch.select("click_id")), "click_id", "left_semi")
+        return nearby
+
     def result(self) -> DataFrame:
         return self.totals.read()
 

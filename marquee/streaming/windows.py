@@ -24,6 +24,9 @@ from marquee.streaming.base import BatchWritingJob, StreamJob, delivery_number
 # How far a click may lie behind the newest one before it is late.
 ALLOWED_DELAY_SECONDS = 10
 
+# Reaches back beyond the year 1.
+_SECONDS_BEFORE_EPOCH = 2_000 * 365 * SECONDS_PER_DAY
+
 
 class CorrectedWindowsJob(BatchWritingJob):
     """Clicks per movie and window, in which every late click still counts.
@@ -66,8 +69,13 @@ class ClosedWindowsJob(StreamJob):
         self._delay_seconds = delay_seconds
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        watermarked = timed_clicks(stream).withWatermark("event_time", f"{self._delay_seconds} seconds")
-        return window_counts(watermarked, self._window)
+        # Spark's first watermark is the epoch. Moving all clicks past it, by whole slides, makes that no watermark.
+        slide = self._window.slide_seconds
+        shift = _SECONDS_BEFORE_EPOCH // slide * slide * MICROS_PER_SECOND
+        moved = timed_clicks(stream).withColumn("event_time", F.timestamp_micros(F.unix_micros("event_time") + shift))
+        counts = window_counts(moved.withWatermark("event_time", f"{self._delay_seconds} seconds"), self._window)
+        bounds = ("window_start", "window_end")
+        return counts.withColumns({bound: F.timestamp_micros(F.unix_micros(bound) - shift) for bound in bounds})
 
     def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         # The log of Spark's own Parquet sink admits each batch once.

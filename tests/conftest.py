@@ -39,12 +39,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def folders(spark, tmp_path_factory) -> dict[str, str]:
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def folders(spark, data_root, tmp_path_factory) -> dict[str, str]:
     """Two sizes of ordinary tables, tables that are all edge cases, and tables without rows."""
-    root = Path(os.environ["TEST_DATA_DIR"])
     return {
-        "small": str(root / "sf0.001"),
-        "medium": str(root / "sf0.01"),
+        "small": str(data_root / "sf0.001"),
+        "medium": str(data_root / "sf0.01"),
         "awkward": tables.write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
         "empty": tables.write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS}),
     }

@@ -86,6 +86,8 @@ def tables() -> dict[str, list[tuple]]:
     listed = [*MOVIES[:-6], MOVIES[-1], *MOVIES[5:15], None, None]
     delivered = [f"{pick(USERS[2:])},{pick(MOVIES[1:-1])},{pick([1, 3.5, 5])},{_second(random)}" for _ in range(150)]
     pairs = {(str(pick([*USERS[:20], HOT_USER])), pick([*map(str, MOVIES), "07", "7 "])) for _ in range(150)}
+    for number, (user, movie) in enumerate(sorted(pairs)[::5]):
+        delivered.append(f"{user},{movie},4,{int(at(hours=2 * number).timestamp())}")
     callers = [None, "", "07", "7 ", "guest", *map(str, USERS), *[str(HOT_USER)] * 20]
     return {
         "movies": [(movie, pick(TITLES), pick(CATEGORIES)) for movie in listed] + [(1, "Twin", "Sci-Fi")] * 2,

@@ -74,6 +74,21 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(computed: DataFrame) -> int:
+    """How many rows the file scans of a frame produced when it was collected."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(child)) for child in range(node.children().size()))
+
+    return below(computed._jdf.queryExecution().executedPlan())
+
+
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows, sorted with nulls first. Times are in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

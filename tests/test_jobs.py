@@ -1,25 +1,29 @@
 """Batch jobs are safe to repeat, and finish what a stopped run began."""
 
+import math
 from datetime import date
 
 import pytest
 
 from marquee.analytics.audiences import combined_audiences
 from marquee.jobs import loads, recommend
+from marquee.jobs.imports import ImportedTables
 from marquee.jobs.merges import CatalogTable, RatingsTable, backfill_totals
 from marquee.jobs.nightly import Deliveries, Site
 from marquee.jobs.reports import AudienceTable, publish_daily_charts
+from marquee.jobs.retention import ClickArchive
 from marquee.models.factors import Settings
 from marquee.operators.joins import BROADCAST_SETTING
 from marquee.session import session_settings
 from marquee.sinks.journal import BatchMark
 from marquee.sinks.popularity import TotalsTable
 from marquee.sinks.reco_store import RecoStore, newest_run_per_user
+from marquee.sources.csv_files import MissingColumnError
 from marquee.sources.tables import read_tables
 from marquee.streaming.ratings import ModelRefreshJob
 from tests.support import sample
 from tests.support.results import assert_right
-from tests.support.tables import at, frame, lines, rows
+from tests.support.tables import at, frame, lines, rows, write_files
 
 QUICK = Settings(rank=2, iterations=2)
 
@@ -145,3 +149,54 @@ def test_a_retrained_model_is_served_only_if_it_validates_better(spark, tmp_path
     assert rows(decisions) == [(0, True, 1), (1, True, 2), (2, False, 2)]
     served = newest_run_per_user(job.recos.read()).groupBy("user_id").count()
     assert dict(rows(served)) == {str(user): 3 for user in range(30)}
+    learned_from = job.models.load().factors.where("kind = 'user'").select("entity_id", "rating_count")
+    assert rows(learned_from) == [(user, 20) for user in range(30)]
+
+
+def test_a_timestamp_in_the_place_of_a_rating_stops_neither_that_night_nor_the_next(spark, tmp_path):
+    site, nothing = Site(spark, str(tmp_path)), frame(spark, "click_log", [])
+    usual = [f"{user},{movie},{stars},1" for user, movie, stars in sample.RATINGS]
+    for run_no, delivered in enumerate([[*usual, "1,103,1760313600,2"], ["2,103,4,3"]]):
+        site.refresh(Deliveries(lines(spark), lines(spark, *delivered, first_id=100 * run_no), nothing), run_no)
+    served = newest_run_per_user(site.released()["recos"])
+    assert site.releases.read().count() == 2
+    assert [count for _, count in rows(served.groupBy("user_id").count())] == [3] * 5
+    assert all(math.isfinite(float(score)) for (score,) in rows(served.select("predict_rating")))
+
+
+def test_an_import_keeps_complete_records_unchanged_and_counts_the_others(spark, tmp_path):
+    # The damaged records and files are made up for the test.
+    ratings = write_files(tmp_path / "ratings", a=f"rating,movieId,userId\n1.0E-5,-2,{2**63 - 1}\nNaN,1,1\n4,1,\n")
+    titles = write_files(tmp_path / "titles", a='title,movieId\n" A, ""b"" ",1\n,2\n', b="movieId,name\n3,Three\n")
+    (tmp_path / "titles" / "c.csv.gz").write_text("not compressed")
+    clicks = write_files(tmp_path / "clicks", a="movieId,timestamp\n 7 ,2025/10/13 0:00\n7,soon\nseven,soon\n")
+    tables = ImportedTables(spark, str(tmp_path / "tables"))
+    with pytest.raises(MissingColumnError, match="ratings/a.csv has no column timestamp"):
+        tables.replace_from(ratings, titles, ratings)
+    assert not tables.ratings.exists()
+    assert tables.replace_from(ratings, titles, clicks) == (2, 1, 1)
+    assert rows(tables.ratings.read()) == [(2**63 - 1, -2, 1e-5, None)]
+    assert rows(tables.titles.read()) == [(1, ' A, "b" ', None)]
+    assert rows(tables.clicks.read()) == [(7, None), (7, at())]
+
+
+def test_the_archive_folds_each_click_once_through_stops_repeats_and_late_deliveries(spark, tmp_path):
+    def delivery(number, *days):
+        return frame(spark, "click_log", [(10 * number + day, "7", f"2025/10/{day} 0:00", number) for day in days])
+
+    archive = ClickArchive(spark, str(tmp_path), days_kept=2)
+    archive.take_in(delivery(1, 1, 2))
+    (untouched,) = tmp_path.glob("raw/*/click_day=2025-10-02/*.parquet")
+    broken = ClickArchive(spark, str(tmp_path), days_kept=2)
+    broken.daily.add = _outage
+    with pytest.raises(OSError, match="outage"):
+        broken.take_in(delivery(3, 3))
+    for late_or_repeated in (delivery(3, 3), delivery(2, 1), delivery(3, 3)):
+        archive.take_in(late_or_repeated)
+    assert rows(archive.read().select("tier", "click_day", "line_id", "click_count")) == [
+        ("daily", date(2025, 10, 1), None, 2),
+        ("raw", date(2025, 10, 2), 12, 1),
+        ("raw", date(2025, 10, 3), 33, 1),
+    ]
+    assert untouched.exists() and not list(tmp_path.glob("raw/*/click_day=2025-10-01"))
+    assert len(archive.unused_paths()) == 1

@@ -7,18 +7,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.analytics.catalog import with_movie_details
+from marquee.operators import cooccurrence
 from marquee.operators.bipartite import bipartite_graph
 from marquee.operators.joins import BROADCAST_SETTING, lookup, salted_join
+from marquee.operators.key_ranges import covering_ranges
+from marquee.operators.keyed_table import KeyedTable
 from marquee.plans.listing import all_queries
 from marquee.session import run_together, session_settings
+from marquee.streaming.totals import DistinctClickTotalsJob
 from tests.support.results import assert_right
-from tests.support.tables import executed_plan, frame, rows
+from tests.support.tables import executed_plan, frame, rows, rows_scanned
 
 QUERIES = all_queries()
 
-# Queries whose plan changes when a table outgrows a broadcast.
+# Queries whose plan changes when a table outgrows a broadcast, a block or a shard.
 SIZE_DEPENDENT = [
     "als_fold_in_users",
+    "als_movie_audience",
+    "als_similar_movies",
     "als_unseen_top3",
     "also_liked_rules",
     "approx_similar_users",
@@ -60,6 +66,44 @@ def test_filters_reach_the_scan(spark, folders):
     assert "EqualTo(category,Sci-Fi)" in _plan(spark, folders, "category_members")
 
 
+def test_a_trend_reads_only_its_two_days(spark, folders, monkeypatch):
+    monkeypatch.setattr("marquee.analytics.popularity.number_rows", lambda counts, _: counts)
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThan\(event_time,", _plan(spark, folders, "trending_movies"))
+
+
+def test_a_small_batch_reads_a_few_buckets_of_a_large_table_and_shuffles_none(spark):
+    table = KeyedTable(spark.range(20_000).selectExpr("id", "id * 2 AS value"), "id", size_bytes=40 << 20)
+    batch = frame(spark, "id bigint", [(7,), (7,), (-1,), (None,)])
+    assert rows(table.joined_to(batch, "left")) == [(None, None), (-1, None), (7, 14), (7, 14)]
+    wanted = table.rows_for(batch)
+    assert "SortMergeJoin" not in executed_plan(wanted)
+    assert rows_scanned(wanted) < 20_000 / 10
+
+
+def test_one_old_resent_click_does_not_bring_in_the_history_between(spark, tmp_path):
+    job = DistinctClickTotalsJob(spark, str(tmp_path))
+    for number in range(5):
+        job.seen.add(spark.range(number * 1_000, (number + 1) * 1_000, 1, 1).selectExpr("id AS click_id", "7 movie_id"))
+    seen = job.seen_near(frame(spark, "click_id bigint, movie_id bigint", [(3, 7), (4_999, 7), (5_000, 7)]))
+    assert "Exchange hashpartitioning" not in executed_plan(seen)
+    assert rows_scanned(seen) == 2_000
+    assert rows(seen) == [(3, 7), (4_999, 7)]
+
+
+def test_ranges_cover_keys_however_they_are_scattered(spark):
+    keys = spark.range(5_000).selectExpr("xxhash64(id) AS id").union(frame(spark, "id bigint", [(-(2**63),), (None,)]))
+    in_ranges, count = covering_ranges(keys, "id")
+    assert keys.where(in_ranges).count() == count == 5_001
+
+
+def test_the_segments_of_a_basket_with_every_item_are_paired_in_many_tasks(spark):
+    parts = spark.range(200).selectExpr("7 AS basket_id", "id AS segment", "array(id) AS items")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = [size for _, size in rows(cooccurrence._meetings(parts).groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 200 * 201 / 2
+    assert max(sizes) < sum(sizes) / 2
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
@@ -127,6 +171,9 @@ def without_broadcasts(spark, folders):
 
     with session_settings(spark, NO_BROADCASTS), pytest.MonkeyPatch.context() as patch:
         patch.setattr("marquee.operators.joins.LEAST_ROWS_PER_SALT", 10)
+        patch.setattr("marquee.operators.factorisation.EDGES_PER_BLOCK", 200)
+        patch.setattr("marquee.operators.factorisation.MOST_EDGES_PER_NODE", 12)
+        patch.setattr("marquee.operators.vector_search.ITEMS_PER_SHARD", 6)
         results = run_together(spark, [partial(result, name) for name in SIZE_DEPENDENT])
     return dict(zip(SIZE_DEPENDENT, results, strict=True))
 

@@ -1,8 +1,12 @@
 """Streaming jobs give the same results however their input is cut, and wherever they are stopped."""
 
+import os
 import threading
+from contextlib import suppress
+from datetime import UTC, datetime
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -11,15 +15,16 @@ from marquee.analytics import dashboard
 from marquee.session import DISK_STATE_STORE, session_settings
 from marquee.sinks.database import DashboardDatabase
 from marquee.sinks.jdbc import Database
+from marquee.sinks.journal import BatchMark
 from marquee.sinks.versioned import VersionedTable
 from marquee.sources.replay import Replay
-from marquee.sources.tables import read_table, read_tables, stream_table
-from marquee.streaming import hot_movies, ratings, serving, totals, windows
+from marquee.sources.tables import SCHEMAS, read_table, read_tables, stream_table
+from marquee.streaming import conversions, hot_movies, ratings, serving, totals, windows
 from marquee.streaming.base import WITHOUT_PAUSE, BatchWritingJob
 from marquee.streaming.recovery import replay_through_failure
 from marquee.workspace import scratch_folder
 from tests.support.results import assert_right
-from tests.support.tables import at, frame, rows, write_tables
+from tests.support.tables import arrow_table, at, frame, lines, rows, write_tables
 
 # For each query: its job, the table that is streamed, and the tables that stand still.
 JOBS = {
@@ -162,3 +167,51 @@ def test_heavy_hitters_hold_their_bounds_with_far_more_movies_than_counters(spar
         replay.feed(job.start(replay.stream, WITHOUT_PAUSE), deliveries)
     assert rows(job.result().select("movie_id")) == [(1,), (2,)]
     assert_right("approx_hot_movies_stream", job.result().toArrow(), data_dir)
+
+
+def test_the_first_batch_has_no_watermark_even_before_1970(spark, tmp_path):
+    job = windows.ClosedWindowsJob(spark, str(tmp_path))
+    job.replay(frame(spark, CLICKS, [(1, datetime(1969, 7, 20, tzinfo=UTC), 0), (2, at(), 0)]), flush=True)
+    assert rows(job.result().drop("window_end")) == [(1, "1969-07-19 23:59:55", 1), (1, "1969-07-20 00:00:00", 1)]
+
+
+def test_a_file_counts_however_old_it_looks(spark, tmp_path):
+    job, inbox = totals.RunningTotalsJob(spark, str(tmp_path / "job")), tmp_path / "click_stream.parquet"
+    inbox.mkdir()
+    for name, modified in (("recent", at()), ("old", at(days=-30))):
+        pq.write_table(arrow_table("click_stream", [(1, 7, None, 0)]), inbox / name)
+        os.utime(inbox / name, (modified.timestamp(), modified.timestamp()))
+        job.catch_up(stream_table(spark, str(tmp_path), "click_stream"))
+    assert rows(job.result()) == [(7, 2, None)]
+
+
+def test_a_small_batch_of_ratings_touches_only_the_state_of_its_own_pairs(spark, tmp_path):
+    history = [(user, 7, 2.0, 5, 0) for user in range(100)]
+    table = frame(spark, f"{SCHEMAS['ratings']}, batch_no int", [*history, (1, 7, 5.0, 6, 1), (2, 7, 5.0, 4, 1)])
+    job, replay = ratings.RatingAveragesJob(spark, str(tmp_path)), Replay(table)
+    query = job.start(replay.stream, WITHOUT_PAUSE)
+    replay.feed(query)
+    assert rows(job.result()) == [(7, 100, 2.03)]
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress if batch.numInputRows] == [100, 2]
+
+
+def test_a_late_request_takes_over_the_credit_through_failures(spark, tmp_path):
+    recos = frame(spark, "stored_recos", [(f"1_{movie}", "1", str(movie), "A", "4", at(hours=1)) for movie in (7, 8)])
+    second = int(at(hours=30).timestamp())
+    rated = [f"1,7,4.5,{second}", f"1,8,3,{second + 1}", f"1,9,3,{second}", f"1,7,1,{second - 29 * 3600}"]
+    deliveries = [
+        ([(1, "1", at(hours=0.5)), (2, "1", at(hours=6)), (3, "01", at(hours=29))], []),
+        ([(4, "1", at(hours=6))], [*rated, f"1,7,1,{10**17}"]),
+        ([(5, "1", at(hours=30, seconds=1)), (6, "1", at(hours=5))], []),
+    ]
+    published = []
+    for batch_id, (requests, texts) in enumerate(deliveries):
+        batch, outages = conversions.arrivals(frame(spark, "reco_requests", requests), lines(spark, *texts)), Outages()
+        for _ in range(4 if batch_id == 1 else 1):
+            job = outages.afflict(conversions.ConversionsJob(spark, str(tmp_path), recos))
+            with suppress(OSError):
+                job.write_batch(batch, BatchMark("a", batch_id))
+        published.append(rows(job.result()))
+    a_day_later = (1, 4, 1, 7, 4.5, 86_400_000_000)
+    assert published == [[], [a_day_later], [a_day_later, (2, 5, 1, 8, 3.0, 0)]]
+    assert job.matches.version().rows_written == 1
