@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+
 
 def within_edits(first: str, second: str, most: int) -> bool:
     """Whether the Levenshtein distance, in code points, is at most ``most``.
@@ -36,6 +40,32 @@ def within_edits(first: str, second: str, most: int) -> bool:
     return True
 
 
+def may_be_within_edits(firsts: Sequence[str], seconds: Sequence[str], most: int) -> np.ndarray:
+    """A matrix that rules out most distant pairs and no close one: an edit changes at most four counts of bigrams."""
+    rows, columns = (np.array([_bigram_parities(text) for text in texts]) for texts in (firsts, seconds))
+    return np.bitwise_count(rows[:, None] ^ columns).sum(axis=2, dtype=np.int16) <= 4 * most
+
+
+def telling_cuts(texts: Sequence[str], parts: int) -> list[int]:
+    """The bounds of segments of equally long texts, such that each segment tells the texts apart equally well."""
+    codes = np.array([_code_points(text) for text in texts])
+    agreements = np.count_nonzero(codes[1:] == codes[:-1], axis=0)
+    information = np.cumsum(np.log((len(texts) + 0.1) / (agreements + 1)))
+    inner = np.searchsorted(information, information[-1] * np.arange(1, parts) / parts, "right")
+    return [0, *inner.tolist(), codes.shape[1]]
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _bigram_parities(text: str) -> np.ndarray:
+    """256 bits, each saying whether an odd number of the text's bigrams hash to it."""
+    codes, mixer = _code_points(text), np.uint32(0x9E3779B1)
+    counts = np.bincount((codes[:-1] * mixer + codes[1:]) * mixer >> 24, minlength=256)
+    return np.packbits(counts & 1).view(np.uint64)
+
+
 def _common_prefix(first: str, second: str) -> int:
     """Found by bisection, so that long equal stretches are compared in C."""
     known, possible = 0, min(len(first), len(second))

@@ -5,25 +5,32 @@ Near copies are found by a segment-partition join (Li, Deng, Wang and Feng, VLDB
 line's length and the segment's number. Every line probes it with the few substrings at which an intact segment
 of an equally long or slightly shorter line could stand. Only lines that meet on a key are fetched and verified.
 
+Lines from one template all meet on its fixed part. Such a crowd is cut again, through the parts that vary, and what
+is still crowded then is verified in tiles.
+
 Lines are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import product, starmap
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import Record
-from marquee.llm.edit_distance import within_edits
+from marquee.llm.batches import Record, map_groups
+from marquee.llm.edit_distance import may_be_within_edits, telling_cuts, within_edits
 from marquee.llm.frames import attach, bind, row_key, settled, unused_name, whole_text
 from marquee.llm.tiles import map_tiles, with_piece_counts
-from marquee.workspace import materialize
+from marquee.operators.tiling import one_of
+from marquee.workspace import materialize, materialize_measured
 
 # What a line weighs in a tile besides its characters. It bounds the number of lines, and so of pairs.
-_WEIGHT_PER_LINE = 4_096
+_WEIGHT_PER_LINE = 2_048
 _LAST_ID = (1 << 63) - 1
 
 
@@ -96,24 +103,34 @@ def _repeated_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
     return repeats.where(place != F.col("spared")).groupBy("row_key").agg(F.collect_set("line_no").alias("removed"))
 
 
+def _probes(max_edits: int) -> list[tuple[int, int, int]]:
+    """``(shorter_by, segment, shift)`` for each place to probe, beginning with a line's own segments.
+
+    Some intact segment has no more edits before it than segments before it, and likewise after it.
+    """
+    probes = (
+        (shorter_by, segment, shift)
+        for shorter_by, segment in product(range(max_edits + 1), repeat=2)
+        for shift in range(-segment, segment + 1)
+        if abs(shorter_by - shift) <= max_edits - segment
+    )
+    return sorted(probes, key=lambda probe: (probe[0], abs(probe[2])))
+
+
+def _segment_key(index: Column, cuts: Sequence[Column], segment: int, shift: int) -> Column:
+    start, end = cuts[segment], cuts[segment + 1]
+    return F.xxhash64(index, F.lit(segment), F.substring("line", start + shift + 1, end - start))
+
+
 def _segment_keys(max_edits: int) -> Column:
-    """The keys of a line's own ``max_edits + 1`` segments, followed by the further keys that it probes."""
-    parts = max_edits + 1
+    """The key of each probe, where the lines of one length are indexed by segments of equal length."""
 
     def key(shorter_by: int, segment: int, shift: int) -> Column:
-        length = F.col("length") - shorter_by
-        start, end = (F.floor(length.cast("bigint") * number / parts).cast("int") for number in (segment, segment + 1))
-        return F.xxhash64(length, F.lit(segment), F.substring("line", start + shift + 1, end - start))
+        length, parts = F.col("length").cast("bigint") - shorter_by, max_edits + 1
+        cuts = [F.floor(length * number / parts).cast("int") for number in range(parts + 1)]
+        return _segment_key(length, cuts, segment, shift)
 
-    # Some intact segment has no more edits before it than segments before it, and likewise after it.
-    probes = [
-        (shorter_by, segment, shift)
-        for shorter_by in range(parts)
-        for segment in range(parts)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment and (shorter_by or shift)
-    ]
-    return F.array(*(key(0, segment, 0) for segment in range(parts)), *(key(*probe) for probe in probes))
+    return F.array(*starmap(key, _probes(max_edits)))
 
 
 def _near_copies(lines: DataFrame, occurrences: DataFrame, settings: LineSettings) -> DataFrame:
@@ -122,26 +139,58 @@ def _near_copies(lines: DataFrame, occurrences: DataFrame, settings: LineSetting
     indexed = F.min("key_no") <= settings.max_edits
     meets = indexed & (F.min("line_id") != F.max("line_id"))
     meeting_keys = entries.groupBy("block").agg(meets.alias("meets")).where("meets").select("block")
-    members = (
+    candidates = materialize(
         attach(entries, meeting_keys, "block", "left_semi")
         .groupBy("block", "line_id", "length")
-        .agg(indexed.alias("indexed"), F.min(F.array("rank", "line_no", "line_id")).alias("place"))
+        .agg(indexed.alias("indexed"), F.min(F.array("rank", "line_no", "line_id")).alias("place")),
+        "candidates",
     )
-    members = materialize(members, "candidates")
-    wanted = attach(lines.select("line_id", "line"), members.select("line_id").distinct(), "line_id", costly_rows=True)
-    members = with_piece_counts(members, F.col("length") + _WEIGHT_PER_LINE, settings.chars_per_piece)
+    wanted = candidates.select("line_id").distinct()
+    texts = attach(lines.select("line_id", "line"), wanted, "line_id", costly_rows=True).dropDuplicates(["line_id"])
+
+    def in_pieces(rows: DataFrame) -> DataFrame:
+        return with_piece_counts(rows, F.col("length") + _WEIGHT_PER_LINE, settings.chars_per_piece)
+
+    members, most = materialize_measured(in_pieces(candidates).join(texts, "line_id"), "blocks", pieces=F.max("pieces"))
+    if (most["pieces"] or 0) > 1:
+        recut = materialize(_cut_anew(members.where("pieces > 1"), settings.max_edits), "crowds")
+        members = members.where("pieces = 1").unionByName(in_pieces(recut))
+    return map_tiles(members, "line_id", partial(_verify_tile, settings.max_edits), "line_id bigint")
+
+
+def _cut_anew(crowds: DataFrame, max_edits: int) -> DataFrame:
+    """Index each crowded block again, by segments that share out the places at which its lines differ.
+
+    Any cuts find every pair, so a sample may choose them. A block with no indexed line in the sample stays as it is.
+    """
+
+    def choose_cuts(sample: Iterator[Record]) -> Iterator[tuple]:
+        members = list(sample)
+        yield members[0]["block"], telling_cuts([member["line"] for member in members], max_edits + 1)
+
+    def entry(shorter_by: int, segment: int, shift: int) -> Column:
+        key = _segment_key(F.col("block"), cuts, segment, shift).alias("block")
+        indexed = (F.col("indexed") & F.lit(shift == 0)).alias("indexed")
+        return F.when(F.col("length") - cuts[-1] == shorter_by, F.struct(key, indexed))
+
+    sample = crowds.where(F.col("indexed") & (one_of(F.col("pieces"), "line_id") == 0))
+    chosen = map_groups(sample, ["block"], ["line_id"], choose_cuts, "block bigint, cuts array<int>")
+    cuts = [F.col("cuts")[number] for number in range(max_edits + 2)]
+    unchanged = F.when(F.isnull("cuts"), F.struct("block", "indexed"))
+    entries = F.array_distinct(F.array_compact(F.array(unchanged, *starmap(entry, _probes(max_edits)))))
+    return attach(crowds, chosen, "block", "left").select("line_id", "length", "place", "line", F.inline(entries))
 
-    def verify(left: list[Record], right: list[Record]) -> Iterator[tuple]:
-        yield from _close_to_earlier(left, right, settings.max_edits)
-        if left is not right:
-            yield from _close_to_earlier(right, left, settings.max_edits)
 
-    return map_tiles(members.join(wanted.dropDuplicates(["line_id"]), "line_id"), "line_id", verify, "line_id bigint")
+def _verify_tile(max_edits: int, left: list[Record], right: list[Record]) -> Iterator[tuple]:
+    possible = may_be_within_edits([own["line"] for own in left], [own["line"] for own in right], max_edits)
+    possible &= np.logical_or.outer([own["indexed"] for own in left], [own["indexed"] for own in right])
+    yield from _close_to_earlier(left, right, possible, max_edits)
+    if left is not right:
+        yield from _close_to_earlier(right, left, possible.T, max_edits)
 
 
-def _close_to_earlier(lines: list[Record], others: list[Record], max_edits: int) -> Iterator[tuple]:
-    indexed = [other for other in others if other["indexed"]]
-    for own in lines:
-        earlier = (other for other in (others if own["indexed"] else indexed) if other["place"] < own["place"])
-        if any(within_edits(own["line"], other["line"], max_edits) for other in earlier):
+def _close_to_earlier(lines: list[Record], others: list[Record], possible: np.ndarray, most: int) -> Iterator[tuple]:
+    for own, partners in zip(lines, possible):
+        earlier = (others[number] for number in np.flatnonzero(partners) if others[number]["place"] < own["place"])
+        if any(within_edits(own["line"], other["line"], most) for other in earlier):
             yield (own["line_id"],)

@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marquee.llm import queries
-from marquee.llm.edit_distance import within_edits
+from marquee.llm import line_dedup, queries
+from marquee.llm.edit_distance import may_be_within_edits, within_edits
 from marquee.llm.line_dedup import LineSettings, dedup_lines, drop_repeated_lines
 from marquee.session import session_settings
 from tests.llm.support import DOCS, NO_BROADCASTS, corpus_sql, edit_distance, prose, with_clashes
@@ -19,6 +19,7 @@ from tests.support.tables import frame, rows
 @given(st.text("ab😀", max_size=12), st.text("ab😀", max_size=12), st.integers(0, 5))
 def test_the_band_decides_as_the_full_table_does(first, second, most):
     assert within_edits(first, second, most) == (edit_distance(first, second) <= most)
+    assert may_be_within_edits([first], [second], most).all() or not within_edits(first, second, most)
 
 
 def _edited(random, line, edits):
@@ -45,7 +46,8 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, most, session):
     random = Random(most)
     originals = [prose(seed, 8)[: random.randint(18, 34)] for seed in range(60)]
     crowd = [f"posted in the general forum by {prose(seed, 1, 'ab')}" for seed in range(40)]
-    lines = [_edited(random, random.choice(originals), random.randrange(5)) for _ in range(300)] + crowd
+    crowd += [f"one last letter varies {chr(code)}" for code in range(0x4E00, 0x4E30)]
+    lines = [_edited(random, line, random.randrange(5)) for line in [*random.choices(originals, k=300), *crowd]] + crowd
     random.shuffle(lines)
     texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)]
     with session_settings(spark, session):
@@ -53,6 +55,16 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, most, session):
     assert found == _expected(texts, most)
 
 
+def test_the_lines_of_a_template_are_not_all_compared(spark, monkeypatch):
+    blocks, map_tiles = [], line_dedup.map_tiles
+    monkeypatch.setattr(line_dedup, "map_tiles", lambda *given: blocks.append(given[0]) or map_tiles(*given))
+    monkeypatch.setattr(line_dedup, "settled", lambda spark, label, build: build())
+    line = "concat('Your order has been received and has the reference ', left(md5(string(id)), 15))"
+    docs = spark.range(5_000).selectExpr("id AS doc_id", f"{line} AS text")
+    assert dedup_lines(docs).where("n_removed > 0").isEmpty()
+    assert max(size for _, size in rows(blocks[0].groupBy("block").count())) < 10
+
+
 def test_odd_rows_have_their_stated_results(spark):
     own, shared, long = prose(1, 9), prose(2, 9), prose(3, 50_000)
     records = [
