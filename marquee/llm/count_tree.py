@@ -10,11 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 
 from marquee.llm.batches import run_starts
 
+Numbers = TypeVar("Numbers", np.ndarray, Column)
+
 FANOUT = 8
 _QUERIES_AT_ONCE = 64
 
@@ -24,7 +28,7 @@ def count_vectors(sets: Sequence[np.ndarray], groups: int) -> np.ndarray:
     return np.array([np.bincount(tokens % groups, minlength=groups) for tokens in sets], np.int32)
 
 
-def reaches(threshold: Fraction, overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+def reaches(threshold: Fraction, overlap: Numbers, size: Numbers, other_size: Numbers) -> Numbers:
     """Whether the Jaccard similarity is at least ``threshold``, in whole numbers."""
     return overlap * threshold.denominator >= (size + other_size - overlap) * threshold.numerator
 

@@ -1,9 +1,11 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Documents with equal sets are joined as one. The distinct sets are dealt into blocks that lose no link
-(:mod:`shingle_blocks`). Each tile of a block is indexed by a count-vector R-tree (:mod:`count_tree`), and the
-pairs that pass its overlap bound are verified on the sets themselves. A tile returns one row per set, not its
-pairs, so a crowd of near copies takes many bounded tasks and gives little output.
+The sets are dealt into blocks that lose no link (:mod:`shingle_blocks`). Each tile of a block is indexed by a
+count-vector R-tree (:mod:`count_tree`), and the pairs that pass its overlap bound are verified on the sets themselves.
+
+Crowds are folded first. Documents with equal sets are searched as one, and so are twins: sets that differ only in
+shingles of their own, as copies of a page do that each bear another date. A tile returns one row per set, not its
+pairs, so what is left of a crowd takes many bounded tasks and gives little output.
 
 Shingles and sets are known by 64-bit hashes.
 """
@@ -87,17 +89,12 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.min("doc_id").alias("least_id")
     )
     members = materialize(assign_blocks(texts, described, settings.width, settings.threshold), "blocks")
-    links = materialize(_search_blocks(texts, sets, members, settings), "links")
-
-    labels = connected_components(links.select("set_id", "root")).toDF("set_id", "label")
-    partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners")).join(labels, "set_id")
-    n_links = F.col("copies") - 1 + F.zeroifnull("partners")
-    linked = sets.join(partners, "set_id", "left").select(
-        "set_id", "least_id", F.coalesce("label", "set_id").alias("label"), n_links.alias("n_links")
-    )
-    linked = materialize(linked.where("n_links > 0"), "linked")
-    named = attach(linked, linked.groupBy("label").agg(F.min("least_id").alias("component_id")), "label")
-    return attach(described, named.drop("least_id"), "set_id", "left").select(
+    twins_link = reaches(settings.threshold, F.col("n_shared"), F.col("n_shingles"), F.col("n_shingles"))
+    sets = sets.join(members.select("set_id", "twin_id", twins_link.alias("twins_link")).distinct(), "set_id", "left")
+    sets = materialize(sets.where("copies > 1 OR twin_id IS NOT NULL"), "linkable")
+    twins = sets.groupBy("twin_id").agg(F.sum("copies").alias("rows"), F.min("row_key").alias("row_key"))
+    links = materialize(_search_blocks(texts, twins, members, settings), "links")
+    return attach(described, _linked_sets(sets, twins, links), "set_id", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -107,25 +104,40 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
-def _search_blocks(texts: DataFrame, sets: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``(set_id, root, partners)`` per tile: a set that links lead to, and the rows that this set is linked with."""
-    weight = F.col("n_shingles") + _WEIGHT_PER_SET
-    members = with_piece_counts(members, weight, settings.shingles_per_piece)
-    before = Window.partitionBy("set_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+def _linked_sets(sets: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
+    """``(set_id, n_links, label, component_id)`` for the sets whose rows have a link."""
+    labels = connected_components(links.select("twin_id", "root")).toDF("twin_id", "label")
+    partners = links.groupBy("twin_id").agg(F.sum("partners").alias("partners")).join(labels, "twin_id")
+    twins_link = F.col("twins_link")
+    linked = attach(sets, twins.drop("row_key").join(partners, "twin_id", "left"), "twin_id", "left").select(
+        "set_id",
+        "least_id",
+        F.coalesce("label", F.when(twins_link, F.col("twin_id")), "set_id").alias("label"),
+        (F.when(twins_link, F.col("rows")).otherwise(F.col("copies")) - 1 + F.zeroifnull("partners")).alias("n_links"),
+    )
+    linked = linked.where("n_links > 0")
+    least_ids = linked.groupBy("label").agg(F.min("least_id").alias("component_id"))
+    return attach(linked, least_ids, "label").drop("least_id")
+
+
+def _search_blocks(texts: DataFrame, twins: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """``(twin_id, root, partners)`` per tile: a set that links lead to, and the rows that this set is linked with."""
+    members = members.select("twin_id", "n_shingles", "block").distinct()
+    members = with_piece_counts(members, F.col("n_shingles") + _WEIGHT_PER_SET, settings.shingles_per_piece)
+    before = Window.partitionBy("twin_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     placed = members.withColumn("earlier_blocks", F.collect_list("block").over(before))
 
     def shingle(block: pa.RecordBatch) -> list:
-        set_ids, shingles = shingle_sets(block["text"], settings.width)
-        return [set_ids, block["copies"], [own.tobytes() for own in shingles]]
+        _, sets = shingle_sets(block["text"], settings.width)
+        return [block["twin_id"], block["rows"], [own.tobytes() for own in sets]]
 
-    wanted = sets.join(members, "set_id", "left_semi").select("row_key", "copies")
-    chosen = attach(texts, wanted, "row_key", costly_rows=True)
-    shingled = map_blocks(chosen, shingle, "set_id bigint, copies bigint, shingles binary").dropDuplicates(["set_id"])
+    chosen = attach(texts, twins.join(members, "twin_id", "left_semi"), "row_key", costly_rows=True)
+    shingled = map_blocks(chosen, shingle, "twin_id bigint, rows bigint, shingles binary").dropDuplicates(["twin_id"])
     return map_tiles(
-        placed.join(shingled, "set_id"),
-        "set_id",
+        placed.join(shingled, "twin_id"),
+        "twin_id",
         lambda left, right: _search_tile(left, right, settings),
-        "set_id bigint, root bigint, partners bigint",
+        "twin_id bigint, root bigint, partners bigint",
     )
 
 
@@ -142,11 +154,11 @@ def _search_tile(left: list[Record], right: list[Record], settings: JoinSettings
     if not pairs.size:
         return ()
     pairs = pairs[:, reaches(settings.threshold, overlaps(sets, pairs), *points.sum(axis=1)[pairs])]
-    set_ids, copies = (np.array([member[name] for member in members]) for name in ("set_id", "copies"))
+    ids, rows = (np.array([member[name] for member in members]) for name in ("twin_id", "rows"))
     ends, other_ends = pairs.ravel(), pairs[::-1].ravel()
-    partners = np.bincount(ends, copies[other_ends], len(members)).astype(np.int64)
+    partners = np.bincount(ends, rows[other_ends], len(members)).astype(np.int64)
     roots = _least_reachable(ends, other_ends, len(members))
-    return map(tuple, np.column_stack([set_ids, set_ids[roots], partners])[partners > 0].tolist())
+    return map(tuple, np.column_stack([ids, ids[roots], partners])[partners > 0].tolist())
 
 
 def _least_reachable(ends: np.ndarray, other_ends: np.ndarray, node_count: int) -> np.ndarray:

@@ -32,6 +32,8 @@ LEAST_COMMON_HOLDERS = 256
 _LEAST_HOLDERS_IN_BLOCK = 4
 _AFTER_ALL_COUNTED = 1 << 48
 
+_SHARED_COLUMNS = ["set_id", "shingle", "rank", "block"]
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """For each text, with A to Z in lower case: the 64-bit id of its set of shingles, and that set."""
@@ -59,16 +61,28 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def assign_blocks(texts: DataFrame, described: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """``(set_id, n_shingles, block)`` for every block that a set joins, given :func:`describe_sets` of the texts."""
+    """``(set_id, n_shingles, n_shared, twin_id, block)`` for every block that a set joins.
+
+    ``described`` is :func:`describe_sets` of the texts. Sets have the same ``twin_id`` if they are equally large and
+    differ only in shingles that no other set holds; ``n_shared`` counts the rest.
+    """
     postings = described.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
     buckets = max(shuffle_width(texts.sparkSession), piece_count(postings, POSTINGS_PER_BUCKET))
     posted = _post(texts, width, _common_shingles(described), buckets).repartitionById(buckets, "bucket")
-    shared = posted.groupBy("bucket").applyInArrow(_shared, "set_id bigint, rank bigint, block bigint")
-    runs = shared.groupBy("set_id", "rank", "block").count()
-    sized = runs.join(described.select("set_id", "n_shingles").distinct(), "set_id")
-    from_here_on = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("rank"), F.desc("block")))
-    early = from_here_on * threshold.denominator >= F.col("n_shingles") * threshold.numerator
-    return sized.withColumn("early", early).where("early").select("set_id", "n_shingles", "block").distinct()
+    shared = posted.groupBy("bucket").applyInArrow(_shared, ", ".join(f"{name} bigint" for name in _SHARED_COLUMNS))
+    digest = F.bit_xor(F.xxhash64("shingle"))
+    runs = shared.groupBy("set_id", "rank", "block").agg(F.count("*").alias("count"), digest.alias("digest"))
+    of_set = Window.partitionBy("set_id")
+    from_here_on = F.sum("count").over(of_set.orderBy(F.desc("rank"), F.desc("block")))
+    placed = runs.join(described.select("set_id", "n_shingles").distinct(), "set_id").select(
+        "set_id",
+        "n_shingles",
+        F.sum("count").over(of_set).alias("n_shared"),
+        F.xxhash64("n_shingles", F.bit_xor("digest").over(of_set)).alias("twin_id"),
+        "block",
+        (from_here_on * threshold.denominator >= F.col("n_shingles") * threshold.numerator).alias("is_early"),
+    )
+    return placed.where("is_early").drop("is_early").distinct()
 
 
 def _postings(set_ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +132,7 @@ def _by_bucket(keys: np.ndarray, buckets: int, *columns: np.ndarray) -> list[pa.
 
 
 def _shared(bucket: pa.Table) -> pa.Table:
-    """``(set_id, rank, block)`` for each of a bucket's shingles that the set does not have to itself."""
+    """``_SHARED_COLUMNS`` for each of a bucket's shingles that the set does not have to itself."""
     shingles, owners, *common = (pc.list_flatten(column).to_numpy() for column in bucket.columns[1:])
     order = np.argsort(shingles)
     holders = np.diff(run_starts(shingles[order]), append=len(order))
@@ -127,9 +141,9 @@ def _shared(bucket: pa.Table) -> pa.Table:
     starts = run_starts(shingles)
     holders = np.diff(starts, append=len(shingles))
     ranks, blocks = np.repeat(holders, holders), np.repeat(owners[starts], holders)
-    common_owners, _, common_ranks, common_blocks = _distinct_rows(*common)
-    parts = {"set_id": (owners, common_owners), "rank": (ranks, common_ranks), "block": (blocks, common_blocks)}
-    return pa.table({name: np.concatenate([counted[ranks > 1], known]) for name, (counted, known) in parts.items()})
+    counted = owners, shingles.astype(np.int64) << 32 | bucket["bucket"][0].as_py(), ranks, blocks
+    columns = [np.concatenate([own[ranks > 1], known]) for own, known in zip(counted, _distinct_rows(*common))]
+    return pa.table(columns, names=_SHARED_COLUMNS)
 
 
 def _distinct_rows(first: np.ndarray, second: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:

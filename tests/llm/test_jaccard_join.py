@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from marquee.llm import queries, shingle_blocks
+from marquee.llm import jaccard_join, queries, shingle_blocks
 from marquee.llm.count_tree import CountTree, count_vectors, overlaps
 from marquee.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_classes
 from marquee.session import session_settings
@@ -35,7 +35,9 @@ def _families():
     sliding = [" ".join(chain[start : start + 60]) for start in range(0, 140, 7)]
     padded = [f"{prose(n, n)} {boilerplate}" for n in range(1, 40)]
     edge = prose("edge", 12).split()
-    texts = [*crowd, *sliding, *padded, *(" ".join(edge[:count]) for count in (7, 8, 10, 12)), "A b", "a\tB ", "É", "é"]
+    texts = [*crowd, *sliding, *padded, *(" ".join(edge[:n]) for n in (7, 8, 10, 12)), "A b", "a\tB ", "É", "é"]
+    # Twins that link with each other, that link only through a third text, and that do not link at all.
+    texts += [f"{prose(-own, 34)} {prose((own, n), own)}" for own in (1, 7, 8) for n in (0, 0, 1, 2)] + [prose(-7, 34)]
     random.shuffle(texts)
     return list(enumerate(texts))
 
@@ -49,6 +51,15 @@ def test_classes_and_link_counts_are_exact(spark, monkeypatch, percent, session)
     assert found == _expected(_families(), percent)
 
 
+def test_copies_that_each_bear_a_number_of_their_own_are_searched_as_one(spark, monkeypatch):
+    def no_search(*_):
+        raise AssertionError("twins met in a tile")
+
+    monkeypatch.setattr(jaccard_join, "_search_tile", no_search)
+    docs = spark.range(5_000).selectExpr("id AS doc_id", f"concat('{prose(1, 40)} ', id) AS text")
+    assert rows(similarity_classes(docs).groupBy("component_id", "n_links").count()) == [(0, 4_999, 5_000)]
+
+
 def test_the_tree_lets_through_every_link_and_few_other_pairs():
     random = np.random.default_rng(0)
     sets = [random.integers(-(2**62), 2**62, size) for size in random.integers(20, 200, 300)]
