@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 # Characters and the Latin letters that they pass for. "1" stands for both "i" and "l", so those two fold together.
 _CYRILLIC = str.maketrans("авекмнорстухіјѕԁ", "abekmhopctyxijsd")
@@ -16,23 +17,39 @@ _SIGNS = re.compile(r"[@$!|]+")
 _ACCENTS = range(0x300, 0x370)
 
 
-class _FoldedCharacters(dict):
+class _Translation(dict):
     """A translation table that works out each character when it first occurs."""
 
+    def __init__(self, translate: Callable[[str], str]) -> None:
+        self._translate = translate
+
     def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKD", unicodedata.normalize("NFKD", chr(code)).casefold())
-        visible = (part for part in parts if ord(part) not in _ACCENTS and unicodedata.category(part) != "Cf")
-        spelled = "".join(part if unicodedata.category(part)[0] in "LMN" else " " for part in visible)
-        self[code] = spelled.translate(_LOOKALIKES)
-        return self[code]
+        return self.setdefault(code, self._translate(chr(code)))
+
+
+def _folded(character: str) -> str:
+    parts = unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", character).casefold())
+    visible = (part for part in parts if ord(part) not in _ACCENTS and unicodedata.category(part) != "Cf")
+    return "".join(part if unicodedata.category(part)[0] in "LMN" else " " for part in visible).translate(_LOOKALIKES)
+
 
+def _unaccented(character: str) -> str:
+    base, *marks = unicodedata.normalize("NFD", character)
+    return base.translate(_LOOKALIKES) if all(ord(mark) in _ACCENTS for mark in marks) else character
 
-_FOLDED = _FoldedCharacters()
+
+_FOLDED, _UNACCENTED = _Translation(_folded), _Translation(_unaccented)
 
 
 def fold(text: str) -> str:
-    """The text's words, each between single spaces, without case, accents, invisible characters or lookalikes."""
-    return " ".join(["", *_SIGNS.sub(_read_signs, text).translate(_FOLDED).split(), ""])
+    """The text's words, each between single spaces, without case, invisible characters or lookalikes."""
+    spelled_out = _SIGNS.sub(_read_signs, unicodedata.normalize("NFC", text))
+    return " ".join(["", *spelled_out.translate(_FOLDED).split(), ""])
+
+
+def without_accents(folded: str) -> str:
+    """A second reading of a folded text, letter for letter. An accent may be a disguise, or tell two words apart."""
+    return folded.translate(_UNACCENTED)
 
 
 def _read_signs(match: re.Match) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from heapq import nlargest
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_blocks, run_starts
-from marquee.llm.folding import fold
+from marquee.llm.folding import fold, without_accents
 from marquee.llm.frames import attach, whole_text
 from marquee.llm.words import split_words
 
+# What the automaton holds for a pattern: its weight, which is 0 for an exception, its length and its term.
+Entry = tuple[float, int, str]
+
 # Harmless phrases that contain a word which is otherwise an insult.
 EXCEPTION_PHRASES = (
     "circus clown",
@@ -44,8 +47,9 @@ EXCEPTION_PHRASES = (
 
 MOST_TERMS = 50_000
 _LONGEST_TERM = 40
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = (3, 4, 5, 6, 7)
 _TERMS_CREDITED_PER_TEXT = 3
+_LEAST_WEIGHT = 0.2
 
 # Words added to every text's length, so that one match in a very short text is not overwhelming.
 _PRIOR_WORDS = 50
@@ -53,7 +57,7 @@ _PRIOR_WORDS = 50
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A term is a word, a phrase, or a stem ending in ``*``.
+    """A term is a word, a phrase, or a stem ending in ``*``. One without accents matches accented forms too.
 
     The score is the logistic function of ``intercept + slope * sqrt(density)``.
     """
@@ -72,7 +76,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``(doc_id, n_matches, score)`` for every row of ``(doc_id, text)``; the score lies between 0 and 1.
 
     Null and empty texts have no matches and so the least score. Texts of any length are matched whole. Of the terms
-    that begin at one word, the heaviest counts. Null ids and repeated rows pass through; other columns are ignored.
+    that begin at one word, the heaviest counts, and of equals the longest. Null ids and repeated rows pass through,
+    and other columns are ignored.
     """
     matched = _match(docs.select(F.col("doc_id").alias("key"), whole_text().alias("text")), lexicon)
     score = 1 / (1 + F.exp(-lexicon.intercept - lexicon.slope * F.sqrt("density")))
@@ -84,77 +89,92 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn at most ``most_terms`` terms, and the curve, from all documents that ``(doc_id, toxic)`` labels.
 
-    A term's weight is a lower bound on the share of toxic documents among those that hold it. A term stays only if
-    it is among the heaviest of some toxic document, which drops the harmless words that stand near insults. Null
-    labels are ignored, and a document labelled both ways counts as toxic. Without labels the lexicon is empty.
+    A term's weight is a lower bound on the share of toxic documents among those that hold it, scaled so that their
+    share among all documents is 0. It is then weighed again on just the words at which no heavier term matches, so
+    that a stem cannot live on one insult. A term stays only if it is among the heaviest of some toxic document, which
+    drops the harmless words that stand near insults.
+
+    Null labels are ignored, and a document labelled both ways counts as toxic. Without labels of both kinds the
+    lexicon is empty.
     """
     verdicts = labels.where("toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic") != 0).alias("toxic"))
     labelled = attach(docs.select("doc_id", "text"), verdicts, "doc_id", costly_rows=True)
-    texts = labelled.select(F.col("toxic").cast("bigint").alias("key"), whole_text().alias("text"))
-    candidates = Lexicon(_weigh_terms(texts, most_terms), exceptions)
-    credited = _match(texts.where("key = 1"), candidates).select(F.explode("heaviest")).distinct().collect()
-    lexicon = Lexicon({term: candidates.weights[term] for (term,) in sorted(credited)}, exceptions)
-    histogram = _match(texts, lexicon).groupBy(F.round(F.sqrt("density"), 3), "key").count().collect()
+    texts = labelled.select(F.col("toxic").cast("bigint"), whole_text().alias("text"))
+    toxic_share = texts.agg(F.zeroifnull(F.avg("toxic"))).first()[0]
+
+    counted = map_blocks(texts, _count_terms, "term string, toxic bigint, holders bigint").where("holders > 0")
+    totals = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("holders").alias("holders"))
+    candidates = Lexicon(_heaviest_terms(totals, toxic_share, most_terms), exceptions)
+
+    matched = _match(texts, candidates).select("toxic", F.posexplode("terms").alias("place", "term"))
+    is_credited = F.bool_or((F.col("toxic") == 1) & (F.col("place") < _TERMS_CREDITED_PER_TEXT)).alias("is_credited")
+    totals = matched.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("holders"), is_credited)
+    lexicon = Lexicon(_heaviest_terms(totals.where("is_credited"), toxic_share, most_terms), exceptions)
+
+    histogram = _match(texts, lexicon).groupBy(F.round(F.sqrt("density"), 3), "toxic").count().collect()
     return _calibrated(lexicon, *np.array(sorted(histogram), float).reshape(-1, 3).T)
 
 
 def _match(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The first column of ``texts``, a number, with ``n_matches``, ``density`` and the ``terms``, heaviest first."""
     automaton = ahocorasick.Automaton()
     for term, weight in sorted(lexicon.weights.items(), key=lambda entry: entry[1]):
         pattern = fold(term).rstrip() if term.endswith("*") else fold(term)
-        automaton.add_word(pattern, (len(pattern), (weight, term)))
+        automaton.add_word(pattern, (weight, len(pattern), term))
     # No folded text holds a line feed; it is there because an automaton cannot be empty.
     for pattern in (*map(fold, lexicon.exceptions), "\n"):
-        automaton.add_word(pattern, (len(pattern), None))
+        automaton.add_word(pattern, (0.0, len(pattern), pattern))
     automaton.make_automaton()
 
     def measure(text: str) -> tuple[int, float, list[str]]:
         folded = fold(text)
         matches = _matches(automaton, folded)
-        density = sum(weight for weight, _ in matches) / (folded.count(" ") - 1 + _PRIOR_WORDS)
-        return len(matches), density, [term for _, term in nlargest(_TERMS_CREDITED_PER_TEXT, set(matches))]
+        density = sum(weight for weight, _, _ in matches) / (folded.count(" ") - 1 + _PRIOR_WORDS)
+        return len(matches), density, [term for _, _, term in sorted(set(matches), reverse=True)]
 
     def match(block: pa.RecordBatch) -> list:
-        return [block["key"], *zip(*map(measure, block["text"].to_pylist()))]
+        return [block[0], *zip(*map(measure, block["text"].to_pylist()))]
 
-    return map_blocks(texts, match, "key bigint, n_matches bigint, density double, heaviest array<string>")
+    return map_blocks(texts, match, f"{texts.columns[0]} bigint, n_matches bigint, density double, terms array<string>")
 
 
-def _matches(automaton: ahocorasick.Automaton, folded: str) -> list[tuple[float, str]]:
-    heaviest_at: dict[int, tuple[float, str]] = {}
+def _matches(automaton: ahocorasick.Automaton, folded: str) -> list[Entry]:
+    heaviest_at: dict[int, Entry] = {}
     excused: set[int] = set()
-    for last, (length, match) in automaton.iter(folded):
+    for last, entry in chain.from_iterable(map(automaton.iter, {folded, without_accents(folded)})):
+        weight, length, _ = entry
         start = last - length + 1
-        if match is None:
-            excused.update(range(start, last))
+        if weight:
+            heaviest_at[start] = max(heaviest_at.get(start, entry), entry)
         else:
-            heaviest_at[start] = max(heaviest_at.get(start, match), match)
-    return [match for start, match in heaviest_at.items() if start not in excused]
+            excused.update(range(start, last))
+    return [entry for start, entry in sorted(heaviest_at.items()) if start not in excused]
 
 
-def _weigh_terms(texts: DataFrame, most_terms: int) -> dict[str, float]:
-    counted = map_blocks(texts, _count_terms, "term string, toxic bigint, holders bigint").where("holders > 0")
-    totals = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("holders").alias("holders"))
+def _heaviest_terms(totals: DataFrame, toxic_share: float, most_terms: int) -> dict[str, float]:
     toxic, holders = F.col("toxic").cast("double"), F.col("holders")
     # Wilson's lower bound, at two standard deviations.
-    weight = (toxic + 2 - 2 * F.sqrt(toxic * (holders - toxic) / holders + 1)) / (holders + 4)
+    least_share = (toxic + 2 - 2 * F.sqrt(toxic * (holders - toxic) / holders + 1)) / (holders + 4)
+    weight = F.try_divide(least_share - toxic_share, F.lit(1 - toxic_share))
     weighed = totals.where(F.length("term") <= _LONGEST_TERM).select("term", weight.alias("weight"))
-    return dict(weighed.where("weight >= 0.5").orderBy(F.desc("weight"), "term").limit(most_terms).collect())
+    heaviest_first = weighed.where(F.col("weight") >= _LEAST_WEIGHT).orderBy(F.desc("weight"), "term")
+    return dict(heaviest_first.limit(most_terms).collect())
 
 
 def _count_terms(block: pa.RecordBatch) -> list:
-    """For every word and stem of a block: the toxic texts and all texts that hold it."""
-    words = split_words(pa.array(map(fold, block["text"].to_pylist()), pa.string()))
+    """For every word and stem of a block, with and without accents: the toxic texts and all texts that hold it."""
+    folded = [fold(text) for text in block["text"].to_pylist()]
+    words = split_words(pa.array(("".join({text, without_accents(text)}) for text in folded), pa.string()))
     lengths, text_numbers = pc.utf8_length(words.distinct), words.text_numbers()
     forms = [words.distinct]
     for length in _STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.distinct, 0, length), "*", "")
-        forms.append(pc.if_else(pc.greater(lengths, length), stems, words.distinct))
+        forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, words.distinct))
     terms = pa.concat_arrays(forms).dictionary_encode()
     numbers = terms.indices.to_numpy().astype(np.int64).reshape(len(forms), -1)
     pairs = np.sort((numbers[:, words.indexes] * block.num_rows + text_numbers).ravel())
     term_numbers, holders = np.divmod(pairs[run_starts(pairs)], block.num_rows)
-    in_toxic = term_numbers[block["key"].to_numpy()[holders] == 1]
+    in_toxic = term_numbers[block["toxic"].to_numpy()[holders] == 1]
     return [terms.dictionary, *(np.bincount(own, minlength=len(terms.dictionary)) for own in (in_toxic, term_numbers))]
 
 

@@ -5,24 +5,24 @@ import math
 import pytest
 
 from marquee.llm import queries
-from marquee.llm.folding import fold
+from marquee.llm.folding import fold, without_accents
 from marquee.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from tests.llm.support import DOCS, corpus_sql, prose, with_clashes
 from tests.support.tables import frame, rows
 
 LABELS = "doc_id bigint, toxic int"
-LEXICON = Lexicon({"idiot": 1.0, "idiot*": 0.5, "trash": 1.0, "get lost": 2.0})
+LEXICON = Lexicon({"idiot": 1.0, "idiot*": 0.5, "trash": 1.0, "get lost": 2.0, "râté": 1.0})
 
 
 @pytest.mark.parametrize(
     ("plain", "disguises"),
     [
-        ("idiot", ["IDIOT!!", "1d10t", "ídіοt", "id​iot", "ｉｄｉｏｔ", "id!ot", "idiot$$$", "(idiot)"]),
+        ("idiot", ["IDIOT!!", "1d10t", "ídіοt", "id\u200biot", "ｉｄｉｏｔ", "id!ot", "idiot$$$", "(idiot)"]),
         ("worthless", ["w0r7h1e55", "worthle$$", "worth|ess"]),
     ],
 )
 def test_disguises_fold_to_the_plain_word(plain, disguises):
-    assert {fold(word) for word in disguises} == {fold(plain)} == {fold(fold(plain))}
+    assert {without_accents(fold(word)) for word in disguises} == {fold(plain)} == {fold(fold(plain))}
 
 
 def test_matches_respect_words_stems_phrases_and_exceptions(spark):
@@ -30,6 +30,7 @@ def test_matches_respect_words_stems_phrases_and_exceptions(spark):
         "you 1d10t, you TRASH": 2,
         "idiot idiot": 2,
         "idiotic": 1,
+        "ídiot, ra\u0302té at any rate": 2,
         "trashed whitetrash": 0,
         "get\n  lost!": 1,
         "an idiot-proof trash can": 0,
