@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from itertools import accumulate, chain, islice
 from typing import NamedTuple
 
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,20 +58,21 @@ class _Turn(NamedTuple):
 
 
 def format_windows(turns: DataFrame, vocabulary: Vocabulary, settings: WindowSettings = WindowSettings()) -> DataFrame:
-    """``(conv_id, section, window_no, text, n_tokens, repeated_turns, loss_spans)`` from ``(conv_id, turn, role, text)``.
+    """One row per window of the conversations in ``(conv_id, turn, role, text)``.
 
-    A conversation's windows are in order by ``section`` and ``window_no``. The first ``repeated_turns`` of a window
-    are context, and ``loss_spans`` are the code point ranges of its new assistant texts. ``n_tokens`` adds up the
-    turns, each encoded on its own. A turn too long for the budget stays whole, in a window that exceeds it.
+    A conversation's windows are in order by ``section`` and ``window_no``. The first ``repeated_turns`` of a window's
+    ``text`` are context, and ``loss_spans`` are the code point ranges of its new assistant texts. ``n_tokens`` adds up
+    the turns, each encoded on its own. A turn too long for the budget stays whole, in a window that exceeds it.
 
     Null roles and texts are empty. Turns with equal numbers are ordered by role and text, and all stay; turns with a
     null number form a last section. A null ``conv_id`` is a conversation like any other. Other columns are ignored.
     """
-    encoding = tiktoken.Encoding("chat", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    # As a broadcast, the encoder is built once per worker and not once per task.
+    encoder = turns.sparkSession.sparkContext.broadcast(vocabulary.encoder())
 
     def prepare(record: Record) -> _Turn:
         formatted = template.heading(record["role"]) + template.escape(record["text"]) + template.CLOSE
-        return _Turn(record["role"], formatted, len(encoding.encode_ordinary(formatted)))
+        return _Turn(record["role"], formatted, len(encoder.value.encode_ordinary(formatted)))
 
     def format_section(records: Iterator[Record]) -> Iterator[tuple]:
         first = next(records)

@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from marquee.functions.parsing import BYTE_ORDER_MARK
+
 # Element kinds of the HTML standard, as far as they decide where text is and where it breaks.
 TEXT_TAGS = frozenset(
     "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre figure figcaption "
@@ -70,7 +72,7 @@ class Page:
 def parse_page(html: str) -> Page:
     """Character references are decoded, and white space within a block becomes one space."""
     reader = _PageReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")))
+    reader.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix(BYTE_ORDER_MARK)))
     reader.close()
     return reader.page
 

@@ -109,11 +109,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TEXT_MEASURES_SQL = rf"""
 WITH split AS (
-    SELECT doc_id, regexp_extract_all(whole, '{WORD}') AS words, len(regexp_extract_all(whole, '[{SYMBOLS}]')) AS symbols,
+    SELECT doc_id, regexp_extract_all(whole, '{WORD}') AS words,
+           len(regexp_extract_all(whole, '[{SYMBOLS}]')) AS symbols,
            [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
     FROM (SELECT doc_id, coalesce(text, '') AS whole FROM documents)),
 windows AS (
-    SELECT doc_id, unnest([{{'first': n, 'words': words[n:n + 7]}} FOR n IN range(1, len(words) - 6)]) AS own FROM split),
+    SELECT doc_id, unnest([{{'first': n, 'words': words[n:n + 7]}} FOR n IN range(1, len(words) - 6)]) AS own
+    FROM split),
 repeats AS (SELECT doc_id, own.first FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, own.words) > 1),
 covered AS (SELECT doc_id, count(DISTINCT first + step) AS repeated FROM repeats, range(8) steps(step) GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,

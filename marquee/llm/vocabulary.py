@@ -7,6 +7,8 @@ import os
 from pathlib import Path
 from typing import NamedTuple
 
+import tiktoken
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -20,6 +22,10 @@ class Vocabulary(NamedTuple):
     ranks: dict[bytes, int]
     pattern: str = DEFAULT_PATTERN
 
+    def encoder(self) -> tiktoken.Encoding:
+        """An encoder without special tokens, for counting the tokens of single texts inside a task."""
+        return tiktoken.Encoding("own", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
+
 
 def load_vocabulary(path: str | Path | None = None, pattern: str = DEFAULT_PATTERN) -> Vocabulary:
     """Read lines of a Base64 piece and its rank, by default from the folder that ``TOKENIZER_DIR`` names.

@@ -1,7 +1,6 @@
 """The sample corpus and the tokenizer that the text operators are tested on."""
 
 import pytest
-import tiktoken
 
 from marquee.llm.vocabulary import load_vocabulary
 from marquee.session import session_settings
@@ -25,5 +24,4 @@ def vocabulary():
 
 @pytest.fixture(scope="session")
 def tiktoken_ids(vocabulary):
-    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return encoding.encode_ordinary
+    return vocabulary.encoder().encode_ordinary

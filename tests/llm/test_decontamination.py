@@ -45,7 +45,8 @@ def test_items_of_every_size_are_found_whole_cut_or_scattered(spark, shard_bytes
 
 def test_odd_rows_have_their_stated_results(spark):
     item, unnamed = prose(1, 20), prose(2, 20)
-    items = with_clashes(spark, ITEMS, [(1, item), (1, item), (2, item), (None, unnamed), (3, None), (4, "?"), (5, "Yes")])
+    odd_items = [(1, item), (1, item), (2, item), (None, unnamed), (3, None), (4, "?"), (5, "Yes")]
+    items = with_clashes(spark, ITEMS, odd_items)
     clean = [(1, None), (2, ""), (3, "yes and no"), (4, prose(3, 20))]
     shouted, long = item.upper().replace(" ", "!! | "), f"{prose(4, 100_000)} {item}"
     docs = with_clashes(spark, DOCS, [*clean, (None, shouted), (4, long), (5, unnamed), (5, unnamed), (6, "yes.")])
@@ -67,5 +68,5 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_the_query_equals_looking_for_every_item(spark, corpus):
-    docs, items = (rows(corpus_sql(corpus, query)) for query in ("SELECT doc_id, text FROM documents", "FROM benchmark"))
+    docs, items = (rows(corpus_sql(corpus, sql)) for sql in ("SELECT doc_id, text FROM documents", "FROM benchmark"))
     assert rows(queries.benchmark_contamination(spark, corpus)) == _expected(docs, items)

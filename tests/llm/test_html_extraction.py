@@ -104,7 +104,8 @@ def test_blocks_of_held_out_layouts_are_labelled_well(model):
 
 def test_odd_rows_have_their_stated_results(spark, model):
     long = "<div>" * 5_000 + f"<article>{f'<p>{FIRST}' * 5_000}"
-    pages = with_clashes(spark, PAGES, [(None, None, None), (1, "u", ""), (1, "u", ""), (2, "u", "<p> "), (3, "u", long)])
+    records = [(None, None, None), (1, "u", ""), (1, "u", ""), (2, "u", "<p> "), (3, "u", long)]
+    pages = with_clashes(spark, PAGES, records)
     texts = [(None, None, ""), (1, "u", ""), (1, "u", ""), (2, "u", ""), (3, "u", " ".join([FIRST] * 5_000))]
     assert rows(extract_main_text(pages, model)) == [(*row, len(row[2])) for row in texts]
     assert rows(extract_main_text(pages.limit(0), model)) == []
