@@ -5,10 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 from marquee.functions.parsing import BYTE_ORDER_MARK
+from marquee.llm.html_tokens import END, START, tokens
 
 # Element kinds of the HTML standard, as far as they decide where text is and where it breaks.
 TEXT_TAGS = frozenset(
@@ -35,8 +35,6 @@ _ENDED_BY = {
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Python refuses to parse numbers of thousands of digits.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True, eq=False)
@@ -72,14 +70,18 @@ class Page:
 def parse_page(html: str) -> Page:
     """Character references are decoded, and white space within a block becomes one space."""
     reader = _PageReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix(BYTE_ORDER_MARK)))
-    reader.close()
-    return reader.page
+    for kind, value, attributes in tokens(html.removeprefix(BYTE_ORDER_MARK)):
+        if kind == START:
+            reader.start(value, attributes)
+        elif kind == END:
+            reader.end(value)
+        else:
+            reader.text(value)
+    return reader.finish()
 
 
-class _PageReader(HTMLParser):
+class _PageReader:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         root = Element("#root", "", None, start=0)
         self.page = Page(elements=[root])
         self._open = [root]
@@ -88,16 +90,15 @@ class _PageReader(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        values = {name: value or "" for name, value in attrs}
+    def start(self, tag: str, values: dict[str, str]) -> None:
         self._note_language(tag, values)
         if tag in _BLOCK_TAGS:
             self._end_block()
             ended = {"p", *_ENDED_BY.get(tag, ())}
             while (block := self._open_blocks[-1]).tag in ended and block.hidden == self._open[-1].hidden:
-                self.handle_endtag(block.tag)
+                self.end(block.tag)
         if tag == "br":
-            self.handle_data(" ")
+            self.text(" ")
         if tag in _VOID_TAGS:
             return
         names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
@@ -109,7 +110,7 @@ class _PageReader(HTMLParser):
             self._open_blocks.append(element)
             self.page.elements.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
         # The end of an inline element, as in <b><p></b>, leaves the blocks that began inside it open.
@@ -118,24 +119,20 @@ class _PageReader(HTMLParser):
             if self._close_innermost().tag == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         if not self._open[-1].hidden:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
         elif self._open[-1].tag == "title" and not self.page.title:
             self.page.title = " ".join(data.split())
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![...`` as a comment, where the base class may raise."""
-        return self.parse_bogus_comment(i)
-
-    def close(self) -> None:
-        super().close()
+    def finish(self) -> Page:
         while self._open[-1].hidden:
             self._close_innermost()
         self._end_block()
         for element in self._open:
             element.end = len(self.page.blocks)
+        return self.page
 
     def _close_innermost(self) -> Element:
         element = self._open.pop()

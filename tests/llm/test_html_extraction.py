@@ -1,5 +1,6 @@
 """Reading pages and labelling their blocks. The pages here are made up for the tests."""
 
+import time
 from html import unescape
 from itertools import pairwise, product
 from random import Random
@@ -53,6 +54,7 @@ def model(spark):
         ('<p hidden>no</p><p>a<span style="display: none">no</span>b<svg><text>no</svg>', ["ab"]),
         ("<p hidden>no<p>a<b><div>b</b>c</div></span>d", ["a", "bc", "d"]),
         (f"<![if old]>a&#{'9' * 5_000};", ["a�"]),
+        ('<script src="x"/><P>a<BR/>b</P ><!-->c<a href="cut off', ["a b", "c"]),
     ],
 )
 def test_blocks_hold_the_visible_text(html, blocks):
@@ -66,6 +68,13 @@ def test_any_tag_soup_can_be_read(pieces):
     assert len(page_chain(page).features) == len(page.blocks)
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<!--", '<a href="', "<script>"])
+def test_markup_that_is_never_closed_takes_no_longer_than_text(unclosed):
+    started = time.process_time()
+    assert [block.text for block in parse_page(f"kept{unclosed * 200_000}").blocks] == ["kept"]
+    assert time.process_time() - started < 5
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     random = Random(0)
     for _ in range(50):
