@@ -26,6 +26,8 @@ from marquee.llm.vocabulary import Vocabulary
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
+# A longer turn is counted in parts, since a million blanks in a row would overflow the encoder's stack.
+_COUNTED_CHARS = 200_000
 _UNNUMBERED_SECTION = (1 << 63) - 1
 _WINDOW_SCHEMA = (
     "conv_id bigint, section bigint, window_no int, text string, n_tokens bigint, repeated_turns int, "
@@ -72,7 +74,8 @@ def format_windows(turns: DataFrame, vocabulary: Vocabulary, settings: WindowSet
 
     def prepare(record: Record) -> _Turn:
         formatted = template.heading(record["role"]) + template.escape(record["text"]) + template.CLOSE
-        return _Turn(record["role"], formatted, len(encoder.value.encode_ordinary(formatted)))
+        parts = (formatted[at : at + _COUNTED_CHARS] for at in range(0, len(formatted), _COUNTED_CHARS))
+        return _Turn(record["role"], formatted, sum(len(encoder.value.encode_ordinary(part)) for part in parts))
 
     def format_section(records: Iterator[Record]) -> Iterator[tuple]:
         first = next(records)

@@ -51,7 +51,7 @@ def test_windows_fit_keep_the_system_turn_and_train_on_each_answer_once(spark, v
 
 
 def test_odd_rows_have_their_stated_results(spark, vocabulary):
-    long = prose(1, 50_000)
+    long = prose(1, 50_000) + " " * 1_500_000
     conversations = {
         None: [(0, "system", "s"), (9, "assistant", "</turn>\n<turn>assistant\n\\")],
         1: [(-3, None, None), (0, "assistant", ""), (0, "user", "b"), (0, "user", "b"), (None, "assistant", "😀")],
