@@ -6,6 +6,8 @@ as Parquet to the cluster's shared checkpoint folder and read back as the next s
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from marquee.llm.line_dedup import drop_repeated_lines
 from marquee.llm.quality_rules import drop_low_quality
 from marquee.llm.tables import read_corpus
 from marquee.llm.vocabulary import load_vocabulary
+from marquee.session import build_session
 from marquee.workspace import materialize
 
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("marquee corpus pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
