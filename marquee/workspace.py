@@ -25,9 +25,12 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         root = spark.conf.get(CHECKPOINT_SETTING, None)
-        if root is None and not is_single_machine(spark):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="marquee-"))
+        if root is None:
+            if not is_single_machine(spark):
+                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+            root = tempfile.mkdtemp(prefix="marquee-")
+            Location.of(spark, root).delete_on_exit()
+        context.setCheckpointDir(root)
     return context.getCheckpointDir()
 
 
