@@ -97,7 +97,7 @@ def starter_layouts(spark: SparkSession, count: int, first_seed: int = 0) -> Dat
 
 
 def _marked_text(page: Page) -> str:
-    marked = (context.tags & {"article", "main"} and not context.furniture for context in contexts(page))
+    marked = (context.is_marked_as_article for context in contexts(page))
     return "\n".join(block.text for block in compress(page.blocks, marked))
 
 

@@ -11,6 +11,8 @@ from typing import NamedTuple
 from marquee.llm.crf import Chain
 from marquee.llm.html_blocks import TEXT_TAGS, Block, Element, Page
 
+ARTICLE_TAGS = frozenset(("article", "main"))
+
 # The words by which tags, classes, ids and roles commonly name the parts of a page.
 CONTENT_NAMES = "article main content post entry story text prose".split()
 FURNITURE_NAMES = {
@@ -29,6 +31,7 @@ _PART_NAMED = {name: part for part, names in {"content": CONTENT_NAMES, **FURNIT
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SMALL_PRINT = re.compile(r"©|rights reserved|cookies|privacy policy|subscribe|sign up|log in|advertisement|sponsored")
 _SMALL_PRINT_CHARS = 300
+_FEW_BLOCKS = 5
 _SHARE_STEPS = (0, 0.1, 0.3, 0.6, 0.9)
 
 
@@ -40,6 +43,11 @@ class Context(NamedTuple):
     nearest_part: str
     container: Element
 
+    @property
+    def is_marked_as_article(self) -> bool:
+        """Whether the markup itself says that this is main text."""
+        return bool(self.tags & ARTICLE_TAGS) and not self.furniture
+
 
 def contexts(page: Page) -> list[Context]:
     """The context of each block."""
@@ -51,13 +59,7 @@ def contexts(page: Page) -> list[Context]:
         tags, furniture, nearest, container = known[element.parent]
         names = (element.tag, *map(str.lower, _NAME.findall(element.names)))
         parts = {_PART_NAMED[name] for name in names if name in _PART_NAMED}
-        share = (plain_before[element.end] - plain_before[element.start]) / max(plain_before[-1], 1)
-        # A name like "has-sidebar" on what wraps the article, or a form around the whole page, says nothing of it.
-        wraps_article = element.tag in ("html", "body") or (
-            element.end - element.start == len(page.blocks) > 5
-            or (element.start <= headline < element.end - 1 and share > 0.5 and element.tag != "header")
-        )
-        if (own := parts - {"content"}) and not wraps_article:
+        if (own := parts - {"content"}) and not _wraps_article(element, headline, plain_before):
             furniture, nearest = furniture | own, min(own)
         elif "content" in parts:
             nearest = "content"
@@ -75,7 +77,7 @@ def page_chain(page: Page) -> Chain:
         weights[context.container] += 0 if context.furniture else len(block.text) - block.link_chars
     heaviest, total = max(weights, key=weights.get, default=None), max(weights.total(), 1)
     headline = _headline(page)
-    marks_article = any(context.tags & {"article", "main"} and not context.furniture for context in inherited)
+    marks_article = any(context.is_marked_as_article for context in inherited)
     features = []
     for number, (block, context) in enumerate(zip(page.blocks, inherited)):
         zone = "before" if number < heaviest.start else "inside" if number < heaviest.end else "after"
@@ -83,7 +85,7 @@ def page_chain(page: Page) -> Chain:
             [
                 *_markup_features(block, context),
                 *_text_features(block),
-                f"marked={marks_article and not context.tags.isdisjoint(('article', 'main'))},of={marks_article}",
+                f"marked={marks_article and bool(context.tags & ARTICLE_TAGS)},of={marks_article}",
                 f"zone={zone},direct={context.container is heaviest}",
                 f"container_share={bisect_left(_SHARE_STEPS, weights[context.container] / total)}",
                 f"headline={'none' if headline < 0 else (number > headline) - (number < headline)}",
@@ -94,6 +96,15 @@ def page_chain(page: Page) -> Chain:
     return Chain(features, [int(own is before) for own, before in zip(containers, [None, *containers])])
 
 
+def _wraps_article(element: Element, headline: int, plain_before: list[int]) -> bool:
+    """A name like "has-sidebar" on what wraps the article, or a form around the whole page, says nothing of it."""
+    if element.tag in ("html", "body") or element.end - element.start == len(plain_before) - 1 > _FEW_BLOCKS:
+        return True
+    holds_most_text = 2 * (plain_before[element.end] - plain_before[element.start]) > plain_before[-1]
+    is_article = element.tag in ARTICLE_TAGS or (holds_most_text and element.tag != "header")
+    return is_article and element.start <= headline < element.end - 1
+
+
 def _headline(page: Page) -> int:
     """The number of the top-level heading that best matches the title, the longest or else the first; or -1."""
     headings = [(number, block.text) for number, block in enumerate(page.blocks) if block.element.tag == "h1"]
