@@ -48,13 +48,15 @@ class ClickArchive:
     def take_in(self, click_log: DataFrame, delivery: str = "batch_no") -> None:
         """Add the log's deliveries in ascending order, but for those that the archive has. Bad lines are ignored."""
         clicks = timed_clicks(parse_click_log(click_log)).select(delivery, "movie_id", "line_id", "event_time")
+        # The text is parsed once, and each delivery then reads only its own folder. Its name may be too long for one.
+        clicks = clicks.withColumn("folder", F.xxhash64(delivery))
         with scratch_scope():
-            # The text is parsed once, and each delivery then reads only its own folder.
             parsed = scratch_folder(self._spark, "deliveries")
-            clicks.write.parquet(parsed, "append", delivery)
+            clicks.write.parquet(parsed, "append", "folder")
             clicks = self._spark.read.schema(clicks.schema).parquet(parsed)
-            for name, last_day in sorted(clicks.groupBy(delivery).agg(F.max(utc_day("event_time"))).collect()):
-                own = clicks.where(F.col(delivery) == name).drop(delivery)
+            last_days = clicks.groupBy(delivery, "folder").agg(F.max(utc_day("event_time")))
+            for name, folder, last_day in sorted(last_days.collect()):
+                own = clicks.where((F.col("folder") == folder) & (F.col(delivery) == name)).drop("folder", delivery)
                 self._take_delivery(own, last_day, BatchMark(f"delivery {name}", 0))
 
     def read(self) -> DataFrame:

@@ -58,7 +58,8 @@ class ConversionsJob(BatchWritingJob):
         lines = batch.where("line_id IS NOT NULL").withColumn("pair", _pair(F.col("user_id"), F.col("movie_id")))
         ratings, _ = _with_span(self._stored.joined_to(lines).drop("pair", "request_id"))
         requests, asked = _with_span(batch.where("line_id IS NULL").select("user_id", "micros", "request_id"))
-        earlier = _within(self.ratings.read(), asked, after=reach).join(requests, "user_id", "left_semi")
+        askers = requests.select("user_id").distinct()
+        earlier = _within(self.ratings.read(), asked, after=reach).join(askers, "user_id", "left_semi")
         affected, rated = _with_span(_new_and_old(ratings, earlier))
         known = _new_and_old(requests, _within(self.requests.read(), rated, before=reach))
         # What has changed is judged against the two tables, so those must be written last.
