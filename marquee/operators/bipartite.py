@@ -49,10 +49,8 @@ class BipartiteGraph:
 
 
 @contextmanager
-def bipartite_graph(
-    rows: DataFrame, large: str, small: str, value_bytes: int = NARROW_ROW_BYTES
-) -> Iterator[BipartiteGraph]:
-    """Keep the graph of ``rows`` on the executors inside the block. A node's values take ``value_bytes``.
+def bipartite_graph(rows: DataFrame, large: str, small: str) -> Iterator[BipartiteGraph]:
+    """Keep the graph of ``rows`` on the executors inside the block, for passes with a few numbers per node.
 
     The rows of one pair of nodes become one edge, with their number as ``weight`` and their other columns summed.
     """
@@ -60,7 +58,7 @@ def bipartite_graph(
     small_count, row_count = rows.groupBy(small).count().agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     sums = (F.sum(name).alias(name) for name in rows.columns if name not in (large, small))
     edges = rows.groupBy(large, small).agg(F.count("*").alias("weight"), *sums)
-    graph = BipartiteGraph(edges, large, small, row_count * value_bytes, small_count * value_bytes)
+    graph = BipartiteGraph(edges, large, small, row_count * NARROW_ROW_BYTES, small_count * NARROW_ROW_BYTES)
     if fits_broadcast(spark, graph.small_bytes):
         tasks = task_count(spark, row_count, _LEAST_EDGES_PER_TASK, EDGES_PER_TASK)
         graph = replace(graph, edges=edges.repartition(tasks, large), is_grouped=True)

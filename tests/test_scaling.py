@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.analytics.catalog import with_movie_details
-from marquee.operators import cooccurrence
+from marquee.operators import cooccurrence, factorisation
 from marquee.operators.bipartite import bipartite_graph
 from marquee.operators.joins import BROADCAST_SETTING, lookup, salted_join
 from marquee.operators.key_ranges import covering_ranges
@@ -132,6 +132,20 @@ def test_a_pass_over_the_graph_moves_values_but_no_edges(spark):
         assert joined.exceptAll(places).isEmpty()
 
 
+def test_an_iteration_of_training_shuffles_messages_but_no_ratings(spark, monkeypatch):
+    monkeypatch.setattr(factorisation, "EDGES_PER_BLOCK", 100)
+    edges = factorisation.BlockedEdges(spark.range(300).selectExpr("id % 50", "id % 7", "double(id % 5)"))
+    plans, materialize = [], factorisation.materialize
+
+    def recorded(result, label):
+        plans.append(executed_plan(result))
+        return materialize(result, label)
+
+    monkeypatch.setattr(factorisation, "materialize", recorded)
+    edges.factorise(factorisation.Objective(rank=2, ridge=0.01, implicit=False, seed=1), iterations=1)
+    assert all("InMemoryTableScan" in plan and "ENSURE_REQUIREMENTS" not in plan for plan in plans)
+
+
 def test_a_small_catalogue_is_broadcast(spark):
     assert "BroadcastHashJoin" in executed_plan(_titled_clicks(spark))
 
