@@ -33,6 +33,8 @@ def map_blocks(
             block_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // block_bytes
             for start, end in pairwise([*run_starts(block_of_row), batch.num_rows]):
                 yield pa.record_batch(list(function(batch.slice(start, end - start))), schema=layout)
+            # Arrow would keep its peak for the life of the worker, which goes on to other stages.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(per_partition, schema)
 
@@ -60,6 +62,24 @@ def map_groups(
     return dealt.sortWithinPartitions(*keys, *order).mapInArrow(per_partition, schema)
 
 
+def collect_packed(rows: DataFrame) -> list[bytes]:
+    """A table of bounded size, compressed by the executors, for a broadcast that only tasks :func:`unpack`."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write(batch)
+            yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
+
+    return [bytes(packed) for (packed,) in rows.mapInArrow(pack, "packed binary").collect()]
+
+
+def unpack(packed: Iterable[bytes], schema: pa.Schema) -> list[pa.Table]:
+    """The parts of a table from :func:`collect_packed`."""
+    return [pa.ipc.open_stream(part).read_all().cast(schema) for part in packed]
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal rows begins."""
     begins = np.ones(len(columns[0]), bool)

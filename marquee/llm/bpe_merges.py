@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -19,6 +20,7 @@ from marquee.llm.frames import bind
 # Every step of the fold copies the word, so a longer one is left to merge_long_word.
 LONGEST_FOLDED_BYTES = 256
 
+_BUCKETS = 10_007
 _BITS = 20
 _NONE = (1 << _BITS) - 1
 
@@ -26,16 +28,16 @@ _NONE = (1 << _BITS) - 1
 def rank_map(ranks: Mapping[bytes, int]) -> Column:
     """A literal that gives, for two ids, the rank of their pieces joined.
 
+    Wherever a piece forms, its bytes merge as they do on their own, so it has one entry and not one per cut.
     Spark searches a map entry by entry, so this is a hash table: an array of maps of a few entries.
     """
     if max(ranks.values()) >= _NONE:
         raise ValueError(f"ranks must be less than {_NONE}")
-    buckets: list[dict[int, int]] = [{} for _ in range(len(ranks) // 2 | 1)]
+    buckets: list[dict[int, int]] = [{} for _ in range(_BUCKETS)]
     for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            if piece[:cut] in ranks and piece[cut:] in ranks:
-                key = ranks[piece[:cut]] << _BITS | ranks[piece[cut:]]
-                buckets[key % len(buckets)][key] = rank
+        if len(halves := merge_long_word(piece, ranks, longest=len(piece) - 1)) == 2:
+            key = halves[0] << _BITS | halves[1]
+            buckets[key % _BUCKETS][key] = rank
     # The optimiser folds this into one constant, where an expression per entry would take minutes to analyse.
     parsed = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, bigint>>")
     return parsed.cast("array<map<bigint, bigint>>")
@@ -51,7 +53,7 @@ def merge_word(word: Column, ids_of_bytes: Column, merges: Column) -> Column:
 
     def ranked(slot: Column, left_id: Column, right_id: Column) -> Column:
         key = F.shiftleft(left_id, _BITS).bitwiseOR(right_id)
-        rank = F.get(merges, (key % F.size(merges)).cast("int"))[key]
+        rank = F.get(merges, (key % _BUCKETS).cast("int"))[key]
         return F.shiftleft(F.coalesce(rank, F.lit(_NONE)), 2 * _BITS).bitwiseOR(slot)
 
     def first_slots(ids: Column) -> Column:
@@ -81,15 +83,18 @@ def merge_word(word: Column, ids_of_bytes: Column, merges: Column) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), F.length(word) - 1), bind(ids, first_slots), step, token_ids)
 
 
-def merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """What :func:`merge_word` gives, in O(n log n): the pieces are a linked list and the merges wait in a heap."""
+def merge_long_word(word: bytes, ranks: Mapping[bytes, int], longest: float = math.inf) -> list[int]:
+    """What :func:`merge_word` gives, in O(n log n): the pieces are a linked list and the merges wait in a heap.
+
+    No piece of more than ``longest`` bytes is formed.
+    """
     ends, previous = list(range(1, len(word) + 1)), list(range(-1, len(word)))
     waiting: list[tuple[int, int, int]] = []
 
     def offer(start: int) -> None:
         if start >= 0 and ends[start] < len(word):
             end = ends[ends[start]]
-            if (rank := ranks.get(word[start:end])) is not None:
+            if end - start <= longest and (rank := ranks.get(word[start:end])) is not None:
                 heapq.heappush(waiting, (rank, start, end))
 
     for start in range(len(word)):

@@ -10,28 +10,29 @@ from __future__ import annotations
 import base64
 import json
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import BLOCK_BYTES, map_blocks, offsets_of
+from marquee.llm.batches import collect_packed, map_blocks, offsets_of, unpack
 from marquee.llm.bpe_merges import LONGEST_FOLDED_BYTES, byte_ids, merge_long_word, merge_word, rank_map
 from marquee.llm.frames import bind, whole_text
 from marquee.llm.vocabulary import Vocabulary
-from marquee.operators.sizing import task_count
-from marquee.workspace import materialize_counted
+from marquee.operators.sizing import piece_count
+from marquee.workspace import materialize
 
 COMMON_WORDS = 500_000
 SAMPLE_ROWS = 30_000
 
 # With at most four bytes of ids per byte, this bounds the table of common words that is broadcast.
 _LONGEST_COMMON_BYTES = 24
+_LEAST_WORDS_PER_TASK = 20_000
 
-_BLOCK_SCHEMA = (
-    "docs array<struct<doc_id: bigint, places: array<int>>>, words array<struct<word: binary, ids: array<int>>>"
-)
+# A text is a list of parts: the ids of a run of known words, or the place of one word that is still to be merged.
+_BLOCK_SCHEMA = "docs array<struct<doc_id: bigint, runs: array<array<int>>, places: array<int>>>, words array<binary>"
 
 
 def encode(
@@ -48,26 +49,28 @@ def encode(
     merged = common.withColumn("ids", bind(merges, lambda table: merge_word(F.col("word"), ids_of_bytes, table)))
 
     def ids_of_words(table: Column) -> Column:
-        return F.transform("words", lambda own: F.coalesce(own["ids"], merge_word(own["word"], ids_of_bytes, table)))
+        return F.transform("words", lambda word: merge_word(word, ids_of_bytes, table))
 
-    def ids_of_docs(word_ids: Column) -> Column:
-        def spelled_out(doc: Column) -> Column:
-            token_ids = F.flatten(F.transform(doc["places"], lambda place: F.get(word_ids, place)))
-            return F.struct(doc["doc_id"].alias("doc_id"), token_ids.alias("token_ids"))
+    def parts_of_docs(word_ids: Column) -> Column:
+        def filled_in(doc: Column) -> Column:
+            parts = F.zip_with(doc["runs"], doc["places"], lambda run, place: F.coalesce(F.get(word_ids, place), run))
+            return F.struct(doc["doc_id"].alias("doc_id"), parts.alias("parts"))
 
-        return F.transform("docs", spelled_out)
+        return F.transform("docs", filled_in)
 
-    blocks = _blocks_of_words(texts, vocabulary, merged.toArrow())
-    return blocks.select(F.inline(bind(bind(merges, ids_of_words), ids_of_docs)).alias("doc_id", "token_ids"))
+    blocks = _blocks_of_words(texts, vocabulary, merged)
+    parts = blocks.select(F.inline(bind(bind(merges, ids_of_words), parts_of_docs)).alias("doc_id", "parts"))
+    return parts.select("doc_id", F.flatten("parts").alias("token_ids"))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. A null array gives null, and a null or unknown id gives U+FFFD."""
     by_id = {rank: base64.b64encode(piece).decode() for piece, rank in vocabulary.ranks.items()}
     listed = json.dumps([by_id.get(rank) for rank in range(max(by_id) + 1)], separators=(",", ":"))
+    piece_of_id = F.from_json(F.lit(listed), "array<binary>")
+    pieces = F.transform(token_ids, lambda token: F.get(piece_of_id, token))
     # Only strings can be joined in one pass. Neither the casts nor the join look at the bytes.
-    pieces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "", "�").cast("binary")
+    return F.array_join(pieces.cast("array<string>"), "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
 def _split(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, list[int]]:
@@ -85,36 +88,45 @@ def _common_words(texts: DataFrame, pattern: str, most_words: int, sample_rows:
     sample = texts.sample(min(sample_rows / max(texts.count(), 1), 1.0), seed=0)
     counted = map_blocks(sample, count, "word binary, count bigint").where(F.length("word") <= _LONGEST_COMMON_BYTES)
     ranked = counted.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), F.length("word"))
-    words, found = materialize_counted(ranked.limit(most_words).select("word"), "words")
-    return words.repartition(task_count(texts.sparkSession, found, least_per_task=20_000, most_per_task=200_000))
+    # With no shuffle left in the plan that merges them, Spark describes its large literal once and not per stage.
+    tasks = min(texts.sparkSession.sparkContext.defaultParallelism, piece_count(most_words, _LEAST_WORDS_PER_TASK))
+    return materialize(ranked.limit(most_words).select("word").repartition(tasks), "words")
 
 
-def _blocks_of_words(texts: DataFrame, vocabulary: Vocabulary, common: pa.Table) -> DataFrame:
-    """One row per block: its distinct words, with their ids where known, and its texts as places in that list."""
-
-    def table_of(ids: dict[bytes, list[int]]) -> pa.Table:
-        return pa.table([list(ids), list(ids.values())], schema=layout)
-
-    layout, pattern = common.schema, vocabulary.pattern
-    # A word that is a piece itself is that one token, whatever its merges would give.
-    pieces = table_of({piece: [rank] for piece, rank in vocabulary.ranks.items()})
-    context = texts.sparkSession.sparkContext
-    shared_words = context.broadcast(pa.concat_tables([pieces, common]).combine_chunks())
-    shared_ranks = context.broadcast(vocabulary.ranks)
+def _blocks_of_words(texts: DataFrame, vocabulary: Vocabulary, common: DataFrame) -> DataFrame:
+    """One row per block: its texts in parts, and its distinct words that are neither ``common`` nor a piece."""
+    context, pattern = texts.sparkSession.sparkContext, vocabulary.pattern
+    shared_common, shared_ranks = context.broadcast(collect_packed(common)), context.broadcast(vocabulary.ranks)
+    tables: list[pa.Table] = []
 
     def gather(block: pa.RecordBatch) -> list:
+        ranks = shared_ranks.value
+        if not tables:
+            # A word that is a piece itself is that one token, whatever its merges would give.
+            pieces = _id_table({piece: [rank] for piece, rank in ranks.items()})
+            tables.append(pa.concat_tables([pieces, *unpack(shared_common.value, pieces.schema)]).combine_chunks())
         coded, lengths = _split(block["text"], pattern)
-        words, known = coded.dictionary, shared_words.value
+        words, (known,) = coded.dictionary, tables
         if long_words := words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLDED_BYTES)).to_pylist():
-            merged = {word: merge_long_word(word, shared_ranks.value) for word in long_words}
-            known = pa.concat_tables([known, table_of(merged)])
+            known = pa.concat_tables([known, _id_table({word: merge_long_word(word, ranks) for word in long_words})])
         ids = known["ids"].take(pc.index_in(words, known["word"])).combine_chunks()
-        places = pa.ListArray.from_arrays(offsets_of(lengths), coded.indices)
-        return [_one_row(doc_id=block["doc_id"], places=places), _one_row(word=words, ids=ids)]
+        parts = _parts(ids, coded.indices.to_numpy(), offsets_of(lengths))
+        docs = pa.StructArray.from_arrays([block["doc_id"], *parts], names=["doc_id", "runs", "places"])
+        return [pa.ListArray.from_arrays([0, len(own)], own) for own in (docs, words.filter(ids.is_null()))]
+
+    return map_blocks(texts, gather, _BLOCK_SCHEMA)
+
 
-    return map_blocks(texts, gather, _BLOCK_SCHEMA, 2 * BLOCK_BYTES)
+def _id_table(ids: dict[bytes, list[int]]) -> pa.Table:
+    return pa.table({"word": pa.array(ids.keys(), pa.binary()), "ids": pa.array(ids.values(), pa.list_(pa.int32()))})
 
 
-def _one_row(**columns: pa.Array) -> pa.ListArray:
-    records = pa.StructArray.from_arrays(columns.values(), names=list(columns))
-    return pa.ListArray.from_arrays([0, len(records)], records)
+def _parts(ids: pa.ListArray, sequence: np.ndarray, text_offsets: np.ndarray) -> list[pa.ListArray]:
+    """Cut a ``sequence`` of word numbers between texts, and on both sides of each word that has no ``ids`` yet."""
+    is_open = ids.is_null().to_numpy(zero_copy_only=False)
+    open_at = np.flatnonzero(is_open[sequence])
+    cuts = np.unique(np.concatenate([text_offsets, open_at, open_at + 1]))
+    spelled_out = ids.take(sequence)
+    runs = pa.ListArray.from_arrays(spelled_out.offsets.take(cuts), spelled_out.values)
+    places = np.where(is_open, np.cumsum(is_open, dtype=np.int32) - 1, -1)[sequence[cuts[:-1]]]
+    return [pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets), own) for own in (runs, places)]
