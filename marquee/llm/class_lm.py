@@ -41,7 +41,7 @@ class ModelSettings:
     classes: int = 48
     clustered_words: int = 4_096
     ending_pools: int = 2_048
-    rounds: int = 6
+    passes: int = 6
     word_pseudo_count: float = 0.5
     class_pseudo_counts: float = 200.0
     head_words: int = 1 << 18
@@ -89,7 +89,7 @@ def train_class_model(docs: DataFrame, settings: ModelSettings = ModelSettings()
     with scratch_scope():
         pairs = map_blocks(texts, count_bigrams, "first int, second int, count bigint", _COUNTING_BLOCK_BYTES)
         bigrams = materialize(pairs.groupBy("first", "second").agg(F.sum("count").alias("count")), "bigrams")
-        class_of_unit = exchange_classes(bigrams, units, settings.classes, settings.rounds)
+        class_of_unit = exchange_classes(bigrams, units, settings.classes, settings.passes)
         class_pairs = class_bigrams(bigrams, class_of_unit, settings.classes)
 
     sizes = class_pairs.sum(axis=1)

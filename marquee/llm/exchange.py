@@ -17,11 +17,11 @@ from marquee.functions.numeric import number_array
 _MOVING_SHARE = 0.5
 
 
-def exchange_classes(bigrams: DataFrame, units: int, classes: int, rounds: int) -> np.ndarray:
+def exchange_classes(bigrams: DataFrame, units: int, classes: int, passes: int) -> np.ndarray:
     """The class of each unit from 0 to ``units - 1``, given ``(first, second, count)`` and frequent units first."""
     assigned = np.arange(units) % classes
     random = np.random.default_rng(0)
-    for _ in range(rounds):
+    for _ in range(passes):
         moving = np.flatnonzero(random.random(units) < _MOVING_SHARE)
         assigned = _exchanged(assigned, moving, *_neighbour_counts(bigrams, assigned, classes))
     return assigned
@@ -64,7 +64,7 @@ def _exchanged(
 
     for unit in moving[followers[moving].sum(axis=1) > 0]:
         shift(unit, -1)
-        # A unit's counts are as old as the round, so its neighbours' moves can leave a cell below zero.
+        # A unit's counts are as old as the pass, so its neighbours' moves can leave a cell below zero.
         assigned[unit] = likelihood_gains(np.maximum(pairs, 0), followers[unit], leaders[unit], loops[unit]).argmax()
         shift(unit, 1)
     return assigned

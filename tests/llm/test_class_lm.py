@@ -16,7 +16,7 @@ from tests.llm.support import DOCS, corpus_sql, lower_words, prose, with_clashes
 from tests.support.tables import assert_same_rows, frame, rows
 
 KINDS = [["the", "a", "one"], ["cat", "dog", "owl"], ["runs", "eats", "naps"]]
-SMALL = ModelSettings(classes=6, clustered_words=10, ending_pools=3, rounds=14, head_words=12)
+SMALL = ModelSettings(classes=6, clustered_words=10, ending_pools=3, passes=14, head_words=12)
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +73,7 @@ def test_scores_equal_those_from_plain_counts_on_odd_rows_too(spark, model, text
 
 def test_an_empty_table_trains_a_model_that_knows_nothing(spark):
     docs = frame(spark, DOCS, [(1, "a b")])
-    untrained = train_class_model(docs.limit(0), ModelSettings(classes=10, rounds=1))
+    untrained = train_class_model(docs.limit(0), ModelSettings(classes=10, passes=1))
     assert rows(score_documents(docs, untrained)) == [pytest.approx((1, 3, 0, 0, -3, 10))]
     assert rows(score_documents(docs.limit(0), untrained)) == []
 

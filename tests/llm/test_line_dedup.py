@@ -59,7 +59,7 @@ def test_the_lines_of_a_template_are_not_all_compared(spark, monkeypatch):
     blocks, map_tiles = [], line_dedup.map_tiles
     monkeypatch.setattr(line_dedup, "map_tiles", lambda *given: blocks.append(given[0]) or map_tiles(*given))
     monkeypatch.setattr(line_dedup, "settled", lambda spark, label, build: build())
-    line = "concat('Your order has been received and has the reference ', left(md5(string(id)), 15))"
+    line = "concat('Your order has been received and has the tracking number ', left(md5(string(id)), 15))"
     docs = spark.range(5_000).selectExpr("id AS doc_id", f"{line} AS text")
     assert dedup_lines(docs).where("n_removed > 0").isEmpty()
     assert max(size for _, size in rows(blocks[0].groupBy("block").count())) < 10
