@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import BLOCK_BYTES, map_blocks, offsets_of
 from marquee.llm.exchange import class_bigrams, exchange_classes
-from marquee.llm.frames import row_key, whole_text
+from marquee.llm.frames import commonest, row_key, whole_text
 from marquee.llm.words import Words, hash_texts, split_words
 from marquee.workspace import materialize, materialize_measured, scratch_scope
 
@@ -75,8 +75,9 @@ def train_class_model(docs: DataFrame, settings: ModelSettings = ModelSettings()
         n_tokens=F.zeroifnull(F.sum("count")),
         n_words=F.count("*"),
     )
-    commonest = vocabulary.where(F.octet_length("word") <= _LONGEST_HEAD_BYTES).orderBy(F.desc("count"), "word")
-    head = docs.sparkSession.sparkContext.broadcast(commonest.limit(settings.head_words).toArrow().combine_chunks())
+    short_words = vocabulary.where(F.octet_length("word") <= _LONGEST_HEAD_BYTES)
+    head_table = commonest(short_words, "word", "count", settings.head_words).toArrow().combine_chunks()
+    head = docs.sparkSession.sparkContext.broadcast(head_table)
     units = settings.clustered_words + settings.ending_pools
 
     def count_bigrams(block: pa.RecordBatch) -> list:

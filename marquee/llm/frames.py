@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from marquee.operators.joins import lookup, total_bytes
 from marquee.workspace import materialize_measured, scratch_folder, scratch_scope
 
+_STEPS_PER_DOUBLING = 64
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD in place of bytes that are not UTF-8."""
@@ -41,12 +44,25 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def bounded_sample(rows: DataFrame, most_rows: int) -> DataFrame:
     """At most ``most_rows`` rows, chosen by a hash of their content and so the same under any partitioning."""
-    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 53)) / (1 << 53)
+    draw = _draw(*rows.columns)
     # Without this filter every task would send its own ``most_rows`` rows to the final sort.
     likely = rows.where(draw < 2 * most_rows / max(rows.count(), 1))
     return likely.orderBy(draw).limit(most_rows)
 
 
+def commonest(rows: DataFrame, key: str, count: str, most_rows: int) -> DataFrame:
+    """The ``most_rows`` rows of greatest positive ``count``, in order; a hash of ``key`` settles ties.
+
+    A histogram of the counts finds the cut first. A plain limit would send ``most_rows`` rows of every task to one.
+    """
+    weight = F.col(count) + _draw(key)
+    step = F.floor(_STEPS_PER_DOUBLING * F.log2(weight))
+    histogram = sorted(rows.groupBy(step).count().collect(), reverse=True)
+    reached = zip(histogram, accumulate(size for _, size in histogram))
+    cut = next((own for (own, _), total in reached if total >= most_rows), 0)
+    return rows.where(step >= cut).orderBy(weight.desc(), key).limit(most_rows)
+
+
 def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", costly_rows: bool = False) -> DataFrame:
     """Compute and measure ``table``, then join it: by broadcast if it is small, else with hot keys split."""
     arrays = (F.sum(F.array_size(name)) for name, kind in table.dtypes if kind.startswith("array"))
@@ -69,3 +85,7 @@ def settled(spark: SparkSession, label: str, build: Callable[[], DataFrame]) ->
         result = build()
         result.write.mode("append").parquet(folder)
     return spark.read.schema(result.schema).parquet(folder)
+
+
+def _draw(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 53)) / (1 << 53)
