@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import lookup, total_bytes
+from marquee.session import not_yet_chosen, session_settings
 from marquee.workspace import materialize_measured, scratch_folder, scratch_scope
 
+# Without this, the shuffle files of a finished step stay until the next garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _STEPS_PER_DOUBLING = 64
 
 
@@ -79,9 +82,9 @@ def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def settled(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Write what ``build`` returns to the shared workspace, and free the working tables that it made on the way."""
+    """Write what ``build`` returns to the shared workspace, and free the tables and shuffles made on the way."""
     folder = scratch_folder(spark, label)
-    with scratch_scope():
+    with scratch_scope(), session_settings(spark, not_yet_chosen(spark, _PROMPT_CLEANUP)):
         result = build()
         result.write.mode("append").parquet(folder)
     return spark.read.schema(result.schema).parquet(folder)

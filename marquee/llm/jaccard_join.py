@@ -12,6 +12,7 @@ Shingles and sets are known by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -122,7 +123,7 @@ def _linked_sets(sets: DataFrame, twins: DataFrame, links: DataFrame) -> DataFra
 
 def _search_blocks(texts: DataFrame, twins: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
     """``(twin_id, root, partners)`` per tile: a set that links lead to, and the rows that this set is linked with."""
-    members = members.select("twin_id", "n_shingles", "block").distinct()
+    members = materialize(_with_partner_in_size(members, settings.threshold), "members")
     members = with_piece_counts(members, F.col("n_shingles") + _WEIGHT_PER_SET, settings.shingles_per_piece)
     before = Window.partitionBy("twin_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     placed = members.withColumn("earlier_blocks", F.collect_list("block").over(before))
@@ -141,6 +142,16 @@ def _search_blocks(texts: DataFrame, twins: DataFrame, members: DataFrame, setti
     )
 
 
+def _with_partner_in_size(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members whose block has another of about their size. A long text so goes to none of its excerpts' blocks."""
+    # Two sets that link lie in the same band of sizes or in neighbouring ones.
+    band = F.floor(F.log("n_shingles") / math.log(1.001 / threshold))
+    members = members.select("twin_id", "n_shingles", "block").distinct()
+    around = F.explode(F.array(*(F.xxhash64("block", band + step) for step in (-1, 0, 1)))).alias("band")
+    busy = members.select(around).groupBy("band").count().where("count > 1").select("band")
+    return attach(members.withColumn("band", F.xxhash64("block", band)), busy, "band", "left_semi").drop("band")
+
+
 def _search_tile(left: list[Record], right: list[Record], settings: JoinSettings) -> Iterable[tuple]:
     members = left if left is right else left + right
     sets = [np.frombuffer(member["shingles"], np.int64) for member in members]

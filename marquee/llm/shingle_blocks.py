@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_blocks, offsets_of, run_starts
-from marquee.llm.frames import shuffle_width
+from marquee.llm.frames import commonest, shuffle_width
 from marquee.llm.words import shingle_hashes, split_words
 from marquee.operators.sizing import piece_count
+from marquee.workspace import materialize
 
-POSTINGS_PER_BUCKET = 2_000_000
+POSTINGS_PER_BUCKET = 3_000_000
 
 # The most widespread shingles are settled where they lie, so that none of them can flood a bucket.
 MOST_COMMON_SHINGLES = 1_000_000
@@ -46,18 +47,22 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, list[np.ndarr
 def describe_sets(texts: DataFrame, width: int) -> DataFrame:
     """``(doc_id, row_key, set_id, n_shingles)`` for each ``(doc_id, row_key, text)``.
 
-    The first row of each block of texts also lists the shingles that many of its sets hold, and how many.
+    The first row of each block of texts also lists the shingles that many of its sets hold, with the number
+    of those sets and the least of them.
     """
 
     def describe(block: pa.RecordBatch) -> list:
         set_ids, sets = shingle_sets(block["text"], width)
-        shingles, holders = np.unique(_postings(set_ids, sets)[0], return_counts=True)
+        postings, owners = _postings(set_ids, sets)
+        shingles, holders = np.unique(postings, return_counts=True)
         many = holders >= _LEAST_HOLDERS_IN_BLOCK
-        lists = ([values[many], *[None] * (len(sets) - 1)] for values in (shingles, holders))
+        of_many = np.flatnonzero(pc.is_in(postings, pa.array(shingles[many])))
+        least = owners[of_many[np.unique(postings[of_many], return_index=True)[1]]]
+        lists = ([values, *[None] * (len(sets) - 1)] for values in (shingles[many], holders[many], least))
         return [block["doc_id"], block["row_key"], set_ids, [len(own) for own in sets], *lists]
 
     columns = "doc_id bigint, row_key bigint, set_id bigint, n_shingles bigint"
-    return map_blocks(texts, describe, f"{columns}, common array<bigint>, holders array<bigint>")
+    return map_blocks(texts, describe, f"{columns}, common array<bigint>, holders array<bigint>, least array<bigint>")
 
 
 def assign_blocks(texts: DataFrame, described: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -86,23 +91,22 @@ def assign_blocks(texts: DataFrame, described: DataFrame, width: int, threshold:
 
 
 def _postings(set_ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Every shingle of every distinct set, and that set's id."""
+    """Every shingle of every distinct set, and that set's id, in order of the ids."""
     distinct, firsts = np.unique(set_ids, return_index=True)
     return np.concatenate([sets[at] for at in firsts]), np.repeat(distinct, [len(sets[at]) for at in firsts])
 
 
 def _common_shingles(described: DataFrame) -> pa.Table:
-    """``(common, rank, block)``. Shingles that were seen equally often in the same places share a block."""
-    seen = described.select("row_key", F.inline(F.arrays_zip("common", "holders")))
-    block = F.bit_xor(F.xxhash64("row_key", "holders"))
-    totals = seen.groupBy("common").agg(F.sum("holders").alias("holders"), block.alias("block"))
-    commonest = totals.where(F.col("holders") >= LEAST_COMMON_HOLDERS).orderBy(F.desc("holders"), "common")
-    rank = F.col("holders") + _AFTER_ALL_COUNTED
-    return commonest.limit(MOST_COMMON_SHINGLES).select("common", rank.alias("rank"), "block").toArrow()
+    """``(common, rank, block)``"""
+    seen = described.select(F.inline(F.arrays_zip("common", "holders", "least")))
+    totals = seen.groupBy("common").agg(F.sum("holders").alias("holders"), F.min("least").alias("block"))
+    widespread = materialize(totals.where(F.col("holders") >= LEAST_COMMON_HOLDERS), "common-shingles")
+    rank = (F.col("holders") + _AFTER_ALL_COUNTED).alias("rank")
+    return commonest(widespread, "common", "holders", MOST_COMMON_SHINGLES).select("common", rank, "block").toArrow()
 
 
 def _post(texts: DataFrame, width: int, common: pa.Table, buckets: int) -> DataFrame:
-    """One row of postings per block of texts and bucket.
+    """One row of postings per block of texts and bucket, in which a set is named once for all its shingles.
 
     A shingle is known by its bucket and 32 more bits. A common one goes to the bucket of its set instead,
     where the copies of that set meet, and takes its rank and block along.
@@ -114,30 +118,39 @@ def _post(texts: DataFrame, width: int, common: pa.Table, buckets: int) -> DataF
         places = pc.index_in(shingles, shared_common.value["common"])
         rare = places.is_null().to_numpy(zero_copy_only=False)
         known = [column.to_numpy() for column in shared_common.value.take(places.drop_null())]
+        bucket, keys, holders = _by_bucket(shingles[rare] >> 32, buckets, shingles[rare].astype(np.int32), owners[rare])
+        firsts = run_starts(bucket, holders)
         return [
             np.arange(buckets, dtype=np.int32),
-            *_by_bucket(shingles[rare] >> 32, buckets, shingles[rare].astype(np.int32), owners[rare]),
-            *_by_bucket(owners[~rare], buckets, owners[~rare], *known),
+            *_lists(buckets, bucket, keys),
+            *_lists(buckets, bucket[firsts], holders[firsts], np.diff(firsts, append=len(keys)).astype(np.int32)),
+            *_lists(buckets, *_by_bucket(owners[~rare], buckets, owners[~rare], *known)),
         ]
 
-    lists = ", ".join(f"{name} array<bigint>" for name in ("owners", "common_owners", "common", "ranks", "blocks"))
-    posted = map_blocks(texts.select("text"), post, f"bucket int, shingles array<int>, {lists}")
-    return posted.where(F.size("owners") + F.size("common_owners") > 0)
+    rare_lists = "shingles array<int>, owners array<bigint>, counts array<int>"
+    common_lists = ", ".join(f"common_{name} array<bigint>" for name in _SHARED_COLUMNS)
+    posted = map_blocks(texts.select("text"), post, f"bucket int, {rare_lists}, {common_lists}")
+    return posted.where(F.size("owners") + F.size("common_set_id") > 0)
 
 
-def _by_bucket(keys: np.ndarray, buckets: int, *columns: np.ndarray) -> list[pa.ListArray]:
+def _by_bucket(keys: np.ndarray, buckets: int, *columns: np.ndarray) -> list[np.ndarray]:
     bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
-    order, offsets = np.argsort(bucket, kind="stable"), offsets_of(np.bincount(bucket, minlength=buckets))
-    return [pa.ListArray.from_arrays(offsets, column[order]) for column in columns]
+    order = np.argsort(bucket, kind="stable")
+    return [column[order] for column in (bucket, *columns)]
+
+
+def _lists(buckets: int, bucket: np.ndarray, *columns: np.ndarray) -> list[pa.ListArray]:
+    offsets = offsets_of(np.bincount(bucket, minlength=buckets))
+    return [pa.ListArray.from_arrays(offsets, column) for column in columns]
 
 
 def _shared(bucket: pa.Table) -> pa.Table:
     """``_SHARED_COLUMNS`` for each of a bucket's shingles that the set does not have to itself."""
-    shingles, owners, *common = (pc.list_flatten(column).to_numpy() for column in bucket.columns[1:])
+    shingles, owners, counts, *common = (pc.list_flatten(column).to_numpy() for column in bucket.columns[1:])
     order = np.argsort(shingles)
     holders = np.diff(run_starts(shingles[order]), append=len(order))
     repeated = order[np.repeat(holders > 1, holders)]
-    shingles, owners = _distinct_rows(shingles[repeated], owners[repeated])
+    shingles, owners = _distinct_rows(shingles[repeated], np.repeat(owners, counts)[repeated])
     starts = run_starts(shingles)
     holders = np.diff(starts, append=len(shingles))
     ranks, blocks = np.repeat(holders, holders), np.repeat(owners[starts], holders)
