@@ -44,9 +44,11 @@ def encode(
     pass through, of two equal merges the left one comes first, and further columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    merges, ids_of_bytes = rank_map(vocabulary.ranks), byte_ids(vocabulary.ranks)
-    common = _common_words(texts, vocabulary.pattern, common_words, sample_rows)
-    merged = common.withColumn("ids", bind(merges, lambda table: merge_word(F.col("word"), ids_of_bytes, table)))
+    # Spark keeps a description of every plan. Held in a local row, the large literal is not spelled out in it.
+    literal = docs.sparkSession.sql("VALUES (0)").select(rank_map(vocabulary.ranks).alias("merges")).scalar()
+    merges, ids_of_bytes = F.col("merges"), byte_ids(vocabulary.ranks)
+    common = _common_words(texts, vocabulary.pattern, common_words, sample_rows).withColumn("merges", literal)
+    common_ids = bind(merges, lambda table: merge_word(F.col("word"), ids_of_bytes, table))
 
     def ids_of_words(table: Column) -> Column:
         return F.transform("words", lambda word: merge_word(word, ids_of_bytes, table))
@@ -58,7 +60,8 @@ def encode(
 
         return F.transform("docs", filled_in)
 
-    blocks = _blocks_of_words(texts, vocabulary, merged)
+    blocks = _blocks_of_words(texts, vocabulary, common.select("word", common_ids.alias("ids")))
+    blocks = blocks.withColumn("merges", literal)
     parts = blocks.select(F.inline(bind(bind(merges, ids_of_words), parts_of_docs)).alias("doc_id", "parts"))
     return parts.select("doc_id", F.flatten("parts").alias("token_ids"))
 
@@ -88,7 +91,6 @@ def _common_words(texts: DataFrame, pattern: str, most_words: int, sample_rows:
     sample = texts.sample(min(sample_rows / max(texts.count(), 1), 1.0), seed=0)
     counted = map_blocks(sample, count, "word binary, count bigint").where(F.length("word") <= _LONGEST_COMMON_BYTES)
     ranked = counted.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), F.length("word"))
-    # With no shuffle left in the plan that merges them, Spark describes its large literal once and not per stage.
     tasks = min(texts.sparkSession.sparkContext.defaultParallelism, piece_count(most_words, _LEAST_WORDS_PER_TASK))
     return materialize(ranked.limit(most_words).select("word").repartition(tasks), "words")
 

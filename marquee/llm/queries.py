@@ -71,10 +71,11 @@ FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL"""
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and give digests of both."""
     vocabulary = load_vocabulary()
+    spaced_ids = F.replace(F.btrim(F.to_json("token_ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     return byte_bpe.encode(read_corpus(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spaced_ids, 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
     )
 

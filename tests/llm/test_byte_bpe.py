@@ -28,6 +28,7 @@ def test_odd_texts_get_the_ids_of_tiktoken_and_come_back_unchanged(spark, vocabu
     texts = [None, "", *noise, *runs, prose(1, 4_000).replace(" ", ""), f"{prose(2, 500)}\n" * 200]
     records = [*enumerate(texts), (None, "twice"), (None, "twice")]
     encoded = encode(with_clashes(spark, DOCS, records), vocabulary, common_words=200)
+    assert len(encoded._jdf.queryExecution().executedPlan().toString()) < 50_000
     found = rows(encoded.withColumn("decoded", decode("token_ids", vocabulary)))
     assert Counter((doc_id, *ids, decoded) for doc_id, ids, decoded in found) == Counter(
         (doc_id, *tiktoken_ids(text or ""), (text or "").encode()) for doc_id, text in records
