@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from marquee.llm.batches import Record, map_groups
 from marquee.llm.edit_distance import may_be_within_edits, telling_cuts, within_edits
 from marquee.llm.frames import attach, bind, row_key, settled, unused_name, whole_text
+from marquee.llm.text_measures import WORD
 from marquee.llm.tiles import map_tiles, with_piece_counts
 from marquee.operators.tiling import one_of
 from marquee.workspace import materialize, materialize_measured
@@ -36,7 +37,7 @@ _LAST_ID = (1 << 63) - 1
 
 @dataclass(frozen=True)
 class LineSettings:
-    """Lines under ``min_chars`` code points agree by chance, and are neither removed nor compared with."""
+    """Lines under ``min_chars`` code points lie within a few edits by chance, so they match only exact copies."""
 
     max_edits: int = 2
     min_chars: int = 20
@@ -51,8 +52,9 @@ def dedup_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> Dat
     """``(doc_id, text, n_removed)`` for every row of ``(doc_id, text)``: the text without its repeated lines.
 
     Lines end at line feeds. One is removed if an earlier line, by id and then by place in the text, lies within
-    ``max_edits`` of it. Null and empty texts stay as they are, and lines of any length are compared whole. A null id
-    comes last. Rows that tie in id and place all keep an equal line. Further columns are ignored.
+    ``max_edits`` of it, or equals it if either is under ``min_chars``. Short blank lines are layout, and stay. Null and
+    empty texts stay as they are, and lines of any length are compared whole. A null id comes last. Rows that tie in
+    id and place all keep an equal line. Further columns are ignored.
     """
     marked, removed = _with_removed_lines(docs.select("doc_id", "text"), settings)
     n_removed = F.zeroifnull(F.array_size(removed)).cast("bigint")
@@ -62,14 +64,18 @@ def dedup_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> Dat
 def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
     """The rows with all their columns and the text of :func:`dedup_lines`.
 
-    A document that lost every line long enough to be compared has nothing of its own, and goes.
+    A document that lost all but short blank lines has nothing of its own, and goes.
     """
     marked, removed = _with_removed_lines(docs, settings)
-    compared = F.size(F.filter(F.split("text", "\n"), lambda line: F.length(line) >= settings.min_chars))
+    compared = F.size(F.filter(F.split("text", "\n"), lambda line: _is_compared(line, settings)))
     has_own_line = F.isnull(removed) | (F.size(removed) < compared)
     return marked.where(has_own_line).withColumn("text", _remaining_text(removed)).drop(removed)
 
 
+def _is_compared(line: Column, settings: LineSettings) -> Column:
+    return (F.length(line) >= settings.min_chars) | line.rlike(WORD)
+
+
 def _with_removed_lines(docs: DataFrame, settings: LineSettings) -> tuple[DataFrame, str]:
     """The rows with a column that lists the numbers of their repeated lines, or is null, and that column's name."""
     key, removed = unused_name(docs, "row_key"), unused_name(docs, "removed")
@@ -90,8 +96,9 @@ def _repeated_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
     keyed = docs.select(row_key().alias("row_key"), rank.alias("rank"), whole_text().alias("text"))
     lines = keyed.select("row_key", "rank", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumns({"line_id": F.xxhash64("line"), "length": F.length("line")})
-    lines = lines.where(F.col("length") >= settings.min_chars)
-    occurrences = materialize(lines.withColumn("keys", _segment_keys(settings.max_edits)).drop("line"), "lines")
+    lines = lines.where(_is_compared(F.col("line"), settings))
+    keys = F.when(F.col("length") >= settings.min_chars, _segment_keys(settings.max_edits))
+    occurrences = materialize(lines.withColumn("keys", keys).drop("line"), "lines")
 
     place = F.struct("rank", "line_no")
     copied = occurrences.groupBy("line_id").agg(F.min(place).alias("spared"), F.count("*").alias("copies"))

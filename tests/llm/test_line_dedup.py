@@ -11,7 +11,7 @@ from marquee.llm import line_dedup, queries
 from marquee.llm.edit_distance import may_be_within_edits, within_edits
 from marquee.llm.line_dedup import LineSettings, dedup_lines, drop_repeated_lines
 from marquee.session import session_settings
-from tests.llm.support import DOCS, NO_BROADCASTS, corpus_sql, edit_distance, prose, with_clashes
+from tests.llm.support import DOCS, NO_BROADCASTS, corpus_sql, edit_distance, prose, with_clashes, words
 from tests.support.tables import frame, rows
 
 
@@ -30,12 +30,13 @@ def _edited(random, line, edits):
 
 
 def _expected(texts, most):
-    earlier, results = [], []
+    earlier, seen, results = [], set(), []
     for doc_id, text in enumerate(texts):
         kept = []
         for line in text.split("\n"):
-            if len(line) < 20 or not any(within_edits(line, other, most) for other in earlier):
+            if line not in seen and (len(line) < 20 or not any(within_edits(line, other, most) for other in earlier)):
                 kept.append(line)
+            seen.update([line] if words(line) else [])
             earlier += [line] * (len(line) >= 20)
         results.append((doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept)))
     return results
@@ -55,6 +56,17 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, most, session):
     assert found == _expected(texts, most)
 
 
+@pytest.mark.parametrize("session", [{}, NO_BROADCASTS])
+def test_short_lines_go_as_exact_copies_only_and_else_count_as_a_documents_own(spark, session):
+    long = prose(1, 9)
+    texts = [f"Home\n \n{long}", "Home\n \nHose", f"{long}\nMine", "Home\n\nMine", "Top\nTop"]
+    docs = frame(spark, DOCS, enumerate(texts))
+    expected = [(0, texts[0], 0), (1, " \nHose", 1), (2, "Mine", 1), (3, "", 2), (4, "Top", 1)]
+    with session_settings(spark, session):
+        assert rows(dedup_lines(docs)) == expected
+        assert rows(drop_repeated_lines(docs)) == [(doc_id, text) for doc_id, text, _ in expected if text]
+
+
 def test_the_lines_of_a_template_are_not_all_compared(spark, monkeypatch):
     blocks, map_tiles = [], line_dedup.map_tiles
     monkeypatch.setattr(line_dedup, "map_tiles", lambda *given: blocks.append(given[0]) or map_tiles(*given))
@@ -72,22 +84,22 @@ def test_odd_rows_have_their_stated_results(spark):
         *[(4, shared), (4, shared), (4, f"{own}\n{shared}\n{own}"), (5, long), (6, f"x{long}y")],
     ]
     docs = with_clashes(spark, DOCS, records)
-    untouched = [(1, None), (2, ""), (3, "ok\n\nok\n"), (4, shared), (4, shared), (5, long)]
-    expected = [*((*row, 0) for row in untouched), (None, "ok", 1), (4, own, 2), (6, "", 1)]
+    untouched = [(1, None), (2, ""), (4, shared), (4, shared), (5, long)]
+    expected = [*((*row, 0) for row in untouched), (3, "ok\n\n", 1), (None, "", 2), (4, own, 2), (6, "", 1)]
     assert Counter(rows(dedup_lines(docs))) == Counter(expected)
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
-    assert Counter(row[:2] for row in rows(kept)) == Counter([*untouched, (4, own)])
+    assert Counter(row[:2] for row in rows(kept)) == Counter([*untouched, (3, "ok\n\n"), (4, own)])
 
 
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(dedup_lines(frame(spark, DOCS, []))) == []
 
 
-def test_the_query_leaves_no_long_line_twice_and_accounts_for_every_line(spark, corpus):
+def test_the_query_leaves_no_line_twice_and_accounts_for_every_line(spark, corpus):
     before = rows(corpus_sql(corpus, "SELECT doc_id, text FROM documents"))
     after = rows(queries.deduplicated_lines(spark, corpus))
-    lines = [line for _, text, _ in after for line in text.split("\n") if len(line) >= 20]
-    originals = [line for _, text in before for line in text.split("\n") if len(line) >= 20]
+    lines = [line for _, text, _ in after for line in text.split("\n") if words(line)]
+    originals = [line for _, text in before for line in text.split("\n") if words(line)]
     assert len(after) == len(before) and len(lines) == len(set(lines)) > 0.95 * len(set(originals))
     assert len(lines) + sum(removed for *_, removed in after) == len(originals)
