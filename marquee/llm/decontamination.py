@@ -7,6 +7,9 @@ wherever they stand, then under each hash function some window has the item's mi
 ``c / 3``. The default settings so miss about one match in a million at the threshold. Every candidate is verified
 by its exact containment in the whole document.
 
+An item shorter than a shingle is a phrase, and is looked up exactly among the documents' runs of as many words. In
+scripts that are written without spaces, each character counts as a word.
+
 The items are searched for in shards of bounded size, one pass over the documents each. No text is shuffled.
 """
 
@@ -20,20 +23,28 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_blocks
 from marquee.llm.frames import attach, row_key, whole_text, without_rows
-from marquee.llm.words import SHINGLE_WORDS, bare_spellings, shingle_hashes, split_words
+from marquee.llm.words import SHINGLE_WORDS, Words, bare_spellings, shingle_hashes, split_words
 from marquee.operators.sizing import piece_count
 from marquee.operators.tiling import one_of
 from marquee.workspace import materialize_measured
 
 # For each window length: per hash function, the items' minima in ascending order, and whose they are.
 Index = dict[int, tuple[np.ndarray, np.ndarray]]
+# For each number of words: the phrases' hashes in ascending order, and whose they are.
+Phrases = dict[int, tuple[np.ndarray, np.ndarray]]
 
 _SHORTEST_WINDOW = 4
+_UNSPACED_SCRIPTS = (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tibetan "
+    "Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese Balinese Buginese"
+)
+_UNSPACED_CHARACTER = "[" + "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS.split()) + r"]\pM*"
 
 
 @dataclass(frozen=True)
@@ -55,8 +66,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, settings: SearchSettin
     """``(doc_id, contaminated, containment, item_ids)`` for every ``(doc_id, text)``, given ``(item_id, text)``.
 
     ``containment`` is that of the best matching item, or 0. Case and all characters but letters and digits are
-    ignored. Null and wordless texts match nothing, and an item shorter than a shingle matches only a document of
-    just those words. Texts of any length are searched whole. Repeated documents are each reported; repeated items
+    ignored. Null and wordless texts match nothing, and an item shorter than a shingle matches wherever its words
+    stand in a row. Texts of any length are searched whole. Repeated documents are each reported; repeated items
     are listed once, and an item with a null id contaminates without being listed. Further columns are ignored.
     """
     best, item_ids = F.max("containment"), F.sort_array(F.collect_set("item_id"))
@@ -84,9 +95,9 @@ def _matches(docs: DataFrame, items: DataFrame, settings: SearchSettings) -> Dat
     return reduce(DataFrame.union, (_search(texts, shard.toArrow(), settings) for shard in shards))
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts)
-    return shingle_hashes(words.respelled(bare_spellings(words.distinct)), width)
+def _bare_words(texts: pa.Array) -> Words:
+    words = split_words(pc.replace_substring_regex(texts, _UNSPACED_CHARACTER, r" \0 "))
+    return words.respelled(bare_spellings(words.distinct))
 
 
 def _permuted(shingles: np.ndarray, settings: SearchSettings) -> Iterator[np.ndarray]:
@@ -98,35 +109,55 @@ def _permuted(shingles: np.ndarray, settings: SearchSettings) -> Iterator[np.nda
 
 def _sketch_items(items: DataFrame, settings: SearchSettings) -> DataFrame:
     def sketch(block: pa.RecordBatch) -> list:
-        shingles, offsets = _shingles(block["text"], settings.width)
+        words = _bare_words(block["text"])
+        shingles, offsets = shingle_hashes(words, settings.width)
+        widths = np.minimum(np.diff(words.offsets), settings.width)
+        for width in np.setdiff1d(widths, [0, settings.width]):
+            runs, starts = shingle_hashes(words, width)
+            shingles[offsets[:-1][widths == width]] = runs[starts[:-1][widths == width]]
         bounds = np.unique(offsets)
         minima = np.array([np.minimum.reduceat(values, bounds[:-1]) for values in _permuted(shingles, settings)])
         sets = [np.unique(shingles[start:end]) for start, end in pairwise(bounds)]
-        return [block["item_id"].filter(np.diff(offsets) > 0), sets, minima.T.tolist()]
+        return [block["item_id"].filter(widths > 0), widths[widths > 0], sets, minima.T.tolist()]
 
     texts = items.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    return map_blocks(texts, sketch, "item_id bigint, shingles array<bigint>, minima array<bigint>")
+    return map_blocks(texts, sketch, "item_id bigint, width bigint, shingles array<bigint>, minima array<bigint>")
 
 
-def _build_index(sets: np.ndarray, minima: np.ndarray) -> Index:
+def _build_index(sets: np.ndarray, minima: np.ndarray, chosen: np.ndarray) -> Index:
     windows = np.array([max(1 << (len(own) - 1).bit_length(), _SHORTEST_WINDOW) for own in sets])
     index = {}
-    for window in np.unique(windows):
-        members = np.flatnonzero(windows == window)
+    for window in np.unique(windows[chosen]):
+        members = np.flatnonzero(chosen & (windows == window))
         values = np.column_stack(minima[members]).astype(np.uint32)
         index[int(window)] = np.sort(values), members[np.argsort(values)].astype(np.int32)
     return index
 
 
+def _build_phrases(sets: np.ndarray, widths: np.ndarray, chosen: np.ndarray) -> Phrases:
+    phrases = {}
+    for width in np.unique(widths[chosen]):
+        members = np.flatnonzero(widths == width)
+        hashes = np.concatenate(sets[members])
+        phrases[int(width)] = np.sort(hashes), members[np.argsort(hashes)]
+    return phrases
+
+
 def _search(texts: DataFrame, shard: pa.Table, settings: SearchSettings) -> DataFrame:
-    item_sets = shard["shingles"].to_numpy()
-    contents = shard["item_id"].to_pylist(), shard["shingles"], _build_index(item_sets, shard["minima"].to_numpy())
+    item_sets, widths = shard["shingles"].to_numpy(), shard["width"].to_numpy()
+    contents = (
+        shard["item_id"].to_pylist(),
+        shard["shingles"],
+        _build_index(item_sets, shard["minima"].to_numpy(), widths == settings.width),
+        _build_phrases(item_sets, widths, widths < settings.width),
+    )
     shared = texts.sparkSession.sparkContext.broadcast(contents)
 
     def search(block: pa.RecordBatch) -> list:
-        item_ids, sets, index = shared.value
-        shingles, offsets = _shingles(block["text"], settings.width)
-        found = []
+        item_ids, sets, index, phrases = shared.value
+        words = _bare_words(block["text"])
+        shingles, offsets = shingle_hashes(words, settings.width)
+        found = [(block["row_key"][doc].as_py(), item_ids[item], 1.0) for doc, item in _phrase_matches(words, phrases)]
         for doc, pairs in groupby(sorted(_candidates(shingles, offsets, index, settings)), itemgetter(0)):
             present = set(shingles[offsets[doc] : offsets[doc + 1]].tolist())
             for _, item in pairs:
@@ -138,6 +169,16 @@ def _search(texts: DataFrame, shard: pa.Table, settings: SearchSettings) -> Data
     return map_blocks(texts, search, "row_key bigint, item_id bigint, containment double")
 
 
+def _phrase_matches(words: Words, phrases: Phrases) -> Iterator[tuple]:
+    """``(document, item)``, once, wherever a document has a phrase's words in a row."""
+    for width, (wanted, items) in phrases.items():
+        runs, offsets = shingle_hashes(words, width)
+        places = np.searchsorted(wanted, runs)
+        hits = np.flatnonzero(wanted.take(places, mode="clip") == runs)
+        for doc, place in set(zip((offsets.searchsorted(hits, "right") - 1).tolist(), places[hits].tolist())):
+            yield from ((doc, item) for item in items[place : wanted.searchsorted(wanted[place], "right")].tolist())
+
+
 def _candidates(shingles: np.ndarray, offsets: np.ndarray, index: Index, settings: SearchSettings) -> set[tuple]:
     """``(document, item)`` wherever a window has an item's minimum. Windows run on from one text into the next."""
     pairs = set()

@@ -43,17 +43,35 @@ def test_items_of_every_size_are_found_whole_cut_or_scattered(spark, shard_bytes
     assert {0, 0.75, 1} <= {containment for _, _, containment, _ in expected}
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
+    items = [(count, prose(count, count)) for count in range(1, 6)]
+    holders = [(count, f"{prose('before', 40)} {item.upper()}, {prose('after', 40)} {item}") for count, item in items]
+    first, second = items[1][1].split()
+    docs = [*holders, (6, f"{second} {first}"), (7, second), (8, f"{first} and {second}")]
+    expected = [*((count, True, 1, [count]) for count, _ in items), *((doc_id, False, 0, []) for doc_id in (6, 7, 8))]
+    assert rows(find_contamination(frame(spark, DOCS, docs).coalesce(1), frame(spark, ITEMS, items))) == expected
+
+
+def test_items_in_unspaced_scripts_are_found_inside_longer_texts(spark):
+    # The questions and the texts are made up for the test.
+    items = [(1, "哪一条河流经过这座城市？"), (2, "แมวกินปลา"), (3, "ねこ")]
+    docs = [(1, "老师问哪一条河流经过这座城市没有人回答"), (2, "วันนี้แมวกินปลาทู"), (3, "あのねこです"), (4, "这座城市很大")]
+    expected = [(1, True, 1, [1]), (2, True, 1, [2]), (3, True, 1, [3]), (4, False, 0, [])]
+    assert rows(find_contamination(frame(spark, DOCS, docs), frame(spark, ITEMS, items))) == expected
+
+
 def test_odd_rows_have_their_stated_results(spark):
     item, unnamed = prose(1, 20), prose(2, 20)
     odd_items = [(1, item), (1, item), (2, item), (None, unnamed), (3, None), (4, "?"), (5, "Yes")]
     items = with_clashes(spark, ITEMS, odd_items)
-    clean = [(1, None), (2, ""), (3, "yes and no"), (4, prose(3, 20))]
+    clean = [(1, None), (2, ""), (3, "eyes and no"), (4, prose(3, 20))]
     shouted, long = item.upper().replace(" ", "!! | "), f"{prose(4, 100_000)} {item}"
-    docs = with_clashes(spark, DOCS, [*clean, (None, shouted), (4, long), (5, unnamed), (5, unnamed), (6, "yes.")])
+    holders = [(None, shouted), (4, long), (5, unnamed), (5, unnamed), (6, "yes."), (7, "yes and no")]
+    docs = with_clashes(spark, DOCS, clean + holders)
     assert rows(find_contamination(docs, items).drop("containment")) == [
         (None, True, [1, 2]),
         *((doc_id, False, []) for doc_id, _ in clean),
-        *[(4, True, [1, 2]), (5, True, []), (5, True, []), (6, True, [5])],
+        *[(4, True, [1, 2]), (5, True, []), (5, True, []), (6, True, [5]), (7, True, [5])],
     ]
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
