@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import byte_bpe
-from marquee.llm.decontamination import drop_contaminated
+from marquee.llm.decontamination import drop_contaminated, with_long_parts
 from marquee.llm.jaccard_join import drop_near_duplicates
 from marquee.llm.line_dedup import drop_repeated_lines
 from marquee.llm.quality_rules import drop_low_quality
@@ -38,8 +38,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table ``benchmark``; wordless ones contain none."""
-    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain an item of the table ``benchmark``; wordless ones contain none.
+
+    The line stage may have cut an item's other lines already, so a long part of an item counts as the item.
+    """
+    return drop_contaminated(docs, with_long_parts(read_corpus(spark, sf_dir, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

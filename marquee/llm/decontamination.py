@@ -86,6 +86,22 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, settings: SearchSetting
     return without_rows(docs, _matches(docs, items, settings).select("row_key"))
 
 
+def with_long_parts(items: DataFrame, least_words: int = 13) -> DataFrame:
+    """The items, and under the same ids the parts of them that a document can keep when repeated lines are cut.
+
+    A part is one line of an item, or its first and last lines together, which stay where they run on into the text
+    around them. Parts of fewer than ``least_words`` words are left out, as unrelated texts hold them by chance.
+    """
+
+    def long_enough(block: pa.RecordBatch) -> list:
+        return block.filter(np.diff(_bare_words(block["text"]).offsets) >= least_words).columns
+
+    whole, lines = items.select(F.col("item_id").cast("bigint"), whole_text().alias("text")), F.split("text", "\n")
+    ends = F.concat_ws("\n", F.element_at(lines, 1), F.element_at(lines, -1))
+    parts = whole.where(F.size(lines) > 1).select("item_id", F.explode(F.array_append(lines, ends)).alias("text"))
+    return whole.union(map_blocks(parts, long_enough, "item_id bigint, text string"))
+
+
 def _matches(docs: DataFrame, items: DataFrame, settings: SearchSettings) -> DataFrame:
     size = F.zeroifnull(F.sum(8 * (F.size("shingles").cast("bigint") + settings.hashes)))
     sketches, measured = materialize_measured(_sketch_items(items, settings), "items", size=size)

@@ -35,5 +35,18 @@ def test_each_stage_removes_its_own_case_from_what_the_last_one_kept(spark, data
     assert rows(docs) == [(doc_id, ids := tiktoken_ids(text), len(ids), text) for doc_id, text in expected]
 
 
+def test_an_item_is_still_found_after_the_line_stage_has_cut_its_inner_lines(spark, tmp_path):
+    long_start = "\n".join([prose("a", 15), prose("b", 40), prose("c", 3)])
+    short_ends = "\n".join([prose("d", 8), prose("e", 40), prose("f", 8)])
+    items = [(1, long_start), (2, short_ends)]
+    pq.write_table(arrow_table(SCHEMAS["benchmark"], items), tmp_path / "benchmark.parquet")
+    passages = [long_start, long_start, short_ends, short_ends, prose("c", 3)]
+    records = [(n, f"{prose(n, 30)} {own} {prose(n + 10, 30)}", None, None, None) for n, own in enumerate(passages)]
+    docs = with_clashes(spark, SCHEMAS["documents"], records)
+    cut = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert [text.count("\n") for _, text in rows(cut.select("doc_id", "text"))] == [2, 1, 2, 1, 0]
+    assert rows(corpus_pipeline.remove_benchmark_leaks(spark, cut, str(tmp_path)).select("doc_id")) == [(4,)]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
     assert rows(corpus_pipeline.run(spark, data_dir)) == []
