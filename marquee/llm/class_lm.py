@@ -3,10 +3,12 @@
 ``P(word | previous) = P(class of word | class of previous) * P(word | class of word)``. Tokens are the words, with A
 to Z in lower case, and one end token, which also stands before the first word.
 
-What is clustered are units: each frequent word is one, and all other words, seen or not, are pooled into units by
-their endings. Every bigram is counted, and every word keeps its own count for the emissions. That vocabulary grows
-with the corpus and stays a table. Scoring looks up a bounded head of it in the tasks, which takes all hot keys out
-of the shuffle, and joins the other words with the table.
+What is clustered are units: each word that is seen often enough to tell its class is one, and all other words, seen
+or not, are pooled into units by their endings. Tasks know the clustered words, however many, by 64-bit hashes.
+
+Every bigram is counted, and every word keeps its own count for the emissions. That vocabulary grows with the corpus
+and stays a table. Scoring looks up a bounded head of it in the tasks, which takes all hot keys out of the shuffle,
+and joins the other words with the table.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import BLOCK_BYTES, map_blocks, offsets_of
 from marquee.llm.exchange import class_bigrams, exchange_classes
-from marquee.llm.frames import commonest, row_key, whole_text
+from marquee.llm.frames import commonest, row_key, settled, whole_text
 from marquee.llm.words import Words, hash_texts, split_words
 from marquee.workspace import materialize, materialize_measured, scratch_scope
 
@@ -36,10 +39,13 @@ _COUNTING_BLOCK_BYTES = 2 * BLOCK_BYTES
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``head_words`` changes only the cost of scoring. The pseudo-counts smooth emissions and transitions."""
+    """Words that are seen ``least_count`` times are clustered one by one.
+
+    ``head_words`` changes only the cost of scoring. The pseudo-counts smooth emissions and transitions.
+    """
 
     classes: int = 48
-    clustered_words: int = 4_096
+    least_count: int = 5
     ending_pools: int = 2_048
     passes: int = 6
     word_pseudo_count: float = 0.5
@@ -47,17 +53,21 @@ class ModelSettings:
     head_words: int = 1 << 18
 
     def __post_init__(self) -> None:
-        if self.head_words < self.clustered_words or min(self.classes, self.ending_pools) < 1:
-            raise ValueError("the head must hold the clustered words, and there must be a class and a pool")
+        if min(self.least_count, self.classes, self.ending_pools) < 1:
+            raise ValueError("the least count must be positive, and there must be a class and a pool")
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` is ``(word, count)`` for all ``n_words`` distinct tokens; ``head`` has the commonest, in order."""
+    """``vocabulary`` is ``(word, count)`` for all ``n_words`` distinct tokens; ``head`` has the commonest, in order.
+
+    ``clustered`` has the hashes of the clustered words, commonest first. Their units follow those of the pools.
+    """
 
     settings: ModelSettings
     vocabulary: DataFrame
     head: Broadcast
+    clustered: Broadcast
     n_tokens: int
     n_words: int
     class_of_unit: np.ndarray
@@ -78,28 +88,31 @@ def train_class_model(docs: DataFrame, settings: ModelSettings = ModelSettings()
     short_words = vocabulary.where(F.octet_length("word") <= _LONGEST_HEAD_BYTES)
     head_table = commonest(short_words, "word", "count", settings.head_words).toArrow().combine_chunks()
     head = docs.sparkSession.sparkContext.broadcast(head_table)
-    units = settings.clustered_words + settings.ending_pools
+    clustered = docs.sparkSession.sparkContext.broadcast(_clustered_words(vocabulary, settings.least_count))
+    units = settings.ending_pools + len(clustered.value)
 
     def count_bigrams(block: pa.RecordBatch) -> list:
         tokens = _tokens(block["text"])
-        sequence = _units(tokens.distinct, head.value, settings)[tokens.indexes]
+        sequence = _units(tokens.distinct, clustered.value, settings)[tokens.indexes]
         # The block ends with an end token, which is just what stands before its first word.
         pairs, counts = np.unique(np.roll(sequence, 1) * units + sequence, return_counts=True)
         return [*np.divmod(pairs, units), counts]
 
     with scratch_scope():
         pairs = map_blocks(texts, count_bigrams, "first int, second int, count bigint", _COUNTING_BLOCK_BYTES)
-        bigrams = materialize(pairs.groupBy("first", "second").agg(F.sum("count").alias("count")), "bigrams")
+        summed = pairs.groupBy("first", "second").agg(F.sum("count").alias("count"))
+        bigrams = settled(docs.sparkSession, "bigrams", lambda: summed)
         class_of_unit = exchange_classes(bigrams, units, settings.classes, settings.passes)
         class_pairs = class_bigrams(bigrams, class_of_unit, settings.classes)
 
     sizes = class_pairs.sum(axis=1)
     smoothed = class_pairs + settings.class_pseudo_counts * (sizes + 1) / (sizes + 1).sum()
-    words_in_class = _words_per_class(vocabulary, head, class_of_unit, settings)
+    words_in_class = _words_per_class(vocabulary, clustered, class_of_unit, settings)
     return ClassModel(
         settings,
         vocabulary,
         head,
+        clustered,
         **totals,
         class_of_unit=class_of_unit,
         transitions=smoothed / smoothed.sum(axis=1, keepdims=True),
@@ -142,13 +155,13 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 
 
 def _score_head_words(docs: DataFrame, model: ClassModel) -> DataFrame:
-    head, settings, class_of_unit = model.head, model.settings, model.class_of_unit
+    head, clustered, settings, class_of_unit = model.head, model.clustered, model.settings, model.class_of_unit
     class_scores = np.log10(model.transitions / model.emission_totals)
 
     def score(block: pa.RecordBatch) -> list:
         tokens = _tokens(block["text"])
         counts = head.value["count"].take(pc.index_in(tokens.distinct, head.value["word"])).fill_null(0).to_numpy()
-        classes = class_of_unit[_units(tokens.distinct, head.value, settings)][tokens.indexes]
+        classes = class_of_unit[_units(tokens.distinct, clustered.value, settings)][tokens.indexes]
         word_scores = np.log10(counts + settings.word_pseudo_count)[tokens.indexes]
         in_head = (counts > 0)[tokens.indexes]
         summands = (
@@ -176,18 +189,27 @@ def _count_words(block: pa.RecordBatch) -> list:
     return [tokens.distinct.filter(counts > 0), counts[counts > 0]]
 
 
-def _units(words: pa.Array, head: pa.Table, settings: ModelSettings) -> np.ndarray:
+def _clustered_words(vocabulary: DataFrame, least_count: int) -> pd.Index:
+    def hashed(block: pa.RecordBatch) -> list:
+        return [hash_texts(block["text"]).view(np.int64), block["count"]]
+
+    chosen = vocabulary.where(F.col("count") >= least_count).select(F.col("word").alias("text"), "count")
+    table = map_blocks(chosen, hashed, "hash bigint, count bigint").toArrow()
+    return pd.Index(table.sort_by([("count", "descending"), ("hash", "ascending")])["hash"].to_numpy()).unique()
+
+
+def _units(words: pa.Array, clustered: pd.Index, settings: ModelSettings) -> np.ndarray:
     endings = pc.utf8_slice_codeunits(words, -_ENDING_CHARS).dictionary_encode()
     pools = (hash_texts(endings.dictionary) % settings.ending_pools).astype(np.int64)[endings.indices.to_numpy()]
-    ranks = pc.index_in(words, head["word"][: settings.clustered_words]).fill_null(-1).to_numpy()
-    return np.where(ranks >= 0, ranks, settings.clustered_words + pools)
+    ranks = clustered.get_indexer(hash_texts(words).view(np.int64))
+    return np.where(ranks >= 0, settings.ending_pools + ranks, pools)
 
 
 def _words_per_class(
-    vocabulary: DataFrame, head: Broadcast, class_of_unit: np.ndarray, settings: ModelSettings
+    vocabulary: DataFrame, clustered: Broadcast, class_of_unit: np.ndarray, settings: ModelSettings
 ) -> np.ndarray:
     def classify(block: pa.RecordBatch) -> list:
-        return [class_of_unit[_units(block["text"], head.value, settings)]]
+        return [class_of_unit[_units(block["text"], clustered.value, settings)]]
 
     classified = map_blocks(vocabulary.select(F.col("word").alias("text")), classify, "class int")
     counts = dict(classified.groupBy("class").count().collect())

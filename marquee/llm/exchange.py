@@ -2,59 +2,104 @@
 
 Each word in turn moves to the class that raises the likelihood most (Kneser and Ney, Eurospeech 1993). As in the
 distributed form of Uszkoreit and Brants (ACL 2008), the cluster counts how often each word precedes and follows
-each class, a part of the words moves on those counts, and the counting is repeated. Only tables of words by
-classes are collected, and their size does not depend on the corpus.
+each class, a part of the words moves on those counts, and the counting is repeated. Two fixed halves take turns.
+Tasks choose the moves, in groups of consecutive units, so the classes do not depend on the partitioning. Only each
+unit's class and the table of classes by classes are collected and broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.numeric import number_array
+from marquee.llm.frames import settled, shuffle_width
 
-_MOVING_SHARE = 0.5
+# A unit sees the moves of its own group at once, and those of other groups in the next pass.
+_UNITS_PER_GROUP = 8_192
 
 
 def exchange_classes(bigrams: DataFrame, units: int, classes: int, passes: int) -> np.ndarray:
-    """The class of each unit from 0 to ``units - 1``, given ``(first, second, count)`` and frequent units first."""
-    assigned = np.arange(units) % classes
-    random = np.random.default_rng(0)
-    for _ in range(passes):
-        moving = np.flatnonzero(random.random(units) < _MOVING_SHARE)
-        assigned = _exchanged(assigned, moving, *_neighbour_counts(bigrams, assigned, classes))
+    """The class of each unit from 0 to ``units - 1``, given ``(first, second, count)`` and frequent units first.
+
+    Every two passes offer each unit that occurs one move.
+    """
+    assigned = np.arange(units, dtype=np.int32) % classes
+    links = settled(bigrams.sparkSession, "links", lambda: _links(bigrams, classes))
+    for number in range(passes):
+        counts = _neighbour_counts(links.where(F.col("half") == number % 2).drop("half"), assigned, classes)
+        moves = _moves(counts, class_bigrams(bigrams, assigned, classes)).toArrow()
+        assigned[moves["unit"].to_numpy()] = moves["class"].to_numpy()
     return assigned
 
 
 def class_bigrams(bigrams: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
     """How often each class is followed by each class."""
-    followers, _, loops = _neighbour_counts(bigrams, assigned, classes)
-    return _class_bigrams(assigned, followers, loops)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(classes * classes)
+        for batch in batches:
+            first, second, counts = (batch[name].to_numpy() for name in ("first", "second", "count"))
+            totals += np.bincount(assigned[first] * classes + assigned[second], counts, len(totals))
+        yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
+
+    summed = bigrams.mapInArrow(count, "cell bigint, count double").groupBy("cell").sum("count").toArrow()
+    pairs = np.zeros((classes, classes))
+    pairs.flat[summed[0].to_numpy()] = summed[1].to_numpy()
+    return pairs
+
+
+def _links(bigrams: DataFrame, classes: int) -> DataFrame:
+    """Each bigram as either of its units sees it. A unit's rows lie together, so that tasks can sum them."""
+
+    def link(unit: str, neighbour: str, leads: bool) -> Column:
+        return F.struct(F.col(unit).alias("unit"), F.col(neighbour).alias("neighbour"), F.lit(leads).alias("leads"))
+
+    links = bigrams.select(F.inline(F.array(link("first", "second", False), link("second", "first", True))), "count")
+    links = links.where("unit != neighbour OR NOT leads").repartition(shuffle_width(bigrams.sparkSession), "unit")
+    return links.sortWithinPartitions("unit").withColumn("half", F.floor(F.col("unit") / classes) % 2)
 
-def _neighbour_counts(bigrams: DataFrame, assigned: np.ndarray, classes: int) -> tuple[np.ndarray, ...]:
-    """Per unit: the counts of the classes after it and before it, and apart from those, of itself after itself."""
-    class_of, first, second = number_array(assigned.tolist(), "int"), F.col("first"), F.col("second")
+
+def _neighbour_counts(links: DataFrame, assigned: np.ndarray, classes: int) -> DataFrame:
+    """Partial sums per unit: of the classes after it and before it, and apart from those, of itself after itself."""
     width = 2 * classes + 1
-    both_ways = F.array(first * width + class_of[second], second * width + classes + class_of[first])
-    cells = F.when(first == second, F.array(first * width + 2 * classes)).otherwise(both_ways)
-    summed = bigrams.select(F.explode(cells).alias("cell"), "count").groupBy("cell").sum("count").toArrow()
-    table = np.zeros((len(assigned), width))
-    table.flat[summed[0].to_numpy()] = summed[1].to_numpy()
-    return table[:, :classes], table[:, classes:-1], table[:, -1]
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unit, neighbour, leads, counts = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            units, row = np.unique(unit, return_inverse=True)
+            column = np.where(unit == neighbour, 2 * classes, leads * classes + assigned[neighbour])
+            cells = np.bincount(row * width + column, counts, len(units) * width)
+            sums = pa.ListArray.from_arrays(np.arange(len(units) + 1) * width, cells)
+            yield pa.record_batch({"unit": units.astype(np.int64), "class": assigned[units], "sums": sums})
 
-def _class_bigrams(assigned: np.ndarray, followers: np.ndarray, loops: np.ndarray) -> np.ndarray:
-    pairs = np.diag(np.bincount(assigned, loops, followers.shape[1]))
-    np.add.at(pairs, assigned, followers)
-    return pairs
+    return links.mapInArrow(count, "unit bigint, class int, sums array<double>")
+
+
+def _moves(counts: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """``(unit, class)`` for those of the counted units that change their class."""
+    classes = len(pairs)
+
+    def move(group: pa.Table) -> pa.Table:
+        units, first_rows, row = np.unique(group["unit"].to_numpy(), return_index=True, return_inverse=True)
+        table = np.zeros((len(units), 2 * classes + 1))
+        np.add.at(table, row, group["sums"].combine_chunks().flatten().to_numpy().reshape(len(row), -1))
+        before = group["class"].to_numpy()[first_rows]
+        after = _exchanged(before, pairs, table[:, :classes], table[:, classes:-1], table[:, -1])
+        return pa.table({"unit": units, "class": after}).filter(before != after)
+
+    grouped = counts.withColumn("group", F.floor(F.col("unit") / _UNITS_PER_GROUP))
+    dealt = grouped.repartition(shuffle_width(counts.sparkSession), "group")
+    return dealt.groupBy("group").applyInArrow(move, "unit bigint, class int")
 
 
 def _exchanged(
-    assigned: np.ndarray, moving: np.ndarray, followers: np.ndarray, leaders: np.ndarray, loops: np.ndarray
+    assigned: np.ndarray, pairs: np.ndarray, followers: np.ndarray, leaders: np.ndarray, loops: np.ndarray
 ) -> np.ndarray:
-    assigned, pairs = assigned.copy(), _class_bigrams(assigned, followers, loops)
+    assigned, pairs = assigned.copy(), pairs.copy()
 
     def shift(unit: int, sign: int) -> None:
         own = assigned[unit]
@@ -62,7 +107,7 @@ def _exchanged(
         pairs[:, own] += sign * leaders[unit]
         pairs[own, own] += sign * loops[unit]
 
-    for unit in moving[followers[moving].sum(axis=1) > 0]:
+    for unit in range(len(assigned)):
         shift(unit, -1)
         # A unit's counts are as old as the pass, so its neighbours' moves can leave a cell below zero.
         assigned[unit] = likelihood_gains(np.maximum(pairs, 0), followers[unit], leaders[unit], loops[unit]).argmax()

@@ -9,14 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marquee.llm import class_lm, queries
+from marquee.llm import class_lm, exchange, queries
 from marquee.llm.class_lm import END, ModelSettings, score_documents, train_class_model
-from marquee.llm.exchange import likelihood_gains
+from marquee.llm.exchange import exchange_classes, likelihood_gains
 from tests.llm.support import DOCS, corpus_sql, lower_words, prose, with_clashes
 from tests.support.tables import assert_same_rows, frame, rows
 
 KINDS = [["the", "a", "one"], ["cat", "dog", "owl"], ["runs", "eats", "naps"]]
-SMALL = ModelSettings(classes=6, clustered_words=10, ending_pools=3, passes=14, head_words=12)
+SMALL = ModelSettings(classes=6, ending_pools=3, passes=14, head_words=12)
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,7 @@ def model(spark, texts):
 
 
 def _classes(model, words):
-    return model.class_of_unit[class_lm._units(pa.array(words), model.head.value, model.settings)].tolist()
+    return model.class_of_unit[class_lm._units(pa.array(words), model.clustered.value, model.settings)].tolist()
 
 
 def test_words_that_stand_in_different_places_get_different_classes(model):
@@ -40,6 +40,26 @@ def test_words_that_stand_in_different_places_get_different_classes(model):
     assert len(set.union(*found)) == sum(map(len, found))
 
 
+def test_every_word_that_is_seen_often_enough_is_a_unit_of_its_own(spark):
+    common = [*(f"w{number}ing" for number in range(7_000)), "x" * 100]
+    docs = frame(spark, DOCS, enumerate([" ".join(common)] * 5 + ["seldom"])).coalesce(2)
+    trained = train_class_model(docs, ModelSettings(passes=0))
+    *units, pooled = class_lm._units(pa.array([*common, "seldom"]), trained.clustered.value, trained.settings)
+    assert len(set(units)) == len(common) and pooled < trained.settings.ending_pools <= min(units)
+
+
+def test_two_passes_offer_every_unit_one_move_on_its_whole_counts(spark, monkeypatch):
+    offered, moves = [], exchange._moves
+    monkeypatch.setattr(exchange, "_moves", lambda *given: offered.extend(given[0].collect()) or moves(*given))
+    monkeypatch.setattr(exchange, "_UNITS_PER_GROUP", 16)
+    ring = Random(0).sample(range(100), 100)
+    records = [(ring[at], ring[(at + step) % 100], 1 + step) for at in range(100) for step in range(3)]
+    bigrams = frame(spark, "first int, second int, count bigint", records).coalesce(2)
+    assigned = exchange_classes(bigrams, 100, 4, 2)
+    assert sorted((row.unit, sum(row.sums)) for row in offered) == [(unit, 11) for unit in range(100)]
+    assert set(np.flatnonzero(assigned != np.arange(100) % 4) // 16) == set(range(7))
+
+
 def test_a_gain_is_the_change_in_likelihood():
     def likelihood(pairs):
         return sum(sign * (n * np.log(n)).sum() for sign, n in ((1, pairs), (-1, pairs.sum(0)), (-1, pairs.sum(1))))
