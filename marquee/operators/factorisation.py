@@ -7,16 +7,18 @@ for theirs. It answers those blocks with the new vectors, and sends on the sums
 
 So the edges never move again, nothing is broadcast or collected, and a node with any number of edges is spread over
 all blocks. Starting vectors depend on seed and id alone, so the number of blocks affects only the rounding.
+
+A task reads its packed edges and its messages where they lie, and works through them in strips of a fixed size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,18 +40,28 @@ _LEFT, _RIGHT = 0, 1
 # The address of the messages that hold a block's final vectors.
 _RESULT = -1
 
+_NODES_PER_STRIP = 4_096
+_EDGES_PER_STRIP = 8_192
+
+
+class _Adjacency(NamedTuple):
+    """A block's edges as the nodes at one end see them. Node ``n`` has those from ``starts[n]`` to ``starts[n + 1]``.
+
+    ``homes`` are the nodes' blocks, and ``partners`` are places among the ``ids`` of the other end.
+    """
+
+    ids: np.ndarray
+    homes: np.ndarray
+    starts: np.ndarray
+    partners: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+
+
 # Arrays travel as bytes, so that Spark copies a block's share in one piece and not number by number.
-_EDGE_ARRAYS = {
-    "own_ids": np.int64,
-    "other_ids": np.int64,
-    "other_blocks": np.int32,
-    "own": np.int32,
-    "other": np.int32,
-    "counts": np.float64,
-    "totals": np.float64,
-}
+_INDEX_ARRAYS = {"ids": np.int64, "homes": np.int32, "starts": np.int64, "partners": np.int32}
 _MESSAGE_ARRAYS = {"vectors": np.float64, "ids": np.int64, "sums": np.float64, "gram": np.float64}
-_EDGE_SCHEMA = "block int, side int, " + ", ".join(f"{name} binary" for name in _EDGE_ARRAYS)
+_EDGE_SCHEMA = "block int, side int, is_own boolean, " + ", ".join(f"{name} binary" for name in _Adjacency._fields)
 _MESSAGE_SCHEMA = "block int, sender int, " + ", ".join(f"{name} binary" for name in _MESSAGE_ARRAYS)
 
 
@@ -126,87 +138,179 @@ def _with_side(edges: DataFrame, count: int) -> DataFrame:
     return lookup(edges, hubs, "left", hub_count * NARROW_ROW_BYTES, "left").fillna(_LEFT, ["side"])
 
 
-def _pack(edges: pa.Table) -> pa.Table:
-    """One row for a block's edges. The other ends are numbered block by block, as their vectors will arrive."""
-    edges = edges.sort_by([(name, "ascending") for name in ("other_block", "other", "own")])
-    _, _, own, other, other_blocks, counts, totals = (column.to_numpy() for column in edges.columns)
-    own_ids, own_numbers = np.unique(own, return_inverse=True)
-    is_new = np.append(True, other[1:] != other[:-1])
-    arrays = own_ids, other[is_new], other_blocks[is_new], own_numbers, np.cumsum(is_new) - 1, counts, totals
-    packed = {name: [values.astype(kind).tobytes()] for (name, kind), values in zip(_EDGE_ARRAYS.items(), arrays)}
-    return pa.table({"block": edges["block"][:1], "side": edges["side"][:1], **packed})
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for either end of a block's edges. The other ends are numbered block by block, as their vectors arrive."""
+    parts: dict[str, list[np.ndarray]] = {name: [] for name in ("own", "other", "other_block", "rows", "total")}
+    for batch in batches:
+        key = {name: batch[name][:1] for name in ("block", "side")}
+        for name, collected in parts.items():
+            values = batch[name].to_numpy()
+            collected.append(_narrowest_floats(values) if name in ("rows", "total") else _narrowest_integers(values))
+    own_ids, own = _numbered(parts.pop("own"))
+    other_ids, other = _numbered(parts.pop("other"))
+    homes = np.empty(len(other_ids), np.int32)
+    homes[other] = np.concatenate(parts.pop("other_block"))
+    by_home = np.argsort(homes, kind="stable")
+    other = np.argsort(by_home).astype(np.int32)[other]
+    counts, totals = (np.concatenate(parts.pop(name)) for name in ("rows", "total"))
 
+    def row(is_own: bool, ids: np.ndarray, homes: np.ndarray, nodes: np.ndarray, partners: np.ndarray) -> dict:
+        starts = np.append(0, np.bincount(nodes).cumsum())
+        order = np.argsort(nodes.astype(np.int64) << 32 | partners)
+        edges = _Adjacency(ids, homes, starts, partners[order], counts[order], totals[order])
+        packed = {name: _as_bytes(values, [len(values)]) for name, values in edges._asdict().items()}
+        return {**key, "is_own": [is_own], **packed}
 
-def _half_step(
-    objective: Objective, blocks: int, sends: bool, reports: bool, key: tuple, packed: pa.Table, inbox: pa.Table
-) -> pa.Table:
-    rank, inbox = objective.rank, inbox.sort_by("sender")
-    edges, received = _arrays(packed, _EDGE_ARRAYS), _arrays(inbox, _MESSAGE_ARRAYS)
-    start = partial(starting_vectors, rank=rank, seed=objective.seed)
-    ids = np.union1d(edges["own_ids"], received["ids"])
-    own, asked = np.searchsorted(ids, edges["own_ids"])[edges["own"]], np.searchsorted(ids, received["ids"])
-    if inbox.num_rows:
-        # In the first iteration the right side has not yet asked for any vector, and needs only starting ones.
-        others = received["vectors"] if received["vectors"].size else start(edges["other_ids"])
-        sums = _equation_sums(objective, edges, own, len(ids), others.reshape(-1, rank), edges["other"])
-        for column, values in zip(sums.T, received["sums"].reshape(-1, sums.shape[1]).T):
-            column += np.bincount(asked, values, len(ids))
-        row_counts, moments, triangles = np.split(sums, [1, 1 + rank], axis=1)
-        shared_gram = received["gram"].reshape(-1, triangles.shape[1]).sum(axis=0)
-        vectors = solve_ridge(triangles + shared_gram, moments, objective.ridge * row_counts[:, 0])
-    else:
-        vectors = start(ids)
+    yield pa.record_batch(row(True, own_ids, np.repeat(key["block"].to_numpy(), len(own_ids)), own, other))
+    yield pa.record_batch(row(False, other_ids[by_home], homes[by_home], other, own))
 
-    outbox: dict[int, dict[str, np.ndarray]] = {}
-    if sends:
-        if objective.implicit:
-            gram = (vectors.T @ vectors)[np.triu_indices(rank)]
-            outbox = {block: {"gram": gram} for block in range(blocks)}
-        ends = np.cumsum([len(message) // 8 for message in inbox["ids"].to_pylist()], dtype=int)
-        for sender, wanted in zip(inbox["sender"].to_pylist(), np.split(asked, ends)):
-            if wanted.size:
-                outbox.setdefault(sender, {})["vectors"] = vectors[wanted]
-        sums = _equation_sums(objective, edges, edges["other"], len(edges["other_ids"]), vectors, own)
-        addresses, firsts = np.unique(edges["other_blocks"], return_index=True)
-        for block, (first, end) in zip(addresses.tolist(), pairwise([*firsts, len(sums)])):
-            outbox.setdefault(block, {}).update(ids=edges["other_ids"][first:end], sums=sums[first:end])
-    if reports:
-        outbox[_RESULT] = {"ids": ids, "sums": row_counts, "vectors": vectors}
-    return _messages(key[0].as_py(), outbox)
+
+def _narrowest_floats(values: np.ndarray) -> np.ndarray:
+    """A copy in the smallest floating-point type that loses nothing."""
+    with np.errstate(over="ignore"):
+        copies = (values.astype(kind) for kind in (np.float16, np.float32))
+        return next((copy for copy in copies if np.array_equal(copy, values)), values.astype(np.float64))
 
 
-def _equation_sums(
-    objective: Objective, edges: dict, nodes: np.ndarray, node_count: int, vectors: np.ndarray, partners: np.ndarray
-) -> np.ndarray:
-    """Per node, over the vectors of its edges' ``partners``: rows, moments, and the upper triangle of products."""
-    counts, totals = edges["counts"], edges["totals"]
-    weights, targets = (totals, totals + counts) if objective.implicit else (counts, totals)
-    axes, nodes = np.ascontiguousarray(vectors.T).take(partners, axis=1), nodes.astype(np.intp)
+def _narrowest_integers(values: np.ndarray) -> np.ndarray:
+    """A copy in the smallest integer type that loses nothing."""
+    copies = (values.astype(kind) for kind in (np.int8, np.int16, np.int32, np.int64))
+    return next(copy for copy in copies if np.array_equal(copy, values))
 
-    def summands() -> Iterator[np.ndarray]:
-        yield counts
-        yield from (targets * axis for axis in axes)
-        for row, axis in enumerate(axes):
-            weighted = weights * axis
-            yield from (weighted * other for other in axes[row:])
 
-    return np.array([np.bincount(nodes, values, node_count) for values in summands()], np.float64).T
+def _numbered(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in order, and the place of each given one among them."""
+    places, ids = pd.factorize(np.concatenate(parts), sort=True, size_hint=_NODES_PER_STRIP)
+    return ids.astype(np.int64), places.astype(np.int32)
 
 
-def _arrays(rows: pa.Table, kinds: dict[str, type]) -> dict[str, np.ndarray]:
-    return {name: np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in kinds.items()}
+def _adjacency(packed: pa.Table, is_own: bool) -> _Adjacency:
+    ends = packed["is_own"].to_pylist()
+    if not ends:
+        return _Adjacency(*(np.zeros(0, kind) for kind in _INDEX_ARRAYS.values()), np.zeros(0), np.zeros(0))
+    row = ends.index(is_own)
+    indexes = _arrays(packed, row, _INDEX_ARRAYS)
+    numbers = (packed[name][row].as_buffer() for name in ("counts", "totals"))
+    counts, totals = (np.frombuffer(each, f"f{each.size // len(indexes['partners'])}") for each in numbers)
+    return _Adjacency(**indexes, counts=counts, totals=totals)
 
 
-def _messages(sender: int, outbox: dict[int, dict[str, np.ndarray]]) -> pa.Table:
-    columns = {"block": pa.array(list(outbox), pa.int32()), "sender": pa.array([sender] * len(outbox), pa.int32())}
+def _half_step(
+    objective: Objective, blocks: int, sends: bool, reports: bool, key: tuple, packed: pa.Table, inbox: pa.Table
+) -> pa.Table:
+    rank, block, senders = objective.rank, key[0].as_py(), inbox["sender"].to_numpy()
+    own, other = _adjacency(packed, is_own=True), _adjacency(packed, is_own=False)
+    received = [_arrays(inbox, row, _MESSAGE_ARRAYS) for row in np.argsort(senders).tolist()]
+    asked = np.concatenate([np.zeros(0, np.int64), *(message["ids"] for message in received)])
+    ids = np.union1d(own.ids, asked) if asked.size else own.ids
+    if received:
+        others = np.concatenate([message["vectors"] for message in received]).reshape(-1, rank)
+        # In the first iteration the right side has not yet asked for any vector, and needs only starting ones.
+        others = others if others.size else starting_vectors(other.ids, rank, objective.seed)
+        row_counts, vectors = _solved(objective, ids, own, others, received)
+    else:
+        vectors = starting_vectors(ids, rank, objective.seed)
+
+    outbox = []
+    if sends:
+        answers = np.bincount(np.sort(senders), [len(message["ids"]) for message in received], blocks).astype(int)
+        questions = np.bincount(other.homes, minlength=blocks)
+        own_vectors = vectors[np.searchsorted(ids, own.ids)] if asked.size else vectors
+        contents = {
+            "vectors": (vectors[np.searchsorted(ids, asked)], answers),
+            "ids": (other.ids, questions),
+            "sums": (_equation_sums(objective, other, 0, len(other.ids), own_vectors), questions),
+        }
+        if objective.implicit:
+            contents["gram"] = np.tile((vectors.T @ vectors)[np.triu_indices(rank)], (blocks, 1)), np.ones(blocks, int)
+        outbox.append(_messages(block, np.arange(blocks), contents))
+    if reports:
+        results, size = {"ids": ids, "sums": row_counts, "vectors": vectors}, np.array([len(ids)])
+        outbox.append(_messages(block, np.array([_RESULT]), {name: (each, size) for name, each in results.items()}))
+    return pa.concat_tables(outbox)
+
+
+def _solved(
+    objective: Objective, ids: np.ndarray, edges: _Adjacency, others: np.ndarray, received: list[dict]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and the vector of each of ``ids``, from the block's own edges and the sums that it received."""
+    rank, width = objective.rank, _sum_count(objective.rank)
+    row_counts, vectors = np.empty(len(ids)), np.empty((len(ids), rank))
+    shared_gram = sum(message["gram"] for message in received if message["gram"].size)
+    own = np.searchsorted(ids, edges.ids)
+    sent = [(np.searchsorted(ids, each["ids"]), each["sums"]) for each in received if each["ids"].size]
+    for top in range(0, len(ids), _NODES_PER_STRIP):
+        bottom = min(top + _NODES_PER_STRIP, len(ids))
+        sums = np.zeros((bottom - top, width))
+        first, end = np.searchsorted(own, [top, bottom])
+        sums[own[first:end] - top] = _equation_sums(objective, edges, first, end, others)
+        for places, values in sent:
+            first, end = np.searchsorted(places, [top, bottom])
+            sums[places[first:end] - top] += values.reshape(-1, width)[first:end]
+        rows, moments, triangles = sums[:, 0], sums[:, 1 : 1 + rank], sums[:, 1 + rank :]
+        row_counts[top:bottom] = rows
+        vectors[top:bottom] = solve_ridge(triangles + shared_gram, moments, objective.ridge * rows)
+    return row_counts, vectors
+
+
+def _sum_count(rank: int) -> int:
+    return (rank + 1) * (rank + 2) // 2
+
+
+def _equation_sums(objective: Objective, edges: _Adjacency, first: int, end: int, vectors: np.ndarray) -> np.ndarray:
+    """Per node of a range, over the ``vectors`` of its partners: rows, moments, and the upper triangle of products."""
+    rank = objective.rank
+    sums = np.zeros((end - first, _sum_count(rank)))
+    triangle = np.ravel_multi_index(np.triu_indices(rank), (rank, rank))
+    for nodes, places in _strips(edges.starts[first : end + 1]):
+        counts, totals = edges.counts[places].astype(np.float64), edges.totals[places].astype(np.float64)
+        weights, targets = (totals, totals + counts) if objective.implicit else (counts, totals)
+        partners = vectors.take(edges.partners[places], axis=0)
+        weighted, is_scaled = partners.copy(), weights != 1
+        weighted[is_scaled] *= weights[is_scaled][:, None]
+        products = (weighted.mT @ partners).reshape(len(nodes), -1).take(triangle, axis=1)
+        moments = (targets[:, None, :] @ partners)[:, 0]
+        sums[nodes] += np.concatenate([counts.sum(axis=1, keepdims=True), moments, products], axis=1)
+    return sums
+
+
+def _strips(starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Nodes that have equally many edges, with the places of those as a matrix. A long row comes in several parts."""
+    degrees = np.diff(starts)
+    by_degree = np.argsort(degrees, kind="stable")
+    distinct, firsts = np.unique(degrees[by_degree], return_index=True)
+    for degree, alike in zip(distinct.tolist(), np.split(by_degree, firsts[1:])):
+        height = min(max(1, _EDGES_PER_STRIP // degree), _NODES_PER_STRIP)
+        for top in range(0, len(alike), height):
+            nodes = alike[top : top + height]
+            for left in range(0, degree, _EDGES_PER_STRIP):
+                yield nodes, starts[nodes, None] + np.arange(left, min(left + _EDGES_PER_STRIP, degree))
+
+
+def _arrays(rows: pa.Table | pa.RecordBatch, row: int, kinds: dict[str, type]) -> dict[str, np.ndarray]:
+    return {name: np.frombuffer(rows[name][row].as_buffer(), kind) for name, kind in kinds.items()}
+
+
+def _as_bytes(values: np.ndarray, sizes: Sequence[int] | np.ndarray) -> pa.Array:
+    """Consecutive runs of the rows of ``values`` as a binary column, without a copy."""
+    offsets = np.append(0, np.cumsum(sizes)) * (values.nbytes // max(len(values), 1))
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
+def _messages(sender: int, addresses: np.ndarray, contents: dict[str, tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Each of ``contents`` is an array, and how many of its rows go to each address in turn."""
+    used = sum(sizes for _, sizes in contents.values()) > 0
+    columns = {"block": addresses[used].astype(np.int32), "sender": np.full(used.sum(), sender, np.int32)}
     for name in _MESSAGE_ARRAYS:
-        columns[name] = pa.array([own[name].tobytes() if name in own else b"" for own in outbox.values()], pa.binary())
+        values, sizes = contents.get(name, (np.zeros(0), np.zeros(len(used), int)))
+        columns[name] = _as_bytes(values, sizes[used])
     return pa.table(columns)
 
 
 def _unpack_results(rank: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for result in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-        arrays = _arrays(result, _MESSAGE_ARRAYS)
+        arrays = _arrays(result, 0, _MESSAGE_ARRAYS)
         yield pa.record_batch(
             {
                 "is_left": pa.repeat(result["is_left"][0], len(arrays["ids"])),

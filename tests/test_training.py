@@ -1,8 +1,10 @@
 """Fitting, saving and using the factor model."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
@@ -63,6 +65,47 @@ def test_a_seed_gives_the_same_model_however_the_work_is_divided(
     assert second == pytest.approx(first, abs=1e-5)
 
 
+def test_a_task_needs_no_working_memory_per_rating(spark, monkeypatch):
+    monkeypatch.setattr(factorisation, "_LEAST_EDGES_PER_BLOCK", factorisation.EDGES_PER_BLOCK)
+    objective = factorisation.Objective(rank=10, ridge=0.01, implicit=False, seed=1)
+
+    def peak_bytes(users):
+        ratings = spark.range(100 * users).selectExpr("id div 100", "id % 1000", "double(id % 5)")
+        packed = factorisation.BlockedEdges(ratings)._packed.toArrow()
+        inbox = frame(spark, factorisation._MESSAGE_SCHEMA, []).toArrow()
+        tracemalloc.start()
+        try:
+            for edges in (packed, packed.slice(0, 0), packed):
+                inbox = factorisation._half_step(objective, 1, True, False, (pa.scalar(0),), edges, inbox)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(10_000) - peak_bytes(5_000) < 8 * 500_000
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_strips_cover_every_edge_at_full_precision(monkeypatch, implicit):
+    monkeypatch.setattr(factorisation, "_EDGES_PER_STRIP", 7)
+    monkeypatch.setattr(factorisation, "_NODES_PER_STRIP", 4)
+    random = np.random.default_rng(0)
+    users, movies = np.nonzero(random.random((30, 20)) < np.linspace(0.1, 1, 30)[:, None])
+    counts, totals, zeros = random.choice([1, 2, 4_097], len(users)), random.random(len(users)), users * 0
+    columns = {"own": users << 33, "other": movies, "other_block": zeros, "rows": counts, "total": totals}
+    edges = pa.table({"block": zeros.astype(np.int32), "side": zeros, **columns})
+    own = factorisation._adjacency(pa.Table.from_batches(factorisation._pack(edges.to_batches(2))), is_own=True)
+    others = random.random((20, 3))
+    row_counts, vectors = factorisation._solved(factorisation.Objective(3, 0.1, implicit, 0), own.ids, own, others, [])
+    assert own.ids.tolist() == np.unique(users << 33).tolist()
+    weights, targets = (totals, totals + counts) if implicit else (counts, totals)
+    for user, row_count, vector in zip(np.unique(users), row_counts, vectors):
+        rated = users == user
+        seen = others[movies[rated]]
+        matrix = seen.T * weights[rated] @ seen + 0.1 * counts[rated].sum() * np.eye(3)
+        assert row_count == counts[rated].sum()
+        assert vector == pytest.approx(np.linalg.solve(matrix, targets[rated] @ seen), rel=1e-10)
+
+
 def test_a_saved_model_keeps_its_settings_and_scores(spark, tmp_path, model, split):
     with pytest.raises(FileNotFoundError):
         ModelStore(spark, str(tmp_path)).load()
