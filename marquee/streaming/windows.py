@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -89,15 +89,25 @@ class ClosedWindowsJob(StreamJob):
 
         ``clicks`` is the archive of the stream. A movie all of whose clicks came too late was emitted as 0.
         """
-        emitted = self._emitted().withColumnRenamed("click_count", "emitted_count")
-        recounted = window_counts(clicks, self._window)
+        emitted = self._emitted()
+        windowed = timed_clicks(clicks).select("movie_id", self._window.over("event_time"))
+        closed = windowed.where(F.col("window.end") <= emitted.agg(F.max("window_end")).scalar())
+        both = closed.select("movie_id", "window.start", F.lit(1), F.lit(0)).union(
+            emitted.select("movie_id", "window_start", F.lit(0), "click_count")
+        )
+        # One sum over both sides spares the two sorts of a join, and a window's end follows from its start.
+        summed = combined_per_key("movie_id", "window_start", click_count=F.sum, emitted_count=F.sum)
+        counts = summed(both.toDF("movie_id", "window_start", "click_count", "emitted_count"))
+        wrong = counts.where((F.col("click_count") > 0) & (F.col("click_count") != F.col("emitted_count")))
+        end = F.timestamp_micros(F.unix_micros("window_start") + self._window.length_seconds * MICROS_PER_SECOND)
         return with_window_text(
-            recounted.where(F.col("window_end") <= emitted.agg(F.max("window_end")).scalar())
-            .join(emitted, ["movie_id", "window_start", "window_end"], "left")
-            .fillna(0, ["emitted_count"])
-            .where(F.col("click_count") != F.col("emitted_count"))
+            wrong.select("movie_id", "window_start", end.alias("window_end"), "click_count", "emitted_count")
         )
 
+    def _state_settings(self) -> Mapping[str, str]:
+        # Counting the rows on disk for the progress report would cost a read before every write and removal.
+        return {**super()._state_settings(), "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
     def _emitted(self) -> DataFrame:
         return self.spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(f"{self.folder}/output")
 
