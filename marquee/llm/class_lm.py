@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import BLOCK_BYTES, map_blocks, offsets_of
+from marquee.llm.bigram_links import PARCEL_SCHEMA, parcels, shards_per_half, summed_links
 from marquee.llm.exchange import class_bigrams, exchange_classes
-from marquee.llm.frames import commonest, row_key, settled, whole_text
+from marquee.llm.frames import commonest, row_key, whole_text
 from marquee.llm.words import Words, hash_texts, split_words
 from marquee.workspace import materialize, materialize_measured, scratch_scope
 
@@ -89,21 +90,19 @@ def train_class_model(docs: DataFrame, settings: ModelSettings = ModelSettings()
     head_table = commonest(short_words, "word", "count", settings.head_words).toArrow().combine_chunks()
     head = docs.sparkSession.sparkContext.broadcast(head_table)
     clustered = docs.sparkSession.sparkContext.broadcast(_clustered_words(vocabulary, settings.least_count))
-    units = settings.ending_pools + len(clustered.value)
+    units, shards = settings.ending_pools + len(clustered.value), shards_per_half(totals["n_tokens"])
 
     def count_bigrams(block: pa.RecordBatch) -> list:
         tokens = _tokens(block["text"])
         sequence = _units(tokens.distinct, clustered.value, settings)[tokens.indexes]
         # The block ends with an end token, which is just what stands before its first word.
         pairs, counts = np.unique(np.roll(sequence, 1) * units + sequence, return_counts=True)
-        return [*np.divmod(pairs, units), counts]
+        return parcels(*np.divmod(pairs, units), counts, settings.classes, shards)
 
     with scratch_scope():
-        pairs = map_blocks(texts, count_bigrams, "first int, second int, count bigint", _COUNTING_BLOCK_BYTES)
-        summed = pairs.groupBy("first", "second").agg(F.sum("count").alias("count"))
-        bigrams = settled(docs.sparkSession, "bigrams", lambda: summed)
-        class_of_unit = exchange_classes(bigrams, units, settings.classes, settings.passes)
-        class_pairs = class_bigrams(bigrams, class_of_unit, settings.classes)
+        links = summed_links(map_blocks(texts, count_bigrams, PARCEL_SCHEMA, _COUNTING_BLOCK_BYTES), shards)
+        class_of_unit = exchange_classes(links, units, settings.classes, settings.passes)
+        class_pairs = class_bigrams(links, class_of_unit, settings.classes)
 
     sizes = class_pairs.sum(axis=1)
     smoothed = class_pairs + settings.class_pseudo_counts * (sizes + 1) / (sizes + 1).sum()

@@ -13,66 +13,65 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.frames import settled, shuffle_width
+from marquee.llm.batches import run_starts
+from marquee.llm.bigram_links import as_links, unpacked
+from marquee.llm.frames import shuffle_width
 
 # A unit sees the moves of its own group at once, and those of other groups in the next pass.
 _UNITS_PER_GROUP = 8_192
+# A task takes this many groups in step, since one unit alone is too little work for an array operation.
+_GROUPS_PER_BUNDLE = 8
 
 
 def exchange_classes(bigrams: DataFrame, units: int, classes: int, passes: int) -> np.ndarray:
     """The class of each unit from 0 to ``units - 1``, given ``(first, second, count)`` and frequent units first.
 
-    Every two passes offer each unit that occurs one move.
+    The bigrams may already be laid out as links. Every two passes offer each unit that occurs one move.
     """
     assigned = np.arange(units, dtype=np.int32) % classes
-    links = settled(bigrams.sparkSession, "links", lambda: _links(bigrams, classes))
+    links = as_links(bigrams, classes)
     for number in range(passes):
         counts = _neighbour_counts(links.where(F.col("half") == number % 2).drop("half"), assigned, classes)
-        moves = _moves(counts, class_bigrams(bigrams, assigned, classes)).toArrow()
+        moves = _moves(counts, class_bigrams(links, assigned, classes)).toArrow()
         assigned[moves["unit"].to_numpy()] = moves["class"].to_numpy()
     return assigned
 
 
-def class_bigrams(bigrams: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
+def class_bigrams(links: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
     """How often each class is followed by each class."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(classes * classes)
         for batch in batches:
-            first, second, counts = (batch[name].to_numpy() for name in ("first", "second", "count"))
-            totals += np.bincount(assigned[first] * classes + assigned[second], counts, len(totals))
+            for row in range(batch.num_rows):
+                first, second, counts = unpacked(batch, row, "after")
+                totals += np.bincount(assigned[first] * classes + assigned[second], counts, len(totals))
         yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    summed = bigrams.mapInArrow(count, "cell bigint, count double").groupBy("cell").sum("count").toArrow()
+    cells = links.select("after", "after_counts").mapInArrow(count, "cell bigint, count double")
+    summed = cells.groupBy("cell").sum("count").toArrow()
     pairs = np.zeros((classes, classes))
     pairs.flat[summed[0].to_numpy()] = summed[1].to_numpy()
     return pairs
 
 
-def _links(bigrams: DataFrame, classes: int) -> DataFrame:
-    """Each bigram as either of its units sees it. A unit's rows lie together, so that tasks can sum them."""
-
-    def link(unit: str, neighbour: str, leads: bool) -> Column:
-        return F.struct(F.col(unit).alias("unit"), F.col(neighbour).alias("neighbour"), F.lit(leads).alias("leads"))
-
-    links = bigrams.select(F.inline(F.array(link("first", "second", False), link("second", "first", True))), "count")
-    links = links.where("unit != neighbour OR NOT leads").repartition(shuffle_width(bigrams.sparkSession), "unit")
-    return links.sortWithinPartitions("unit").withColumn("half", F.floor(F.col("unit") / classes) % 2)
-
-
 def _neighbour_counts(links: DataFrame, assigned: np.ndarray, classes: int) -> DataFrame:
     """Partial sums per unit: of the classes after it and before it, and apart from those, of itself after itself."""
     width = 2 * classes + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            unit, neighbour, leads, counts = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            units, row = np.unique(unit, return_inverse=True)
-            column = np.where(unit == neighbour, 2 * classes, leads * classes + assigned[neighbour])
-            cells = np.bincount(row * width + column, counts, len(units) * width)
+        for batch, row in ((batch, row) for batch in batches for row in range(batch.num_rows)):
+            sides = unpacked(batch, row, "after"), unpacked(batch, row, "before")
+            units = np.union1d(*(unit[run_starts(unit)] for unit, _, _ in sides))
+            cells = np.zeros(len(units) * width)
+            for offset, (unit, neighbour, counts) in zip((0, classes), sides):
+                starts = run_starts(unit)
+                places = np.repeat(np.searchsorted(units, unit[starts]) * width, np.diff(starts, append=len(unit)))
+                places += np.where(unit == neighbour, 2 * classes, offset + assigned[neighbour])
+                cells += np.bincount(places, counts, len(cells))
             sums = pa.ListArray.from_arrays(np.arange(len(units) + 1) * width, cells)
             yield pa.record_batch({"unit": units.astype(np.int64), "class": assigned[units], "sums": sums})
 
@@ -81,52 +80,68 @@ def _neighbour_counts(links: DataFrame, assigned: np.ndarray, classes: int) -> D
 
 def _moves(counts: DataFrame, pairs: np.ndarray) -> DataFrame:
     """``(unit, class)`` for those of the counted units that change their class."""
-    classes = len(pairs)
+    classes, per_group = len(pairs), _UNITS_PER_GROUP
 
-    def move(group: pa.Table) -> pa.Table:
-        units, first_rows, row = np.unique(group["unit"].to_numpy(), return_index=True, return_inverse=True)
+    def move(bundle: pa.Table) -> pa.Table:
+        units, first_rows, row = np.unique(bundle["unit"].to_numpy(), return_index=True, return_inverse=True)
         table = np.zeros((len(units), 2 * classes + 1))
-        np.add.at(table, row, group["sums"].combine_chunks().flatten().to_numpy().reshape(len(row), -1))
-        before = group["class"].to_numpy()[first_rows]
-        after = _exchanged(before, pairs, table[:, :classes], table[:, classes:-1], table[:, -1])
+        np.add.at(table, row, bundle["sums"].combine_chunks().flatten().to_numpy().reshape(len(row), -1))
+        before = bundle["class"].to_numpy()[first_rows]
+        after = _exchanged(before, pairs, table, run_starts(units // per_group))
         return pa.table({"unit": units, "class": after}).filter(before != after)
 
-    grouped = counts.withColumn("group", F.floor(F.col("unit") / _UNITS_PER_GROUP))
-    dealt = grouped.repartition(shuffle_width(counts.sparkSession), "group")
-    return dealt.groupBy("group").applyInArrow(move, "unit bigint, class int")
+    bundled = counts.withColumn("bundle", F.floor(F.col("unit") / (per_group * _GROUPS_PER_BUNDLE)).cast("int"))
+    dealt = bundled.repartitionById(shuffle_width(counts.sparkSession), "bundle")
+    return dealt.groupBy("bundle").applyInArrow(move, "unit bigint, class int")
 
 
-def _exchanged(
-    assigned: np.ndarray, pairs: np.ndarray, followers: np.ndarray, leaders: np.ndarray, loops: np.ndarray
-) -> np.ndarray:
-    assigned, pairs = assigned.copy(), pairs.copy()
+def _exchanged(assigned: np.ndarray, pairs: np.ndarray, table: np.ndarray, group_starts: np.ndarray) -> np.ndarray:
+    """Move the units of each group one after the other, on the group's own copy of ``pairs``."""
+    sizes, classes = np.diff(group_starts, append=len(assigned)), len(pairs)
+    longest_first = group_starts[np.argsort(-sizes)]
+    assigned, copies = assigned.copy(), np.tile(pairs, (len(sizes), 1, 1))
 
-    def shift(unit: int, sign: int) -> None:
-        own = assigned[unit]
-        pairs[own] += sign * followers[unit]
-        pairs[:, own] += sign * leaders[unit]
-        pairs[own, own] += sign * loops[unit]
+    def shift(own: np.ndarray, sums: np.ndarray) -> None:
+        groups = np.arange(len(own))
+        copies[groups, own] += sums[:, :classes]
+        copies[groups, :, own] += sums[:, classes:-1]
+        copies[groups, own, own] += sums[:, -1]
 
-    for unit in range(len(assigned)):
-        shift(unit, -1)
+    for step in range(sizes.max()):
+        units = longest_first[: np.count_nonzero(sizes > step)] + step
+        sums = table[units]
+        shift(assigned[units], -sums)
         # A unit's counts are as old as the pass, so its neighbours' moves can leave a cell below zero.
-        assigned[unit] = likelihood_gains(np.maximum(pairs, 0), followers[unit], leaders[unit], loops[unit]).argmax()
-        shift(unit, 1)
+        remaining = np.maximum(copies[: len(units)], 0)
+        assigned[units] = likelihood_gains(remaining, sums[:, :classes], sums[:, classes:-1], sums[:, -1:]).argmax(1)
+        shift(assigned[units], sums)
     return assigned
 
 
-def likelihood_gains(pairs: np.ndarray, followers: np.ndarray, leaders: np.ndarray, loops: float) -> np.ndarray:
-    """What a unit that is in no class would add to the log likelihood in each class."""
-    after, before, diagonal = np.flatnonzero(followers), np.flatnonzero(leaders), pairs.diagonal()
-    in_row = _growth(pairs[:, after], followers[after]).sum(axis=1)
-    in_column = _growth(pairs[before].T, leaders[before]).sum(axis=1)
+def likelihood_gains(
+    pairs: np.ndarray, followers: np.ndarray, leaders: np.ndarray, loops: np.ndarray | float
+) -> np.ndarray:
+    """What a unit that is in no class would add to the log likelihood in each class. Several units may be stacked."""
+    diagonal = pairs.diagonal(axis1=-2, axis2=-1)
+    in_row, in_column = _row_growth(pairs, followers), _row_growth(pairs.mT, leaders)
     apart = _growth(diagonal, followers) + _growth(diagonal, leaders)
     on_diagonal = _growth(diagonal, followers + leaders + loops) - apart
-    as_first = _growth(pairs.sum(axis=1) + leaders, followers.sum() + loops)
-    as_second = _growth(pairs.sum(axis=0) + followers, leaders.sum() + loops)
+    ones = np.ones(pairs.shape[-1])
+    as_first = _growth(pairs @ ones + leaders, followers.sum(axis=-1, keepdims=True) + loops)
+    as_second = _growth(ones @ pairs + followers, leaders.sum(axis=-1, keepdims=True) + loops)
     return in_row + in_column + on_diagonal - as_first - as_second
 
 
+def _row_growth(pairs: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """The :func:`_growth` of each row of ``pairs`` by ``added``, summed over the few cells that change."""
+    classes = added.shape[-1]
+    cells = np.flatnonzero(added)
+    units, columns = np.divmod(cells, classes)
+    growth = _growth(pairs.reshape(-1, classes, classes)[units, :, columns], added.ravel()[cells, None])
+    places = units[:, None] * classes + np.arange(classes)
+    return np.bincount(places.ravel(), growth.ravel(), added.size).reshape(added.shape)
+
+
 def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
     """By how much ``n log n`` grows. Counts are whole, so the floor of 1 only makes ``0 log 0`` zero."""
     grown = counts + added

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marquee.llm import class_lm, exchange, queries
+from marquee.llm import bigram_links, class_lm, exchange, queries
 from marquee.llm.class_lm import END, ModelSettings, score_documents, train_class_model
 from marquee.llm.exchange import exchange_classes, likelihood_gains
 from tests.llm.support import DOCS, corpus_sql, lower_words, prose, with_clashes
@@ -60,6 +60,32 @@ def test_two_passes_offer_every_unit_one_move_on_its_whole_counts(spark, monkeyp
     assert set(np.flatnonzero(assigned != np.arange(100) % 4) // 16) == set(range(7))
 
 
+def test_passes_read_a_row_per_shard_and_a_frequent_unit_is_spread(spark, monkeypatch):
+    random = Random(0)
+    records = [(0, unit, 2**33) for unit in range(600)]
+    records += [(random.randrange(600), random.randrange(600), random.randrange(1, 9)) for _ in range(600)]
+    bigrams = frame(spark, "first int, second int, count bigint", records).coalesce(1)
+    whole = exchange_classes(bigrams, 600, 4, 2)
+    monkeypatch.setattr(bigram_links, "_LINKS_PER_SHARD", 400)
+    links = bigram_links.as_links(bigrams, 4)
+    shards = links.toArrow()
+    assert shards.num_rows == 6
+    assert sum(0 in bigram_links.unpacked(shards, row, "after")[0] for row in range(6)) == 3
+    assert exchange_classes(links, 600, 4, 2).tolist() == whole.tolist()
+    expected = np.zeros((4, 4))
+    for first, second, count in records:
+        expected[whole[first], whole[second]] += count
+    assert exchange.class_bigrams(links, whole, 4).tolist() == expected.tolist()
+
+
+def test_groups_that_move_in_step_move_as_they_would_alone():
+    random = np.random.default_rng(0)
+    pairs, table = random.integers(0, 40, (4, 4)).astype(float), random.poisson(0.7, (50, 9)).astype(float)
+    before, starts = random.integers(0, 4, 50), np.array([0, 7, 35])
+    alone = [exchange._exchanged(before[a:b], pairs, table[a:b], starts[:1]) for a, b in pairwise([*starts, 50])]
+    assert exchange._exchanged(before, pairs, table, starts).tolist() == np.concatenate(alone).tolist()
+
+
 def test_a_gain_is_the_change_in_likelihood():
     def likelihood(pairs):
         return sum(sign * (n * np.log(n)).sum() for sign, n in ((1, pairs), (-1, pairs.sum(0)), (-1, pairs.sum(1))))
