@@ -8,12 +8,13 @@ for theirs. It answers those blocks with the new vectors, and sends on the sums
 So the edges never move again, nothing is broadcast or collected, and a node with any number of edges is spread over
 all blocks. Starting vectors depend on seed and id alone, so the number of blocks affects only the rounding.
 
-A task reads its packed edges and its messages where they lie, and works through them in strips of a fixed size.
+A task reads its packed edges and its messages where they lie, and works through them in strips of a fixed size. It
+calls one Python function only: a second one would start a second worker per core, which keeps its memory when idle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -63,6 +64,7 @@ _INDEX_ARRAYS = {"ids": np.int64, "homes": np.int32, "starts": np.int64, "partne
 _MESSAGE_ARRAYS = {"vectors": np.float64, "ids": np.int64, "sums": np.float64, "gram": np.float64}
 _EDGE_SCHEMA = "block int, side int, is_own boolean, " + ", ".join(f"{name} binary" for name in _Adjacency._fields)
 _MESSAGE_SCHEMA = "block int, sender int, " + ", ".join(f"{name} binary" for name in _MESSAGE_ARRAYS)
+_VECTOR_SCHEMA = "is_left boolean, id bigint, row_count bigint, vector array<float>"
 
 
 class Objective(NamedTuple):
@@ -96,11 +98,13 @@ class BlockedEdges:
             # The planner makes use of a cache's layout only once the cache is filled.
             packed.write.format("noop").mode("append").save()
 
-            def solve(side: int, inbox: DataFrame, sends: bool = True, reports: bool = False) -> DataFrame:
-                step = partial(_half_step, objective, self._blocks, sends, reports)
+            def meet(side: int, inbox: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
                 own_edges = packed.where(F.col("side") == side).groupBy("block")
                 meeting = own_edges.cogroup(self._dealt(inbox).groupBy("block"))
-                return meeting.applyInArrow(lambda key, edges, received: step(key, edges, received), _MESSAGE_SCHEMA)
+                return meeting.applyInArrow(lambda key, edges, received: step(key, edges, received), schema)
+
+            def solve(side: int, inbox: DataFrame, reports: bool = False) -> DataFrame:
+                return meet(side, inbox, partial(_half_step, objective, self._blocks, True, reports), _MESSAGE_SCHEMA)
 
             from_right = packed.sparkSession.read.schema(_MESSAGE_SCHEMA).parquet()
             for remaining in reversed(range(iterations)):
@@ -108,11 +112,10 @@ class BlockedEdges:
                 if remaining % ITERATIONS_PER_CUT == 0:
                     from_right = materialize(from_right, "messages")
             is_result = F.col("block") == _RESULT
-            left = solve(_LEFT, from_right.where(~is_result), sends=False, reports=True)
-            right = from_right.where(is_result)
-            results = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
-            schema = "is_left boolean, id bigint, row_count bigint, vector array<float>"
-            return materialize(results.mapInArrow(partial(_unpack_results, objective.rank), schema), "vectors")
+            last_step = partial(_left_results, objective, self._blocks)
+            left = meet(_LEFT, from_right.where(~is_result), last_step, _VECTOR_SCHEMA)
+            right = from_right.where(is_result).mapInArrow(partial(_right_results, objective.rank), _VECTOR_SCHEMA)
+            return materialize(left.union(right), "vectors")
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._blocks, "block")
@@ -308,14 +311,24 @@ def _messages(sender: int, addresses: np.ndarray, contents: dict[str, tuple[np.n
     return pa.table(columns)
 
 
-def _unpack_results(rank: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for result in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-        arrays = _arrays(result, 0, _MESSAGE_ARRAYS)
-        yield pa.record_batch(
-            {
-                "is_left": pa.repeat(result["is_left"][0], len(arrays["ids"])),
-                "id": arrays["ids"],
-                "row_count": arrays["sums"].astype(np.int64),
-                "vector": float_lists(arrays["vectors"].reshape(-1, rank)),
-            }
-        )
+def _left_results(objective: Objective, blocks: int, key: tuple, packed: pa.Table, inbox: pa.Table) -> pa.Table:
+    results = _half_step(objective, blocks, False, True, key, packed, inbox)
+    return pa.table(_vector_columns(objective.rank, results, 0, is_left=True))
+
+
+def _right_results(rank: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield pa.record_batch(_vector_columns(rank, batch, row, is_left=False))
+
+
+def _vector_columns(rank: int, results: pa.Table | pa.RecordBatch, row: int, is_left: bool) -> dict:
+    """The columns of ``_VECTOR_SCHEMA`` from one message of final vectors. A block without nodes has sent none."""
+    nothing = {name: np.zeros(0, kind) for name, kind in _MESSAGE_ARRAYS.items()}
+    arrays = _arrays(results, row, _MESSAGE_ARRAYS) if results.num_rows else nothing
+    return {
+        "is_left": np.full(len(arrays["ids"]), is_left),
+        "id": arrays["ids"],
+        "row_count": arrays["sums"].astype(np.int64),
+        "vector": float_lists(arrays["vectors"].reshape(-1, rank)),
+    }

@@ -123,14 +123,10 @@ def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     scores = np.zeros(picks.shape, np.float32)
     if picks.size:
         query_matrix, item_matrix = _matrix(queries["vector"]), _matrix(items["item_vector"]).T.copy()
-        excluded = queries["excluded"].combine_chunks()
-        excluded_rows = pc.list_parent_indices(excluded).to_numpy()
-        excluded_columns = np.searchsorted(item_ids, excluded.flatten().to_numpy())
         height = max(1, _SCORES_PER_STRIP // items.num_rows)
         for top in range(0, queries.num_rows, height):
             strip = to_single_precision(query_matrix[top : top + height] @ item_matrix)
-            inside = slice(*np.searchsorted(excluded_rows, [top, top + height]))
-            strip[excluded_rows[inside] - top, excluded_columns[inside]] = -np.inf
+            _strike_out(strip, queries["excluded"].slice(top, height), item_ids)
             _take_best(strip, picks[top : top + height], scores[top : top + height])
     row, place = np.nonzero(scores > -np.inf)
     return pa.table(
@@ -143,6 +139,13 @@ def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     )
 
 
+def _strike_out(strip: np.ndarray, excluded: pa.ChunkedArray, item_ids: np.ndarray) -> None:
+    """Take each row's excluded items out of the running. Only this strip's lists are unpacked."""
+    if excluded.null_count < len(excluded):
+        lists = excluded.combine_chunks()
+        strip[pc.list_parent_indices(lists).to_numpy(), np.searchsorted(item_ids, lists.flatten().to_numpy())] = -np.inf
+
+
 def _take_best(strip: np.ndarray, picks: np.ndarray, scores: np.ndarray) -> None:
     """Fill ``picks`` and ``scores`` place by place; for short lists repeated argmax beats a partial sort."""
     rows = np.arange(len(strip))

@@ -1,10 +1,12 @@
 """The building blocks against brute force. Their pieces are made tiny here, so that small inputs span many."""
 
+import tracemalloc
 from collections import Counter
 from itertools import accumulate, combinations, pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +65,24 @@ def test_best_matches_equal_those_of_scoring_every_pair(spark, monkeypatch, item
     assert rows(found) == expected
 
 
+def test_a_search_needs_no_working_memory_per_excluded_pair():
+    items = pa.table({"item_id": np.arange(1_000), "item_vector": [[1_000.0 - item] for item in range(1_000)]})
+
+    def peak_bytes(seen):
+        counts = seen + np.arange(2_000) % 7
+        columns = {"id": np.arange(2_000), "vector": [[1.0]] * 2_000, "excluded": list(map(np.arange, counts))}
+        queries = pa.Table.from_batches(pa.table(columns).to_batches(300))
+        tracemalloc.start()
+        try:
+            assert vector_search._best_in_tile(queries, items, 1)["item_id"].to_pylist() == counts.tolist()
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    few, many = peak_bytes(100), peak_bytes(900)
+    assert many - few < 2 * 800 * 2_000
+
+
 def test_equally_long_vectors_probe_only_the_shards_near_them(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "ITEMS_PER_SHARD", 64)
     tiles, apply_per_tile = [], vector_search.apply_per_tile

@@ -146,6 +146,26 @@ def test_an_iteration_of_training_shuffles_messages_but_no_ratings(spark, monkey
     assert all("InMemoryTableScan" in plan and "ENSURE_REQUIREMENTS" not in plan for plan in plans)
 
 
+def test_no_training_task_needs_two_python_workers(spark, monkeypatch):
+    edges = factorisation.BlockedEdges(spark.range(300).selectExpr("id % 50", "id % 7", "double(id % 5)"))
+    workers, materialize = [], factorisation.materialize
+
+    def count_workers(step, above=0):
+        here = 0 if step.nodeName().startswith("Repartition") else above + step.nodeName().endswith("InArrow")
+        workers.append(here)
+        for index in range(step.children().size()):
+            count_workers(step.children().apply(index), here)
+
+    def recorded(result, label):
+        count_workers(result._jdf.queryExecution().analyzed())
+        return materialize(result, label)
+
+    monkeypatch.setattr(factorisation, "materialize", recorded)
+    vectors = edges.factorise(factorisation.Objective(rank=2, ridge=0.01, implicit=False, seed=1), iterations=1)
+    assert rows(vectors.groupBy("is_left").count()) == [(False, 7), (True, 50)]
+    assert max(workers) == 1
+
+
 def test_a_small_catalogue_is_broadcast(spark):
     assert "BroadcastHashJoin" in executed_plan(_titled_clicks(spark))
 
