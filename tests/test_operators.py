@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import components, cooccurrence, set_similarity, vector_search
-from marquee.operators.least_squares import solve_per_key
+from marquee.operators.least_squares import solve_per_key, solve_ridge
 from marquee.operators.ranking import number_rows, running_sum, top_k, top_k_per_group
 from marquee.operators.vector_search import Vectors, best_matches
 from marquee.session import session_settings
@@ -65,6 +65,18 @@ def test_best_matches_equal_those_of_scoring_every_pair(spark, monkeypatch, item
     assert rows(found) == expected
 
 
+@pytest.mark.parametrize("rank", [1, 2, 10])
+def test_systems_solved_in_step_equal_those_solved_one_by_one(rank):
+    random = np.random.default_rng(3)
+    vectors, moments = random.normal(size=(50, 4, rank)), random.normal(size=(50, rank))
+    matrices = vectors.mT @ vectors
+    # With its ridge, this one needs its rows exchanged.
+    matrices[0] = np.eye(rank)[::-1] - 0.5 * np.eye(rank)
+    expected = np.linalg.solve(matrices + 0.5 * np.eye(rank), moments[:, :, None])[:, :, 0]
+    solved = solve_ridge(matrices[:, *np.triu_indices(rank)], moments, np.full(50, 0.5))
+    assert solved == pytest.approx(expected, rel=1e-10)
+
+
 def test_a_search_needs_no_working_memory_per_excluded_pair():
     items = pa.table({"item_id": np.arange(1_000), "item_vector": [[1_000.0 - item] for item in range(1_000)]})
 

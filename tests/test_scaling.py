@@ -146,6 +146,13 @@ def test_an_iteration_of_training_shuffles_messages_but_no_ratings(spark, monkey
     assert all("InMemoryTableScan" in plan and "ENSURE_REQUIREMENTS" not in plan for plan in plans)
 
 
+def test_ratings_are_laid_out_for_training_without_a_sort(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(factorisation, "materialize", lambda blocks, _: plans.append(executed_plan(blocks)))
+    factorisation.BlockedEdges(spark.range(300).selectExpr("id % 50", "id % 7", "double(id % 5)"))
+    assert len(plans) == 1 and "Sort" not in plans[0]
+
+
 def test_no_training_task_needs_two_python_workers(spark, monkeypatch):
     edges = factorisation.BlockedEdges(spark.range(300).selectExpr("id % 50", "id % 7", "double(id % 5)"))
     workers, materialize = [], factorisation.materialize

@@ -106,6 +106,23 @@ def test_strips_cover_every_edge_at_full_precision(monkeypatch, implicit):
         assert vector == pytest.approx(np.linalg.solve(matrix, targets[rated] @ seen), rel=1e-10)
 
 
+def test_nodes_of_nearly_equal_degree_share_a_strip():
+    starts = np.arange(501).cumsum()
+    strips = list(factorisation._strips(starts))
+    assert sorted(place for _, places, is_edge in strips for place in places[is_edge]) == list(range(starts[-1]))
+    assert sum(places.size for _, places, _ in strips) < 1.25 * starts[-1]
+    assert len(strips) < 50
+
+
+def test_blocks_without_users_or_movies_change_nothing(spark, monkeypatch):
+    ratings, settings = frame(spark, RATINGS, sample.RATINGS), Settings(rank=2, iterations=1, implicit=True)
+    whole = train(ratings, settings)
+    monkeypatch.setattr(factorisation, "EDGES_PER_BLOCK", 1)
+    spread = train(ratings, settings)
+    first, second = (np.array([vector for *_, vector in rows(each.factors)]) for each in (whole, spread))
+    assert second == pytest.approx(first, abs=1e-5)
+
+
 def test_a_saved_model_keeps_its_settings_and_scores(spark, tmp_path, model, split):
     with pytest.raises(FileNotFoundError):
         ModelStore(spark, str(tmp_path)).load()
