@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from marquee.analytics.ratings import users_and_movies
 from marquee.models import training
-from marquee.models.evaluation import held_out_error, split_by_pair
+from marquee.models.evaluation import grid_search, held_out_error, split_by_pair
 from marquee.models.factors import FactorModel, ModelStore, Settings
 from marquee.models.forecast import backtest_latest_day
 from marquee.models.training import train
 from marquee.operators import factorisation
-from marquee.operators.joins import BROADCAST_SETTING
+from marquee.operators.joins import BROADCAST_SETTING, lookup
 from marquee.session import session_settings
 from tests.support import sample
 from tests.support.tables import at, frame, rows
@@ -132,6 +132,23 @@ def test_a_saved_model_keeps_its_settings_and_scores(spark, tmp_path, model, spl
     assert rows(loaded.predict(split.held_out)) == rows(model.predict(split.held_out))
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_a_search_joins_the_ratings_once_per_rank_and_finds_each_models_own_errors(
+    spark, monkeypatch, split, broadcast_bytes
+):
+    keys, base = [], replace(SMALL, iterations=1)
+    monkeypatch.setattr("marquee.models.factors.lookup", lambda *given: keys.append(given[2]) or lookup(*given))
+    with session_settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        results = grid_search(split, [2], ["1", "0.01"], base).orderBy("reg_text").collect()
+    assert keys == ["user_id", "movie_id"]
+    assert [result.reg_text for result in results] == ["0.01", "1"]
+    for result in results:
+        alone = train(split.training, replace(base, regularisation=float(result.reg_text)))
+        assert result.test_count == split.held_out.count()
+        assert result.test_rmse == pytest.approx(held_out_error(alone, split))
+        assert result.train_rmse == pytest.approx(held_out_error(alone, split._replace(held_out=split.training)))
+
+
 def test_strangers_get_no_prediction(spark, model):
     pairs = frame(spark, "user_id bigint, movie_id bigint", [(999, 1), (1, 1), (1, 999), (None, 1)])
     assert rows(model.predict(pairs).drop("prediction")) == [(1, 1)]
