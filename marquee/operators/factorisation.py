@@ -5,11 +5,13 @@ many edges for a block; then it stays with its right node (the hybrid cut of Che
 In each half of an iteration a block solves for its own nodes, from its edges and from the sums that other blocks sent
 for theirs. It answers those blocks with the new vectors, and sends on the sums that its edges give the other side.
 
-So the edges never move again, nothing is broadcast or collected, and a node with any number of edges is spread over
+So the blocks never move again, nothing is broadcast or collected, and a node with any number of edges is spread over
 all blocks. Starting vectors depend on seed and id alone, so the number of blocks affects only the rounding.
 
 A task reads its packed edges and its messages where they lie, and works through them in strips of a fixed size. It
 calls one Python function only: a second one would start a second worker per core, which keeps its memory when idle.
+Where a node has so few edges in a block that they take less room than their sums, the edges are sent instead. So a
+block sends at most ``rank + 2`` numbers per edge besides the ids, however many nodes the other side has.
 """
 
 from __future__ import annotations
@@ -61,7 +63,14 @@ class _Adjacency(NamedTuple):
 
 # Arrays travel as bytes, so that Spark copies a block's share in one piece and not number by number.
 _INDEX_ARRAYS = {"ids": np.int64, "homes": np.int32, "starts": np.int64, "partners": np.int32}
-_MESSAGE_ARRAYS = {"vectors": np.float64, "ids": np.int64, "sums": np.float64, "gram": np.float64}
+_MESSAGE_ARRAYS = {
+    "vectors": np.float64,
+    "ids": np.int64,
+    "list_sizes": np.int32,
+    "listed": np.float64,
+    "sums": np.float64,
+    "gram": np.float64,
+}
 _EDGE_SCHEMA = "block int, side int, is_own boolean, " + ", ".join(f"{name} binary" for name in _Adjacency._fields)
 _MESSAGE_SCHEMA = "block int, sender int, " + ", ".join(f"{name} binary" for name in _MESSAGE_ARRAYS)
 _VECTOR_SCHEMA = "is_left boolean, id bigint, row_count bigint, vector array<float>"
@@ -212,9 +221,9 @@ def _half_step(
     asked = np.concatenate([np.zeros(0, np.int64), *(message["ids"] for message in received)])
     ids = np.union1d(own.ids, asked) if asked.size else own.ids
     if received:
-        others = np.concatenate([message["vectors"] for message in received]).reshape(-1, rank)
+        others = [message["vectors"] for message in received if message["vectors"].size]
         # In the first iteration the right side has not yet asked for any vector, and needs only starting ones.
-        others = others if others.size else starting_vectors(other.ids, rank, objective.seed)
+        others = others or [starting_vectors(other.ids, rank, objective.seed)]
         row_counts, vectors = _solved(objective, ids, own, others, received)
     else:
         vectors = starting_vectors(ids, rank, objective.seed)
@@ -222,13 +231,9 @@ def _half_step(
     outbox = []
     if sends:
         answers = np.bincount(np.sort(senders), [len(message["ids"]) for message in received], blocks).astype(int)
-        questions = np.bincount(other.homes, minlength=blocks)
         own_vectors = vectors[np.searchsorted(ids, own.ids)] if asked.size else vectors
-        contents = {
-            "vectors": (vectors[np.searchsorted(ids, asked)], answers),
-            "ids": (other.ids, questions),
-            "sums": (_equation_sums(objective, other, 0, len(other.ids), _bordered(own_vectors)), questions),
-        }
+        contents = _questions(objective, blocks, other, own_vectors)
+        contents["vectors"] = vectors[np.searchsorted(ids, asked)], answers
         if objective.implicit:
             contents["gram"] = np.tile((vectors.T @ vectors)[np.triu_indices(rank)], (blocks, 1)), np.ones(blocks, int)
         outbox.append(_messages(block, np.arange(blocks), contents))
@@ -238,45 +243,92 @@ def _half_step(
     return pa.concat_tables(outbox)
 
 
+def _questions(
+    objective: Objective, blocks: int, edges: _Adjacency, vectors: np.ndarray
+) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """What the other side's blocks need of these edges: per node their sums, or a list of them if that is shorter.
+
+    A listed edge is its count, its total and its partner's vector. A node with an empty list has sums.
+    """
+    rank, degrees = objective.rank, np.diff(edges.starts)
+    is_listed = degrees * (rank + 2) < _sum_count(rank)
+    sums = _equation_sums(objective, edges, ~is_listed, _bordered([vectors], rank))
+    list_sizes, chosen = (degrees * is_listed).astype(np.int32), np.repeat(is_listed, degrees)
+    listed = np.pad(vectors, ((0, 0), (2, 0))).take(edges.partners[chosen], axis=0)
+    listed[:, 0], listed[:, 1] = edges.counts[chosen], edges.totals[chosen]
+
+    def per_home(sizes: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(edges.homes, sizes, blocks).astype(int)
+
+    return {
+        "ids": (edges.ids, per_home()),
+        "list_sizes": (list_sizes, per_home()),
+        "listed": (listed, per_home(list_sizes)),
+        "sums": (sums, per_home(~is_listed)),
+    }
+
+
 def _solved(
-    objective: Objective, ids: np.ndarray, edges: _Adjacency, others: np.ndarray, received: list[dict]
+    objective: Objective, ids: np.ndarray, edges: _Adjacency, others: Sequence[np.ndarray], received: list[dict]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and the vector of each of ``ids``, from the block's own edges and the sums that it received."""
+    """The rows and the vector of each of ``ids``, from the block's own edges and the questions that it received."""
     rank, width = objective.rank, _sum_count(objective.rank)
     row_counts, vectors = np.empty(len(ids)), np.empty((len(ids), rank))
     shared_gram = sum(message["gram"] for message in received if message["gram"].size)
-    own, others = np.searchsorted(ids, edges.ids), _bordered(others)
-    sent = [(np.searchsorted(ids, each["ids"]), each["sums"]) for each in received if each["ids"].size]
+    own, others = np.searchsorted(ids, edges.ids), _bordered(others, rank)
+    sent = [_received_sums(objective, ids, message) for message in received if message["ids"].size]
     for top in range(0, len(ids), _NODES_PER_STRIP):
         bottom = min(top + _NODES_PER_STRIP, len(ids))
         sums = np.zeros((bottom - top, width))
         first, end = np.searchsorted(own, [top, bottom])
-        sums[own[first:end] - top] = _equation_sums(objective, edges, first, end, others)
-        for places, values in sent:
-            first, end = np.searchsorted(places, [top, bottom])
-            sums[places[first:end] - top] += values.reshape(-1, width)[first:end]
+        sums[own[first:end] - top] = _equation_sums(objective, edges, slice(first, end), others)
+        for add_to in sent:
+            add_to(sums, top, bottom)
         rows, moments, triangles = sums[:, 0], sums[:, 1 : 1 + rank], sums[:, 1 + rank :]
         row_counts[top:bottom] = rows
         vectors[top:bottom] = solve_ridge(triangles + shared_gram, moments, objective.ridge * rows)
     return row_counts, vectors
 
 
+def _received_sums(objective: Objective, ids: np.ndarray, message: dict) -> Callable[[np.ndarray, int, int], None]:
+    """A function that adds what ``message`` holds for a range of ``ids`` to the sums of that range."""
+    rank, sizes, places = objective.rank, message["list_sizes"], np.searchsorted(ids, message["ids"])
+    with_sums, with_list, starts = places[sizes == 0], places[sizes > 0], np.append(0, sizes[sizes > 0].cumsum())
+    summed, listed = message["sums"].reshape(-1, _sum_count(rank)), message["listed"].reshape(-1, rank + 2)
+
+    def add_to(sums: np.ndarray, top: int, bottom: int) -> None:
+        first, end = np.searchsorted(with_sums, [top, bottom])
+        sums[with_sums[first:end] - top] += summed[first:end]
+        first, end = np.searchsorted(with_list, [top, bottom])
+        if first < end:
+            nodes, rows = with_list[first:end] - top, listed[starts[first] : starts[end]]
+            own_starts, partners = starts[first : end + 1] - starts[first], np.arange(len(rows))
+            edges = _Adjacency(nodes, np.zeros_like(nodes), own_starts, partners, *rows[:, :2].T.copy())
+            sums[nodes] += _equation_sums(objective, edges, slice(None), _bordered([rows[:, 2:]], rank))
+
+    return add_to
+
+
 def _sum_count(rank: int) -> int:
     return (rank + 1) * (rank + 2) // 2
 
 
-def _bordered(vectors: np.ndarray) -> np.ndarray:
-    """A copy with a spare first column, and a last row of zeros that stands in for a missing partner."""
-    return np.pad(vectors, ((0, 1), (1, 0)))
+def _bordered(parts: Sequence[np.ndarray], rank: int) -> np.ndarray:
+    """The vectors of all parts with a spare first column, and a last row of zeros for a missing partner."""
+    bordered = np.zeros((sum(part.size for part in parts) // rank + 1, rank + 1))
+    np.concatenate([part.reshape(-1, rank) for part in parts], out=bordered[:-1, 1:])
+    return bordered
 
 
-def _equation_sums(objective: Objective, edges: _Adjacency, first: int, end: int, bordered: np.ndarray) -> np.ndarray:
-    """Per node of a range, over the vectors of its partners: rows, moments, and the upper triangle of products."""
+def _equation_sums(
+    objective: Objective, edges: _Adjacency, wanted: slice | np.ndarray, bordered: np.ndarray
+) -> np.ndarray:
+    """Per wanted node, over the vectors of its partners: rows, moments, and the upper triangle of products."""
     width = objective.rank + 1
-    sums = np.zeros((end - first, _sum_count(objective.rank)))
+    sums = np.zeros((len(edges.ids[wanted]), _sum_count(objective.rank)))
     triangle = np.ravel_multi_index(np.triu_indices(width), (width, width))
     buffers = np.empty((2, _EDGES_PER_STRIP, width))
-    for nodes, places, is_edge in _strips(edges.starts[first : end + 1]):
+    for nodes, places, is_edge in _strips(edges.starts, wanted):
         counts, totals = (each.take(places, mode="clip").astype(np.float64) for each in (edges.counts, edges.totals))
         weights, targets = (totals, totals + counts) if objective.implicit else (counts, totals)
         partners, weighted = buffers[:, : places.size]
@@ -292,12 +344,16 @@ def _equation_sums(objective: Objective, edges: _Adjacency, first: int, end: int
     return sums
 
 
-def _strips(starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _strips(
+    starts: np.ndarray, wanted: slice | np.ndarray = slice(None)
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Nodes that have about equally many edges, a matrix of places, and which of those are the nodes' own edges.
 
     Rows are padded by less than a quarter, so that few lengths remain. A long row comes in several parts.
+    Nodes are given by their places among the ``wanted`` ones.
     """
-    degrees = np.diff(starts)
+    starts, ends = starts[:-1][wanted], starts[1:][wanted]
+    degrees = ends - starts
     steps = 1 << np.maximum(np.frexp(degrees)[1] - 3, 0)
     lengths = degrees + -degrees % steps
     by_length = np.argsort(lengths, kind="stable")

@@ -84,6 +84,51 @@ def test_a_task_needs_no_working_memory_per_rating(spark, monkeypatch):
     assert peak_bytes(10_000) - peak_bytes(5_000) < 8 * 500_000
 
 
+def _one_block(users, movies, counts, totals):
+    zeros = np.zeros(len(users), np.int32)
+    columns = {"own": users, "other": movies, "other_block": zeros, "rows": counts, "total": totals}
+    return pa.Table.from_batches(factorisation._pack(pa.table({"block": zeros, "side": zeros, **columns}).to_batches()))
+
+
+def _last_messages(objective, *sides):
+    inbox = pa.table({"sender": pa.array([], pa.int32())})
+    for edges in sides:
+        inbox = factorisation._half_step(objective, 1, True, False, (pa.scalar(0),), edges, inbox)
+    return inbox
+
+
+def test_a_task_holds_no_sums_for_a_long_tail_of_rarely_rated_movies():
+    movies, objective = np.arange(100_000), factorisation.Objective(rank=10, ridge=0.01, implicit=False, seed=1)
+    packed = _one_block(movies // 50, movies, np.ones(len(movies)), movies % 5.0)
+    tracemalloc.start()
+    try:
+        sent = _last_messages(objective, packed, packed.slice(0, 0), packed)
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sent.nbytes < 110 * len(movies)
+    assert peak_bytes < 500 * len(movies)
+
+
+@pytest.mark.parametrize("rank", [1, 4, 20])
+@pytest.mark.parametrize("implicit", [False, True])
+def test_rare_and_popular_movies_are_solved_from_all_their_ratings(monkeypatch, rank, implicit):
+    monkeypatch.setattr(factorisation, "_NODES_PER_STRIP", 7)
+    random = np.random.default_rng(0)
+    users, movies = np.nonzero(np.arange(30)[:, None] <= random.permutation(30))
+    counts, totals = random.integers(1, 4, len(users)), random.random(len(users))
+    packed = _one_block(users, movies, counts, totals)
+    answers = _last_messages(factorisation.Objective(rank, 0.1, implicit, 0), packed, packed.slice(0, 0))
+    others = factorisation.starting_vectors(np.arange(30), rank, 0)
+    weights, targets = (totals, totals + counts) if implicit else (counts, totals)
+    for movie, vector in enumerate(np.frombuffer(answers["vectors"][0].as_py()).reshape(30, rank)):
+        rated = movies == movie
+        seen = others[users[rated]]
+        matrix = seen.T * weights[rated] @ seen + implicit * others.T @ others
+        matrix += 0.1 * counts[rated].sum() * np.eye(rank)
+        assert vector == pytest.approx(np.linalg.solve(matrix, targets[rated] @ seen), abs=1e-10)
+
+
 @pytest.mark.parametrize("implicit", [False, True])
 def test_strips_cover_every_edge_at_full_precision(monkeypatch, implicit):
     monkeypatch.setattr(factorisation, "_EDGES_PER_STRIP", 7)
