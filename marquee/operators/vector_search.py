@@ -4,6 +4,7 @@ Items are cut into shards (:mod:`vector_shards`) and each shard's queries into b
 its shard and keeps ``k`` matches per query. Every query first meets its most promising shard; it goes on to another
 only if that shard's lengths and directions could still beat its k-th match (Teflioudi, Gemulla and Mykytiuk, SIGMOD
 2015). A shard is copied once per block of the queries that probe it, and not at all if none does.
+Blocks are cut by their queries and by the pairs that those exclude, so long lists of exclusions give smaller blocks.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from marquee.workspace import materialize
 
 ITEMS_PER_SHARD = 16_384
 QUERIES_PER_BLOCK = 65_536
+EXCLUDED_PER_BLOCK = 2_000_000
 
 _MATCH_SCHEMA = "query_id bigint, rank_no int, item_id bigint, score float"
 _LEAST_QUERIES_PER_BLOCK = 512
@@ -42,6 +44,13 @@ class Vectors(NamedTuple):
     size: int
 
 
+class _Exclusions(NamedTuple):
+    """Rows of ``(id, shard, excluded)``, and the number of excluded pairs in each shard."""
+
+    lists: DataFrame
+    pair_counts: Mapping[int, int]
+
+
 def best_matches(
     queries: Vectors, items: Vectors, k: int, excluded: DataFrame | None = None, by_direction: bool = False
 ) -> DataFrame:
@@ -53,17 +62,19 @@ def best_matches(
     """
     if items.size <= ITEMS_PER_SHARD:
         probes, only_shard = (side.rows.withColumn("shard", F.lit(0)) for side in (queries, items))
-        return _search(probes, {0: queries.size}, Vectors(only_shard, items.size), k, excluded)
+        sharded = Vectors(only_shard, items.size)
+        return _search(probes, {0: queries.size}, sharded, k, _exclusions(excluded, sharded))
 
     if by_direction:
         rows = materialize(shards_by_direction(items.rows, items.size, ITEMS_PER_SHARD), "shards")
     else:
         rows = shards_by_length(items.rows, ITEMS_PER_SHARD)
-    bounds = shard_bounds(rows)
+    sharded, bounds = Vectors(rows, items.size), shard_bounds(rows)
+    exclusions = _exclusions(excluded, sharded)
 
     def search(asking: DataFrame, is_first: bool) -> DataFrame:
         probes = materialize(_probes(asking, bounds, is_first), "probes")
-        return _search(probes, dict(probes.groupBy("shard").count().collect()), Vectors(rows, items.size), k, excluded)
+        return _search(probes, dict(probes.groupBy("shard").count().collect()), sharded, k, exclusions)
 
     first = materialize(search(queries.rows, is_first=True), "first-matches")
     bars = first.where(F.col("rank_no") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar"))
@@ -93,22 +104,32 @@ def _probes(queries: DataFrame, bounds: ShardBounds, is_first: bool) -> DataFram
     return queries.mapInArrow(probe, f"id bigint, vector {dict(queries.dtypes)['vector']}, shard int")
 
 
+def _exclusions(excluded: DataFrame | None, items: Vectors) -> _Exclusions | None:
+    """Gather and count the excluded pairs once, for all searches in these shards."""
+    if excluded is None:
+        return None
+    item_shards = items.rows.select(F.col("id").alias("item_id"), "shard")
+    per_shard = (
+        lookup(excluded, item_shards, "item_id", items.size * NARROW_ROW_BYTES)
+        .groupBy(F.col("query_id").alias("id"), "shard")
+        .agg(F.collect_set("item_id").alias("excluded"))
+    )
+    lists = materialize(per_shard, "excluded")
+    return _Exclusions(lists, dict(lists.groupBy("shard").agg(F.sum(F.size("excluded"))).collect()))
+
+
 def _search(
-    probes: DataFrame, probe_counts: Mapping[int, int], items: Vectors, k: int, excluded: DataFrame | None
+    probes: DataFrame, probe_counts: Mapping[int, int], items: Vectors, k: int, exclusions: _Exclusions | None
 ) -> DataFrame:
-    if excluded is None:
-        probes = probes.withColumn("excluded", F.lit(None).cast("array<bigint>"))
-    else:
-        item_shards = items.rows.select(F.col("id").alias("item_id"), "shard")
-        per_shard = (
-            lookup(excluded, item_shards, "item_id", items.size * NARROW_ROW_BYTES)
-            .groupBy(F.col("query_id").alias("id"), "shard")
-            .agg(F.collect_set("item_id").alias("excluded"))
-        )
-        probes = probes.join(per_shard, ["id", "shard"], "left")
     counts = np.array([probe_counts.get(shard, 0) for shard in range(max(probe_counts, default=0) + 1)])
     tasks = task_count(probes.sparkSession, counts.sum(), _LEAST_QUERIES_PER_BLOCK, QUERIES_PER_BLOCK)
     blocks = np.ceil(counts / piece_count(counts.sum(), tasks)).astype(int)
+    if exclusions is None:
+        probes = probes.withColumn("excluded", F.lit(None).cast("array<bigint>"))
+    else:
+        probes = probes.join(exclusions.lists.hint("merge"), ["id", "shard"], "left")
+        needed = [piece_count(exclusions.pair_counts.get(shard, 0), EXCLUDED_PER_BLOCK) for shard in range(len(counts))]
+        blocks = np.maximum(blocks, np.minimum(needed, counts))
     own_blocks, first_tile = (F.get(number_array(each, "int"), "shard") for each in (blocks, blocks.cumsum() - blocks))
     query_side = probes.select((first_tile + one_of(own_blocks, "id")).alias("tile"), "id", "vector", "excluded")
     copies = items.rows.where(own_blocks > 0).withColumn("block", each_of(own_blocks))

@@ -95,6 +95,20 @@ def test_a_search_needs_no_working_memory_per_excluded_pair():
     assert many - few < 2 * 800 * 2_000
 
 
+@pytest.mark.parametrize("items_per_shard", [100, 200])
+def test_long_lists_of_exclusions_give_smaller_blocks(spark, monkeypatch, items_per_shard):
+    monkeypatch.setattr(vector_search, "ITEMS_PER_SHARD", items_per_shard)
+    monkeypatch.setattr(vector_search, "EXCLUDED_PER_BLOCK", 5_000)
+    tiles, apply_per_tile = [], vector_search.apply_per_tile
+    monkeypatch.setattr(vector_search, "apply_per_tile", lambda *sides: tiles.append(sides) or apply_per_tile(*sides))
+    queries = Vectors(spark.range(400).selectExpr("id", "array(1F) AS vector"), 400)
+    items = Vectors(spark.range(200).selectExpr("id", "array(float(200 - id)) AS vector"), 200)
+    excluded = spark.range(400 * 180).selectExpr("id div 180 AS query_id", "id % 180 AS item_id")
+    assert rows(best_matches(queries, items, 1, excluded)) == [(query, 1, 180, 20.0) for query in range(400)]
+    for probes, *_ in tiles:
+        assert max(pairs for _, pairs in rows(probes.groupBy("tile").agg(F.sum(F.size("excluded"))))) < 2 * 5_000
+
+
 def test_equally_long_vectors_probe_only_the_shards_near_them(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "ITEMS_PER_SHARD", 64)
     tiles, apply_per_tile = [], vector_search.apply_per_tile
