@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +46,8 @@ _RESULT = -1
 
 _NODES_PER_STRIP = 4_096
 _EDGES_PER_STRIP = 8_192
+# While a block is packed, only about this many of its edges are held as 64-bit numbers at a time.
+_EDGES_PER_RUN = 65_536
 
 
 class _Adjacency(NamedTuple):
@@ -62,7 +65,9 @@ class _Adjacency(NamedTuple):
 
 
 # Arrays travel as bytes, so that Spark copies a block's share in one piece and not number by number.
-_INDEX_ARRAYS = {"ids": np.int64, "homes": np.int32, "starts": np.int64, "partners": np.int32}
+_INDEX_ARRAYS = {"ids": np.int64, "homes": np.int32, "starts": np.int64}
+# The kind of number in each array that has one per edge. It is as narrow as the block's values allow.
+_EDGE_ARRAYS = {"partners": "u", "counts": "i", "totals": "f"}
 _MESSAGE_ARRAYS = {
     "vectors": np.float64,
     "ids": np.int64,
@@ -155,31 +160,43 @@ def _with_side(edges: DataFrame, count: int) -> tuple[DataFrame, int]:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for either end of a block's edges. The other ends are numbered block by block, as their vectors arrive."""
+    met = {name: np.zeros(0, np.int64) for name in ("own", "other")}
     parts: dict[str, list[np.ndarray]] = {name: [] for name in ("own", "other", "other_block", "rows", "total")}
-    for batch in batches:
-        key = {name: batch[name][:1] for name in ("block", "side")}
+    for run in _runs(batches):
+        key = {name: run[name][:1].to_numpy() for name in ("block", "side")}
         for name, collected in parts.items():
-            values = batch[name].to_numpy()
-            collected.append(_narrowest_floats(values) if name in ("rows", "total") else _narrowest_integers(values))
+            values = run[name].to_numpy()
+            if name in met:
+                met[name], values = _numbered(met[name], values)
+            collected.append(_narrowest_floats(values) if name == "total" else _narrowest_integers(values))
     if not parts["own"]:
         return
-    own_ids, own = _numbered(parts.pop("own"))
-    other_ids, other = _numbered(parts.pop("other"))
-    homes = np.empty(len(other_ids), np.int32)
-    homes[other] = np.concatenate(parts.pop("other_block"))
-    by_home = np.argsort(homes, kind="stable")
-    other = np.argsort(by_home).astype(np.int32)[other]
+    homes = np.empty(len(met["other"]), np.int32)
+    homes[np.concatenate(parts["other"])] = np.concatenate(parts.pop("other_block"))
+    by_id, by_home = np.argsort(met["own"]), np.lexsort((met["other"], homes))
+    own, other = _renumbered(parts.pop("own"), by_id), _renumbered(parts.pop("other"), by_home)
     counts, totals = (np.concatenate(parts.pop(name)) for name in ("rows", "total"))
 
     def row(is_own: bool, ids: np.ndarray, homes: np.ndarray, nodes: np.ndarray, partners: np.ndarray) -> dict:
-        starts = np.append(0, np.bincount(nodes).cumsum())
-        order = np.argsort(nodes.astype(np.int64) << 32 | partners)
-        edges = _Adjacency(ids, homes, starts, partners[order], counts[order], totals[order])
+        edges = _Adjacency(ids, homes, *_by_node(nodes, len(ids), partners, counts, totals))
         packed = {name: _as_bytes(values, [len(values)]) for name, values in edges._asdict().items()}
         return {**key, "is_own": [is_own], **packed}
 
-    yield pa.record_batch(row(True, own_ids, np.repeat(key["block"].to_numpy(), len(own_ids)), own, other))
-    yield pa.record_batch(row(False, other_ids[by_home], homes[by_home], other, own))
+    yield pa.record_batch(row(True, met["own"][by_id], np.repeat(key["block"], len(by_id)), own, other))
+    yield pa.record_batch(row(False, met["other"][by_home], homes[by_home], other, own))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Consecutive batches, gathered until they hold ``_EDGES_PER_RUN`` edges."""
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += batch.num_rows
+        if size >= _EDGES_PER_RUN:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+    if size:
+        yield pa.Table.from_batches(gathered)
 
 
 def _narrowest_floats(values: np.ndarray) -> np.ndarray:
@@ -195,21 +212,46 @@ def _narrowest_integers(values: np.ndarray) -> np.ndarray:
     return next(copy for copy in copies if np.array_equal(copy, values))
 
 
-def _numbered(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and the place of each given one among them."""
-    places, ids = pd.factorize(np.concatenate(parts), sort=True, size_hint=_NODES_PER_STRIP)
-    return ids.astype(np.int64), places.astype(np.int32)
+def _numbered(met: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids ``met`` so far followed by the new ones among ``ids``, and the place of each of ``ids`` there."""
+    places, distinct = pd.factorize(ids)
+    found, numbers = pd.Index(distinct).get_indexer(met), np.full(len(distinct), -1)
+    numbers[found[found >= 0]] = np.flatnonzero(found >= 0)
+    is_new = numbers < 0
+    numbers[is_new] = len(met) + np.arange(is_new.sum())
+    return np.append(met, distinct[is_new]), numbers[places]
+
+
+def _renumbered(parts: list[np.ndarray], order: np.ndarray) -> np.ndarray:
+    """The place in ``order`` of each number in ``parts``."""
+    places = np.argsort(order).astype(np.min_scalar_type(len(order)))
+    return np.concatenate([places[parts.pop(0)] for _ in range(len(parts))])
+
+
+def _by_node(nodes: np.ndarray, node_count: int, partners: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """Where each node's edges start, then ``partners`` and ``values`` in that order. Ranges of nodes take turns."""
+    tops, starts = range(0, len(nodes), _EDGES_PER_RUN), np.zeros(node_count + 1, np.int64)
+    for top in tops:
+        np.add.at(starts[1:], nodes[top : top + _EDGES_PER_RUN], 1)
+    starts, columns = starts.cumsum(), (partners, *values)
+    ordered = [np.empty_like(column) for column in columns]
+    for first, end in pairwise(np.union1d(np.searchsorted(starts, tops), node_count).tolist()):
+        chosen = np.flatnonzero((nodes >= first) & (nodes < end))
+        chosen = chosen[np.argsort(nodes[chosen].astype(np.int64) << 32 | partners[chosen])]
+        for target, column in zip(ordered, columns):
+            target[starts[first] : starts[end]] = column[chosen]
+    return [starts, *ordered]
 
 
 def _adjacency(packed: pa.Table, is_own: bool) -> _Adjacency:
     ends = packed["is_own"].to_pylist()
     if not ends:
-        return _Adjacency(*(np.zeros(0, kind) for kind in _INDEX_ARRAYS.values()), np.zeros(0), np.zeros(0))
+        return _Adjacency(*(np.zeros(0, kind) for kind in (*_INDEX_ARRAYS.values(), int, int, float)))
     row = ends.index(is_own)
     indexes = _arrays(packed, row, _INDEX_ARRAYS)
-    numbers = (packed[name][row].as_buffer() for name in ("counts", "totals"))
-    counts, totals = (np.frombuffer(each, f"f{each.size // len(indexes['partners'])}") for each in numbers)
-    return _Adjacency(**indexes, counts=counts, totals=totals)
+    sizes = {name: packed[name][row].as_buffer().size // indexes["starts"][-1] for name in _EDGE_ARRAYS}
+    kinds = {name: np.dtype(f"{kind}{sizes[name]}").type for name, kind in _EDGE_ARRAYS.items()}
+    return _Adjacency(**indexes, **_arrays(packed, row, kinds))
 
 
 def _half_step(
@@ -332,7 +374,7 @@ def _equation_sums(
         counts, totals = (each.take(places, mode="clip").astype(np.float64) for each in (edges.counts, edges.totals))
         weights, targets = (totals, totals + counts) if objective.implicit else (counts, totals)
         partners, weighted = buffers[:, : places.size]
-        chosen = np.where(is_edge, edges.partners.take(places, mode="clip"), len(bordered) - 1)
+        chosen = np.where(is_edge, edges.partners.take(places, mode="clip"), np.intp(len(bordered) - 1))
         weighted[:] = bordered.take(chosen.ravel(), axis=0, out=partners, mode="clip")
         scaled = np.flatnonzero(is_edge & (weights != 1))
         weighted[scaled] = partners.take(scaled, axis=0) * weights.take(scaled)[:, None]

@@ -97,6 +97,41 @@ def _last_messages(objective, *sides):
     return inbox
 
 
+def _batches(users, movies, counts, totals, size):
+    zeros = np.zeros(len(users), np.int32)
+    columns = {"own": users, "other": movies, "other_block": movies % 3, "rows": counts, "total": totals}
+    return pa.table({"block": zeros, "side": zeros, **columns}).to_batches(size)
+
+
+def test_a_block_is_packed_without_holding_wide_ids_or_sort_keys_for_all_ratings():
+    pairs = np.random.default_rng(0).permutation(1_000_000)
+    batches = _batches(pairs // 50 << 33, pairs % 5_003 << 33, np.ones_like(pairs), pairs % 10 / 2, 10_000)
+    tracemalloc.start()
+    try:
+        packed = pa.Table.from_batches(factorisation._pack(batches))
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 28 * len(pairs)
+    assert packed.nbytes < 11 * len(pairs)
+
+
+@pytest.mark.parametrize("movie_count", [255, 256, 257, 65_535, 65_536, 65_537])
+def test_packing_keeps_every_rating_whatever_the_width_of_its_numbers(monkeypatch, movie_count):
+    monkeypatch.setattr(factorisation, "_EDGES_PER_RUN", movie_count // 3)
+    pairs = np.random.default_rng(0).permutation(2 * movie_count)
+    # One user rates every movie, and so fills several runs. Only the last run needs wide counts and totals.
+    users, movies = np.where(pairs < movie_count, -(2**63), pairs // 7), pairs % movie_count << 33
+    counts, totals = np.append(pairs[1:] % 3 + 1, 2**40), np.append(pairs[1:] % 10 / 2, 0.1)
+    packed = pa.Table.from_batches(factorisation._pack(_batches(users, movies, counts, totals, movie_count // 10)))
+    own, other = (factorisation._adjacency(packed, is_own) for is_own in (True, False))
+    assert own.ids.tolist() == sorted(set(users))
+    assert list(zip(other.homes, other.ids)) == sorted(set(zip(movies % 3, movies)))
+    for edges, far_end, ends in ((own, other, (users, movies)), (other, own, (movies, users))):
+        found = np.repeat(edges.ids, np.diff(edges.starts)), far_end.ids[edges.partners], edges.counts, edges.totals
+        assert sorted(zip(*(each.tolist() for each in found))) == sorted(zip(*ends, counts, totals))
+
+
 def test_a_task_holds_no_sums_for_a_long_tail_of_rarely_rated_movies():
     movies, objective = np.arange(100_000), factorisation.Objective(rank=10, ridge=0.01, implicit=False, seed=1)
     packed = _one_block(movies // 50, movies, np.ones(len(movies)), movies % 5.0)
