@@ -213,7 +213,7 @@ def _narrowest_integers(values: np.ndarray) -> np.ndarray:
 
 
 def _numbered(met: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids ``met`` so far followed by the new ones among ``ids``, and the place of each of ``ids`` there."""
+    """The distinct ids ``met`` so far followed by the new ones, and the place of each of ``ids`` among them."""
     places, distinct = pd.factorize(ids)
     found, numbers = pd.Index(distinct).get_indexer(met), np.full(len(distinct), -1)
     numbers[found[found >= 0]] = np.flatnonzero(found >= 0)
