@@ -7,7 +7,7 @@ arrays, its pairs are only ever increments in a task's count matrix, and no bask
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +29,7 @@ TRIPLES_PER_TILE = 1_000_000
 SEGMENTS_PER_SHARE = 16
 
 _LEAST_ENTRIES_PER_BITMAP = 40_000
-# How many increments or bitmap words a task works on at a time.
+# How many items, increments or bitmap words a task works on at a time.
 _STEP = 1 << 17
 # Cosines this close may count as tied, so neither can be discarded for the other.
 _COSINE_SLACK = 2 * 10.0**-TIE_DECIMALS
@@ -162,7 +162,7 @@ def _count_pairs(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A tile's matrix of counts, and the basket totals of the items on its two sides."""
     counts, first_totals, second_totals = np.zeros((width, width), np.int64), np.zeros(width), np.zeros(width)
-    for batch in meetings:
+    for batch in _slices(meetings):
         rows, columns = _unpack(batch["first"], first_totals), _unpack(batch["second"], second_totals)
         basket, sizes = pc.list_parent_indices(batch["first"]).to_numpy(), batch["second"].value_lengths().to_numpy()
         ends = np.cumsum(sizes)[basket]
@@ -172,6 +172,15 @@ def _count_pairs(
     return (counts + counts.T if same_segment else counts), first_totals, second_totals
 
 
+def _slices(meetings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut to about ``_STEP`` items each, since a batch of long baskets holds millions."""
+    for batch in meetings:
+        sizes = sum(batch[side].value_lengths().to_numpy() for side in ("first", "second"))
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _STEP)) + 1
+        for top, bottom in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            yield batch.slice(top, bottom - top)
+
+
 def _unpack(items: pa.ListArray, totals: np.ndarray) -> np.ndarray:
     """The items' places in their segment. Their totals are noted in ``totals``."""
     item_totals, places = np.divmod(items.flatten().to_numpy(), len(totals))

@@ -109,6 +109,24 @@ def test_long_lists_of_exclusions_give_smaller_blocks(spark, monkeypatch, items_
         assert max(pairs for _, pairs in rows(probes.groupBy("tile").agg(F.sum(F.size("excluded"))))) < 2 * 5_000
 
 
+@pytest.mark.parametrize("same_segment", [False, True])
+def test_counting_pairs_needs_no_working_memory_per_item_of_a_batch(same_segment):
+    def peak_bytes(baskets):
+        holds = np.random.default_rng(0).random((baskets, 64)) < 0.5
+        items = pa.ListArray.from_arrays(np.append(0, holds.sum(axis=1).cumsum()), 64 + np.nonzero(holds)[1])
+        meetings = [pa.record_batch({"first": items, "second": items})]
+        expected = holds.T.astype(float) @ holds - same_segment * np.diag(holds.sum(axis=0))
+        tracemalloc.start()
+        try:
+            assert np.array_equal(cooccurrence._count_pairs(meetings, 64, same_segment)[0], expected)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    few, many = peak_bytes(5_000), peak_bytes(20_000)
+    assert many - few < 2 * 32 * 15_000
+
+
 def test_equally_long_vectors_probe_only_the_shards_near_them(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "ITEMS_PER_SHARD", 64)
     tiles, apply_per_tile = [], vector_search.apply_per_tile
